@@ -1,0 +1,2 @@
+-- The lines that the model is built from.
+SELECT * FROM sales_raw
