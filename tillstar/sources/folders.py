@@ -30,6 +30,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job keeps its tables: the folder that the caller chose, or else a new one."""
+    return str(chosen).rstrip("/") if chosen else new_folder(spark, "output")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that is removed when the application ends."""
     folder = new_folder(spark, "scratch")
