@@ -1,27 +1,32 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 Each package keeps them in its ``sql`` folder. They are written for clarity, not for scale, and
-share no code with the Spark jobs, so the tests use them as an independent check. A statement
-reads the input tables under their own names. It can build on others by naming them in a line
-such as ``-- uses: model.fact_sales``, and then reads that one as ``fact_sales``.
+share no code with the Spark jobs, so the tests use them as an independent check.
+
+A statement reads the input tables under their own names, and can build on other statements.
+After ``-- uses: model.lines`` it can read ``lines``. After ``-- uses: model.typed_lines(feed)``
+it can read ``typed_lines_of_feed``, which is that statement with ``feed`` for its ``$input``.
 """
 
 import re
 from importlib import resources
 
+_USE = re.compile(r"(?P<package>\w+)\.(?P<result>\w+)(?:\((?P<input>\w+)\))?")
+
 
 def definition(name: str) -> str:
     """The self-contained statement for ``<package>.<result>``, such as ``model.dim_store``."""
-    steps = _with_dependencies(name, {})
-    named = ",\n".join(f"{step.partition('.')[2]} AS (\n{sql})" for step, sql in steps.items())
-    return f"WITH {named}\nSELECT * FROM {name.partition('.')[2]}"
+    steps: dict[str, str] = {}
+    result = _add_step(name, steps)
+    named = ",\n".join(f"{step} AS (\n{sql})" for step, sql in steps.items())
+    return f"WITH {named}\nSELECT * FROM {result}"
 
 
-def _with_dependencies(name: str, steps: dict[str, str]) -> dict[str, str]:
-    package, _, result = name.partition(".")
+def _add_step(name: str, steps: dict[str, str]) -> str:
+    package, result, given = _USE.fullmatch(name).groups()
     sql = (resources.files(f"tillstar.{package}") / "sql" / f"{result}.sql").read_text("utf-8")
     for used in " ".join(re.findall(r"^-- uses: (.*)$", sql, re.MULTILINE)).split():
-        if used not in steps:
-            _with_dependencies(used, steps)
-    steps[name] = sql
-    return steps
+        _add_step(used, steps)
+    step = f"{result}_of_{given}" if given else result
+    steps.setdefault(step, sql.replace("$input", given or ""))
+    return step

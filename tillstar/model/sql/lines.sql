@@ -1,3 +1,3 @@
 -- The staging lines, typed.
--- uses: model.input_lines model.typed_lines
-SELECT * FROM typed_lines
+-- uses: model.typed_lines(sales_raw)
+SELECT * FROM typed_lines_of_sales_raw

@@ -1,6 +1,6 @@
--- The purchases among typed_lines, numbered per customer, with the previous order and the gap.
+-- The purchases among typed lines, numbered per customer, with the previous order and the gap.
 WITH bought AS (
-    SELECT customer, cd_order, day FROM typed_lines WHERE kind = 'sale' AND known GROUP BY ALL
+    SELECT customer, cd_order, day FROM $input WHERE kind = 'sale' AND known GROUP BY ALL
 ), ranked AS (
     SELECT *, row_number() OVER w AS place, lag(cd_order) OVER w AS earlier_order,
            lag(day) OVER w AS earlier_day

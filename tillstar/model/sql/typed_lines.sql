@@ -1,4 +1,4 @@
--- The lines of input_lines with their kind, day, time, keys and signed amounts.
+-- Order lines with their kind, day, time, keys and signed amounts.
 SELECT *, units * vl_price::DECIMAL(38, 4) AS revenue,
        units * (vl_price::DECIMAL(38, 4) - coalesce(vl_cost, 0)) AS profit,
        customer <> 'Não Informado' AS known,
@@ -18,5 +18,5 @@ FROM (
            if(cd_customer IS NULL, 'Não Informado', split_part(cd_customer, '.', 1)) AS customer,
            ds_store || ' - ' || ds_province AS store,
            coalesce(nullif(vl_full_price, 0), vl_price) AS list_price
-    FROM input_lines
+    FROM $input
 )

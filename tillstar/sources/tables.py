@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tillstar.operators.joins import lookup
 from tillstar.sources import folders
@@ -33,10 +33,12 @@ class Version:
 class StoredTable:
     """A table that can be replaced or appended to.
 
-    Keyword arguments of a write are kept as its ``notes``, in the same atomic step as the rows.
-    Jobs record their progress there, which is what makes a rerun skip finished work.
+    A write returns the number of rows written. Its keyword arguments are kept as ``notes``, in the
+    same atomic step as the rows; jobs record their progress there, so that a rerun skips it.
     """
 
+    HIDDEN_FIELDS: list[StructField] = []
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -55,16 +57,22 @@ class StoredTable:
         """Whether any write has completed."""
         return self.version().number > 0
 
+    def create_if_absent(self, schema: StructType | str) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.exists():
+            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self._publish(Version(), [], StructType(columns.fields + self.HIDDEN_FIELDS), 0, {})
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the latest version, or of the one with the given number."""
         version = self._existing(number)
         return self._scan(version, version.parts)
 
-    def replace(self, rows: DataFrame, **notes) -> Version:
+    def replace(self, rows: DataFrame, **notes) -> int:
         """Make ``rows`` the whole table, creating it if absent."""
         return self._write(rows, self.version(), [], notes)
 
-    def append(self, rows: DataFrame, **notes) -> Version:
+    def append(self, rows: DataFrame, **notes) -> int:
         """Add ``rows`` to the table, creating it if absent."""
         current = self.version()
         return self._write(rows, current, current.parts, notes)
@@ -82,10 +90,12 @@ class StoredTable:
         return version
 
     def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
+        schema = StructType.fromJson(version.schema).toNullable()
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _write(self, rows: DataFrame, current: Version, kept: list[str], notes: dict) -> Version:
+    def _write(self, rows: DataFrame, current: Version, kept: list[str], notes: dict) -> int:
         part, count = self._save(rows, current)
         return self._publish(current, [*kept, part], rows.schema, count, notes)
 
@@ -98,10 +108,10 @@ class StoredTable:
 
     def _publish(
         self, current: Version, parts: list[str], schema: StructType, count: int, notes: dict
-    ) -> Version:
+    ) -> int:
         version = Version(current.number + 1, parts, schema.jsonValue(), count, notes)
         folders.create_text(self.spark, self._record(version.number), json.dumps(asdict(version)))
-        return version
+        return count
 
     def _record(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"
@@ -119,11 +129,11 @@ class CatalogTable(StoredTable):
         super().__init__(spark, path)
         self.name = name
 
-    def replace(self, rows: DataFrame, **notes) -> Version:
+    def replace(self, rows: DataFrame, **notes) -> int:
         """Make ``rows`` the whole table and switch the catalog entry to them."""
-        version = super().replace(rows, **notes)
+        count = super().replace(rows, **notes)
         root = folders.qualified(self.spark, self.path)
-        files = _quoted(f"{root}/{version.parts[0]}")
+        files = _quoted(f"{root}/{self.version().parts[0]}")
         current = "PARTITION (snapshot = 'current')"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({rows.schema.toNullable().toDDL()}) "
@@ -131,9 +141,9 @@ class CatalogTable(StoredTable):
         )
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {current} LOCATION {files}")
         self.spark.sql(f"ALTER TABLE {self.name} {current} SET LOCATION {files}")
-        return version
+        return count
 
-    def append(self, rows: DataFrame, **notes) -> Version:
+    def append(self, rows: DataFrame, **notes) -> int:
         """Refused, because the catalog entry can point at one write only."""
         raise TypeError(f"{self.name} can only be replaced")
 
@@ -145,7 +155,7 @@ class PartitionedTable(StoredTable):
         super().__init__(spark, path)
         self.column = column
 
-    def replace_partitions(self, rows: DataFrame, **notes) -> Version:
+    def replace_partitions(self, rows: DataFrame, **notes) -> int:
         """Replace, all at once, the partitions that ``rows`` has values for; keep the others."""
         current = self.version()
         fresh, count = self._save_partitions(rows, current)
@@ -153,7 +163,7 @@ class PartitionedTable(StoredTable):
         kept = [part for part in current.parts if part.partition("/")[2] not in newest]
         return self._publish(current, kept + fresh, rows.schema, count, notes)
 
-    def _write(self, rows: DataFrame, current: Version, kept: list[str], notes: dict) -> Version:
+    def _write(self, rows: DataFrame, current: Version, kept: list[str], notes: dict) -> int:
         fresh, count = self._save_partitions(rows, current)
         return self._publish(current, kept + fresh, rows.schema, count, notes)
 
@@ -172,26 +182,29 @@ class KeyedTable(StoredTable):
     a new full write, so that reads stay cheap. Null is a key value like any other.
     """
 
+    HIDDEN_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
+
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_upserts: int = 24):
         super().__init__(spark, path)
         self.key = list(key)
         self.max_upserts = max_upserts
 
-    def replace(self, rows: DataFrame, **notes) -> Version:
+    def replace(self, rows: DataFrame, **notes) -> int:
         """Make ``rows`` the whole table, creating it if absent."""
         return super().replace(_stamped(rows, 0, deleted=False), **notes)
 
-    def append(self, rows: DataFrame, **notes) -> Version:
+    def append(self, rows: DataFrame, **notes) -> int:
         """The same as ``upsert``, since a key may occur only once."""
         return self.upsert(rows, **notes)
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, **notes) -> Version:
+    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, **notes) -> int:
         """Insert or overwrite ``rows`` and drop the keys in ``delete``; no key may come twice."""
         current = self.version()
-        if current.number == 0:
+        if not current.parts:
             return self.replace(rows, **notes)
         if len(current.parts) > self.max_upserts:
-            current = self.replace(self.read(), **current.notes)
+            self.replace(self.read(), **current.notes)
+            current = self.version()
         changes = _stamped(rows, current.number + 1, deleted=False)
         if delete is not None:
             gone = _stamped(delete.select(*self.key), current.number + 1, deleted=True)
@@ -215,7 +228,7 @@ class KeyedTable(StoredTable):
         return _live(self._newest(rows, len(version.parts)))
 
     def _newest(self, rows: DataFrame, writes: int) -> DataFrame:
-        if writes == 1:
+        if writes <= 1:
             return rows
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         ranked = rows.withColumn("_age", F.row_number().over(newest_first))
