@@ -77,6 +77,12 @@ class StoredTable:
         current = self.version()
         return self._write(rows, current, current.parts, notes)
 
+    def annotate(self, **notes) -> None:
+        """Add notes, such as the result of a check, without changing the rows."""
+        current = self._existing()
+        schema = StructType.fromJson(current.schema)
+        self._publish(current, current.parts, schema, current.rows_written, current.notes | notes)
+
     def superseded(self) -> list[str]:
         """Subfolders that the latest version does not use, for a retention job to clear."""
         used = {"_versions", *(part.partition("/")[0] for part in self.version().parts)}
