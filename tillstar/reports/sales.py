@@ -120,4 +120,4 @@ def sales_journal(staging: DataFrame) -> DataFrame:
 
 def export_journal(staging: DataFrame, target: StoredTable) -> int:
     """Write the journal so that its files, in name order, are in journal order; count its rows."""
-    return target.replace(sales_journal(staging).sortWithinPartitions("journal_no")).rows_written
+    return target.replace(sales_journal(staging).sortWithinPartitions("journal_no"))
