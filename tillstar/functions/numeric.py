@@ -30,13 +30,19 @@ def growth(current: str, base: str) -> Column:
 def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
     """The exact quotient rounded once, half away from zero; null if the denominator is 0.
 
-    Doubles misround exact ties such as 57.5, and Spark's decimal division rounds by itself, so
-    that a second rounding can go the wrong way. Here the quotient is *truncated* one digit past
-    ``places``, which loses nothing that the rounding looks at. Operands may have four decimals.
+    A double decides unless its error could reach a tie such as 57.5. Then the far slower decimals
+    do. Their division rounds by itself, and a second rounding could go the wrong way, so the
+    quotient is *truncated* one digit past ``places`` first. Operands may have four decimals.
     """
     if not 0 <= places <= 4:
         raise ValueError(f"places must be from 0 to 4, not {places}")
+    steps = f"(try_divide(double({numerator}), double({denominator})) * 1E{places}D)"
+    is_clear = f"abs({steps} - rint({steps})) < 0.5D - 1E-15D * abs({steps})"
     scaled = f"(CAST({numerator} AS {MONEY}) * {10 ** (places + 1)})"
     divisor = f"CAST({denominator} AS {MONEY})"
     truncated = f"({scaled} - {scaled} % {divisor}) / {divisor} * 1E-{places + 1}BD"
-    return F.expr(f"if({divisor} = 0, NULL, CAST({truncated} AS decimal(38,{places})))")
+    result = f"decimal(38,{places})"
+    return F.expr(
+        f"CASE WHEN {is_clear} THEN CAST(bigint(rint({steps})) * 1E-{places}BD AS {result})"
+        f" WHEN {divisor} <> 0 THEN CAST({truncated} AS {result}) END"
+    )

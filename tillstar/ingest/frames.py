@@ -35,7 +35,8 @@ def load_frame(
     The extract's other columns must be the 12 line columns. Rows stand or fall alone; a rejected
     one is quarantined with its values as text.
     """
-    with materialized(_clean_frame(bind_by_position(extract, order_by), time_formats)) as rows:
+    cleaned = _clean_frame(bind_by_position(extract, order_by), time_formats)
+    with materialized(cleaned.select(order_by, "reason", "cells", *LINE_COLUMNS)) as rows:
         rejects = rows.where("reason IS NOT NULL").select(order_by, "reason", "cells")
         rejected = set_aside(rejects, quarantine, strict)
         sound = rows.where("reason IS NULL").select(order_by, *LINE_COLUMNS)
@@ -43,6 +44,15 @@ def load_frame(
         return replace_staging(lines.select(*STAGING_SCHEMA.names), staging, rejected)
 
 
+def load_parquet_files(
+    folder: str, staging: Target, quarantine: StoredTable, **options
+) -> LoadReport:
+    """``load_frame`` for Parquet files with just the line columns, numbered by file and row."""
+    place = "struct(_metadata.file_path, _metadata.row_index) AS row_id"
+    extract = staging.spark.read.parquet(str(folder)).selectExpr(place, "*")
+    return load_frame(extract, staging, quarantine, **options)
+
+
 def _clean_frame(extract: DataFrame, time_formats: Sequence[str]) -> DataFrame:
     """Write every value as text and clean it like a cell.
 

@@ -39,7 +39,8 @@ def impute_categories(staging: DataFrame) -> DataFrame:
     votes = (
         lookup(placed, _leading_categories(placed), ["view", "cell"])
         .withColumn("winner", F.expr(without_self))
-        .groupBy("sku", "known_category", F.expr("if(winner.count > 0, winner.category, NULL) AS pick"))
+        .withColumn("pick", F.expr("if(winner.count > 0, winner.category, NULL)"))
+        .groupBy("sku", "known_category", "pick")
         .agg(F.expr(f"sum({_VOTE_UNIT} * winner.count div ({others} + {DOUBT})) AS votes"))
     )
     return (

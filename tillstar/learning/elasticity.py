@@ -33,12 +33,13 @@ def price_elasticity(fact: DataFrame, products: DataFrame) -> DataFrame:
             F.regr_sxx("y", "x").alias("sxx"),
         )
     )
+    slope = f"if(sum(sxx) < {MIN_PRICE_VARIATION}, NULL, sum(sxy) / sum(sxx))"
     return (
         with_category(per_product, products)
         .groupBy("categoria")
         .agg(
             F.count("*").alias("products"),
             F.sum("months").alias("observations"),
-            F.expr(f"if(sum(sxx) < {MIN_PRICE_VARIATION}, NULL, sum(sxy) / sum(sxx)) AS elasticity"),
+            F.expr(slope).alias("elasticity"),
         )
     )

@@ -63,7 +63,8 @@ def classifier_quality(scored: DataFrame, probability: str, outcome: str) -> Qua
         pairs, rows="count(*)", mean_probability="avg(rawPrediction)", true_share="avg(label)"
     )
     has_both = 0 < (quality["true_share"] or 0) < 1
-    return quality | {"roc_area": BinaryClassificationEvaluator().evaluate(pairs) if has_both else None}
+    area = BinaryClassificationEvaluator().evaluate(pairs) if has_both else None
+    return quality | {"roc_area": area}
 
 
 def rank_correlations(rows: DataFrame, target: str, *columns: str) -> list[float | None]:
@@ -77,16 +78,17 @@ def rank_correlations(rows: DataFrame, target: str, *columns: str) -> list[float
 
 def measure(table: DataFrame, /, **aggregates: str) -> Quality:
     """The named SQL aggregates over the whole table."""
-    return table.agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items())).first().asDict()
+    measures = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
+    return table.agg(*measures).first().asDict()
 
 
 def publish(
-    predictions: DataFrame, table: StoredTable, judge: Callable[[DataFrame], Quality], **notes
+    predictions: DataFrame, table: StoredTable, assess: Callable[[DataFrame], Quality], **notes
 ) -> DataFrame:
     """Store the predictions, log their quality and keep it in the table's notes."""
     table.replace(predictions, **notes)
     stored = table.read()
-    quality = judge(stored)
+    quality = assess(stored)
     table.annotate(quality=quality)
     logger.info("quality of %s: %s", table.path.rpartition("/")[2], quality)
     return stored

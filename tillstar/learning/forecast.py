@@ -80,7 +80,8 @@ def _chain_curve(past: DataFrame, start: date, first_day: int, days: int) -> Dat
     )
     totals = past.groupBy("day_no").agg(F.sum("orders").alias("label"))
     # Old days fade, so that a stray date from long ago cannot bend the trend.
-    examples = materialize(calendar.join(totals, "day_no").selectExpr("*", "exp(years / 3) AS weight"))
+    weighted = calendar.withColumn("weight", F.expr("exp(years / 3)"))
+    examples = materialize(weighted.join(totals, "day_no"))
     poisson = GeneralizedLinearRegression(family="poisson", regParam=0.001, maxIter=8, tol=1e-3)
     model = fitting.fit(poisson, examples, list(_CALENDAR_FEATURES))
     expected = F.exp(fitting.linear_predictor(model))

@@ -22,7 +22,9 @@ from tillstar.sources.tables import StoredTable
 FORECAST_START = date(2025, 3, 1)
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Which of last year's buyers will be lost in the anchor year."""
     table = _table(spark, output_dir, "churn_prediction")
     model_path = f"{table.path}_models/{uuid.uuid4().hex}"

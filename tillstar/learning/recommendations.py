@@ -40,26 +40,28 @@ class Recommender:
         for _ in range(iterations):
             tastes = self._likeliest_tastes(self._lifts(tastes, groups), groups)
         tastes = materialize(tastes)
-        scores = self._lifts(tastes, groups).selectExpr("*", "posexplode(lifts) AS (taste, lift)")
-        return self._best_unbought(tastes, scores.selectExpr("taste", "sku", "share * lift AS score"))
-
-    def best_sellers(self) -> DataFrame:
-        """The baseline: each customer's unbought products with the most buyers."""
-        everyone = self.history.groupBy("codigo_cliente").agg(
-            F.lit(0).alias("taste"), F.count("*").alias("owned")
-        )
-        buyers = self.history.groupBy("sku").agg(F.lit(0).alias("taste"), F.count("*").alias("score"))
-        return self._best_unbought(everyone, materialize(buyers))
+        lifts = self._lifts(tastes, groups).selectExpr("*", "posexplode(lifts) AS (taste, lift)")
+        scores = lifts.selectExpr("taste", "sku", "share * lift AS score")
+        return self._best_unbought(tastes, scores)
+
+    def best_sellers(self, customers: DataFrame) -> DataFrame:
+        """The baseline for some ``customers``: their unbought products with the most buyers."""
+        one_group, count = F.lit(0).alias("taste"), F.count("*")
+        owners = self.history.groupBy("codigo_cliente").agg(one_group, count.alias("owned"))
+        buyers = self.history.groupBy("sku").agg(one_group, count.alias("score"))
+        chosen = owners.join(customers, "codigo_cliente", "left_semi")
+        return self._best_unbought(chosen, materialize(buyers))
 
     def quality(self, recommended: DataFrame) -> Quality:
         """How many customers who later bought something new to them had it recommended."""
         pair = ["codigo_cliente", "sku"]
-        novelties = self.later.distinct().join(self.history, pair, "left_anti")
+        unbought = self.later.distinct().join(self.history, pair, "left_anti")
         known = self.history.select("codigo_cliente").distinct()
+        novelties = materialize(lookup(unbought, known, "codigo_cliente", "left_semi"))
+        baseline = self.best_sellers(novelties.select("codigo_cliente").distinct())
         outcomes = (
-            lookup(novelties, known, "codigo_cliente", "left_semi")
-            .join(recommended.selectExpr(*pair, "true AS hit"), pair, "left")
-            .join(self.best_sellers().selectExpr(*pair, "true AS baseline_hit"), pair, "left")
+            novelties.join(recommended.selectExpr(*pair, "true AS hit"), pair, "left")
+            .join(baseline.selectExpr(*pair, "true AS baseline_hit"), pair, "left")
             .groupBy("codigo_cliente")
             .agg(F.max("hit").alias("hit"), F.max("baseline_hit").alias("baseline_hit"))
         )
@@ -94,7 +96,9 @@ class Recommender:
             f"({name} * {purchases / sizes[name]!r}D + {PRIOR_BUYERS}) / (buyers + {PRIOR_BUYERS})"
             for name in names
         )
-        return counts.selectExpr("sku", f"buyers / {purchases} AS share", f"array({lifts}) AS lifts")
+        return counts.selectExpr(
+            "sku", f"buyers / {purchases} AS share", f"array({lifts}) AS lifts"
+        )
 
     def _likeliest_tastes(self, lifts: DataFrame, groups: int) -> DataFrame:
         """The group that best explains each customer's purchases, and how many those are."""

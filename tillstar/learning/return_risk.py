@@ -70,7 +70,8 @@ def _labelled_sales(staging: DataFrame, year: int) -> DataFrame:
         .groupBy("pedido", "sku")
         .agg(F.expr(f"count_if(sales_year < {year}) > 0 AS known_return"))
     )
-    return lookup(only(lines, IS_SALE, f"sales_year <= {year}"), returns, ["pedido", "sku"]).selectExpr(
+    sales = only(lines, IS_SALE, f"sales_year <= {year}")
+    return lookup(sales, returns, ["pedido", "sku"]).selectExpr(
         "id_item",
         "sales_year",
         *_TRACKED,

@@ -29,9 +29,8 @@ _CONTACT_COLUMNS = {
 
 def customer_totals(fact: DataFrame, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
     """Lifetime and yearly revenue, returned value and the number of orders of any kind."""
-    return fact.groupBy("codigo_cliente").agg(
-        F.lit(1).alias("nro_clientes"), *revenue_totals(anchor_year), _order_count()
-    )
+    totals = fact.groupBy("codigo_cliente").agg(*_totals(anchor_year))
+    return totals.join(_order_counts(fact), "codigo_cliente", "left")
 
 
 def customer_purchase_gap(fact: DataFrame) -> DataFrame:
@@ -52,26 +51,9 @@ def customer_contacts(fact: DataFrame, *aggregates: Column) -> DataFrame:
     """Per known customer: first and last store and day, ``days_to_repeat`` and any ``aggregates``.
 
     Any line is a contact, a return too. Undated lines come first, so one of them leaves the first
-    day unknown. ``days_to_repeat`` runs from the first day to the next day with a sale.
-
-    Everything is combined before the shuffle, and the set of sale days is bounded by the calendar.
+    day unknown. ``days_to_repeat`` runs from the ``first_day`` to the next day with a sale.
     """
-    line = "struct(data_emissao, data_hora_emissao, id_item, ident_loja)"
-    next_sale = "array_min(filter(sale_days, day -> day > first_day))"
-    return (
-        only(fact, HAS_CUSTOMER)
-        .groupBy("codigo_cliente")
-        .agg(
-            F.expr(f"min({line}) AS first_line"),
-            F.expr(f"max({line}) AS last_line"),
-            F.expr("if(bool_or(data_emissao IS NULL), NULL, min(data_emissao)) AS first_day"),
-            F.expr(f"collect_set(if({IS_SALE}, data_emissao, NULL)) AS sale_days"),
-            *aggregates,
-        )
-        .withColumns({name: F.expr(source) for name, source in _CONTACT_COLUMNS.items()})
-        .withColumn("days_to_repeat", F.expr(f"datediff({next_sale}, first_day)"))
-        .drop("first_line", "last_line", "sale_days")
-    )
+    return _contacts(only(fact, HAS_CUSTOMER), *aggregates)
 
 
 def customer_first_last(fact: DataFrame) -> DataFrame:
@@ -87,8 +69,7 @@ def customer_retention(fact: DataFrame, horizons: Sequence[int] = RETENTION_HORI
 
 def customer_discount(fact: DataFrame, threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
     """The share of each customer's orders that had a discount, and whether it is a habit."""
-    orders = fact.groupBy("codigo_cliente").agg(_order_count())
-    return with_discount_use(orders, fact, threshold).drop("nro_pedidos_cliente")
+    return with_discount_use(_order_counts(fact), fact, threshold).drop("nro_pedidos_cliente")
 
 
 def with_discount_use(
@@ -128,20 +109,55 @@ def customer_profile(
     Each part is reduced to one row per customer before it is joined, and arrives partitioned by
     the customer, so the joins neither shuffle nor meet a hot key.
     """
-    contacts = customer_contacts(fact).select("codigo_cliente", *_CONTACT_COLUMNS, "days_to_repeat")
+    lifecycle, retention = lifecycle_columns(anchor_year), _retention_columns(horizons)
     described = (
-        customer_totals(fact, anchor_year)
-        .withColumns(lifecycle_columns(anchor_year))
+        _contacts(fact, F.struct(*_totals(anchor_year)).alias("totals"))
+        .selectExpr("totals.*", "*")
+        .join(_order_counts(fact), "codigo_cliente", "left")
         .join(customer_purchase_gap(fact), "codigo_cliente", "left")
-        .join(contacts, "codigo_cliente", "left")
-        .withColumns(_retention_columns(horizons))
-        .drop("days_to_repeat")
+        .withColumns(lifecycle | retention)
+        .selectExpr(
+            "codigo_cliente",
+            "totals.*",
+            "nro_pedidos_cliente",
+            *lifecycle,
+            "dias_entre_compras",
+            *_CONTACT_COLUMNS,
+            *retention,
+        )
     )
     return with_discount_use(described, fact, discount_threshold)
 
 
-def _order_count() -> Column:
-    return F.count_distinct("pedido").alias("nro_pedidos_cliente")
+def _totals(anchor_year: int) -> list[Column]:
+    return [F.lit(1).alias("nro_clientes"), *revenue_totals(anchor_year)]
+
+
+def _order_counts(fact: DataFrame) -> DataFrame:
+    """Counted apart from the amounts, which would otherwise be shuffled once for every order."""
+    orders = F.count_distinct("pedido").alias("nro_pedidos_cliente")
+    return fact.groupBy("codigo_cliente").agg(orders)
+
+
+def _contacts(fact: DataFrame, *aggregates: Column) -> DataFrame:
+    """Everything is combined before the shuffle; the calendar bounds the set of sale days."""
+    line = "struct(data_emissao, data_hora_emissao, id_item, ident_loja)"
+    next_sale = "array_min(filter(sale_days, day -> day > first_day))"
+    history = _CONTACT_COLUMNS | {"days_to_repeat": f"datediff({next_sale}, first_day)"}
+    return (
+        fact.groupBy("codigo_cliente")
+        .agg(
+            F.expr(f"min({line}) AS first_line"),
+            F.expr(f"max({line}) AS last_line"),
+            F.expr("if(bool_or(data_emissao IS NULL), NULL, min(data_emissao)) AS first_day"),
+            F.expr(f"collect_set(if({IS_SALE}, data_emissao, NULL)) AS sale_days"),
+            *aggregates,
+        )
+        .withColumns(
+            {name: F.expr(f"if({HAS_CUSTOMER}, {value}, NULL)") for name, value in history.items()}
+        )
+        .drop("first_line", "last_line", "sale_days")
+    )
 
 
 def _retention_columns(horizons: Sequence[int]) -> dict[str, Column]:

@@ -47,7 +47,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     relinked = lookup(links, smallest, "node")
-    return relinked.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    moved = "if(root = smallest, node, root)"
+    return relinked.selectExpr(f"{moved} AS node", "smallest AS root").distinct()
 
 
 def co_membership_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -98,7 +99,8 @@ def _edges(members: Memberships) -> DataFrame:
 
 
 def _nodes(members: Memberships, edges: DataFrame) -> DataFrame:
-    masks = members.rows.where("hub_bit <> 0").groupBy("item").agg(F.bit_or("hub_bit").alias("hubs"))
+    in_hubs = members.rows.where("hub_bit <> 0")
+    masks = in_hubs.groupBy("item").agg(F.bit_or("hub_bit").alias("hubs"))
     strengths = edges.groupBy("item").agg(F.sum("weight").alias("strength"))
     return strengths.join(masks, "item", "left").fillna({"hubs": 0})
 

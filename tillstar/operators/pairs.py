@@ -56,7 +56,8 @@ def tiled_pairs(members: DataFrame, *carried: str) -> DataFrame:
     return (
         members.withColumn("tile", F.expr("int(pmod(xxhash64(item), tiles))"))
         .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
-        .groupBy("grp", F.expr("least(tile, other) AS low"), F.expr("greatest(tile, other) AS high"))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .groupBy("grp", "low", "high")
         .agg(F.expr(f"sort_array(collect_list(struct({member}))) AS met"))
         .where("size(met) > 1")
         .selectExpr("*", "posexplode(met) AS (index, a)")

@@ -4,8 +4,6 @@ A job keeps its tables in ``output_dir``, and resumes there when it is run again
 starts afresh under the cluster's shared folder.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.model import queries as model
@@ -17,20 +15,17 @@ from tillstar.plans.star_schema import StarSchema
 from tillstar.plans.views import describe_views, publish_views
 from tillstar.sources.datasets import read_changes, read_restated, read_staging
 from tillstar.sources.folders import output_folder
-from tillstar.sources.tables import CatalogTable
 
 HISTORY_YEARS = range(2022, 2026)
 
 
-def publish_sql_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Put the staging lines in the catalog, publish the model views and measure them in SQL."""
-    output = output_folder(spark, output_dir)
-    name = f"sales_raw_{uuid.uuid5(uuid.NAMESPACE_URL, output).hex[:12]}"
-    staging = CatalogTable(spark, f"{output}/sales_raw", name)
-    staging.replace(read_staging(spark, data_dir))
-    publish_views(spark, staging.name)
+def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model views over the staging table, copying nothing, and measure them in SQL.
+
+    When its files have been replaced, ``REFRESH TABLE sales_raw`` brings all six views up to date.
+    """
+    read_staging(spark, data_dir).createOrReplaceTempView("sales_raw")
+    publish_views(spark, "sales_raw")
     return describe_views(spark)
 
 

@@ -18,7 +18,8 @@ def restatement_diff(current: DataFrame, restated: DataFrame) -> DataFrame:
     """The lines whose number of copies the extract would change, with the old and new number."""
     new = _with_month(restated).where("sales_month IS NOT NULL")
     # At most one value per calendar month.
-    covered = sorted(row[0].isoformat()[:7] for row in new.select("sales_month").distinct().collect())
+    months = new.select(F.substring("ts_order", 1, 7)).distinct().collect()
+    covered = sorted(month for (month,) in months)
     # A range on the plain text reaches the scan, which can then skip older history.
     span = f"ts_order BETWEEN '{covered[0]}' AND '{covered[-1]}-99'" if covered else "false"
     old = _with_month(current.where(span).where(F.substring("ts_order", 1, 7).isin(covered)))

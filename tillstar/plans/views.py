@@ -8,10 +8,13 @@ from tillstar.model.tables import MODEL_TABLES, ModelRules
 from tillstar.schema import STAGING_SCHEMA, conform
 
 
-def publish_views(spark: SparkSession, staging_table: str, rules: ModelRules = ModelRules()) -> None:
+def publish_views(
+    spark: SparkSession, staging_table: str, rules: ModelRules = ModelRules()
+) -> None:
     """Define the six model views over a staging table in the catalog, replacing earlier ones.
 
-    The views store no rows. Over a ``CatalogTable`` they show each new load by themselves.
+    The views store no rows. They show a load into a ``CatalogTable`` at once, and files that
+    another program has replaced as soon as the staging table gets a ``REFRESH TABLE``.
     """
     staging = conform(spark.table(staging_table), STAGING_SCHEMA)
     for table in MODEL_TABLES:

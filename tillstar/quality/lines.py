@@ -1,4 +1,4 @@
-"""Lines that are incomplete, unclassifiable or loaded twice, and keys that contradict each other."""
+"""Lines that are incomplete, unclassifiable or loaded twice, and keys that conflict."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

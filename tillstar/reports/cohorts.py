@@ -124,8 +124,9 @@ def rolling_active_customers(fact: DataFrame, spans: Sequence[int] = (30, 90, 36
 
     def active(span: int) -> Column:
         long_ago = calendar.rangeBetween(Window.unboundedPreceding, -span)
-        balance = F.sum(f"enter_{span}").over(calendar)
-        return (balance - F.zeroifnull(F.sum(f"leave_{span}").over(long_ago))).alias(f"active_{span}")
+        entered = F.sum(f"enter_{span}").over(calendar)
+        left = F.zeroifnull(F.sum(f"leave_{span}").over(long_ago))
+        return (entered - left).alias(f"active_{span}")
 
     return days.select("sales_day", "active_1", *map(active, spans), "first_time")
 

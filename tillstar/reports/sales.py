@@ -14,11 +14,18 @@ from tillstar.model.fact import (
     only,
     with_fact_columns,
 )
+from tillstar.operators.joins import lookup
 from tillstar.operators.running import running
 from tillstar.sources.tables import StoredTable
 
 # The cube's dimensions, each with the bit that ``rolled_up`` has when it is summed over.
 _CUBE_BITS = {"sales_year": 4, "provincia": 2, "categoria": 1}
+_CUBE_SUMS = {
+    "lines": "1",
+    "units": "qtd_venda",
+    "revenue": "vlr_venda",
+    "gross_profit": "lucro_bruto",
+}
 
 
 def monthly_sales_kpis(fact: DataFrame) -> DataFrame:
@@ -78,35 +85,35 @@ def revenue_waterfall(fact: DataFrame) -> DataFrame:
 def sales_cube(staging: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, orders, revenue and profit by year, province and category, with all subtotals.
 
-    An order can reach into several cells, so order counts do not add up. The cells of each order
-    are brought together once; its eight roll-ups are then deduplicated in place rather than
-    through a shuffle of eight copies.
+    Subtotals of sums are added up from the finest cells. Order counts do not add up, since an
+    order can reach into several cells. Its cells are brought together once, and its eight
+    roll-ups are then deduplicated in place rather than through a shuffle of eight copies.
     """
-    lines = only(with_fact_columns(staging), IS_COUNTED).withColumns(
+    counted = only(with_fact_columns(staging), IS_COUNTED).withColumns(
         {"sales_year": F.year("data_emissao"), "provincia": F.expr("ds_province")}
     )
-    sums = [total(name).alias(name) for name in ("lines", "units", "revenue", "gross_profit")]
-    return (
-        with_category(lines, products)
-        .groupBy("pedido", *_CUBE_BITS)
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("qtd_venda").alias("units"),
-            F.sum("vlr_venda").alias("revenue"),
-            F.sum("lucro_bruto").alias("gross_profit"),
-        )
-        .repartition("pedido")
-        .withColumn("rolled_up", F.expr(f"explode(sequence(0, {sum(_CUBE_BITS.values())}))"))
-        .withColumns(
-            {
-                name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)")
-                for name, bit in _CUBE_BITS.items()
-            }
-        )
-        .groupBy("pedido", "rolled_up", *_CUBE_BITS)
-        .agg(*sums)
-        .groupBy("rolled_up", *_CUBE_BITS)
-        .agg(sums[0], F.count("pedido").alias("orders"), *sums[1:])
+    lines, cell = with_category(counted, products), ["rolled_up", *_CUBE_BITS]
+    finest = lines.groupBy(*_CUBE_BITS).agg(
+        *(total(term).alias(name) for name, term in _CUBE_SUMS.items())
+    )
+    sums = _rolled_up(finest).groupBy(*cell).agg(*(total(name).alias(name) for name in _CUBE_SUMS))
+    orders = (
+        _rolled_up(lines.select("pedido", *_CUBE_BITS).distinct().repartition("pedido"))
+        .distinct()
+        .groupBy(*cell)
+        .agg(F.count("pedido").alias("orders"))
+    )
+    return lookup(sums, orders, cell).select(
+        *cell, "lines", "orders", "units", "revenue", "gross_profit"
+    )
+
+
+def _rolled_up(cells: DataFrame) -> DataFrame:
+    """Each row once for every subset of the dimensions, with the others blanked."""
+    subsets = F.expr(f"explode(sequence(0, {sum(_CUBE_BITS.values())}))")
+    blanked = {name: f"if(rolled_up & {bit} = 0, {name}, NULL)" for name, bit in _CUBE_BITS.items()}
+    return cells.withColumn("rolled_up", subsets).withColumns(
+        {name: F.expr(value) for name, value in blanked.items()}
     )
 
 

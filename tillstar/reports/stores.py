@@ -10,20 +10,19 @@ from tillstar.model.fact import HAS_PRODUCT, HAS_STORE, IS_COUNTED, IS_DATED, IS
 
 def store_scorecard(fact: DataFrame) -> DataFrame:
     """Each store's year: revenue and its rank, margin, average ticket and return rate."""
-    years = (
-        _store_lines(fact)
-        .groupBy(F.year("data_emissao").alias("sales_year"), "ident_loja")
-        .agg(
-            F.expr(f"count(DISTINCT if({IS_SALE}, pedido, NULL)) AS orders"),
-            total("vlr_venda").alias("revenue"),
-            total("lucro_bruto").alias("gross_profit"),
-            total("vlr_venda", IS_SALE).alias("sold_value"),
-            total("quantidade", IS_SALE).alias("sold_units"),
-            total("qtd_devolucao").alias("returned_units"),
-        )
+    years = _store_lines(fact).groupBy(F.year("data_emissao").alias("sales_year"), "ident_loja")
+    # Kept apart from the sums, which its shuffle would carry for every order.
+    orders = years.agg(F.expr(f"count(DISTINCT if({IS_SALE}, pedido, NULL)) AS orders"))
+    amounts = years.agg(
+        total("vlr_venda").alias("revenue"),
+        total("lucro_bruto").alias("gross_profit"),
+        total("vlr_venda", IS_SALE).alias("sold_value"),
+        total("quantidade", IS_SALE).alias("sold_units"),
+        total("qtd_devolucao").alias("returned_units"),
     )
+    figures = orders.join(amounts, ["sales_year", "ident_loja"])
     by_revenue = Window.partitionBy("sales_year").orderBy(F.desc("revenue"))
-    return years.withColumns(
+    return figures.withColumns(
         {
             "margin_pct": ratio("100 * gross_profit", "revenue"),
             "average_ticket": ratio("sold_value", "orders"),

@@ -43,7 +43,8 @@ def category_overlap(fact: DataFrame, products: DataFrame) -> DataFrame:
     tiles = found["count"] // SKETCHES_PER_TILE + 1
     both = "theta_sketch_estimate(theta_intersection(a.buyers, b.buyers))"
     either = f"theta_sketch_estimate(theta_union(a.buyers, b.buyers, {SKETCH_SIZE_LOG2}))"
-    return tiled_pairs(sketches.selectExpr("*", "0 AS grp", f"{tiles} AS tiles"), "buyers").selectExpr(
+    categories = sketches.selectExpr("*", "0 AS grp", f"{tiles} AS tiles")
+    return tiled_pairs(categories, "buyers").selectExpr(
         "a.item AS category_a",
         "b.item AS category_b",
         f"least({both}, {either}) AS shared_buyers",

@@ -48,7 +48,7 @@ def files_without_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_delivery(lines: DataFrame) -> DataFrame:
-    """Turn ``csv_lines``, still in the order of reading, into a delivery. Empty lines are skipped."""
+    """Turn ``csv_lines``, still in the order of reading, into a delivery without empty lines."""
     lines = _count_within_blocks(lines)
     blocks = _block_openings(lines)
     placed = (

@@ -1,18 +1,24 @@
-"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables of a data folder.
+
+Each is a Parquet file or folder named ``<table>.parquet``, or a ``StoredTable`` named ``<table>``,
+which is what the loaders write.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schema import CHANGE_SCHEMA, LINE_SCHEMA, SHEET_ROW_SCHEMA, STAGING_SCHEMA, conform
+from tillstar.sources.tables import StoredTable
 
 
 def table_path(data_dir: str, table: str) -> str:
-    """Where a data folder keeps a table."""
+    """Where a data folder keeps a table of plain Parquet files."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table with whatever columns it was stored with."""
-    return spark.read.parquet(table_path(data_dir, table))
+    stored = StoredTable(spark, f"{data_dir}/{table}")
+    return stored.read() if stored.exists() else spark.read.parquet(table_path(data_dir, table))
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -63,6 +64,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def scanned_names(scan: DataFrame) -> list[str]:
+    """The names of the files that Spark listed for a scan, even those it skips as empty."""
+    # ``scan.inputFiles()`` would call into the JVM once for every file.
+    uris = scan.sparkSession._jvm.java.lang.String.join(" ", scan._jdf.inputFiles())
+    return [unquote(uri.rpartition("/")[2]) for uri in uris.split(" ") if uri]
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its scheme."""
     file_system, path = _resolve(spark, location)

@@ -8,6 +8,7 @@ readers of the previous version are never disturbed. A table has one writer at a
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -26,7 +27,6 @@ class Version:
     number: int = 0
     parts: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=dict)
-    rows_written: int = 0
     notes: dict = field(default_factory=dict)
 
 
@@ -45,23 +45,20 @@ class StoredTable:
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or the one with the given number."""
-        if number is None:
-            records = folders.list_names(self.spark, f"{self.path}/_versions")
-            stems = [name.removesuffix(".json") for name in records if name.endswith(".json")]
-            number = max(map(int, stems), default=0)
+        number = self._latest_number() if number is None else number
         if number == 0:
             return Version()
         return Version(**json.loads(folders.read_text(self.spark, self._record(number))))
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.version().number > 0
+        return not self._lacks(1)
 
     def create_if_absent(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(Version(), [], StructType(columns.fields + self.HIDDEN_FIELDS), 0, {})
+            self._publish(Version(), [], StructType(columns.fields + self.HIDDEN_FIELDS), {})
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the latest version, or of the one with the given number."""
@@ -81,7 +78,11 @@ class StoredTable:
         """Add notes, such as the result of a check, without changing the rows."""
         current = self._existing()
         schema = StructType.fromJson(current.schema)
-        self._publish(current, current.parts, schema, current.rows_written, current.notes | notes)
+        self._publish(current, current.parts, schema, current.notes | notes)
+
+    def compact(self) -> None:
+        """Rewrite many small writes, such as a stream's, as one. Rows and notes stay the same."""
+        self.replace(self.read(), **self.version().notes)
 
     def superseded(self) -> list[str]:
         """Subfolders that the latest version does not use, for a retention job to clear."""
@@ -89,6 +90,16 @@ class StoredTable:
         names = folders.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name not in used]
 
+    def _lacks(self, number: int) -> bool:
+        return not folders.is_file(self.spark, self._record(number))
+
+    def _latest_number(self) -> int:
+        """Versions have no gaps, so a few probes find the last one of however many."""
+        absent = 1
+        while not self._lacks(absent):
+            absent *= 2
+        return bisect_left(range(absent), True, lo=absent // 2 + 1, key=self._lacks) - 1
+
     def _existing(self, number: int | None = None) -> Version:
         version = self.version(number)
         if version.number == 0:
@@ -103,7 +114,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, current: Version, kept: list[str], notes: dict) -> int:
         part, count = self._save(rows, current)
-        return self._publish(current, [*kept, part], rows.schema, count, notes)
+        self._publish(current, [*kept, part], rows.schema, notes)
+        return count
 
     def _save(self, rows: DataFrame, current: Version, *partition_by: str) -> tuple[str, int]:
         part = f"v{current.number + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -112,12 +124,9 @@ class StoredTable:
         counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{part}")
         return part, written.get["rows"]
 
-    def _publish(
-        self, current: Version, parts: list[str], schema: StructType, count: int, notes: dict
-    ) -> int:
-        version = Version(current.number + 1, parts, schema.jsonValue(), count, notes)
+    def _publish(self, current: Version, parts: list[str], schema: StructType, notes: dict) -> None:
+        version = Version(current.number + 1, parts, schema.jsonValue(), notes)
         folders.create_text(self.spark, self._record(version.number), json.dumps(asdict(version)))
-        return count
 
     def _record(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"
@@ -167,11 +176,13 @@ class PartitionedTable(StoredTable):
         fresh, count = self._save_partitions(rows, current)
         newest = {part.partition("/")[2]: part for part in fresh}
         kept = [part for part in current.parts if part.partition("/")[2] not in newest]
-        return self._publish(current, kept + fresh, rows.schema, count, notes)
+        self._publish(current, kept + fresh, rows.schema, notes)
+        return count
 
     def _write(self, rows: DataFrame, current: Version, kept: list[str], notes: dict) -> int:
         fresh, count = self._save_partitions(rows, current)
-        return self._publish(current, kept + fresh, rows.schema, count, notes)
+        self._publish(current, kept + fresh, rows.schema, notes)
+        return count
 
     def _save_partitions(self, rows: DataFrame, current: Version) -> tuple[list[str], int]:
         # Rebalancing splits a large partition among tasks and keeps small ones in few files.
@@ -209,7 +220,7 @@ class KeyedTable(StoredTable):
         if not current.parts:
             return self.replace(rows, **notes)
         if len(current.parts) > self.max_upserts:
-            self.replace(self.read(), **current.notes)
+            self.compact()
             current = self.version()
         changes = _stamped(rows, current.number + 1, deleted=False)
         if delete is not None:

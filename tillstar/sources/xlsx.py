@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import lru_cache
 from xml.etree import ElementTree
 
 # What a damaged archive, malformed XML or a nonsensical cell raises.
@@ -28,6 +29,7 @@ UNREADABLE = (
 )
 
 ERROR_CELL = "#N/A"
+_CHUNK_BYTES = 2**15
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -48,23 +50,25 @@ def first_sheet_rows(content: bytes, time_column: int) -> Iterator[tuple[int, di
         link = {name.rpartition("}")[2]: value for name, value in first.items()}["id"]
         shared = []
         if "sharedStrings" in parts:
-            items = _elements(archive, parts["sharedStrings"], f"{namespace}si")
+            items = _children(archive, parts["sharedStrings"], f"{namespace}sst")
             shared = [_rich_text(item, namespace) for item in items]
 
-        row_no = 0
-        for row in _elements(archive, parts[link], f"{namespace}row"):
+        # Column letters and prices repeat on row after row.
+        column_index, digits = lru_cache(_column_index), lru_cache(2**14)(_digits)
+        cell_tag, value_tag, row_no = f"{namespace}c", f"{namespace}v", 0
+        for row in _children(archive, parts[link], f"*/{namespace}sheetData"):
             row_no, column, cells = int(row.get("r", row_no + 1)), -1, {}
-            for cell in row.iter(f"{namespace}c"):
-                column = _column_index(cell.get("r")) if cell.get("r") else column + 1
-                kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-                if kind == "inlineStr":
-                    value = "".join(_rich_text(item, namespace) for item in cell)
-                elif kind == "e":
-                    value = ERROR_CELL
-                elif value and kind == "s":
+            for cell in row.findall(cell_tag):
+                address, kind, value = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+                column = column_index(address.rstrip("0123456789")) if address else column + 1
+                if value and kind == "s":
                     value = shared[int(value)]
                 elif value and kind == "n":
-                    value = _time(value, from_1904) if column == time_column else _digits(value)
+                    value = _time(value, from_1904) if column == time_column else digits(value)
+                elif kind == "inlineStr":
+                    value = "".join([_rich_text(item, namespace) for item in cell])
+                elif kind == "e":
+                    value = ERROR_CELL
                 if value:
                     cells[column] = value
             yield row_no, cells
@@ -81,24 +85,32 @@ def _related(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of the element at the path ``parent``, holding few at a time."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while chunk := xml.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for element in document.findall(parent):
+                # The last child may still be growing.
+                yield from element[:-1]
+                del element[:-1]
+    parser.close()
+    yield from document.findall(f"{parent}/*")
 
 
 def _rich_text(item: ElementTree.Element, namespace: str) -> str:
     """A string and its formatted runs, without phonetic hints."""
-    runs = [item, *item.findall(f"{namespace}r")]
-    text = "".join(run.findtext(f"{namespace}t", "") for run in runs)
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     index = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         index = 26 * index + ord(letter) - ord("A") + 1
     return index - 1
 

@@ -72,7 +72,9 @@ class LiveOrderSequence(StreamingJob):
     code with a huge history costs no more than its last days.
     """
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, history: DataFrame, **options):
+    def __init__(
+        self, spark: SparkSession, source: str, folder: str, history: DataFrame, **options
+    ):
         super().__init__(spark, source, folder, **options)
         self.history = history
         self.table = KeyedTable(

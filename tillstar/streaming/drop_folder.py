@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.functions.numeric import money
+from tillstar.functions.numeric import money, total
 from tillstar.ingest.files import CheckedDelivery, checked
 from tillstar.operators.parallel import together
 from tillstar.schema import MONEY, STAGING_SCHEMA
@@ -51,10 +51,10 @@ class DropFolderImport(StreamingJob):
             )
 
     def _append_lines(self, delivery: CheckedDelivery, batch_no: int) -> None:
-        stored = self.staging.version()
-        loaded = stored.notes.get("rows_before", 0) + stored.rows_written
-        lines = delivery.lines().withColumn("id_item", F.expr(f"id_item + {loaded}"))
-        append_once(self.staging, lines, batch_no, rows_before=loaded)
+        last_id = self.staging.version().notes.get("last_id", 0)
+        added = _verdicts(delivery).agg(total("rows_loaded")).first()[0]
+        lines = delivery.lines().withColumn("id_item", F.col("id_item") + last_id)
+        append_once(self.staging, lines, batch_no, last_id=last_id + added)
 
 
 def _verdicts(delivery: CheckedDelivery) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tillstar.operators.lineage import materialized
@@ -91,7 +92,9 @@ class StreamingJob(ABC):
         """Add each batch to the table as it is."""
         return _unless_done(stream, table, lambda rows, number: table.append(rows, batch=number))
 
-    def _each_batch(self, stream: DataFrame, table: StoredTable, handle: Handler) -> DataStreamWriter:
+    def _each_batch(
+        self, stream: DataFrame, table: StoredTable, handle: Handler
+    ) -> DataStreamWriter:
         """Pass each batch to ``handle``, whose last step must be to write ``table``.
 
         The batch is stored first. That runs the stream's stateful steps only once, and lets Spark
@@ -122,10 +125,13 @@ def append_once(table: StoredTable, rows: DataFrame, batch_no: int, **notes) ->
 def not_loaded(lines: DataFrame, history: DataFrame) -> DataFrame:
     """The lines of a batch whose id the history does not hold.
 
-    The history is first narrowed to the batch's ids, so it is scanned but need not be shuffled.
+    The range of the batch's ids reaches the scan, which skips older history unread. The rest is
+    narrowed to those ids first, so that it need not be shuffled.
     """
-    held = history.select("id_item").join(lines.select("id_item"), "id_item", "left_semi")
-    return lines.join(held, "id_item", "left_anti")
+    ids = lines.select("id_item")
+    lowest, highest = ids.agg(F.min("id_item"), F.max("id_item")).first()
+    nearby = history.select("id_item").where(F.col("id_item").between(lowest, highest))
+    return lines.join(nearby.join(ids, "id_item", "left_semi"), "id_item", "left_anti")
 
 
 def _holds(table: StoredTable, batch_no: int) -> bool:

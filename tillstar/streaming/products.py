@@ -18,7 +18,9 @@ class LiveProducts(StreamingJob):
     one. Repeated lines change nothing, so the stream needs no state.
     """
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, history: DataFrame, **options):
+    def __init__(
+        self, spark: SparkSession, source: str, folder: str, history: DataFrame, **options
+    ):
         super().__init__(spark, source, folder, **options)
         self.history = history
         self.table = KeyedTable(spark, f"{folder}/dim_product_live", ["sku"])

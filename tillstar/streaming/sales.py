@@ -25,7 +25,9 @@ from tillstar.streaming.job import StreamingJob, not_loaded, once_each
 class FactAppend(StreamingJob):
     """Appends a fact row for each till line that the staging table ``history`` does not hold."""
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, history: DataFrame, **options):
+    def __init__(
+        self, spark: SparkSession, source: str, folder: str, history: DataFrame, **options
+    ):
         super().__init__(spark, source, folder, **options)
         self.history = history
         self.table = StoredTable(spark, f"{folder}/fact_sales_live")
@@ -64,8 +66,8 @@ class HourlyStoreSales(StreamingJob):
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         deadline = f"data_hora_emissao + INTERVAL {self.max_delay_hours} HOURS"
-        reason = f"CASE WHEN NOT {IS_TIMED} THEN 'untimed' WHEN ts_received > {deadline} THEN 'late' END"
-        lines = only(with_fact_columns(self._feed()), IS_COUNTED).withColumn("reason", F.expr(reason))
+        reason = F.expr(f"if({IS_TIMED}, if(ts_received > {deadline}, 'late', NULL), 'untimed')")
+        lines = only(with_fact_columns(self._feed()), IS_COUNTED).withColumn("reason", reason)
         hour = "to_timestamp_ntz(data_emissao) + make_dt_interval(0, hour(data_hora_emissao))"
         hours = (
             once_each(lines.where("reason IS NULL"))
@@ -76,12 +78,12 @@ class HourlyStoreSales(StreamingJob):
                 total("vlr_venda").alias("revenue"),
             )
         )
-        uncounted = once_each(lines.where("reason IS NOT NULL").select(*FEED_SCHEMA.names, "reason"))
+        uncounted = lines.where("reason IS NOT NULL").select(*FEED_SCHEMA.names, "reason")
         self.table.create_if_absent(hours.schema)
         self.set_aside.create_if_absent(uncounted.schema)
         return {
             "hourly_sales": self._into(hours, self.table).outputMode("update"),
-            "late_lines": self._into(uncounted, self.set_aside),
+            "late_lines": self._into(once_each(uncounted), self.set_aside),
         }
 
 

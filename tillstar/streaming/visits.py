@@ -1,5 +1,7 @@
 """Shopping trips: a customer's lines at one store that follow each other closely."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,7 +21,7 @@ _SHOPPER = ["codigo_cliente", "loja"]
 def visit_lines(fact: DataFrame) -> DataFrame:
     """The lines, of any kind, that can belong to a visit."""
     return only(fact, HAS_CUSTOMER, IS_TIMED, "loja IS NOT NULL").selectExpr(
-        "id_item", *_SHOPPER, "data_hora_emissao AS moment", "pedido", "vlr_venda"
+        "id_item", *_SHOPPER, "data_emissao", "data_hora_emissao AS moment", "pedido", "vlr_venda"
     )
 
 
@@ -58,6 +60,7 @@ class LiveVisits(StreamingJob):
 
     A streaming session window would have to drop such lines, and would hold back the last visits.
     Instead, each batch regroups the stretch of time that it touches for each of its shoppers.
+    Lines and visits are stored with their day, so that scans skip the days before those stretches.
     """
 
     def __init__(
@@ -75,32 +78,41 @@ class LiveVisits(StreamingJob):
 
     def read(self) -> DataFrame:
         """Every visit so far, the open ones included."""
-        return self.table.read()
+        return self.table.read().drop("last_day")
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         lines = once_each(visit_lines(fact_sales(self._feed())))
         self.lines.create_if_absent(lines.schema)
-        self.table.create_if_absent(group_visits(self.lines.read()).schema)
+        self.table.create_if_absent(self._visits(self.lines.read()).schema)
         return {"visits": self._each_batch(lines, self.table, self._regroup)}
 
     def _regroup(self, arrived: DataFrame, batch_no: int) -> None:
         append_once(self.lines, arrived, batch_no)
         gap = f"INTERVAL {self.gap_minutes} MINUTES"
-        touched = arrived.groupBy(*_SHOPPER).agg(
-            F.min("moment").alias("since"), F.max("moment").alias("until")
-        )
+        first_touched = _first_day(arrived, f"moment - {gap}")
+        recent = self.table.read().where(F.col("last_day") >= first_touched)
+        spans = arrived.selectExpr(*_SHOPPER, "moment AS visit_start", "moment AS visit_end")
         outdated = (
-            lookup(self.table.read(), touched, _SHOPPER, "inner")
+            lookup(recent, _stretches(spans), _SHOPPER, "inner")
             .where(f"visit_end >= since - {gap} AND visit_start <= until + {gap}")
-            .select(*_SHOPPER, "visit_start", "visit_end")
-        )
-        stretches = (
-            touched.union(outdated)
-            .groupBy(*_SHOPPER)
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+            .select(*spans.columns)
         )
-        lines = lookup(self.lines.read(), stretches, _SHOPPER, "inner")
-        regrouped = group_visits(lines.where("moment BETWEEN since AND until"), self.gap_minutes)
-        with materialized(regrouped) as visits:
+        spans = spans.union(outdated)
+        lines = self.lines.read().where(F.col("data_emissao") >= _first_day(spans, "visit_start"))
+        lines = lookup(lines, _stretches(spans), _SHOPPER, "inner")
+        with materialized(self._visits(lines.where("moment BETWEEN since AND until"))) as visits:
             absorbed = outdated.join(visits, self.table.key, "left_anti")
             self.table.upsert(visits, delete=absorbed, batch=batch_no)
+
+    def _visits(self, lines: DataFrame) -> DataFrame:
+        return group_visits(lines, self.gap_minutes).withColumn("last_day", F.to_date("visit_end"))
+
+
+def _stretches(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*_SHOPPER).agg(
+        F.min("visit_start").alias("since"), F.max("visit_end").alias("until")
+    )
+
+
+def _first_day(rows: DataFrame, time: str) -> date | None:
+    return rows.selectExpr(f"date(min({time}))").first()[0]
