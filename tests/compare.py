@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -20,7 +21,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, in no particular order."""
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _table(result).to_pylist()
 
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
@@ -40,13 +41,25 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable) -> None:
     """Both have the same rows, as often, and the same column names if ``expected`` has any."""
+    actual = _table(actual)
     if isinstance(expected, (DataFrame, pa.Table)):
-        assert list(actual.schema.names) == list(expected.schema.names)
-        expected = rows(expected)
+        expected = _table(expected)
+        assert actual.column_names == expected.column_names
+        actual, expected = _without(actual, expected), rows(_without(expected, actual))
     found, wanted = rows(actual), in_order(expected)
-    for one, other in zip(found, wanted):
+    for one, other in zip_longest(found, wanted, fillvalue=()):
         assert len(one) == len(other) and all(map(_close, one, other)), f"{one} != {other}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+
+
+def _table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def _without(one: pa.Table, other: pa.Table) -> pa.Table:
+    """The rows that have no exact twin, and so need a closer look."""
+    with duckdb.connect() as database:
+        database.register("one", one).register("other", other)
+        return database.sql("FROM one EXCEPT ALL FROM other").to_arrow_table()
 
 
 def _close(one: object, other: object) -> bool:
