@@ -1,12 +1,14 @@
 """Missing costs and implausible prices."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.numeric import money
 from tillstar.model.fact import HAS_PRICE, HAS_PRODUCT, IS_COUNTED, IS_DATED, IS_SALE, only
 from tillstar.operators.joins import lookup
-from tillstar.operators.running import running
+from tillstar.operators.quantiles import exact_quantiles
 
 _HAS_COST = "informado_preco_custo = 'S'"
 
@@ -58,22 +60,10 @@ def price_outliers(fact: DataFrame, factor: int = 4, min_lines: int = 5) -> Data
     direction = f"""
         CASE WHEN price > {factor} * median_price THEN 'high'
              WHEN {factor} * price < median_price THEN 'low' END"""
+    medians = exact_quantiles(sales, "price", "sku", {"median_price": Fraction(1, 2)})
+    usual = medians.where(f"count >= {min_lines} AND median_price > 0").drop("count")
     return (
-        lookup(sales, _median_prices(sales, min_lines).where("median_price > 0"), "sku", "inner")
+        lookup(sales, usual, "sku", "inner")
         .withColumn("direction", F.expr(direction))
         .where("direction IS NOT NULL")
     )
-
-
-def _median_prices(sales: DataFrame, min_lines: int) -> DataFrame:
-    """The lower median per product: the price at which its histogram passes half of the lines."""
-    histogram = sales.groupBy("sku", "price").agg(F.count("*").alias("lines"))
-    sizes = histogram.groupBy("sku").agg(F.sum("lines").alias("all_lines"))
-    cumulative = running(
-        histogram, ["price"], partition_by=["sku"], sums={"at_most": "lines"}, sample_from=sales
-    )
-    return (
-        lookup(cumulative, sizes.where(f"all_lines >= {min_lines}"), "sku", "inner")
-        .where("2 * at_most >= all_lines AND 2 * (at_most - lines) < all_lines")
-        .selectExpr("sku", "price AS median_price")
-    )

@@ -1,6 +1,7 @@
 """Customer segments: their size, value and movement, and what they buy."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillstar.model.lifecycle import (
 )
 from tillstar.operators.joins import lookup
 from tillstar.operators.lineage import materialize_measuring
-from tillstar.operators.running import running
+from tillstar.operators.quantiles import exact_quantiles
 
 RFM_SCORES = 5
 
@@ -97,11 +98,10 @@ def customer_rfm(fact: DataFrame) -> DataFrame:
             total("vlr_venda").alias("monetary"),
         )
         .where("frequency > 0"),
-        buyers="count(*)",
         latest_sale="coalesce(max(last_sale), 0)",
     )
     measures = {"r_score": "last_sale", "f_score": "frequency", "m_score": "monetary"}
-    steps = _score_steps(buyers, list(measures.values()), overall["buyers"])
+    steps = _score_steps(buyers, list(measures.values()))
     return buyers.selectExpr(
         "codigo_cliente",
         f"{overall['latest_sale']} - last_sale AS recency_days",
@@ -115,22 +115,12 @@ def customer_rfm(fact: DataFrame) -> DataFrame:
     )
 
 
-def _score_steps(buyers: DataFrame, measures: list[str], count: int) -> dict[str, list]:
+def _score_steps(buyers: DataFrame, measures: list[str]) -> dict[str, list]:
     """Per measure, its exact quintiles: the values that a customer must beat to score higher."""
     values = buyers.unpivot([], measures, "measure", "value")
-    cumulative = running(
-        values.groupBy("measure", "value").count(),
-        ["value"],
-        partition_by=["measure"],
-        sums={"at_most": "count"},
-        sample_from=values,
-    )
-    quintiles = [
-        F.expr(f"min(if({RFM_SCORES} * at_most >= {step * count}, value, NULL))")
-        for step in range(1, RFM_SCORES)
-    ]
-    found = cumulative.groupBy("measure").agg(F.array(*quintiles)).collect()
-    return {measure: [] for measure in measures} | dict(found)
+    shares = {f"step_{step}": Fraction(step, RFM_SCORES) for step in range(1, RFM_SCORES)}
+    found = exact_quantiles(values, "value", "measure", shares).select("measure", F.array(*shares))
+    return {measure: [] for measure in measures} | dict(found.collect())
 
 
 def store_migration(contacts: DataFrame) -> DataFrame:

@@ -15,36 +15,41 @@ from tillstar.model.fact import (
     IS_SALE,
     only,
 )
+from tillstar.operators.lineage import materialize_measuring
+from tillstar.operators.quantiles import exact_quantiles
 
-TICKET_PERCENTS = (50, 90, 99)
+TICKET_SHARES = {f"p{percent}": Fraction(percent, 100) for percent in (50, 90, 99)}
 # A quantile's rank is off by at most the number of tickets over this.
 QUANTILE_ACCURACY = 2000
+# The summary holds doubles, whose 15 sure digits cover four decimals only below this amount.
+LARGEST_SKETCHED_TICKET = 10**11
 
 
 def ticket_quantiles(fact: DataFrame) -> DataFrame:
-    """Percentiles of the value sold per order and store; the null store is the whole chain."""
-    shares = ", ".join(str(percent / 100) for percent in TICKET_PERCENTS)
-    return (
+    """Percentiles of the value sold per order and store; the null store is the whole chain.
+
+    Each is the value of an actual ticket. If one is too large for the summary to have kept all its
+    digits, the percentiles are found exactly instead.
+    """
+    tickets = (
         only(fact, IS_SALE, HAS_ORDER, HAS_STORE, HAS_PRICE)
         .groupBy("ident_loja", "pedido")
         .agg(F.sum("vlr_venda").alias("ticket"))
-        .rollup("ident_loja")
-        .agg(
+        .selectExpr("explode(array(ident_loja, NULL)) AS ident_loja", "ticket")
+    )
+    shares = [float(share) for share in TICKET_SHARES.values()]
+    estimates, overall = materialize_measuring(
+        tickets.groupBy("ident_loja").agg(
             F.count("*").alias("tickets"),
-            F.min("ticket").alias("lowest"),
-            F.max("ticket").alias("highest"),
-            F.expr(f"percentile_approx(ticket, array({shares}), {QUANTILE_ACCURACY}) AS found"),
-        )
-        # The summary holds doubles, which can carry a huge ticket just outside the true range.
-        .selectExpr(
-            "ident_loja",
-            "tickets",
-            *(
-                f"least(greatest(found[{index}], lowest), highest) AS p{percent}"
-                for index, percent in enumerate(TICKET_PERCENTS)
-            ),
-        )
+            F.percentile_approx("ticket", shares, QUANTILE_ACCURACY).alias("found"),
+        ),
+        blurred=f"bool_or(exists(found, value -> abs(value) >= {LARGEST_SKETCHED_TICKET}))",
     )
+    if overall["blurred"]:
+        exact = exact_quantiles(tickets, "ticket", "ident_loja", TICKET_SHARES)
+        return exact.withColumnRenamed("count", "tickets")
+    named = [f"found[{index}] AS {name}" for index, name in enumerate(TICKET_SHARES)]
+    return estimates.selectExpr("ident_loja", "tickets", *named)
 
 
 def best_sellers(fact: DataFrame, min_share: Fraction = Fraction(2, 1000)) -> DataFrame:
