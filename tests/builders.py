@@ -1,9 +1,11 @@
 """Small inputs and expected tables, written out in the tests."""
 
+import csv
 import io
 import zipfile
 from collections.abc import Iterable
 from decimal import Decimal
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -53,6 +55,21 @@ def text_table(schema: StructType, text: str) -> pa.Table:
     return pa.table(columns, schema.names).cast(to_arrow_schema(schema.toNullable()))
 
 
+def csv_text(*rows: list, line_end: str = "\n") -> str:
+    """The rows as CSV, quoted where they have to be."""
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows(rows)
+    return text.getvalue()
+
+
+def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Add the files to the folder, creating it if absent."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def workbook(
     rows: Iterable[list], shared: Iterable[str] = (), from_1904: bool = False, first_row: int = 1
 ) -> bytes:
