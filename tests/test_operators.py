@@ -19,6 +19,7 @@ from tillstar.operators.lineage import materialize, materialized
 from tillstar.operators.numbering import numbered_in_any_order
 from tillstar.operators.parallel import together
 from tillstar.operators.running import running
+from tillstar.settings import COMPILABLE_CODE, preferring
 
 
 @pytest.mark.parametrize("group", [[], ["codigo_cliente"], ["sku", "data_emissao"]], ids=str)
@@ -71,6 +72,14 @@ def test_a_temporary_copy_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert not file.exists()
 
 
+def test_preferred_settings_yield_to_the_session_and_are_undone(spark):
+    session, (name,) = spark.newSession(), COMPILABLE_CODE
+    with preferring(session, COMPILABLE_CODE):
+        with preferring(session, {name: "9000"}):
+            assert session.conf.get(name) == COMPILABLE_CODE[name]
+    assert session.conf.get(name, None) is None
+
+
 def test_together_lets_the_others_finish_before_it_fails(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.settings import COMPILABLE_CODE, preferring
 from tillstar.sources.folders import scratch_folder, temporary_folder
 
 
@@ -34,5 +35,6 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
 
 
 def _through_files(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    with preferring(rows.sparkSession, COMPILABLE_CODE):
+        rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

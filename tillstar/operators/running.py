@@ -3,13 +3,14 @@
 A window sends each group to one task, which fails for the whole table and for a customer code
 that a third of all lines carry. Here the sort order is cut into slices of about equal size and
 the window runs within each slice. What a slice inherits from earlier ones comes from a summary
-with at most two rows per slice, for the groups that a cut runs through.
+with at most two rows per slice. Groups too small to fill a slice are left whole.
 
 A row's slice is a pure function of its key, so a task that is run again gives the same rows.
 The cuts only balance the work: any cuts give the same result.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import lookup
 
 ROWS_PER_SLICE = 4_000_000
-MAX_SLICES = 2**16
+# Slices of groups are hashed to tasks, which evens out only if each task gets several.
+GROUP_SLICES_PER_TASK = 4
+MAX_SLICES = 2**14
 SAMPLES_PER_SLICE = 200
 MAX_SAMPLES = 1_000_000
 
@@ -38,35 +41,32 @@ def running(
     column to the SQL term that it adds up through the current row; the term ``1`` numbers rows.
     ``previous`` maps a new column to the SQL value whose last earlier non-null result it takes.
 
-    The keys are counted and sampled at once, and ``rows`` is later read twice. So pass a scan or
-    a materialized result, or name in ``sample_from`` a cheaper table with similar keys. Without
+    The keys are counted and sampled at once, and large groups are later read twice. So pass a scan
+    or a materialized result, or name in ``sample_from`` a cheaper table with similar keys. Without
     ``partition_by``, the partitions of the result follow one another in sort order.
     """
     sums, previous = dict(sums or {}), dict(previous or {})
     group, keys = list(partition_by), [*partition_by, *order_by]
     cuts = _sample_cuts((rows if sample_from is None else sample_from).select(*keys), group)
-    sliced = _with_slice(rows, keys, [cut.key for cut in cuts])
-    if group:
-        hashes = ", ".join(sorted({f"{cut.group_hash}L" for cut in cuts}))
-        divided = sliced.where(f"xxhash64({', '.join(group)}) IN ({hashes})")
-    else:
-        divided, sliced = sliced, sliced.repartitionById(len(cuts) + 1, "_slice")
+    is_divided = _group_hash(group).isin(sorted({cut.group_hash for cut in cuts}))
+    sliced = _with_slice(rows.withColumn("_divided", is_divided), keys, [cut.key for cut in cuts])
+    spread = sliced if group else sliced.repartitionById(len(cuts) + 1, "_slice")
 
     window = Window.partitionBy("_slice", *group).orderBy(*order_by)
     through_here = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_here = window.rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumns(
-        {name: F.sum(F.expr(term)).over(through_here) for name, term in sums.items()}
+    result = spread.withColumns(
+        {name: F.zeroifnull(F.sum(F.expr(term)).over(through_here)) for name, term in sums.items()}
         | {name: F.last(F.expr(value), True).over(before_here) for name, value in previous.items()}
     )
-
-    # At most 2 * MAX_SLICES rows, however large the input.
-    inherited = F.broadcast(_inherited(divided, group, order_by, sums, previous))
-    whole = {name: f"coalesce({name}, 0) + coalesce(_inherited_{name}, 0)" for name in sums}
-    whole |= {name: f"coalesce({name}, _inherited_{name})" for name in previous}
-    return lookup(local, inherited, ["_slice", *group]).selectExpr(
-        *rows.columns, *(f"{sql} AS {name}" for name, sql in whole.items())
-    )
+    if cuts:
+        # At most 2 * MAX_SLICES rows, however large the input.
+        inherited = _inherited(sliced.where("_divided"), group, order_by, sums, previous)
+        result = lookup(result, F.broadcast(inherited), ["_slice", *group]).withColumns(
+            {name: F.expr(f"{name} + coalesce(_inherited_{name}, 0)") for name in sums}
+            | {name: F.coalesce(name, f"_inherited_{name}") for name in previous}
+        )
+    return result.select(*rows.columns, *sums, *previous)
 
 
 def _inherited(
@@ -96,37 +96,41 @@ def _inherited(
 
 
 def _sample_cuts(keys: DataFrame, group: list[str]) -> list[Row]:
-    """``2**n - 1`` ascending keys as JSON, evenly spaced in a sample of bounded size."""
+    """Ascending keys of the large groups, as JSON, evenly spaced in a sample of bounded size."""
     count = keys.count()
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(2 ** math.ceil(math.log2(max(2, tasks, count / ROWS_PER_SLICE))), MAX_SLICES)
+    wanted = max(4, tasks * (GROUP_SLICES_PER_TASK if group else 1), count / ROWS_PER_SLICE)
+    slices = min(2 ** math.ceil(math.log2(wanted)), MAX_SLICES)
     fraction = min(1.0, min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES) / max(count, 1))
     evenly_spaced = f"""
         transform(sequence(1L, {slices - 1}L), cut ->
             coalesce(to_json(get(sample, int(cut * size(sample) div {slices}))), '{{}}'))"""
-    return (
+    cuts = (
         keys.sample(fraction, seed=1)
         .selectExpr("sort_array(collect_list(struct(*))) AS sample")
         .selectExpr(f"explode({evenly_spaced}) AS key")
         .withColumn("parsed", F.from_json("key", keys.schema))
-        .select("key", _group_hash(group).alias("group_hash"))
+        .select("key", _group_hash([f"parsed.{name}" for name in group]).alias("group_hash"))
         .collect()
     )
+    cuts_in_group = Counter(cut.group_hash for cut in cuts)
+    return [cut for cut in cuts if cuts_in_group[cut.group_hash] > 1]
 
 
 def _group_hash(group: list[str]) -> Column:
-    return F.xxhash64(*(f"parsed.{name}" for name in group)) if group else F.lit(0)
+    return F.xxhash64(*group) if group else F.lit(0)
 
 
 def _with_slice(rows: DataFrame, keys: list[str], cuts: list[str]) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or below the row's key, by binary search."""
+    """Add ``_slice``: in a ``_divided`` group, the cuts at or below the key, by binary search."""
     cut_list = f"array<{rows.select(*keys).schema.simpleString()}>"
-    descend = F.expr(f"2 * _slice + int(struct({', '.join(keys)}) >= _pivots[_slice])")
-    rows = rows.withColumn("_slice", F.lit(0))
-    stride = len(cuts) + 1
+    descend = F.expr("2 * _slice + int(_divided AND _key >= _pivots[_slice])")
+    rows = rows.withColumns({"_key": F.struct(*keys), "_slice": F.lit(0)})
+    stride = 2 ** len(cuts).bit_length()
+    padded = cuts + cuts[-1:] * (stride - 1 - len(cuts))
     while stride > 1:
-        pivots = f"[{','.join(cuts[stride // 2 - 1 :: stride])}]"
+        pivots = f"[{','.join(padded[stride // 2 - 1 :: stride])}]"
         rows = rows.withColumn("_pivots", F.from_json(F.lit(pivots), cut_list))
         rows = rows.withColumn("_slice", descend)
         stride //= 2
-    return rows.drop("_pivots")
+    return rows.drop("_key", "_pivots")

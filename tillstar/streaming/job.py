@@ -2,8 +2,7 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +10,10 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tillstar.operators.lineage import materialized
 from tillstar.schema import FEED_SCHEMA
+from tillstar.settings import STATE_ON_DISK, preferring
 from tillstar.sources.folders import is_file
 from tillstar.sources.tables import StoredTable
 
-# Unless the session chooses otherwise, state lives on the executors' disks, not in their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # A backlog is worked off in batches of this size.
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -53,7 +46,7 @@ class StreamingJob(ABC):
         """Look for new files at every ``interval``; with ``None``, stop after those present."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writers = self._writers()
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with preferring(self.spark, STATE_ON_DISK):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=f"{self.folder}/_checkpoints/{name}"
@@ -149,15 +142,3 @@ def _unless_done(stream: DataFrame, table: StoredTable, handle: Handler) -> Data
             handle(batch, batch_no)
 
     return stream.writeStream.foreachBatch(guarded)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
