@@ -81,7 +81,8 @@ def test_extract_times_may_have_a_zone_or_a_format_of_the_callers(assert_maps):
 
 def test_only_exact_markers_are_missing(assert_maps):
     missing = dict.fromkeys([None, "", "NA", "N/A", "#N/A", "NULL", "NaN", "nan"])
-    assert_maps(present("value"), missing | {text: text for text in (" ", "NA ", "null", "na")})
+    kept = {text: text for text in (" ", "NA ", "null", "na", "N", ",", "NA,N/A")}
+    assert_maps(present("value"), missing | kept)
 
 
 def test_prices_round_half_away_from_zero(assert_maps):

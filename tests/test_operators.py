@@ -23,10 +23,10 @@ from tillstar.settings import COMPILABLE_CODE, preferring
 
 
 @pytest.mark.parametrize("group", [[], ["codigo_cliente"], ["sku", "data_emissao"]], ids=str)
-@pytest.mark.parametrize("slices", [2, 32])
-def test_running_equals_a_window(side_by_side, data_dirs, group, slices):
-    def check(spark, group, slices):
-        spark.conf.set("spark.sql.shuffle.partitions", slices)
+@pytest.mark.parametrize("partitions", [2, 32])
+def test_running_equals_a_window(side_by_side, data_dirs, group, partitions):
+    def check(spark, group, partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
         order = ["data_hora_emissao", "pedido", "preco_unit", "id_item"]
         lines = queries.fact_sales(spark, data_dirs["odd"]).select(*group, *order, "vlr_venda")
         window = Window.partitionBy(*group).orderBy(*order)

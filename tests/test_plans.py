@@ -109,13 +109,14 @@ def test_workbooks_become_tables_that_sql_can_join(spark, tmp_path):
     }
     session, workbooks = spark.newSession(), write_files(tmp_path / "in", files)
     for _ in range(2):
-        report = build_from_workbooks(session, workbooks, tmp_path, ModelRules(anchor_year=2023))
+        report = build_from_workbooks(session, workbooks, tmp_path, ModelRules(2023), "retail")
         assert (report.rows_loaded, report.rejected) == (3, 1)
         revenue = session.sql(
             "SELECT qualificacao, sum(vlr_venda) FROM fact_sales"
             " LEFT JOIN dim_customer USING (codigo_cliente) GROUP BY ALL"
         )
         assert_same(revenue, [("Recorrente", 80), (None, 50)])
+    assert_same(spark.newSession().table("retail.dim_customer"), [("1", "Recorrente", 1)])
 
 
 def test_views_follow_each_load_into_a_catalog_table(spark, tmp_path):

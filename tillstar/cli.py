@@ -17,7 +17,6 @@ from tillstar.ingest.staging import LoadRefused, Target
 from tillstar.model.spellings import fold_keys
 from tillstar.model.tables import ModelRules
 from tillstar.plans.star_schema import ReconciliationError, StarSchema
-from tillstar.plans.views import publish_tables
 from tillstar.schema import SchemaError
 from tillstar.sources.datasets import read_staging
 from tillstar.sources.jdbc import DatabaseTable
@@ -62,12 +61,13 @@ def build(options: argparse.Namespace) -> None:
     rules = ModelRules(options.anchor_year, tuple(options.horizons), options.discount_threshold)
     star = StarSchema(spark, options.folder)
     star.build(fold_keys(staging) if options.fold_keys else staging, rules).show(truncate=False)
+    star.publish(options.schema)
 
 
 def sql(options: argparse.Namespace) -> None:
     """Query the released model tables in Spark SQL."""
     spark = _session()
-    publish_tables(StarSchema(spark, options.folder).tables())
+    StarSchema(spark, options.folder).publish()
     _deliver(spark.sql(options.statement), options)
 
 
@@ -135,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--horizons", type=int, nargs="+", default=ModelRules.horizons)
     building.add_argument("--discount-threshold", type=float, default=ModelRules.discount_threshold)
     building.add_argument("--fold-keys", action="store_true", help="ignore case and accents")
+    building.add_argument("--schema", help="the catalog schema to publish the tables in")
     querying.add_argument("statement")
     running.add_argument("query")
     running.add_argument("--output-dir", help="where a job keeps its tables, and resumes")

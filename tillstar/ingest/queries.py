@@ -5,9 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.ingest.files import load_sheet_rows
-from tillstar.ingest.frames import load_frame
+from tillstar.ingest.frames import load_frame, load_parquet_files
 from tillstar.ingest.inspection import profile_columns, validate_sheets
-from tillstar.sources.datasets import read_sheet_rows, read_table
+from tillstar.sources.datasets import read_sheet_rows, read_table, table_path
 from tillstar.sources.folders import output_folder
 from tillstar.sources.jdbc import DatabaseTable
 from tillstar.sources.tables import StoredTable
@@ -22,6 +22,15 @@ def frame_import(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return staging.read()
 
 
+def parquet_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the Parquet files of ``sales_restated``, which has no ids, in file and row order."""
+    output = output_folder(spark, output_dir)
+    staging = StoredTable(spark, f"{output}/sales_raw")
+    quarantine = StoredTable(spark, f"{output}/rejected_rows")
+    load_parquet_files(table_path(data_dir, "sales_restated"), staging, quarantine)
+    return staging.read()
+
+
 def extract_to_database(
     spark: SparkSession,
     data_dir: str,

@@ -1,17 +1,16 @@
 """Fitting and judging models in ways that also hold up on very little data."""
 
 import logging
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import lookup
+from tillstar.operators.running import running
 from tillstar.sources.tables import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -57,23 +56,49 @@ def predicted_probability(model: PipelineModel) -> Column:
 
 
 def classifier_quality(scored: DataFrame, probability: str, outcome: str) -> Quality:
-    """The area under the ROC curve, and the mean probability beside the true share."""
-    pairs = scored.selectExpr(f"{probability} AS rawPrediction", f"double({outcome}) AS label")
-    quality = measure(
-        pairs, rows="count(*)", mean_probability="avg(rawPrediction)", true_share="avg(label)"
+    """The area under the ROC curve, and the mean probability beside the true share.
+
+    Probabilities are ranked to three decimals, so the window sees at most 1,001 rows.
+    """
+    levels = scored.groupBy(F.round(probability, 3).alias("level")).agg(
+        F.count("*").alias("cases"),
+        F.count_if(outcome).alias("positives"),
+        F.expr(f"count_if(NOT {outcome}) AS negatives"),
+        F.sum(probability).alias("expected"),
+    )
+    beaten = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
+    return measure(
+        levels.withColumn("beaten", beaten),
+        rows="coalesce(sum(cases), 0)",
+        mean_probability="sum(expected) / sum(cases)",
+        true_share="sum(positives) / sum(cases)",
+        roc_area="try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives))",
     )
-    has_both = 0 < (quality["true_share"] or 0) < 1
-    area = BinaryClassificationEvaluator().evaluate(pairs) if has_both else None
-    return quality | {"roc_area": area}
-
-
-def rank_correlations(rows: DataFrame, target: str, *columns: str) -> list[float | None]:
-    """Spearman's correlation of each column with ``target``; ``None`` where one is constant."""
-    if len(rows.take(2)) < 2:
-        return [None] * len(columns)
-    vectors = VectorAssembler(inputCols=[target, *columns], outputCol="vector").transform(rows)
-    matrix = Correlation.corr(vectors, "vector", "spearman").first()[0].toArray()
-    return [None if math.isnan(value) else float(value) for value in matrix[0, 1:]]
+
+
+def mean_ranks(rows: DataFrame, key: str) -> DataFrame:
+    """Each column but the unique ``key`` as its rank; equal values share the mean of theirs.
+
+    Only distinct values are sorted, so it does not matter that half of all rows may hold a 0.
+    """
+    names = [name for name in rows.columns if name != key]
+    values = rows.unpivot(key, names, "name", "value")
+    cumulative = running(
+        values.groupBy("name", "value").count(),
+        ["value"],
+        partition_by=["name"],
+        sums={"at_most": "count"},
+        sample_from=values,
+    )
+    ranked = lookup(values, cumulative, ["name", "value"])
+    return ranked.groupBy(key).agg(
+        *(F.expr(f"max(if(name = '{n}', at_most - (count - 1) / 2, NULL)) AS {n}") for n in names)
+    )
+
+
+def correlation(one: str, other: str) -> str:
+    """SQL for Pearson's correlation, which is null rather than an error for a constant column."""
+    return f"try_divide(covar_pop({one}, {other}), stddev_pop({one}) * stddev_pop({other}))"
 
 
 def measure(table: DataFrame, /, **aggregates: str) -> Quality:

@@ -72,11 +72,14 @@ def predict_value(fact: DataFrame, year: int = ANCHOR_YEAR) -> DataFrame:
 def value_quality(predictions: DataFrame) -> fitting.Quality:
     """How well ``predict_value`` ranked customers, beside last year's revenue, and its total."""
     named = predictions.toDF("codigo_cliente", "before", "actual", "predicted")
-    learned, naive = fitting.rank_correlations(named, "actual", "predicted", "before")
     totals = fitting.measure(
         named, predicted_total="sum(predicted)", true_total="double(sum(actual))"
     )
-    return totals | {"rank_correlation": learned, "rank_correlation_of_last_year": naive}
+    return totals | fitting.measure(
+        fitting.mean_ranks(named, "codigo_cliente"),
+        rank_correlation=fitting.correlation("predicted", "actual"),
+        rank_correlation_of_last_year=fitting.correlation("before", "actual"),
+    )
 
 
 def _fit_churn(examples: DataFrame) -> PipelineModel:

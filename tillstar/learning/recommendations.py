@@ -81,32 +81,29 @@ class Recommender:
 
     def _lifts(self, tastes: DataFrame, groups: int) -> DataFrame:
         """Per product: its ``share`` of all purchases, and the ``lifts`` of that in each group."""
-        names = [f"buyers_{taste}" for taste in range(groups)]
+        by_taste = ", ".join(f"count_if(taste = {taste})" for taste in range(groups))
         counts, sizes = materialize_measuring(
             lookup(self.history, tastes, "codigo_cliente")
             .groupBy("sku")
-            .agg(
-                F.count("taste").alias("buyers"),
-                *(F.expr(f"count_if(taste = {i}) AS {name}") for i, name in enumerate(names)),
-            ),
-            **{name: f"coalesce(sum({name}), 0) + 1" for name in names},
+            .agg(F.count("taste").alias("buyers"), F.expr(f"array({by_taste}) AS by_taste")),
+            **{str(taste): f"coalesce(sum(by_taste[{taste}]), 0) + 1" for taste in range(groups)},
         )
         purchases = sum(sizes.values())
-        lifts = ", ".join(
-            f"({name} * {purchases / sizes[name]!r}D + {PRIOR_BUYERS}) / (buyers + {PRIOR_BUYERS})"
-            for name in names
-        )
-        return counts.selectExpr(
-            "sku", f"buyers / {purchases} AS share", f"array({lifts}) AS lifts"
+        scales = F.lit([purchases / sizes[str(taste)] for taste in range(groups)])
+        lift = f"(count * scale + {PRIOR_BUYERS}) / (buyers + {PRIOR_BUYERS})"
+        return counts.withColumn("scales", scales).selectExpr(
+            "sku",
+            f"buyers / {purchases} AS share",
+            f"zip_with(by_taste, scales, (count, scale) -> {lift}) AS lifts",
         )
 
     def _likeliest_tastes(self, lifts: DataFrame, groups: int) -> DataFrame:
         """The group that best explains each customer's purchases, and how many those are."""
         # Whole millionths add up the same in any order, so a rerun task picks the same group.
-        terms = [f"bigint(1E6 * ln(lifts[{taste}])) AS fit_{taste}" for taste in range(groups)]
-        fits = ", ".join(f"sum(fit_{taste})" for taste in range(groups))
+        terms = lifts.selectExpr("sku", "transform(lifts, lift -> int(1E6 * ln(lift))) AS terms")
+        fits = ", ".join(f"sum(terms[{taste}])" for taste in range(groups))
         return (
-            lookup(self.history, lifts.selectExpr("sku", *terms), "sku")
+            lookup(self.history, terms, "sku")
             .groupBy("codigo_cliente")
             .agg(F.expr(f"array({fits}) AS fits"), F.count("*").alias("owned"))
             .selectExpr(

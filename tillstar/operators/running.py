@@ -97,8 +97,9 @@ def _inherited(
 
 def _sample_cuts(keys: DataFrame, group: list[str]) -> list[Row]:
     """Ascending keys of the large groups, as JSON, evenly spaced in a sample of bounded size."""
-    count = keys.count()
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count, spark = keys.count(), keys.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, 2 * spark.sparkContext.defaultParallelism)
     wanted = max(4, tasks * (GROUP_SLICES_PER_TASK if group else 1), count / ROWS_PER_SLICE)
     slices = min(2 ** math.ceil(math.log2(wanted)), MAX_SLICES)
     fraction = min(1.0, min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES) / max(count, 1))

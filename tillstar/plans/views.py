@@ -1,7 +1,5 @@
 """The model as SQL views, for analysts and reporting tools."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.model.tables import MODEL_TABLES, ModelRules
@@ -22,12 +20,6 @@ def publish_views(
         table.build(source, rules).createOrReplaceTempView(table.name)
 
 
-def publish_tables(tables: Mapping[str, DataFrame]) -> None:
-    """Make written model tables available to SQL under their names, replacing earlier views."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-
-
 def describe_views(spark: SparkSession) -> DataFrame:
     """The number of rows and columns that SQL finds in each model view."""
     counts = [

@@ -16,6 +16,12 @@ STATE_ON_DISK = {
 }
 
 
+def one_listing_task_per_core(spark: SparkSession) -> dict[str, str]:
+    """By default, Spark looks up each file of a streaming batch in a task of its own."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the ``with`` block, those of the settings that the session leaves unset."""

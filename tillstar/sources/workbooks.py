@@ -62,5 +62,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     empty = listed_files(files).join(files.select(source_file_name()), "file_name", "left_anti")
     unopened = file_rows(empty, "'unreadable: the file is empty'")
     names = unopened.columns
-    decoded = files.select(source_file_name(), "content").mapInArrow(decode, DELIVERY_SCHEMA)
-    return decoded.union(unopened)
+    # A scan packs the largest files into one task. Moving a file costs far less than decoding it.
+    contents = files.select(source_file_name(), "content")
+    spread = contents.repartition(max(files.rdd.getNumPartitions(), 1), "file_name")
+    return spread.mapInArrow(decode, DELIVERY_SCHEMA).union(unopened)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tillstar.operators.lineage import materialized
 from tillstar.schema import FEED_SCHEMA
-from tillstar.settings import STATE_ON_DISK, preferring
+from tillstar.settings import STATE_ON_DISK, one_listing_task_per_core, preferring
 from tillstar.sources.folders import is_file
 from tillstar.sources.tables import StoredTable
 
@@ -46,7 +46,7 @@ class StreamingJob(ABC):
         """Look for new files at every ``interval``; with ``None``, stop after those present."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writers = self._writers()
-        with preferring(self.spark, STATE_ON_DISK):
+        with preferring(self.spark, STATE_ON_DISK | one_listing_task_per_core(self.spark)):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=f"{self.folder}/_checkpoints/{name}"
