@@ -1,7 +1,8 @@
 """The session and the data folders that the tests share."""
 
+import inspect
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from tests.odd_data import odd_tables, write_tables
 
 CASES_AT_ONCE = 6
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -48,27 +50,34 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="session")
-def started_cases():
-    """A thread pool, and the future of each test case that has been handed to it."""
-    pool = ThreadPoolExecutor(CASES_AT_ONCE)
-    yield pool, {}
-    pool.shutdown(cancel_futures=True)
-
+@pytest.fixture(scope="module")
+def side_by_side(request, spark, data_dirs, tmp_path_factory):
+    """Run a module's independent tests at once, since one small query leaves most cores idle.
 
-@pytest.fixture
-def side_by_side(request, spark, started_cases):
-    """Call ``check(session, **parameters)`` for this case, and start its sibling cases early.
-
-    A small query leaves most cores idle. Each case gets a session of its own and still passes or
-    fails alone.
+    Those are the tests that take only their parameters, ``spark``, ``data_dirs`` and ``tmp_path``.
+    Each gets a session and a folder of its own, and reports its outcome when its turn comes.
     """
-    pool, futures = started_cases
+    makers = {
+        "spark": spark.newSession,
+        "data_dirs": data_dirs.copy,
+        "tmp_path": lambda: tmp_path_factory.mktemp("case"),
+    }
+    with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+        for case in (item for item in request.session.items if item.module is request.module):
+            given = {
+                name: case.callspec.params[name]
+                for mark in case.iter_markers("parametrize")
+                for name in mark.args[0].split(", ")
+            }
+            needed = inspect.signature(case.function).parameters.keys() - given.keys()
+            if needed <= makers.keys():
+                made = {name: makers[name]() for name in needed}
+                case.stash[OUTCOME] = pool.submit(case.function, **given, **made)
 
-    def run(check) -> None:
-        for case in request.session.items:
-            if case.function is request.function and case not in futures:
-                futures[case] = pool.submit(check, spark.newSession(), **case.callspec.params)
-        futures[request.node].result()
 
-    return run
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """Report the outcome of a test that ``side_by_side`` has run; leave the others to pytest."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

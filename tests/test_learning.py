@@ -14,6 +14,8 @@ from tillstar.learning import queries
 from tillstar.registry import package_queries
 from tillstar.sources.tables import StoredTable
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 LINES = f"({definition('model.lines')})"
 # Per model: the first day that it must not see, and the columns of its prediction.
 CUT_OFFS = {
@@ -102,32 +104,29 @@ def test_clusters_are_tight_and_settled(spark, data_dirs, tmp_path):
 
 
 @pytest.mark.parametrize("data", ["odd", "sf0.01"])
-def test_recommendations_are_new_and_beat_the_best_sellers(side_by_side, data_dirs, tmp_path, data):
-    def check(spark, data):
-        result = queries.product_recommendations(spark, data_dirs[data], tmp_path / data)
-        owned = purchases(data_dirs[data], "year(day) < 2025")
-        buyers = Counter(sku for skus in owned.values() for sku in skus)
-        popular = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
-        offers = {customer: {} for customer in owned}
-        for customer, place, sku, score in rows(result):
-            assert score <= min(offers[customer].values(), default=math.inf)
-            offers[customer][sku] = score
-            assert place == len(offers[customer]) and sku in buyers and sku not in owned[customer]
-        assert all(len(offers[c]) == min(10, len(buyers) - len(owned[c])) for c in owned)
-
-        tested = hits = baseline = 0
-        for customer, later in purchases(data_dirs[data], "year(day) >= 2025").items():
-            if customer in owned and later - owned[customer]:
-                tested += 1
-                hits += not later.isdisjoint(offers[customer])
-                unbought = [sku for sku in popular if sku not in owned[customer]]
-                baseline += not later.isdisjoint(unbought[:10])
-        quality = reported(spark, tmp_path / data / "product_recommendations")
-        assert list(quality.values()) == pytest.approx([tested, hits / tested, baseline / tested])
-        # The odd rows are random, so there is no taste to learn from them.
-        assert data == "odd" or hits >= 1.2 * baseline
-
-    side_by_side(check)
+def test_recommendations_are_new_and_beat_the_best_sellers(spark, data_dirs, tmp_path, data):
+    result = queries.product_recommendations(spark, data_dirs[data], tmp_path)
+    owned = purchases(data_dirs[data], "year(day) < 2025")
+    buyers = Counter(sku for skus in owned.values() for sku in skus)
+    popular = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
+    offers = {customer: {} for customer in owned}
+    for customer, place, sku, score in rows(result):
+        assert score <= min(offers[customer].values(), default=math.inf)
+        offers[customer][sku] = score
+        assert place == len(offers[customer]) and sku in buyers and sku not in owned[customer]
+    assert all(len(offers[c]) == min(10, len(buyers) - len(owned[c])) for c in owned)
+
+    tested = hits = baseline = 0
+    for customer, later in purchases(data_dirs[data], "year(day) >= 2025").items():
+        if customer in owned and later - owned[customer]:
+            tested += 1
+            hits += not later.isdisjoint(offers[customer])
+            unbought = [sku for sku in popular if sku not in owned[customer]]
+            baseline += not later.isdisjoint(unbought[:10])
+    quality = reported(spark, tmp_path / "product_recommendations")
+    assert list(quality.values()) == pytest.approx([tested, hits / tested, baseline / tested])
+    # The odd rows are random, so there is no taste to learn from them.
+    assert data == "odd" or hits >= 1.2 * baseline
 
 
 def test_categories_are_recovered_when_held_back(spark, data_dirs, tmp_path):
@@ -171,15 +170,12 @@ def test_forecast_beats_repeating_the_last_four_weeks(spark, data_dirs, tmp_path
 
 
 @pytest.mark.parametrize("name", CUT_OFFS)
-def test_later_lines_do_not_change_a_prediction(side_by_side, data_dirs, tmp_path, name):
-    def check(spark, name):
-        (cut_off, columns), whole = CUT_OFFS[name], data_dirs["sf0.001"]
-        earlier = run_sql(f"FROM {LINES} WHERE day < '{cut_off}'", whole).to_pylist()
-        past = write_tables(tmp_path / name, sales_raw=earlier)
-        predict = getattr(queries, name)
-        assert_same(predict(spark, past).select(columns), predict(spark, whole).select(columns))
-
-    side_by_side(check)
+def test_later_lines_do_not_change_a_prediction(spark, data_dirs, tmp_path, name):
+    (cut_off, columns), whole = CUT_OFFS[name], data_dirs["sf0.001"]
+    earlier = run_sql(f"FROM {LINES} WHERE day < '{cut_off}'", whole).to_pylist()
+    past = write_tables(tmp_path, sales_raw=earlier)
+    predict = getattr(queries, name)
+    assert_same(predict(spark, past).select(columns), predict(spark, whole).select(columns))
 
 
 def test_other_recent_lines_do_not_change_a_return_risk(spark, data_dirs, tmp_path):
@@ -192,11 +188,8 @@ def test_other_recent_lines_do_not_change_a_return_risk(spark, data_dirs, tmp_pa
 
 @pytest.mark.parametrize("name", package_queries("learning"))
 @pytest.mark.parametrize("data", ["odd", "empty"])
-def test_estimates_stay_finite_on_awkward_data(side_by_side, data_dirs, name, data):
-    def check(spark, name, data):
-        result = getattr(queries, name)(spark, data_dirs[data])
-        estimates = [column for column, kind in result.dtypes if kind in ("double", "int")]
-        values = result.select(estimates).toPandas().astype(float)
-        assert values.empty == (data == "empty") and np.isfinite(values).all(axis=None)
-
-    side_by_side(check)
+def test_estimates_stay_finite_on_awkward_data(spark, data_dirs, name, data):
+    result = getattr(queries, name)(spark, data_dirs[data])
+    estimates = [column for column, kind in result.dtypes if kind in ("double", "int")]
+    values = result.select(estimates).toPandas().astype(float)
+    assert values.empty == (data == "empty") and np.isfinite(values).all(axis=None)

@@ -12,6 +12,8 @@ from tillstar.model.spellings import fold_keys
 from tillstar.schema import STAGING_SCHEMA, SchemaError, conform
 from tillstar.sources.datasets import read_staging
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 LINES = """
      1 | A1 | 2023-12-02 10:00:00 | 1.0  | Centro | SP | K1 | Bolsas  | 100 |  80 | 50 | 2 |  0
      2 | A1 | 2023-12-02 10:00:00 | 1.0  | Centro | SP | K2 |         |  50 |  50 | 20 | 1 |  0

@@ -21,29 +21,28 @@ from tillstar.operators.parallel import together
 from tillstar.operators.running import running
 from tillstar.settings import COMPILABLE_CODE, preferring
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @pytest.mark.parametrize("group", [[], ["codigo_cliente"], ["sku", "data_emissao"]], ids=str)
 @pytest.mark.parametrize("partitions", [2, 32])
-def test_running_equals_a_window(side_by_side, data_dirs, group, partitions):
-    def check(spark, group, partitions):
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        order = ["data_hora_emissao", "pedido", "preco_unit", "id_item"]
-        lines = queries.fact_sales(spark, data_dirs["odd"]).select(*group, *order, "vlr_venda")
-        window = Window.partitionBy(*group).orderBy(*order)
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        rare = "if(id_item % 97 = 0, id_item, NULL)"
-        expected = lines.withColumns(
-            {
-                "place": F.row_number().over(window),
-                "balance": F.zeroifnull(F.sum("vlr_venda").over(window)),
-                "last_rare": F.last(F.expr(rare), True).over(earlier),
-            }
-        )
-        sums = {"place": "1", "balance": "vlr_venda"}
-        found = running(lines, order, partition_by=group, sums=sums, previous={"last_rare": rare})
-        assert_same(found, expected)
-
-    side_by_side(check)
+def test_running_equals_a_window(spark, data_dirs, group, partitions):
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    order = ["data_hora_emissao", "pedido", "preco_unit", "id_item"]
+    lines = queries.fact_sales(spark, data_dirs["odd"]).select(*group, *order, "vlr_venda")
+    window = Window.partitionBy(*group).orderBy(*order)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    rare = "if(id_item % 97 = 0, id_item, NULL)"
+    expected = lines.withColumns(
+        {
+            "place": F.row_number().over(window),
+            "balance": F.zeroifnull(F.sum("vlr_venda").over(window)),
+            "last_rare": F.last(F.expr(rare), True).over(earlier),
+        }
+    )
+    sums = {"place": "1", "balance": "vlr_venda"}
+    found = running(lines, order, partition_by=group, sums=sums, previous={"last_rare": rare})
+    assert_same(found, expected)
 
 
 def test_running_is_right_with_a_useless_sample(spark):

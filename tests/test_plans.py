@@ -22,6 +22,8 @@ from tillstar.schema import CHANGE_SCHEMA, SchemaError
 from tillstar.sources.datasets import read_changes, read_staging
 from tillstar.sources.tables import CatalogTable, StoredTable
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 RESUMABLE = [
     "star_schema_build",
     "restated_months_overwrite",
@@ -51,16 +53,13 @@ def changes(spark, *entries: tuple):
 
 
 @pytest.mark.parametrize("name", RESUMABLE)
-def test_a_job_resumes_after_each_commit(side_by_side, data_dirs, tmp_path, name):
-    def check(spark, name):
-        data, output = data_dirs["odd"], tmp_path / "stopping" / name
-        expected = run_sql(definition(f"plans.{name}"), data)
-        result, stops = rerun_until_done(lambda: getattr(queries, name)(spark, data, output))
-        assert stops >= 2
-        assert_same(result, expected)
-        assert_same(getattr(queries, name)(spark, data, output), expected)
-
-    side_by_side(check)
+def test_a_job_resumes_after_each_commit(spark, data_dirs, tmp_path, name):
+    data, output = data_dirs["odd"], tmp_path / "stopping"
+    expected = run_sql(definition(f"plans.{name}"), data)
+    result, stops = rerun_until_done(lambda: getattr(queries, name)(spark, data, output))
+    assert stops >= 2
+    assert_same(result, expected)
+    assert_same(getattr(queries, name)(spark, data, output), expected)
 
 
 def test_the_built_tables_hold_the_model(spark, data_dirs, tmp_path):
@@ -107,11 +106,11 @@ def test_workbooks_become_tables_that_sql_can_join(spark, tmp_path):
         "b.xlsx": workbook([HEADER, cells(ts_order="2023-03-01", vl_price=30)]),
         "c.xlsx": workbook([HEADER[:5]]),
     }
-    session, workbooks = spark.newSession(), write_files(tmp_path / "in", files)
+    workbooks = write_files(tmp_path / "in", files)
     for _ in range(2):
-        report = build_from_workbooks(session, workbooks, tmp_path, ModelRules(2023), "retail")
+        report = build_from_workbooks(spark, workbooks, tmp_path, ModelRules(2023), "retail")
         assert (report.rows_loaded, report.rejected) == (3, 1)
-        revenue = session.sql(
+        revenue = spark.sql(
             "SELECT qualificacao, sum(vlr_venda) FROM fact_sales"
             " LEFT JOIN dim_customer USING (codigo_cliente) GROUP BY ALL"
         )
@@ -120,25 +119,23 @@ def test_workbooks_become_tables_that_sql_can_join(spark, tmp_path):
 
 
 def test_views_follow_each_load_into_a_catalog_table(spark, tmp_path):
-    session = spark.newSession()
-    table = CatalogTable(session, tmp_path / "staging table", "followed_lines")
-    table.replace(staging(session, distinct_lines(1)))
-    publish_views(session, table.name)
+    table = CatalogTable(spark, tmp_path / "staging table", "followed_lines")
+    table.replace(staging(spark, distinct_lines(1)))
+    publish_views(spark, table.name)
     for count in (2, 3):
-        table.replace(staging(session, distinct_lines(count)))
-        assert_same(describe_views(session).select("row_count"), [(count,)] * 6)
+        table.replace(staging(spark, distinct_lines(count)))
+        assert_same(describe_views(spark).select("row_count"), [(count,)] * 6)
 
 
 def test_views_follow_replaced_files_after_a_refresh(spark, tmp_path):
-    session = spark.newSession()
     data = write_tables(tmp_path / "data", sales_raw=staging_rows(distinct_lines(1)))
     for _ in range(2):
-        queries.publish_sql_views(session, data)
+        queries.publish_sql_views(spark, data)
     for count in (2, 3):
         newer = write_tables(tmp_path / "newer", sales_raw=staging_rows(distinct_lines(count)))
         shutil.copy(f"{newer}/sales_raw.parquet", data)
-        session.sql("REFRESH TABLE sales_raw")
-        assert_same(describe_views(session).select("row_count"), [(count,)] * 6)
+        spark.sql("REFRESH TABLE sales_raw")
+        assert_same(describe_views(spark).select("row_count"), [(count,)] * 6)
 
 
 def test_a_restatement_touches_only_its_months(spark, tmp_path):

@@ -21,6 +21,8 @@ from tillstar.streaming.products import LiveProducts
 from tillstar.streaming.sales import HourlyStoreSales
 from tillstar.streaming.visits import LiveVisits
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 JOBS = package_queries("streaming")
 
 
@@ -31,41 +33,32 @@ def stops():
         yield
 
 
-@pytest.fixture
-def feed(tmp_path):
-    folder = tmp_path / "feed"
-    folder.mkdir()
-    return folder
-
-
 def send(feed, *lines: dict) -> None:
     received = [{"ts_received": datetime(2024, 5, 4, 12)} | row for row in staging_rows(lines)]
-    table = pa.Table.from_pylist(received, SCHEMAS["sales_feed"])
-    pq.write_table(table, feed / ".arriving")
+    feed.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(received, SCHEMAS["sales_feed"]), feed / ".arriving")
     (feed / ".arriving").rename(feed / f"{len(list(feed.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("data", ["odd", "sf0.01"])
-def test_result_survives_batches_repeats_and_stops(side_by_side, data_dirs, tmp_path, name, data):
-    def check(spark, name, data):
-        source, folder = data_dirs[data], tmp_path / data / name
-        (folder / "sales_feed.parquet").mkdir(parents=True)
-        shutil.copy(f"{source}/sales_raw.parquet", folder)
-        lines = pq.read_table(f"{source}/sales_feed.parquet")
-        third, stops = lines.num_rows // 3, 0
-        for number, batch in enumerate([lines[:third], lines[2 * third :], lines[9 : 2 * third]]):
-            pq.write_table(batch, folder / "sales_feed.parquet" / f"{number}.parquet")
-            job = partial(JOBS[name], spark, folder, folder / "stopping")
-            result, stopped = rerun_until_done(job)
-            stops += stopped
-        assert stops >= 2
-        assert_same(result, run_sql(definition(f"streaming.{name}"), source))
-
-    side_by_side(check)
-
-
-def test_late_and_untimed_lines_are_set_aside_once(spark, feed, tmp_path):
+def test_result_survives_batches_repeats_and_stops(spark, data_dirs, tmp_path, name, data):
+    source, feed = data_dirs[data], tmp_path / "sales_feed.parquet"
+    feed.mkdir()
+    shutil.copy(f"{source}/sales_raw.parquet", tmp_path)
+    lines = pq.read_table(f"{source}/sales_feed.parquet")
+    job = partial(JOBS[name], spark, tmp_path, tmp_path / "stopping")
+    third, stops = lines.num_rows // 3, 0
+    for number, batch in enumerate([lines[:third], lines[2 * third :], lines[9 : 2 * third]]):
+        pq.write_table(batch, feed / f"{number}.parquet")
+        result, stopped = rerun_until_done(job)
+        stops += stopped
+    assert stops >= 2
+    assert_same(result, run_sql(definition(f"streaming.{name}"), source))
+
+
+def test_late_and_untimed_lines_are_set_aside_once(spark, tmp_path):
+    feed = tmp_path / "feed"
     times = {1: "2024-05-01 12:00:00", 2: "2024-05-01 11:59:59", 3: None}
     for _ in range(2):
         send(feed, *(line(id_item=id_item, ts_order=time) for id_item, time in times.items()))
@@ -74,7 +67,8 @@ def test_late_and_untimed_lines_are_set_aside_once(spark, feed, tmp_path):
     assert_same(job.set_aside.read().select("id_item", "reason"), [(2, "late"), (3, "untimed")])
 
 
-def test_a_late_line_joins_two_visits_across_midnight(spark, feed, tmp_path):
+def test_a_late_line_joins_two_visits_across_midnight(spark, tmp_path):
+    feed = tmp_path / "feed"
     times = ["2024-05-01 23:20:00", "2024-05-01 23:40:00", "2024-05-02 00:40:00"]
     send(feed, *(line(ts_order=time) for time in [*times, "2024-05-02 01:10:01"]))
     job = LiveVisits(spark, feed, tmp_path)
@@ -86,7 +80,8 @@ def test_a_late_line_joins_two_visits_across_midnight(spark, feed, tmp_path):
     )
 
 
-def test_a_late_purchase_rewrites_only_the_positions_from_its_day_on(spark, feed, tmp_path):
+def test_a_late_purchase_rewrites_only_the_positions_from_its_day_on(spark, tmp_path):
+    feed = tmp_path / "feed"
     history = [line(cd_order=f"A{day}", ts_order=f"2024-05-{day}") for day in (10, 12, 20)]
     job = LiveOrderSequence(spark, feed, tmp_path, staging(spark, history))
     send(feed, line(id_item=9, cd_order="late", ts_order="2024-05-15"))
@@ -98,7 +93,9 @@ def test_a_late_purchase_rewrites_only_the_positions_from_its_day_on(spark, feed
     assert_same(written.select("pos_pedido"), [(3,), (4,)])
 
 
-def test_a_running_job_picks_up_new_files(spark, feed, tmp_path):
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
     job = LiveProducts(spark, feed, tmp_path, staging(spark, [line(ds_category=None)]))
     (stream,) = job.start("100 milliseconds")
     try:

@@ -2,6 +2,7 @@
 
 import uuid
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +13,8 @@ from tillstar.sources import folders
 from tillstar.sources.jdbc import DatabaseTable
 from tillstar.sources.tables import KeyedTable, PartitionedTable, StoredTable
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def values(spark, *rows: str):
     return spark.sql(f"SELECT string(key), value FROM VALUES {', '.join(rows)} AS t(key, value)")
@@ -71,6 +74,13 @@ def test_compacting_keeps_rows_and_notes(spark, tmp_path):
     assert (len(table.version().parts), table.version().notes) == (1, {"batch": 2})
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folders.shared_folder(cluster)
+
+
 def test_a_version_cannot_be_written_twice(spark, tmp_path):
     folders.create_text(spark, f"{tmp_path}/record", "first")
     with pytest.raises(FileExistsError):
