@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.numeric import total
+from tillstar.learning.fitting import measure
 from tillstar.model.fact import HAS_CUSTOMER, IS_DATED, IS_SALE, only
 from tillstar.operators.lineage import materialize_measuring
 from tillstar.operators.parallel import together
@@ -20,24 +21,26 @@ def cluster_customers(fact: DataFrame, clusters: int = 5, starts: int = 3) -> Da
 
     K-means can settle on a poor split, so the best of several ``starts`` is kept.
     """
-    sales = only(fact, IS_SALE, HAS_CUSTOMER, IS_DATED)
-    latest_day = sales.agg(F.max("data_emissao")).scalar()
-    customers, spread = materialize_measuring(
-        sales.groupBy("codigo_cliente")
+    buyers, overall = materialize_measuring(
+        only(fact, IS_SALE, HAS_CUSTOMER, IS_DATED)
+        .groupBy("codigo_cliente")
         .agg(
-            F.max("data_emissao").alias("last_day"),
+            F.unix_date(F.max("data_emissao")).alias("last_day"),
             F.log1p(F.count_distinct("data_emissao")).alias("log_frequency"),
             F.log1p(F.greatest(total("vlr_venda"), F.lit(0))).alias("log_spend"),
             F.expr("avg(int(possui_desconto = 'S')) AS discount_share"),
-        )
-        .withColumn("log_recency", F.log1p(F.datediff(latest_day, "last_day")))
-        .select("codigo_cliente", *FEATURES),
-        count="count(*)",
+        ),
+        latest_day="max(last_day)",
+    )
+    recency = F.lit(overall["latest_day"]) - F.col("last_day")
+    customers = buyers.withColumn("log_recency", F.log1p(recency)).drop("last_day")
+    if overall["latest_day"] is None:
+        return customers.withColumn("cluster_id", F.lit(0))
+    spread = measure(
+        customers,
         **{f"mean_{name}": f"avg({name})" for name in FEATURES},
         **{f"deviation_{name}": f"stddev_pop({name})" for name in FEATURES},
     )
-    if not spread["count"]:
-        return customers.withColumn("cluster_id", F.lit(0))
     scores = {
         f"standard_{name}": (F.expr(name) - spread[f"mean_{name}"])
         / max(spread[f"deviation_{name}"], 1e-9)

@@ -12,7 +12,8 @@ def publish_views(
     """Define the six model views over a staging table in the catalog, replacing earlier ones.
 
     The views store no rows. They show a load into a ``CatalogTable`` at once, and files that
-    another program has replaced as soon as the staging table gets a ``REFRESH TABLE``.
+    another program has replaced as soon as the staging table gets a ``REFRESH TABLE``. The order
+    sequence spreads out the customers who are hot now; publish again if others become so.
     """
     staging = conform(spark.table(staging_table), STAGING_SCHEMA)
     for table in MODEL_TABLES:

@@ -104,11 +104,11 @@ def rolling_active_customers(fact: DataFrame, spans: Sequence[int] = (30, 90, 36
     A customer enters the count on a sale day that follows a pause of N days or more, and leaves
     it N days after a sale day that starts one. The count is the running balance of both.
     """
-    history = Window.partitionBy("codigo_cliente").orderBy("sales_day")
     days = (
-        _buyer_days(fact)
-        .withColumn("pause_before", F.datediff("sales_day", F.lag("sales_day").over(history)))
-        .withColumn("pause_after", F.datediff(F.lead("sales_day").over(history), "sales_day"))
+        _sale_days(fact)
+        .selectExpr("days", "posexplode(days) AS (index, sales_day)")
+        .withColumn("pause_before", F.expr("datediff(sales_day, get(days, index - 1))"))
+        .withColumn("pause_after", F.expr("datediff(get(days, index + 1), sales_day)"))
         .groupBy("sales_day")
         .agg(
             F.count("*").alias("active_1"),
@@ -136,20 +136,24 @@ def repurchase_survival(fact: DataFrame) -> DataFrame:
 
     A customer who has not come back is at risk only until the latest sale day in the data.
     """
-    latest_day = _buyer_sales(fact).agg(F.max("data_emissao")).scalar()
-    history = Window.partitionBy("codigo_cliente").orderBy("sales_day")
+    outcomes = (
+        _sale_days(fact)
+        .groupBy(
+            F.expr("year(days[0]) AS cohort_year"),
+            F.expr("datediff(get(days, 1), days[0]) AS came_back_after"),
+            F.expr("if(size(days) = 1, days[0], NULL) AS waiting_since"),
+        )
+        .agg(F.count("*").alias("customers"), F.expr("max(array_max(days)) AS last_day"))
+    )
+    # A few rows per calendar day, however many customers there are.
+    waited = F.datediff(F.max("last_day").over(Window.partitionBy()), "waiting_since")
     durations = (
-        _buyer_days(fact)
-        .withColumn("visit", F.row_number().over(history))
-        .where("visit <= 2")
-        .groupBy("codigo_cliente")
+        outcomes.withColumn("duration_days", F.coalesce("came_back_after", waited))
+        .groupBy("cohort_year", "duration_days")
         .agg(
-            F.min("sales_day").alias("first_day"),
-            F.expr("max(if(visit = 2, sales_day, NULL)) AS second_day"),
+            F.sum("customers").alias("customers"),
+            total("customers", "came_back_after IS NOT NULL").alias("repurchases"),
         )
-        .withColumn("duration_days", F.datediff(F.coalesce("second_day", latest_day), "first_day"))
-        .groupBy(F.year("first_day").alias("cohort_year"), "duration_days")
-        .agg(F.count("*").alias("customers"), F.count("second_day").alias("repurchases"))
     )
     cohort = Window.partitionBy("cohort_year")
     at_risk = F.sum("customers").over(cohort.orderBy(F.desc("duration_days")))
@@ -169,5 +173,7 @@ def _buyer_sales(fact: DataFrame) -> DataFrame:
     return only(fact, IS_SALE, HAS_CUSTOMER, IS_DATED)
 
 
-def _buyer_days(fact: DataFrame) -> DataFrame:
-    return _buyer_sales(fact).selectExpr("codigo_cliente", "data_emissao AS sales_day").distinct()
+def _sale_days(fact: DataFrame) -> DataFrame:
+    """Per buyer, the ascending ``days`` with a sale. The calendar bounds their number."""
+    days = F.sort_array(F.collect_set("data_emissao")).alias("days")
+    return _buyer_sales(fact).groupBy("codigo_cliente").agg(days)

@@ -85,7 +85,11 @@ class StoredTable:
         self.replace(self.read(), **self.version().notes)
 
     def superseded(self) -> list[str]:
-        """Subfolders that the latest version does not use, for a retention job to clear."""
+        """Subfolders that the latest version does not use, for a retention job to clear.
+
+        Ask after a job has succeeded: until then, its own write and the version that its readers
+        still depend on can be among them.
+        """
         used = {"_versions", *(part.partition("/")[0] for part in self.version().parts)}
         names = folders.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name not in used]

@@ -123,5 +123,5 @@ class LiveOrderSequence(StreamingJob):
             .select("codigo_cliente", "anchor.*")
         )
         moving = stored.where("struct(data_emissao) >= since").select(*PURCHASE_COLUMNS)
-        new = not_loaded(sales, self.history).select(*PURCHASE_COLUMNS)
+        new = not_loaded(sales.distinct(), self.history).select(*PURCHASE_COLUMNS)
         return moving.union(new).distinct().unionByName(anchors, allowMissingColumns=True)
