@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows
+from tillstar.affinity.baskets import frequent_baskets
 from tillstar.model import queries
 from tillstar.operators import graph, pairs
 from tillstar.operators.joins import lookup
@@ -99,7 +100,7 @@ def groups_and_memberships(request, spark, monkeypatch):
         monkeypatch.setattr(module, "TILE_SIZE", 8)
     groups = random_groups(request.param)
     listed = [(str(number), item) for number, group in enumerate(groups) for item in group]
-    return groups, materialize(spark.createDataFrame(listed, "grp string, item string"))
+    return groups, pairs.with_hubs(materialize(spark.createDataFrame(listed, ["grp", "item"])))
 
 
 @pytest.mark.parametrize("min_jaccard", [Fraction(0), Fraction(1, 5)], ids=str)
@@ -116,6 +117,26 @@ def test_overlapping_pairs_are_exact(groups_and_memberships, min_jaccard):
     assert_same(pairs.overlapping_pairs(memberships, 3, min_jaccard), expected)
 
 
+def test_frequent_sets_are_exact(groups_and_memberships):
+    groups, memberships = groups_and_memberships
+    needed = 3 if memberships.hubs < pairs.MAX_HUBS else 7
+    expected, level = [], [()]
+    while level:
+        grown = Counter(
+            (*stem, item)
+            for stem in level
+            for group in groups
+            if group.issuperset(stem)
+            for item in group
+            if (item,) > stem[-1:]
+        )
+        level = [items for items, count in grown.items() if count >= needed]
+        expected += [(list(items), grown[items]) for items in level if len(items) > 1]
+    sales = memberships.rows.selectExpr("grp AS pedido", "item AS sku", "'Venda' AS tipo_movimento")
+    assert max(len(items) for items, _ in expected) > 2
+    assert_same(frequent_baskets(sales, needed).select("skus", "baskets"), expected)
+
+
 def test_rank_equals_pagerank_over_all_edges(groups_and_memberships):
     groups, memberships = groups_and_memberships
     weights = defaultdict(Counter)

@@ -20,6 +20,7 @@ from tillstar.plans.queries import restatement_diff
 from tillstar.reports import queries as reports
 from tillstar.sources.datasets import read_sheet_rows
 from tillstar.sources.deliveries import from_sheet_rows
+from tillstar.streaming.job import once_each
 
 # The JVM leaves longer methods to its interpreter.
 JIT_METHOD_LIMIT = 8000
@@ -76,10 +77,23 @@ def test_small_groups_need_only_a_window(crowded):
 def test_a_giant_basket_is_never_paired(spark):
     giant = spark.range(200_000).selectExpr("'giant' AS grp", "string(id) AS item")
     small = spark.createDataFrame([(grp, item) for grp in "ab" for item in "12"], giant.schema)
-    found = pairs.overlapping_pairs(materialize(giant.union(small)), min_shared=3)
+    found = pairs.overlapping_pairs(pairs.with_hubs(materialize(giant.union(small))), min_shared=3)
     assert rows(found) == [("1", "2", 3, 3, 3)]
 
 
+def test_copies_of_one_line_are_thinned_out_before_a_stream_shuffles_them(spark, tmp_path):
+    resent = spark.range(0, 30_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS id_item")
+    resent.write.parquet(f"{tmp_path}/feed")
+    lines = once_each(spark.readStream.schema(resent.schema).parquet(f"{tmp_path}/feed"))
+    stream = lines.writeStream.trigger(availableNow=True).start(
+        f"{tmp_path}/lines", checkpointLocation=f"{tmp_path}/checkpoint"
+    )
+    stream.awaitTermination()
+    (state,) = stream.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert spark.read.parquet(f"{tmp_path}/lines").count() == 20_001
+
+
 def test_the_fact_is_one_stage_without_python(spark, data_dirs):
     plan = explained(model.fact_sales(spark, data_dirs["odd"]))
     assert not re.search("Exchange|Python|Arrow", plan)

@@ -12,7 +12,7 @@ from tillstar.model.fact import HAS_CUSTOMER, HAS_ORDER, HAS_PRODUCT, IS_SALE, o
 from tillstar.operators.graph import co_membership_rank
 from tillstar.operators.joins import lookup
 from tillstar.operators.lineage import materialize, materialize_measuring
-from tillstar.operators.pairs import overlapping_pairs, tiled_pairs, with_hubs
+from tillstar.operators.pairs import Memberships, overlapping_pairs, tiled_pairs, with_hubs
 
 
 def basket_pairs(fact: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -24,7 +24,7 @@ def basket_pairs(fact: DataFrame, min_baskets: int = 3) -> DataFrame:
         .toDF("sku_a", "sku_b", "baskets", "baskets_a", "baskets_b")
         .withColumn("confidence_a_to_b", ratio("baskets", "baskets_a"))
         .withColumn("confidence_b_to_a", ratio("baskets", "baskets_b"))
-        .withColumn("lift", ratio(f"{_count_baskets(contents)} * confidence_a_to_b", "baskets_b"))
+        .withColumn("lift", ratio(f"{contents.groups} * confidence_a_to_b", "baskets_b"))
     )
 
 
@@ -34,7 +34,7 @@ def similar_products(
     """Every pair of products whose known buyers overlap enough, by count and by Jaccard index."""
     sales = only(fact, IS_SALE, HAS_CUSTOMER, HAS_PRODUCT)
     bought = materialize(sales.selectExpr("codigo_cliente AS grp", "sku AS item").distinct())
-    return overlapping_pairs(bought, min_buyers, min_similarity).selectExpr(
+    return overlapping_pairs(with_hubs(bought), min_buyers, min_similarity).selectExpr(
         "item_a AS sku_a",
         "item_b AS sku_b",
         "shared AS shared_buyers",
@@ -54,43 +54,50 @@ def frequent_baskets(
     """All sets of two or more products that enough baskets hold, however large the sets are.
 
     Sets grow by one product at a time: two frequent sets that differ in their last product are
-    joined within the baskets that hold both. Only frequent products take part, and there are at
-    most the mean basket size over ``min_support`` of those, however much data there is. Unlike
-    FP-growth, this builds no tree as deep as the largest basket.
+    joined within the baskets that hold both. The giant baskets take no part in that and are only
+    added to the counts, which misses nothing as they are too few to make a set frequent alone.
+    Unlike FP-growth, this builds no tree as deep as the largest basket.
     """
     contents = _basket_contents(fact)
-    baskets = _count_baskets(contents)
-    enough = f"count >= {max(min_baskets, math.ceil(baskets * min_support))}"
-    popular = contents.groupBy("item").count().where(enough)
-    holders = lookup(contents, popular, "item", "left_semi").selectExpr(
-        "struct(grp AS basket, CAST(array() AS array<string>) AS stem) AS grp", "item"
+    needed = max(min_baskets, math.ceil(contents.groups * min_support))
+    giants = f"{2 ** min(contents.hubs, needed - 1) - 1}L"
+    holders = (
+        contents.of_items_in(needed)
+        .where(f"hub_bit & {giants} = 0")
+        .selectExpr(
+            "struct(grp AS basket, CAST(array() AS array<string>) AS stem) AS grp",
+            "item",
+            f"hubs & {giants} AS giants",
+        )
     )
     levels = []
     while True:
-        grown = tiled_pairs(with_hubs(materialize(holders), max_hubs=0).rows).selectExpr(
-            "grp.basket", "grp.stem || array(a.item) AS stem", "b.item"
+        grown = tiled_pairs(with_hubs(materialize(holders), max_hubs=0).rows, "giants").selectExpr(
+            "grp.basket",
+            "grp.stem || array(a.item) AS stem",
+            "b.item",
+            "a.giants & b.giants AS giants",
         )
         frequent, found = materialize_measuring(
-            grown.groupBy("stem", "item").count().where(enough), sets="count(*)"
+            grown.groupBy("stem", "item")
+            .agg(F.expr("count(*) + bit_count(max(giants)) AS count"))
+            .where(f"count >= {needed}"),
+            sets="count(*)",
         )
         levels.append(frequent)
         # A frequent set of k + 1 products has k + 1 frequent subsets of k.
         if found["sets"] <= len(levels) + 1:
             break
         holders = lookup(grown, frequent, ["stem", "item"], "left_semi")
-        holders = holders.selectExpr("struct(basket, stem) AS grp", "item")
+        holders = holders.selectExpr("struct(basket, stem) AS grp", "item", "giants")
     return reduce(DataFrame.union, levels).select(
         F.expr("stem || array(item) AS skus"),
         F.expr("size(stem) + 1 AS set_size"),
         F.expr("count AS baskets"),
-        ratio("count", str(baskets)).alias("support"),
+        ratio("count", str(contents.groups)).alias("support"),
     )
 
 
-def _basket_contents(fact: DataFrame) -> DataFrame:
+def _basket_contents(fact: DataFrame) -> Memberships:
     sales = only(fact, IS_SALE, HAS_ORDER, HAS_PRODUCT)
-    return materialize(sales.selectExpr("pedido AS grp", "sku AS item").distinct())
-
-
-def _count_baskets(contents: DataFrame) -> int:
-    return contents.select("grp").distinct().count()
+    return with_hubs(materialize(sales.selectExpr("pedido AS grp", "sku AS item").distinct()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.lineage import materialize, materialize_measuring
-from tillstar.operators.pairs import TILE_SIZE, Memberships, tiled_pairs, with_hubs
+from tillstar.operators.pairs import TILE_SIZE, Memberships, tiled_pairs
 
 # PageRank iterations that are planned as one query before the lineage is cut.
 ITERATIONS_PER_CUT = 5
@@ -51,16 +51,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return relinked.selectExpr(f"{moved} AS node", "smallest AS root").distinct()
 
 
-def co_membership_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
+def co_membership_rank(members: Memberships, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank among items, each two linked by the number of groups they share.
 
-    ``memberships`` is a materialized table of distinct ``grp`` and ``item``. Returns ``item``,
-    ``neighbours`` and ``score`` for the items that have a neighbour.
+    Returns ``item``, ``neighbours`` and ``score`` for the items that have a neighbour.
 
     A hub is never expanded into edges. What it sends a member is the sum over all its members
     less the member's own part, and those few sums are measured while the scores are written.
     """
-    members = with_hubs(memberships)
     edges = materialize(_edges(members))
     nodes, found = materialize_measuring(
         _nodes(members, edges), count="count(*)", **_hub_sums("1", members.hubs)

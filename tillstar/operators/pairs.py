@@ -9,11 +9,11 @@ dropped or capped, and every count is exact.
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.operators.lineage import materialize_measuring
+from tillstar.operators.lineage import materialize
 
 # The members that one task pairs at a time. A group with more than this is large.
 TILE_SIZE = 256
@@ -26,15 +26,29 @@ class Memberships:
     """Memberships with their group's ``tiles`` and ``hub_bit``; a larger hub has a lower bit."""
 
     rows: DataFrame
+    groups: int
     hubs: int
 
+    def of_items_in(self, min_groups: int) -> DataFrame:
+        """The rows of the items in that many groups, with each item's count ``n`` and ``hubs``."""
+        figures = F.count("*").alias("n"), F.bit_or("hub_bit").alias("hubs")
+        items = self.rows.groupBy("item").agg(*figures).where(f"n >= {min_groups}")
+        return lookup(self.rows, items, "item", "inner")
+
 
 def with_hubs(memberships: DataFrame, max_hubs: int = MAX_HUBS) -> Memberships:
     """Measure the groups of ``memberships``, which should be materialized."""
-    sizes = memberships.groupBy("grp").agg(F.count("*").alias("members"))
-    large, found = materialize_measuring(sizes.where(f"members > {TILE_SIZE}"), groups="count(*)")
-    if not found["groups"]:
-        return Memberships(memberships.selectExpr("*", "1 AS tiles", "0L AS hub_bit"), 0)
+    measured, is_large = Observation(), F.expr(f"members > {TILE_SIZE}")
+    large = materialize(
+        memberships.groupBy("grp")
+        .agg(F.count("*").alias("members"))
+        .observe(measured, F.count("*").alias("groups"), F.count_if(is_large).alias("large"))
+        .where(is_large)
+    )
+    found = measured.get
+    if not found["large"]:
+        rows = memberships.selectExpr("*", "1 AS tiles", "0L AS hub_bit")
+        return Memberships(rows, found["groups"], hubs=0)
     largest_first = [F.desc("members"), "grp"]
     hubs = large.orderBy(*largest_first).limit(max_hubs)
     hubs = hubs.select("grp", F.row_number().over(Window.orderBy(*largest_first)).alias("place"))
@@ -43,7 +57,7 @@ def with_hubs(memberships: DataFrame, max_hubs: int = MAX_HUBS) -> Memberships:
         f"int(ceil(coalesce(members, 1) / {TILE_SIZE})) AS tiles",
         "coalesce(shiftleft(1L, place - 1), 0L) AS hub_bit",
     )
-    return Memberships(rows, min(found["groups"], max_hubs))
+    return Memberships(rows, found["groups"], hubs=min(found["large"], max_hubs))
 
 
 def tiled_pairs(members: DataFrame, *carried: str) -> DataFrame:
@@ -68,7 +82,7 @@ def tiled_pairs(members: DataFrame, *carried: str) -> DataFrame:
 
 
 def overlapping_pairs(
-    memberships: DataFrame, min_shared: int, min_jaccard: Fraction = Fraction(0)
+    members: Memberships, min_shared: int, min_jaccard: Fraction = Fraction(0)
 ) -> DataFrame:
     """All pairs of items that share ``min_shared`` groups and reach the Jaccard similarity.
 
@@ -79,11 +93,9 @@ def overlapping_pairs(
     meet that partner in another group. So a walk-in code or a giant order pairs nothing at all.
     """
     numerator, denominator = min_jaccard.as_integer_ratio()
-    members = with_hubs(memberships).rows
-    items = members.groupBy("item").agg(F.count("*").alias("n"), F.bit_or("hub_bit").alias("hubs"))
     needed = f"greatest({min_shared}, ({numerator} * n + {denominator - 1}) div {denominator})"
     meeting = (
-        lookup(members, items.where(f"n >= {min_shared}"), "item", "inner")
+        members.of_items_in(min_shared)
         .where(f"hub_bit = 0 OR bit_count(hubs & (hub_bit - 1)) >= {needed} - 1")
         .withColumn("in_hub", F.expr("hub_bit <> 0"))
     )

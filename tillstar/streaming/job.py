@@ -2,8 +2,10 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -102,11 +104,20 @@ class StreamingJob(ABC):
 
 
 def once_each(feed: DataFrame) -> DataFrame:
-    """Drop the repeated deliveries of a line.
+    """Drop the repeated deliveries of a line. Select the needed columns first.
 
     There is no watermark, because no line is too late to count. The state is one id per line.
+
+    A stream does not combine rows before it shuffles them, so a till that is stuck resending one
+    line would flood one task. Copies are therefore thinned out where they are read.
     """
-    return feed.dropDuplicates(["id_item"])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["id_item"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["id_item"])
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch_no: int, **notes) -> None:

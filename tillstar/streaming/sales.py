@@ -69,9 +69,12 @@ class HourlyStoreSales(StreamingJob):
         reason = F.expr(f"if({IS_TIMED}, if(ts_received > {deadline}, 'late', NULL), 'untimed')")
         lines = only(with_fact_columns(self._feed()), IS_COUNTED).withColumn("reason", reason)
         hour = "to_timestamp_ntz(data_emissao) + make_dt_interval(0, hour(data_hora_emissao))"
+        counted = lines.where("reason IS NULL").selectExpr(
+            "id_item", "ident_loja", f"{hour} AS hour_start", "qtd_venda", "vlr_venda"
+        )
         hours = (
-            once_each(lines.where("reason IS NULL"))
-            .groupBy("ident_loja", F.expr(hour).alias("hour_start"))
+            once_each(counted)
+            .groupBy("ident_loja", "hour_start")
             .agg(
                 F.count("*").alias("lines"),
                 total("qtd_venda").alias("units"),
