@@ -99,6 +99,11 @@ def test_the_fact_is_one_stage_without_python(spark, data_dirs):
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_categories_are_collated_only_after_the_lines_are_reduced(spark, data_dirs):
+    plan = explained(model.dim_product(spark, data_dirs["odd"]), "simple")
+    assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, data_dirs):
     plan = explained(reports.lifecycle_segment_summary(spark, data_dirs["odd"]))
     (scan,) = re.findall("ReadSchema: (.*)", plan)

@@ -14,29 +14,39 @@ CELL_CLASSES = ("missing", "whole", "decimal", "date", "text")
 
 
 def validate_sheets(sheet_rows: DataFrame, quarantine: StoredTable) -> DataFrame:
-    """Per file: its faults by kind, and whether it would load. Faulty rows go to ``quarantine``."""
-    delivery = _mark_headers(sheet_rows).selectExpr(
-        "*", "int(NOT is_header) AS position", "string(NULL) AS file_fault"
-    )
+    """Per file: its faults by kind, and whether it would load. Faulty rows go to ``quarantine``.
+
+    Every row is checked as if it held data. Only the few with a finding are then looked up, to
+    excuse those that turn out to be headers.
+    """
+    delivery = sheet_rows.selectExpr("*", "1 AS position", "string(NULL) AS file_fault")
     findings = ["wrong_width", "number_faults", "length_faults", "bad_time", "reason"]
-    rows = materialize(
-        clean_delivery(delivery).select("file_name", "row_no", "is_header", *findings)
+    rows = materialize(clean_delivery(delivery).select("file_name", "row_no", *findings))
+    files = rows.groupBy("file_name").agg(
+        F.min("row_no").alias("header_no"), F.expr("count(*) - 1 AS data_rows")
     )
-    quarantine.replace(rows.where("reason IS NOT NULL").select("file_name", "row_no", "reason"))
-    return rows.groupBy("file_name").agg(
-        F.expr("count_if(NOT is_header) AS data_rows"),
+    suspects = lookup(rows.where("reason IS NOT NULL OR bad_time"), files, "file_name")
+    flawed = suspects.where("wrong_width OR row_no > header_no")
+    quarantine.replace(flawed.where("reason IS NOT NULL").select("file_name", "row_no", "reason"))
+    counts = flawed.groupBy("file_name").agg(
         F.count_if("wrong_width").alias("width_faults"),
         F.sum("number_faults").alias("number_faults"),
         F.sum("length_faults").alias("length_faults"),
         F.count_if("bad_time").alias("bad_times"),
-        F.expr("count(reason) = 0 AS accepted"),
+    )
+    return (
+        files.drop("header_no")
+        .join(counts, "file_name", "left")
+        .fillna(0)
+        .withColumn("accepted", F.expr("width_faults + number_faults + length_faults = 0"))
     )
 
 
 def profile_columns(sheet_rows: DataFrame) -> DataFrame:
     """Per cell position: how many cells below the headers look like each type, and their variety.
 
-    Equal cells are counted first, so each distinct value is classified once.
+    Equal cells are counted first, so each distinct value is classified once. The headers are
+    subtracted from those counts, which spares joining every row to its file.
     """
     cell_class = (
         F.when(F.isnull("value"), "missing")
@@ -45,12 +55,14 @@ def profile_columns(sheet_rows: DataFrame) -> DataFrame:
         .when(parse_day("value").isNotNull(), "date")
         .otherwise("text")
     )
+    headers = sheet_rows.groupBy("file_name").agg(F.min_by("cells", "row_no").alias("cells"))
     return (
-        _mark_headers(sheet_rows)
-        .where("NOT is_header")
-        .select(F.posexplode("cells").alias("index", "cell"))
+        sheet_rows.selectExpr("cells", "1 AS sign")
+        .union(headers.selectExpr("cells", "-1"))
+        .select(F.posexplode("cells").alias("index", "cell"), "sign")
         .groupBy(F.expr("index + 1 AS column_no"), present("cell").alias("value"))
-        .count()
+        .agg(F.sum("sign").alias("count"))
+        .where("count > 0")
         .withColumn("cell_class", cell_class)
         .groupBy("column_no")
         .agg(
@@ -63,9 +75,3 @@ def profile_columns(sheet_rows: DataFrame) -> DataFrame:
             F.max(F.length("value")).alias("max_length"),
         )
     )
-
-
-def _mark_headers(sheet_rows: DataFrame) -> DataFrame:
-    headers = sheet_rows.groupBy("file_name").agg(F.min("row_no").alias("header_no"))
-    marked = lookup(sheet_rows, headers, "file_name")
-    return marked.withColumn("is_header", F.expr("row_no = header_no")).drop("header_no")

@@ -24,12 +24,13 @@ def dim_store(staging: DataFrame) -> DataFrame:
 def known_categories(lines: DataFrame) -> DataFrame:
     """Per product, the alphabetically last category that its lines give, or null.
 
-    Lines are reduced to distinct pairs first, so that the costly collation sees few rows.
+    Lines are reduced to distinct pairs first, so that the costly collation sees few rows. The
+    pairs are counted because the optimizer would remove a plain ``distinct`` as redundant.
     """
     return (
-        lines.where("cd_sku IS NOT NULL")
-        .selectExpr("cd_sku AS sku", "ds_category")
-        .distinct()
+        lines.groupBy(F.expr("cd_sku AS sku"), "ds_category")
+        .count()
+        .where("sku IS NOT NULL AND count > 0")
         .groupBy("sku")
         .agg(last_alphabetically("ds_category").alias("known_category"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
+from tillstar.operators.lineage import materialize
 from tillstar.operators.running import running
 
 
@@ -18,11 +19,9 @@ def exact_quantiles(
     Unlike ``percentile``, this holds no group in memory and takes no decimal through a double.
     The values must not be null.
     """
-    histogram = rows.groupBy(by, value).agg(F.count("*").alias("_equal"))
+    histogram = materialize(rows.groupBy(by, value).agg(F.count("*").alias("_equal")))
     sizes = histogram.groupBy(by).agg(F.sum("_equal").alias("count"))
-    cumulative = running(
-        histogram, [value], partition_by=[by], sums={"_at_most": "_equal"}, sample_from=rows
-    )
+    cumulative = running(histogram, [value], partition_by=[by], sums={"_at_most": "_equal"})
     quantiles = []
     for name, share in shares.items():
         reached = f"{share.denominator} * _at_most >= {share.numerator} * count"

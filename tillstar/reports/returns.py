@@ -13,10 +13,10 @@ from tillstar.model.fact import (
     IS_DATED,
     IS_RETURN,
     IS_SALE,
-    IS_TIMED,
     only,
 )
 from tillstar.operators.joins import lookup
+from tillstar.operators.lineage import materialize
 from tillstar.operators.running import running
 
 
@@ -30,7 +30,7 @@ def product_return_rates(fact: DataFrame, products: DataFrame) -> DataFrame:
             total("qtd_devolucao").alias("returned_units"),
         )
     )
-    per_product = with_category(units, products)
+    per_product = materialize(with_category(units, products))
     per_category = per_product.groupBy("categoria").agg(
         ratio("sum(returned_units)", "sum(sold_units)").alias("category_return_rate")
     )
@@ -50,7 +50,7 @@ def return_to_sale_matching(fact: DataFrame) -> DataFrame:
     Sales and returns are merged into one timeline per customer and product, along which the last
     sale is carried forward, so no return is ever compared with all earlier sales.
     """
-    matchable_sale = f"{IS_SALE} AND {HAS_CUSTOMER} AND {HAS_PRODUCT} AND {IS_TIMED}"
+    matchable_sale = f"{IS_SALE} AND {HAS_CUSTOMER} AND {HAS_PRODUCT}"
     timeline = only(fact, f"{IS_RETURN} OR {matchable_sale}").selectExpr(
         "codigo_cliente",
         "sku",
@@ -59,11 +59,12 @@ def return_to_sale_matching(fact: DataFrame) -> DataFrame:
         "id_item",
         "preco_unit",
     )
+    timed_sale = "if(is_return OR moment IS NULL, NULL, struct(id_item, moment, preco_unit))"
     matched = running(
         timeline,
         ["moment", "is_return", "id_item"],
         partition_by=["codigo_cliente", "sku"],
-        previous={"sale": "if(is_return, NULL, struct(id_item, moment, preco_unit))"},
+        previous={"sale": timed_sale},
     )
     return matched.where("is_return").select(
         "id_item",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_start
 from tillstar.functions.numeric import growth, ratio, total
 from tillstar.model.fact import HAS_PRODUCT, HAS_STORE, IS_COUNTED, IS_DATED, IS_SALE, only
+from tillstar.operators.joins import lookup
 
 
 def store_scorecard(fact: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def store_scorecard(fact: DataFrame) -> DataFrame:
         total("quantidade", IS_SALE).alias("sold_units"),
         total("qtd_devolucao").alias("returned_units"),
     )
-    figures = orders.join(amounts, ["sales_year", "ident_loja"])
+    figures = lookup(orders, amounts, ["sales_year", "ident_loja"])
     by_revenue = Window.partitionBy("sales_year").orderBy(F.desc("revenue"))
     return figures.withColumns(
         {
