@@ -15,6 +15,7 @@ from tillstar.model.orders import number_purchases
 from tillstar.operators import pairs
 from tillstar.operators.joins import lookup
 from tillstar.operators.lineage import materialize
+from tillstar.operators.numbering import number_across_runs
 from tillstar.operators.running import MAX_SLICES, running
 from tillstar.plans.queries import restatement_diff
 from tillstar.reports import queries as reports
@@ -69,6 +70,15 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(hot_purchases):
     assert largest_share_of_a_task(joined) < 0.1
 
 
+def test_a_huge_file_is_numbered_by_many_tasks(crowded):
+    crowded.conf.set("spark.sql.adaptive.skewJoin.enabled", False)
+    sizes = crowded.createDataFrame([("a", 5), ("huge", 200_000), ("z", 5)], ["file", "size"])
+    lines = sizes.selectExpr("file", "explode(sequence(1L, size)) AS position")
+    numbered = number_across_runs(lines, sizes, "file", "id")
+    assert largest_share_of_a_task(numbered) < 0.2
+    assert numbered.selectExpr("count(DISTINCT id)", "max(id)").first() == (200_010, 200_010)
+
+
 def test_small_groups_need_only_a_window(crowded):
     lines = crowded.range(100_000).selectExpr("id % 5000 AS key", "id")
     assert "Join" not in explained(running(lines, ["id"], partition_by=["key"], sums={"n": "1"}))

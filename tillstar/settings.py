@@ -17,7 +17,7 @@ STATE_ON_DISK = {
 
 
 def one_listing_task_per_core(spark: SparkSession) -> dict[str, str]:
-    """By default, Spark looks up each file of a streaming batch in a task of its own."""
+    """By default, Spark looks up each file of a stream's backlog in a task of its own."""
     cores = spark.sparkContext.defaultParallelism
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 

@@ -48,7 +48,7 @@ class StreamingJob(ABC):
         """Look for new files at every ``interval``; with ``None``, stop after those present."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writers = self._writers()
-        with preferring(self.spark, STATE_ON_DISK | one_listing_task_per_core(self.spark)):
+        with preferring(self.spark, STATE_ON_DISK):
             return [
                 writer.trigger(**trigger).start(
                     checkpointLocation=f"{self.folder}/_checkpoints/{name}"
@@ -58,13 +58,14 @@ class StreamingJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived since the last run, then return the result."""
-        streams = self.start(interval=None)
-        try:
-            for stream in streams:
-                stream.awaitTermination()
-        finally:
-            for stream in streams:
-                stream.stop()
+        with preferring(self.spark, one_listing_task_per_core(self.spark)):
+            streams = self.start(interval=None)
+            try:
+                for stream in streams:
+                    stream.awaitTermination()
+            finally:
+                for stream in streams:
+                    stream.stop()
         return self.read()
 
     def _reader(self) -> DataStreamReader:
