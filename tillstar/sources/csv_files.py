@@ -49,7 +49,8 @@ def files_without_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_delivery(lines: DataFrame) -> DataFrame:
     """Turn ``csv_lines``, still in the order of reading, into a delivery without empty lines."""
-    lines = _count_within_blocks(lines)
+    # Every branch below has the same filter and uses all the counts, so they share one scan.
+    lines = _count_within_blocks(lines.where("file_name IS NOT NULL AND block IS NOT NULL"))
     blocks = _block_openings(lines)
     placed = (
         lines.join(blocks.where("NOT unclosed"), ["file_name", "block"])
@@ -79,8 +80,8 @@ def csv_delivery(lines: DataFrame) -> DataFrame:
             "if(is_valid_utf8(record), NULL, 'not UTF-8 text') AS file_fault",
         )
     )
-    files = file_rows(blocks.where("is_first"), "if(unclosed, 'a quote stays open', NULL)")
-    return records.union(files)
+    openings = blocks.where("records_before = 0")
+    return records.union(file_rows(openings, "if(unclosed, 'a quote stays open', NULL)"))
 
 
 def _count_within_blocks(lines: DataFrame) -> DataFrame:
@@ -114,7 +115,6 @@ def _block_openings(lines: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "is_first": F.count("*").over(earlier) == 0,
                 "entered_open": (F.zeroifnull(F.sum("block_quotes").over(earlier)) % 2).cast("int"),
                 "unclosed": F.sum("block_quotes").over(file) % 2 == 1,
             }
