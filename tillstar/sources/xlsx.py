@@ -58,6 +58,8 @@ def first_sheet_rows(content: bytes, time_column: int) -> Iterator[tuple[int, di
         cell_tag, value_tag, row_no = f"{namespace}c", f"{namespace}v", 0
         for row in _children(archive, parts[link], f"*/{namespace}sheetData"):
             row_no, column, cells = int(row.get("r", row_no + 1)), -1, {}
+            if not 0 < row_no < 2**32:
+                raise ValueError(f"no row can have the number {row_no}")
             for cell in row.findall(cell_tag):
                 address, kind, value = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
                 column = column_index(address.rstrip("0123456789")) if address else column + 1
@@ -109,6 +111,8 @@ def _rich_text(item: ElementTree.Element, namespace: str) -> str:
 
 
 def _column_index(letters: str) -> int:
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"no column can have the name {letters!r}")
     index = 0
     for letter in letters:
         index = 26 * index + ord(letter) - ord("A") + 1
