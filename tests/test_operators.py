@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import ExitStack
 from fractions import Fraction
 from itertools import combinations, permutations
 from pathlib import Path
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, rows
 from tillstar.affinity.baskets import frequent_baskets
 from tillstar.model import queries
-from tillstar.operators import graph, pairs
+from tillstar.operators import graph, joins, pairs
 from tillstar.operators.joins import lookup
-from tillstar.operators.lineage import materialize, materialized
+from tillstar.operators.lineage import LatestResult, materialize, materialized
 from tillstar.operators.numbering import numbered_in_any_order
 from tillstar.operators.parallel import together
 from tillstar.operators.running import running
@@ -80,6 +81,23 @@ def test_preferred_settings_yield_to_the_session_and_are_undone(spark):
     assert session.conf.get(name, None) is None
 
 
+def test_a_job_that_finishes_first_leaves_the_settings_to_the_other(spark):
+    session, (name,) = spark.newSession(), COMPILABLE_CODE
+    with ExitStack() as second_job:
+        with preferring(session, COMPILABLE_CODE):
+            second_job.enter_context(preferring(session, COMPILABLE_CODE))
+        assert session.conf.get(name, None) == COMPILABLE_CODE[name]
+    assert session.conf.get(name, None) is None
+
+
+def test_a_loop_keeps_only_its_latest_result(spark):
+    results = LatestResult()
+    first = results.store(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert_same(results.store(first.where("id > 1")), [(2,)])
+    assert not file.exists()
+
+
 def test_together_lets_the_others_finish_before_it_fails(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
@@ -94,13 +112,13 @@ def random_groups(large: int) -> list[set[str]]:
     return [{*items[5:], "only in the giant"}, *(set(rng.sample(items, size)) for size in sizes)]
 
 
-@pytest.fixture(params=[3, 70], ids=["few large groups", "more large groups than hubs"])
+@pytest.fixture(params=[3, 70], ids=["few large groups", "many large groups"])
 def groups_and_memberships(request, spark, monkeypatch):
-    for module in (pairs, graph):
+    for module in (pairs, joins):
         monkeypatch.setattr(module, "TILE_SIZE", 8)
     groups = random_groups(request.param)
     listed = [(str(number), item) for number, group in enumerate(groups) for item in group]
-    return groups, pairs.with_hubs(materialize(spark.createDataFrame(listed, ["grp", "item"])))
+    return groups, materialize(spark.createDataFrame(listed, ["grp", "item"]))
 
 
 @pytest.mark.parametrize("min_jaccard", [Fraction(0), Fraction(1, 5)], ids=str)
@@ -114,12 +132,12 @@ def test_overlapping_pairs_are_exact(groups_and_memberships, min_jaccard):
         if count >= 3 and Fraction(count, held[a] + held[b] - count) >= min_jaccard
     ]
     assert expected
-    assert_same(pairs.overlapping_pairs(memberships, 3, min_jaccard), expected)
+    assert_same(pairs.Overlaps(memberships, 3, min_jaccard).pairs(), expected)
 
 
 def test_frequent_sets_are_exact(groups_and_memberships):
     groups, memberships = groups_and_memberships
-    needed = 3 if memberships.hubs < pairs.MAX_HUBS else 7
+    needed = 3 if len(groups) < 200 else 7
     expected, level = [], [()]
     while level:
         grown = Counter(
@@ -132,7 +150,7 @@ def test_frequent_sets_are_exact(groups_and_memberships):
         )
         level = [items for items, count in grown.items() if count >= needed]
         expected += [(list(items), grown[items]) for items in level if len(items) > 1]
-    sales = memberships.rows.selectExpr("grp AS pedido", "item AS sku", "'Venda' AS tipo_movimento")
+    sales = memberships.selectExpr("grp AS pedido", "item AS sku", "'Venda' AS tipo_movimento")
     assert max(len(items) for items, _ in expected) > 2
     assert_same(frequent_baskets(sales, needed).select("skus", "baskets"), expected)
 
@@ -143,14 +161,14 @@ def test_rank_equals_pagerank_over_all_edges(groups_and_memberships):
     for a, b in (pair for group in groups for pair in permutations(group, 2)):
         weights[a][b] += 1
     scores = dict.fromkeys(weights, 1 / len(weights))
-    for _ in range(3):
+    for _ in range(7):
         shares = {item: scores[item] / links.total() for item, links in weights.items()}
         scores = {
             item: 0.15 / len(weights) + 0.85 * sum(shares[b] * n for b, n in links.items())
             for item, links in weights.items()
         }
     assert_same(
-        graph.co_membership_rank(memberships, iterations=3, damping=0.85),
+        graph.co_membership_rank(memberships, iterations=7, damping=0.85),
         [(item, len(links), scores[item]) for item, links in weights.items()],
     )
 

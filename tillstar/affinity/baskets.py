@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 from tillstar.functions.numeric import ratio
 from tillstar.model.fact import HAS_CUSTOMER, HAS_ORDER, HAS_PRODUCT, IS_SALE, only
 from tillstar.operators.graph import co_membership_rank
-from tillstar.operators.joins import lookup
-from tillstar.operators.lineage import materialize, materialize_measuring
-from tillstar.operators.pairs import Memberships, overlapping_pairs, tiled_pairs, with_hubs
+from tillstar.operators.lineage import materialize_measuring
+from tillstar.operators.pairs import Overlaps
 
 
 def basket_pairs(fact: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of products that share ``min_baskets`` baskets, with confidence and lift."""
     contents = _basket_contents(fact)
     return (
-        overlapping_pairs(contents, min_baskets)
+        Overlaps(contents, min_baskets)
+        .pairs()
         .select("item_a", "item_b", "shared", "groups_a", "groups_b")
         .toDF("sku_a", "sku_b", "baskets", "baskets_a", "baskets_b")
         .withColumn("confidence_a_to_b", ratio("baskets", "baskets_a"))
         .withColumn("confidence_b_to_a", ratio("baskets", "baskets_b"))
-        .withColumn("lift", ratio(f"{contents.groups} * confidence_a_to_b", "baskets_b"))
+        .withColumn("lift", ratio(f"{_count_baskets(contents)} * confidence_a_to_b", "baskets_b"))
     )
 
 
@@ -33,8 +33,9 @@ def similar_products(
 ) -> DataFrame:
     """Every pair of products whose known buyers overlap enough, by count and by Jaccard index."""
     sales = only(fact, IS_SALE, HAS_CUSTOMER, HAS_PRODUCT)
-    bought = materialize(sales.selectExpr("codigo_cliente AS grp", "sku AS item").distinct())
-    return overlapping_pairs(with_hubs(bought), min_buyers, min_similarity).selectExpr(
+    bought = sales.selectExpr("codigo_cliente AS grp", "sku AS item").distinct()
+    similar = Overlaps(bought, min_buyers, min_similarity).pairs()
+    return similar.selectExpr(
         "item_a AS sku_a",
         "item_b AS sku_b",
         "shared AS shared_buyers",
@@ -53,51 +54,36 @@ def frequent_baskets(
 ) -> DataFrame:
     """All sets of two or more products that enough baskets hold, however large the sets are.
 
-    Sets grow by one product at a time: two frequent sets that differ in their last product are
-    joined within the baskets that hold both. The giant baskets take no part in that and are only
-    added to the counts, which misses nothing as they are too few to make a set frequent alone.
-    Unlike FP-growth, this builds no tree as deep as the largest basket.
+    Sets grow by one product at a time: two frequent sets that differ in their last product make a
+    frequent one if they share enough baskets. That is the search for frequent pairs over again.
+    Unlike FP-growth, it builds no tree as deep as the largest basket.
     """
     contents = _basket_contents(fact)
-    needed = max(min_baskets, math.ceil(contents.groups * min_support))
-    giants = f"{2 ** min(contents.hubs, needed - 1) - 1}L"
-    holders = (
-        contents.of_items_in(needed)
-        .where(f"hub_bit & {giants} = 0")
-        .selectExpr(
-            "struct(grp AS basket, CAST(array() AS array<string>) AS stem) AS grp",
-            "item",
-            f"hubs & {giants} AS giants",
-        )
-    )
-    levels = []
+    baskets = _count_baskets(contents)
+    needed = max(min_baskets, math.ceil(baskets * min_support))
+    holders, levels = contents.selectExpr("struct(grp AS basket) AS grp", "array(item) AS item"), []
     while True:
-        grown = tiled_pairs(with_hubs(materialize(holders), max_hubs=0).rows, "giants").selectExpr(
-            "grp.basket",
-            "grp.stem || array(a.item) AS stem",
-            "b.item",
-            "a.giants & b.giants AS giants",
-        )
-        frequent, found = materialize_measuring(
-            grown.groupBy("stem", "item")
-            .agg(F.expr("count(*) + bit_count(max(giants)) AS count"))
-            .where(f"count >= {needed}"),
-            sets="count(*)",
-        )
+        overlaps = Overlaps(holders, needed)
+        frequent, found = materialize_measuring(overlaps.pairs(), sets="count(*)")
         levels.append(frequent)
         # A frequent set of k + 1 products has k + 1 frequent subsets of k.
         if found["sets"] <= len(levels) + 1:
             break
-        holders = lookup(grown, frequent, ["stem", "item"], "left_semi")
-        holders = holders.selectExpr("struct(basket, stem) AS grp", "item", "giants")
+        holders = overlaps.groups_of(frequent).selectExpr(
+            "struct(grp.basket, item_a AS stem) AS grp", "array_union(item_a, item_b) AS item"
+        )
     return reduce(DataFrame.union, levels).select(
-        F.expr("stem || array(item) AS skus"),
-        F.expr("size(stem) + 1 AS set_size"),
-        F.expr("count AS baskets"),
-        ratio("count", str(contents.groups)).alias("support"),
+        F.expr("array_union(item_a, item_b) AS skus"),
+        F.expr("size(item_a) + 1 AS set_size"),
+        F.expr("shared AS baskets"),
+        ratio("shared", str(baskets)).alias("support"),
     )
 
 
-def _basket_contents(fact: DataFrame) -> Memberships:
+def _basket_contents(fact: DataFrame) -> DataFrame:
     sales = only(fact, IS_SALE, HAS_ORDER, HAS_PRODUCT)
-    return with_hubs(materialize(sales.selectExpr("pedido AS grp", "sku AS item").distinct()))
+    return sales.selectExpr("pedido AS grp", "sku AS item").distinct()
+
+
+def _count_baskets(contents: DataFrame) -> int:
+    return contents.select("grp").distinct().count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.model.dimensions import with_category
 from tillstar.model.fact import HAS_CUSTOMER, HAS_ORDER, HAS_PRODUCT, IS_DATED, IS_SALE, only
 from tillstar.operators.graph import component_roots
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, spread, tiled_join
 from tillstar.operators.lineage import materialize
 
 
@@ -22,8 +22,8 @@ def category_purchase_paths(
     """The sequences of two or three categories that enough customers bought on rising days.
 
     A customer follows A, B, C if the first B after their first A comes before their last C, so
-    purchases are never paired. A customer's row holds only the categories common enough to be
-    in a path, each with its days, and is thus bounded by the share and the calendar.
+    purchases are never paired. Paths of two are counted first. A path of three needs both A, B
+    and A, C among them, and the search for it is spread by customer and first category.
     """
     sales = only(fact, IS_SALE, HAS_CUSTOMER, HAS_PRODUCT, IS_DATED)
     bought = materialize(
@@ -33,21 +33,37 @@ def category_purchase_paths(
     )
     customers = bought.select("codigo_cliente").distinct().count()
     enough = f"count >= {max(min_customers, math.ceil(customers * min_share))}"
-    common = bought.groupBy("categoria").count().where(enough)
-    later_categories = "filter(history, third -> element_at(third.days, -1) > second_day).categoria"
+    common = lookup(bought, bought.groupBy("categoria").count().where(enough), "categoria", "semi")
+
+    firsts = common.selectExpr("codigo_cliente", "categoria AS first_category", "days[0] AS since")
+    steps = materialize(
+        tiled_join(firsts, common, ["codigo_cliente"])
+        .where("since < element_at(days, -1)")
+        .selectExpr(
+            "codigo_cliente",
+            "first_category",
+            "categoria AS second_category",
+            "filter(days, day -> day > since)[0] AS next_day",
+            "element_at(days, -1) AS last_day",
+        )
+    )
+    pair = ["first_category", "second_category"]
+    of_two = materialize(steps.groupBy(*pair).count().where(enough))
+    extended = _with_third_steps(lookup(steps, of_two, pair, "semi"))
+    of_three = extended.groupBy(*pair, "third_category").count().where(enough)
+    paths = of_three.unionByName(of_two, allowMissingColumns=True)
+    return paths.withColumnRenamed("count", "customers")
+
+
+def _with_third_steps(steps: DataFrame) -> DataFrame:
+    start = ["codigo_cliente", "first_category"]
+    later = "filter(steps, step -> step.last_day > next_day).second_category"
     return (
-        lookup(bought, common, "categoria", "left_semi")
-        .groupBy("codigo_cliente")
-        .agg(F.expr("collect_list(struct(categoria, days)) AS history"))
-        .selectExpr("history", "inline(history) AS (first_category, first_days)")
-        .selectExpr("*", "inline(history) AS (second_category, second_days)")
-        .where("first_days[0] < element_at(second_days, -1)")
-        .withColumn("second_day", F.expr("filter(second_days, day -> day > first_days[0])[0]"))
-        .withColumn("third_category", F.expr(f"explode(array_append({later_categories}, NULL))"))
-        .groupBy("first_category", "second_category", "third_category")
-        .count()
-        .where(enough)
-        .withColumnRenamed("count", "customers")
+        spread(steps, *start)
+        .groupBy(*start)
+        .agg(F.expr("collect_list(struct(second_category, next_day, last_day)) AS steps"))
+        .selectExpr("first_category", "steps", "inline(steps)")
+        .selectExpr("first_category", "second_category", f"explode({later}) AS third_category")
     )
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
-from tillstar.operators.lineage import materialize, materialize_measuring
-from tillstar.operators.pairs import TILE_SIZE, Memberships, tiled_pairs
+from tillstar.operators.joins import lookup, tiled_join
+from tillstar.operators.lineage import LatestResult, materialize, materialize_measuring
+from tillstar.operators.pairs import with_sizes
 
 # PageRank iterations that are planned as one query before the lineage is cut.
-ITERATIONS_PER_CUT = 5
+ITERATIONS_PER_CUT = 3
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("one", "other").where("one <> other")
     links = links.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
-    links = materialize(links.distinct())
+    latest = LatestResult()
+    links = latest.store(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = latest.store(_small_star(_large_star(links)))
     return links
 
 
@@ -51,96 +52,49 @@ def _small_star(links: DataFrame) -> DataFrame:
     return relinked.selectExpr(f"{moved} AS node", "smallest AS root").distinct()
 
 
-def co_membership_rank(members: Memberships, iterations: int, damping: float) -> DataFrame:
+def co_membership_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank among items, each two linked by the number of groups they share.
 
-    Returns ``item``, ``neighbours`` and ``score`` for the items that have a neighbour.
+    Takes distinct rows of ``grp`` and ``item``. Returns ``item``, ``neighbours`` and ``score`` for
+    the items that have a neighbour.
 
-    A hub is never expanded into edges. What it sends a member is the sum over all its members
-    less the member's own part, and those few sums are measured while the scores are written.
+    No group is expanded into edges. What it sends a member is the sum over all its members less
+    the member's own part, so an iteration is linear in the memberships.
     """
-    edges = materialize(_edges(members))
+    members = materialize(with_sizes(memberships).where("members > 1"))
     nodes, found = materialize_measuring(
-        _nodes(members, edges), count="count(*)", **_hub_sums("1", members.hubs)
+        members.groupBy("item").agg(
+            F.count("*").alias("groups"),
+            F.expr("sum(members - 1) AS strength"),
+            F.expr("max(struct(members, grp)) AS largest"),
+        ),
+        count="greatest(count(*), 1)",
     )
-    count = max(found.pop("count"), 1)
-    nodes = nodes.withColumn("strength", F.expr(f"strength + {_from_hubs(found)}"))
-    inbound = materialize(lookup(edges, nodes.select("item", "hubs", "strength"), "item"))
-
-    scores, hub_sums = nodes.withColumn("score", F.lit(1 / count)), {}
+    # An item takes its own parts back through a group that it has to itself.
+    shared = lookup(members, nodes, "item", "inner").selectExpr("item", "strength", "grp")
+    own = nodes.selectExpr("item", "strength", "item AS owner", "-groups AS weight")
+    links = materialize(shared.withColumn("weight", F.lit(1)).unionByName(own, True))
+
+    scores = nodes.withColumn("score", F.lit(1 / found["count"]))
+    score = f"{(1 - damping) / found['count']!r}D + {damping!r}D * sum(weight * sent) AS score"
+    latest = LatestResult()
     for iteration in range(iterations):
-        shares = scores.selectExpr("item AS source", "score / strength AS share", "hubs")
-        if members.hubs:
-            shares, hub_sums = materialize_measuring(shares, **_hub_sums("share", members.hubs))
-        elif iteration and iteration % ITERATIONS_PER_CUT == 0:
-            shares = materialize(shares)
-        inflow = f"sum(weight * share) + {_from_hubs(hub_sums)}"
-        scores = (
-            lookup(inbound, shares.drop("hubs"), "source", "inner")
-            .groupBy("item", "hubs", "strength")
-            .agg(F.expr(f"{(1 - damping) / count!r}D + {damping!r}D * ({inflow}) AS score"))
-        )
-    neighbours = _neighbour_counts(nodes, inbound, members.hubs)
-    return neighbours.join(scores.select("item", "score"), "item")
-
-
-def _edges(members: Memberships) -> DataFrame:
-    """Weighted edges both ways outside the hubs, and a negative loop for an item's part in them."""
-    explicit = (
-        tiled_pairs(members.rows.where("hub_bit = 0"))
-        .groupBy(F.expr("a.item AS a"), F.expr("b.item AS b"))
-        .count()
-        .selectExpr("stack(2, a, b, b, a) AS (source, item)", "count AS weight")
-    )
-    in_hubs = members.rows.where("hub_bit <> 0").groupBy("item").count()
-    return explicit.union(in_hubs.selectExpr("item", "item", "-count"))
-
-
-def _nodes(members: Memberships, edges: DataFrame) -> DataFrame:
-    in_hubs = members.rows.where("hub_bit <> 0")
-    masks = in_hubs.groupBy("item").agg(F.bit_or("hub_bit").alias("hubs"))
-    strengths = edges.groupBy("item").agg(F.sum("weight").alias("strength"))
-    return strengths.join(masks, "item", "left").fillna({"hubs": 0})
-
-
-def _hub_sums(value: str, hubs: int) -> dict[str, str]:
-    return {str(hub): f"double(sum(getbit(hubs, {hub}) * {value}))" for hub in range(hubs)}
-
-
-def _from_hubs(sums: dict[str, float]) -> str:
-    return " + ".join(["0", *(f"getbit(hubs, {hub}) * {value!r}D" for hub, value in sums.items())])
-
-
-def _neighbour_counts(nodes: DataFrame, inbound: DataFrame, hubs: int) -> DataFrame:
-    """Distinct neighbours: all who share a hub, and those along edges who share none."""
-    if not hubs:
-        return inbound.groupBy("item").agg(F.count("*").alias("neighbours"))
-    sources = nodes.where("hubs <> 0").selectExpr("item AS source", "hubs AS source_hubs")
-    along_edges = (
-        lookup(inbound, sources, "source")
-        .groupBy("item", "hubs")
-        .agg(F.expr("count_if(hubs & coalesce(source_hubs, 0) = 0) AS along_edges"))
-    )
-    return lookup(along_edges, _hub_reach(nodes, hubs), "hubs").selectExpr(
-        "item", "along_edges + coalesce(reach, 0) AS neighbours"
-    )
-
-
-def _hub_reach(nodes: DataFrame, hubs: int) -> DataFrame:
-    """Per combination of hubs, how many other items are in any of them.
-
-    Items with the same combination are counted as one class, so one giant hub is a single row.
-    """
-    classes = nodes.where("hubs <> 0").groupBy(F.expr("hubs AS item")).count()
-    listed = classes.withColumn("grp", F.expr(f"explode(sequence(0, {hubs - 1}))"))
-    listed = listed.where("getbit(item, grp) = 1")
-    tiles = listed.groupBy("grp").agg(F.expr(f"int(ceil(count(*) / {TILE_SIZE})) AS tiles"))
-    in_first_shared_hub = "a.item & b.item & (shiftleft(1L, grp) - 1) = 0"
-    return (
-        tiled_pairs(lookup(listed, tiles, "grp"), "count")
-        .where(in_first_shared_hub)
-        .selectExpr("stack(2, a.item, b.count, b.item, a.count) AS (hubs, others)")
-        .union(classes.selectExpr("item", "count - 1"))
-        .groupBy("hubs")
-        .agg(F.sum("others").alias("reach"))
+        shares = scores.selectExpr("item", "score / strength AS share")
+        if iteration and iteration % ITERATIONS_PER_CUT == 0:
+            shares = latest.store(shares)
+        sent = lookup(links, shares, "item", "inner").groupBy("grp", "owner")
+        received = lookup(links, sent.agg(F.sum("share").alias("sent")), ["grp", "owner"], "inner")
+        scores = received.groupBy("item", "strength").agg(F.expr(score))
+    return _neighbour_counts(members, nodes).join(scores.select("item", "score"), "item")
+
+
+def _neighbour_counts(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The others in an item's largest group need only be counted; the rest are paired with it."""
+    placed = lookup(members, nodes.selectExpr("item", "largest.grp AS home"), "item", "inner")
+    others = members.selectExpr("grp", "item AS other")
+    met = tiled_join(placed.where("grp <> home").select("grp", "item", "home"), others, ["grp"])
+    at_home = others.withColumnRenamed("grp", "home")
+    elsewhere = lookup(met.drop("grp").distinct(), at_home, ["home", "other"], "left_anti")
+    return nodes.join(elsewhere.groupBy("item").count(), "item", "left").selectExpr(
+        "item", "largest.members - 1 + coalesce(count, 0) AS neighbours"
     )

@@ -1,10 +1,13 @@
-"""Joining many rows to few when some keys are very common."""
+"""Joins that stay balanced when some keys are very common."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The rows of one key that a task pairs with as many others at a time.
+TILE_SIZE = 256
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -20,3 +23,38 @@ def lookup(
     renamed = {key: f"_matched_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def with_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines whose ``id_item`` is among a few ``ids``.
+
+    The range of the ids reaches the scan, which skips the files outside it unread.
+    """
+    lowest, highest = ids.agg(F.min("id_item"), F.max("id_item")).first()
+    return lines.where(F.col("id_item").between(lowest, highest)).join(ids, "id_item", "left_semi")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, so that small partitions are not merged."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of many rows with many, on keys that are not null.
+
+    Adaptive execution judges a partition by its input, so it leaves a few thousand rows that make
+    millions in one task. Here each side of a key is hashed into tiles, and each two tiles meet in
+    a task of their own. Both sides are read twice.
+    """
+    sides = left.selectExpr(*on, "1 AS _left", "0 AS _right").union(right.selectExpr(*on, "0", "1"))
+    counts = (f"int(ceil(sum({side}) / {TILE_SIZE})) AS {side}" for side in ("_left", "_right"))
+    large = sides.groupBy(*on).agg(*map(F.expr, counts)).where("_left * bigint(_right) > 1")
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        tile = F.pmod(F.hash(*rows.columns), F.expr(f"coalesce({own}, 1)"))
+        others = F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))")
+        placed = lookup(rows, large, on).withColumn(own, tile).withColumn(other, others)
+        return spread(placed, *on, "_left", "_right")
+
+    left, right = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+    return left.join(right, [*on, "_left", "_right"]).drop("_left", "_right")

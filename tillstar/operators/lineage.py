@@ -5,7 +5,7 @@ outlive any executor, can be read column by column, and tell Spark their true si
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,19 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
         yield _through_files(rows, folder, spark)
 
 
+class LatestResult:
+    """The results of a loop, each of which is released as soon as the next one is written."""
+
+    def __init__(self):
+        self._latest = ExitStack()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now; the copy lasts until the next call, or the application's end."""
+        with self._latest.pop_all():
+            folder = scratch_folder(rows.sparkSession, until=self._latest)
+            return _through_files(rows, folder, rows.sparkSession)
+
+
 def _through_files(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     with preferring(rows.sparkSession, COMPILABLE_CODE):
         rows.write.parquet(f"{folder}/rows")

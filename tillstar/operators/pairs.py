@@ -1,63 +1,22 @@
 """Which items share groups, such as products sharing baskets, without squaring the large groups.
 
-Input is a table of distinct memberships with the columns ``grp`` and ``item``. The largest groups
-become *hubs*: an item records its hubs as bits of one number, so what two items share there is a
-bit count and needs no pairing. The other groups are paired in tiles of bounded size. Nothing is
-dropped or capped, and every count is exact.
+Input is a table of distinct memberships with the columns ``grp`` and ``item``. Groups of every
+size are treated alike, nothing is dropped or capped, and every count is exact.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
-from tillstar.operators.lineage import materialize
+from tillstar.operators.joins import TILE_SIZE, lookup, spread
+from tillstar.operators.lineage import materialize, materialized
 
-# The members that one task pairs at a time. A group with more than this is large.
-TILE_SIZE = 256
-# One bit of a positive 64-bit number for each.
-MAX_HUBS = 63
 
-
-@dataclass(frozen=True)
-class Memberships:
-    """Memberships with their group's ``tiles`` and ``hub_bit``; a larger hub has a lower bit."""
-
-    rows: DataFrame
-    groups: int
-    hubs: int
-
-    def of_items_in(self, min_groups: int) -> DataFrame:
-        """The rows of the items in that many groups, with each item's count ``n`` and ``hubs``."""
-        figures = F.count("*").alias("n"), F.bit_or("hub_bit").alias("hubs")
-        items = self.rows.groupBy("item").agg(*figures).where(f"n >= {min_groups}")
-        return lookup(self.rows, items, "item", "inner")
-
-
-def with_hubs(memberships: DataFrame, max_hubs: int = MAX_HUBS) -> Memberships:
-    """Measure the groups of ``memberships``, which should be materialized."""
-    measured, is_large = Observation(), F.expr(f"members > {TILE_SIZE}")
-    large = materialize(
-        memberships.groupBy("grp")
-        .agg(F.count("*").alias("members"))
-        .observe(measured, F.count("*").alias("groups"), F.count_if(is_large).alias("large"))
-        .where(is_large)
-    )
-    found = measured.get
-    if not found["large"]:
-        rows = memberships.selectExpr("*", "1 AS tiles", "0L AS hub_bit")
-        return Memberships(rows, found["groups"], hubs=0)
-    largest_first = [F.desc("members"), "grp"]
-    hubs = large.orderBy(*largest_first).limit(max_hubs)
-    hubs = hubs.select("grp", F.row_number().over(Window.orderBy(*largest_first)).alias("place"))
-    rows = lookup(memberships, large.join(hubs, "grp", "left"), "grp").selectExpr(
-        *memberships.columns,
-        f"int(ceil(coalesce(members, 1) / {TILE_SIZE})) AS tiles",
-        "coalesce(shiftleft(1L, place - 1), 0L) AS hub_bit",
-    )
-    return Memberships(rows, found["groups"], hubs=min(found["large"], max_hubs))
+def with_sizes(memberships: DataFrame) -> DataFrame:
+    """Add the number of ``members`` of each row's group."""
+    sizes = memberships.groupBy("grp").agg(F.count("*").alias("members"))
+    return lookup(memberships, sizes, "grp", "inner")
 
 
 def tiled_pairs(members: DataFrame, *carried: str) -> DataFrame:
@@ -67,51 +26,110 @@ def tiled_pairs(members: DataFrame, *carried: str) -> DataFrame:
     ``tiles``, and each two tiles meet in a task of their own, so no task holds a large group.
     """
     member = ", ".join(["item", *carried, "tile"])
-    return (
+    tiles = (
         members.withColumn("tile", F.expr("int(pmod(xxhash64(item), tiles))"))
         .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .selectExpr(
+            "grp",
+            "least(tile, other) AS low",
+            "greatest(tile, other) AS high",
+            f"struct({member}) AS member",
+        )
+    )
+    return (
+        spread(tiles, "grp", "low", "high")
         .groupBy("grp", "low", "high")
-        .agg(F.expr(f"sort_array(collect_list(struct({member}))) AS met"))
+        .agg(F.expr("sort_array(collect_list(member)) AS met"))
         .where("size(met) > 1")
         .selectExpr("*", "posexplode(met) AS (index, a)")
         .selectExpr("grp", "low", "high", "a", "explode(slice(met, index + 2, size(met))) AS b")
         .where("low = high OR a.tile <> b.tile")
-        .select("grp", "a", "b")
+        .select("grp", *(F.col(side).dropFields("tile").alias(side) for side in "ab"))
     )
 
 
-def overlapping_pairs(
-    members: Memberships, min_shared: int, min_jaccard: Fraction = Fraction(0)
-) -> DataFrame:
-    """All pairs of items that share ``min_shared`` groups and reach the Jaccard similarity.
+class Overlaps:
+    """The pairs of items that share ``min_shared`` groups and reach a Jaccard similarity.
 
-    Returns ``item_a`` < ``item_b``, ``shared``, ``groups_a`` and ``groups_b``.
-
-    Candidates come from prefix filtering (Bayardo, Ma and Srikant, 2007). An item that must
-    share n groups with any partner can stay out of its n - 1 largest hubs, since it will still
-    meet that partner in another group. So a walk-in code or a giant order pairs nothing at all.
+    Candidates come from prefix filtering (Bayardo, Ma and Srikant, 2007). An item that must share
+    n groups with any partner can skip up to n - 1 of its largest, since it will still meet that
+    partner in another. The skipped groups are then looked up for the candidates alone. So neither
+    a giant order nor any number of walk-in codes pairs products that have too little in common.
     """
-    numerator, denominator = min_jaccard.as_integer_ratio()
-    needed = f"greatest({min_shared}, ({numerator} * n + {denominator - 1}) div {denominator})"
-    meeting = (
-        members.of_items_in(min_shared)
-        .where(f"hub_bit = 0 OR bit_count(hubs & (hub_bit - 1)) >= {needed} - 1")
-        .withColumn("in_hub", F.expr("hub_bit <> 0"))
-    )
-    return (
-        tiled_pairs(meeting, "n", "hubs", "in_hub")
-        .where(f"{denominator} * least(a.n, b.n) >= {numerator} * greatest(a.n, b.n)")
-        .selectExpr(
-            "a.item AS item_a",
-            "b.item AS item_b",
-            "a.n AS groups_a",
-            "b.n AS groups_b",
-            "bit_count(a.hubs & b.hubs) AS shared_hubs",
-            "a.in_hub",
+
+    def __init__(self, memberships: DataFrame, min_shared: int, min_jaccard: Fraction = Fraction()):
+        self._min_shared = min_shared
+        self._jaccard = min_jaccard
+        with materialized(with_sizes(memberships)) as sized:
+            self._rows = materialize(lookup(sized, self._cutoffs(sized), "item", "inner"))
+
+    def meetings(self) -> DataFrame:
+        """Every pair that is generated at all: ``a`` and ``b`` in a ``grp`` that neither skips."""
+        meeting = with_sizes(self._rows.where("members > 1 AND members < cutoff").drop("members"))
+        tiles = F.expr(f"int(ceil(members / {TILE_SIZE}))")
+        return tiled_pairs(meeting.withColumn("tiles", tiles), "n", "cutoff", "skipped")
+
+    def pairs(self) -> DataFrame:
+        """``item_a`` < ``item_b``, the groups ``shared``, and ``groups_a`` and ``groups_b``."""
+        candidates = (
+            self.meetings()
+            .where(self._suffice("least(a.n, b.n)"))
+            .groupBy("a", "b")
+            .agg(F.count("*").alias("met"))
+            .where(self._suffice("met + if(a.cutoff <= b.cutoff, a.skipped, b.skipped)"))
         )
-        .groupBy("item_a", "item_b", "groups_a", "groups_b")
-        .agg(F.expr("count_if(NOT in_hub) + max(shared_hubs) AS shared"))
-        .where(f"shared >= {min_shared}")
-        .where(f"{denominator} * shared >= {numerator} * (groups_a + groups_b - shared)")
-    )
+        return (
+            self._in_skipped_groups(candidates)
+            .groupBy("a", "b", "met")
+            .agg(F.expr("met + count(is_shared) AS shared"))
+            .where(self._suffice("shared"))
+            .selectExpr("a.item", "b.item", "a.n", "b.n", "shared")
+            .toDF("item_a", "item_b", "groups_a", "groups_b", "shared")
+        )
+
+    def groups_of(self, pairs: DataFrame) -> DataFrame:
+        """Each ``grp`` that one of the stored ``pairs`` shares, with its two items."""
+        items = "a.item AS item_a", "b.item AS item_b"
+        met = lookup(self.meetings().selectExpr("*", *items), pairs, ["item_a", "item_b"], "semi")
+        skipped = self._in_skipped_groups(met.select("a", "b").distinct()).where("is_shared")
+        return met.selectExpr("grp", *items).union(skipped.selectExpr("grp", *items))
+
+    def _cutoffs(self, sized: DataFrame) -> DataFrame:
+        """Each item's ``n`` groups, of which those of ``cutoff`` members or more are ``skipped``.
+
+        A skip costs a lookup for each candidate, so an item skips fewer groups than the smallest
+        of them has members. The window sees a row per group size, however common the item is.
+        """
+        numerator, denominator = self._jaccard.as_integer_ratio()
+        by_share = f"({numerator} * n + {denominator - 1}) div {denominator}"
+        skips = f"as_large < least(greatest({self._min_shared}, {by_share}), members)"
+        own = Window.partitionBy("item")
+        return (
+            sized.groupBy("item", "members")
+            .count()
+            .withColumn("as_large", F.sum("count").over(own.orderBy(F.desc("members"))))
+            .withColumn("n", F.sum("count").over(own))
+            .where(f"n >= {self._min_shared}")
+            .groupBy("item", "n")
+            .agg(
+                F.expr(f"min(if({skips}, members, {2**63 - 1})) AS cutoff"),
+                F.expr(f"max(if({skips}, as_large, 0)) AS skipped"),
+            )
+        )
+
+    def _suffice(self, shared: str) -> str:
+        numerator, denominator = self._jaccard.as_integer_ratio()
+        similar = f"{numerator + denominator} * ({shared}) >= {numerator} * (a.n + b.n)"
+        return f"{shared} >= {self._min_shared} AND {similar}"
+
+    def _in_skipped_groups(self, pairs: DataFrame) -> DataFrame:
+        """Add each ``grp`` skipped by the item of lower cutoff, and whether it ``is_shared``."""
+        sides = pairs.withColumns(
+            {
+                "skipper": F.expr("if(a.cutoff <= b.cutoff, a.item, b.item)"),
+                "partner": F.expr("if(a.cutoff <= b.cutoff, b.item, a.item)"),
+            }
+        )
+        skipped = self._rows.where("members >= cutoff").selectExpr("item AS skipper", "grp")
+        held = self._rows.selectExpr("grp", "item AS partner", "true AS is_shared")
+        return lookup(lookup(sides, skipped, "skipper"), held, ["grp", "partner"])

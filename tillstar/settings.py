@@ -1,5 +1,7 @@
 """Session settings that a job would like while it runs. The session's own choices always win."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -7,14 +9,17 @@ from pyspark.sql import SparkSession
 
 # The JVM only interprets longer methods. Spark then splits a wide row's code instead of fusing it.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-# Streaming state lives on the executors' disks, not in their heaps.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+# Decoding an extract costs by the byte, and far more than opening it. By default a scan would
+# count each file as 4 MB more, and so pack all the large ones into one task.
+SCANS_BY_BYTES = {
+    "spark.sql.files.openCostInBytes": "4k",
+    "spark.sql.files.maxPartitionBytes": "32m",
 }
 
+# For each session and setting, the jobs that rely on the preferred value just now.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_lock = threading.Lock()
+
 
 def one_listing_task_per_core(spark: SparkSession) -> dict[str, str]:
     """By default, Spark looks up each file of a stream's backlog in a task of its own."""
@@ -24,12 +29,22 @@ def one_listing_task_per_core(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the ``with`` block, those of the settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply, for the ``with`` block, those of the settings that the session leaves unset.
+
+    Jobs may share a session, so a setting is only unset again by the last of them to finish.
+    """
+    with _lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        used = [(spark, name) for name in settings if name in unset or (spark, name) in _users]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        _users.update(used)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _lock:
+            _users.subtract(used)
+            for _, name in used:
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.unset(name)

@@ -1,9 +1,10 @@
 """Folders on the cluster's shared storage, reached with the session's own Hadoop settings."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,12 +36,14 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return str(chosen).rstrip("/") if chosen else new_folder(spark, "output")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that is removed when the application ends."""
+def scratch_folder(spark: SparkSession, until: ExitStack | None = None) -> str:
+    """Make a new folder that is removed when the application ends, or ``until`` is closed."""
     folder = new_folder(spark, "scratch")
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if until is not None:
+        until.callback(file_system.delete, path, True)
     return folder
 
 
@@ -63,6 +66,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in a folder and its subfolders."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getFileCount()
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """Each file's path from the folder on, and its size."""
+    file_system, path = _resolve(spark, folder)
+    pending = [("", path)]
+    while pending:
+        prefix, path = pending.pop()
+        for status in file_system.listStatus(path):
+            path = status.getPath()
+            if status.isDirectory():
+                pending.append((f"{prefix}{path.getName()}/", path))
+            else:
+                yield prefix + path.getName(), status.getLen()
+
+
+def as_pattern(location: str) -> str:
+    """The pattern that matches just this location; Spark's readers take every path for one."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its scheme."""
     file_system, path = _resolve(spark, location)

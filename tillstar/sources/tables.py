@@ -9,15 +9,16 @@ readers of the previous version are never disturbed. A table has one writer at a
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tillstar.operators.joins import lookup
-from tillstar.sources import folders
+from tillstar.sources import catalog, folders
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,7 @@ class Version:
     parts: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    exposed_as: list[str] = field(default_factory=list)
 
 
 class StoredTable:
@@ -72,8 +74,20 @@ class StoredTable:
     def append(self, rows: DataFrame, **notes) -> int:
         """Add ``rows`` to the table, creating it if absent."""
         current = self.version()
+        if current.exposed_as:
+            raise TypeError(f"{self.path} is in the catalog, and can only be replaced")
         return self._write(rows, current, current.parts, notes)
 
+    def expose(self, name: str) -> None:
+        """Let SQL reach the table under a name in the catalog, which follows each replacement."""
+        if len(self._existing().parts) != 1:
+            self.compact()
+        current = self.version()
+        schema = StructType.fromJson(current.schema)
+        catalog.create_entry(self.spark, name, schema, self.path)
+        exposed = replace(current, exposed_as=sorted({*current.exposed_as, name}))
+        self._publish(exposed, current.parts, schema, current.notes)
+
     def annotate(self, **notes) -> None:
         """Add notes, such as the result of a check, without changing the rows."""
         current = self._existing()
@@ -129,57 +143,29 @@ class StoredTable:
         return part, written.get["rows"]
 
     def _publish(self, current: Version, parts: list[str], schema: StructType, notes: dict) -> None:
-        version = Version(current.number + 1, parts, schema.jsonValue(), notes)
+        version = Version(current.number + 1, parts, schema.jsonValue(), notes, current.exposed_as)
         folders.create_text(self.spark, self._record(version.number), json.dumps(asdict(version)))
+        for name in filter(self.spark.catalog.tableExists, version.exposed_as):
+            (part,) = parts
+            catalog.point_at(self.spark, name, f"{self.path}/{part}")
 
     def _record(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"
 
 
-class CatalogTable(StoredTable):
-    """A stored table that SQL users reach under ``name``.
-
-    The catalog entry has a single partition, which each replacement points at the new files.
-    Spark looks partitions up whenever it plans a query, so views that were defined earlier show
-    the new rows without being published again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, name: str):
-        super().__init__(spark, path)
-        self.name = name
-
-    def replace(self, rows: DataFrame, **notes) -> int:
-        """Make ``rows`` the whole table and switch the catalog entry to them."""
-        count = super().replace(rows, **notes)
-        root = folders.qualified(self.spark, self.path)
-        files = _quoted(f"{root}/{self.version().parts[0]}")
-        current = "PARTITION (snapshot = 'current')"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({rows.schema.toNullable().toDDL()}) "
-            f"USING parquet PARTITIONED BY (snapshot string) LOCATION {_quoted(root)}"
-        )
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {current} LOCATION {files}")
-        self.spark.sql(f"ALTER TABLE {self.name} {current} SET LOCATION {files}")
-        return count
-
-    def append(self, rows: DataFrame, **notes) -> int:
-        """Refused, because the catalog entry can point at one write only."""
-        raise TypeError(f"{self.name} can only be replaced")
-
-
 class PartitionedTable(StoredTable):
-    """A table stored by the values of one column, each of which can be replaced alone."""
+    """A table stored by the values of a SQL expression, each of which can be replaced alone."""
 
-    def __init__(self, spark: SparkSession, path: str, column: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str):
         super().__init__(spark, path)
-        self.column = column
+        self.partition_by = partition_by
 
     def replace_partitions(self, rows: DataFrame, **notes) -> int:
         """Replace, all at once, the partitions that ``rows`` has values for; keep the others."""
         current = self.version()
         fresh, count = self._save_partitions(rows, current)
-        newest = {part.partition("/")[2]: part for part in fresh}
-        kept = [part for part in current.parts if part.partition("/")[2] not in newest]
+        replaced = set(map(_partition_of, fresh))
+        kept = [part for part in current.parts if _partition_of(part) not in replaced]
         self._publish(current, kept + fresh, rows.schema, notes)
         return count
 
@@ -190,23 +176,48 @@ class PartitionedTable(StoredTable):
 
     def _save_partitions(self, rows: DataFrame, current: Version) -> tuple[list[str], int]:
         # Rebalancing splits a large partition among tasks and keeps small ones in few files.
-        spread = rows.withColumn("partition", F.col(self.column)).hint("rebalance", "partition")
-        part, count = self._save(spread, current, "partition")
+        placed = rows.withColumn("partition", F.expr(self.partition_by))
+        part, count = self._save(placed.hint("rebalance", "partition"), current, "partition")
         names = folders.list_names(self.spark, f"{self.path}/{part}")
         return [f"{part}/{name}" for name in names if name.startswith("partition=")], count
 
 
-class KeyedTable(StoredTable):
+def by_range(column: str, width: int = 2**26) -> str:
+    """Partitions for a growing id, of which new rows touch only the last few."""
+    return f"floor({column} / {width})"
+
+
+def by_month(column: str) -> str:
+    """Partitions for a day or time, of which new rows touch only the last few."""
+    return f"year({column}) * 100 + month({column})"
+
+
+def by_hash(column: str, buckets: int = 8) -> str:
+    """Partitions for any other key. They spare reading only where few keys are touched."""
+    return f"pmod(xxhash64({column}), {buckets})"
+
+
+class KeyedTable(PartitionedTable):
     """A table with one row per key, where an upsert writes only the rows that change.
 
-    Reading lays the changes over the last full write. After ``max_upserts`` they are folded into
-    a new full write, so that reads stay cheap. Null is a key value like any other.
+    ``partition_by`` derives a whole number, never null, from the key, and must stay the same for
+    the life of the table. A lookup reads only the partitions of its keys.
+
+    Reading lays a partition's changes over its first write. After ``max_upserts`` they are folded
+    into that partition alone, so that reads stay cheap. Null is a key value like any other.
     """
 
     HIDDEN_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_upserts: int = 24):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition_by: str = "0",
+        max_upserts: int = 24,
+    ):
+        super().__init__(spark, path, partition_by)
         self.key = list(key)
         self.max_upserts = max_upserts
 
@@ -220,12 +231,7 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None, **notes) -> int:
         """Insert or overwrite ``rows`` and drop the keys in ``delete``; no key may come twice."""
-        current = self.version()
-        if not current.parts:
-            return self.replace(rows, **notes)
-        if len(current.parts) > self.max_upserts:
-            self.compact()
-            current = self.version()
+        current = self._fold_crowded_partitions()
         changes = _stamped(rows, current.number + 1, deleted=False)
         if delete is not None:
             gone = _stamped(delete.select(*self.key), current.number + 1, deleted=True)
@@ -235,34 +241,58 @@ class KeyedTable(StoredTable):
     def read(self, number: int | None = None) -> DataFrame:
         """The current row of every key."""
         version = self._existing(number)
-        rows = self._scan(version, version.parts[:1])
-        if len(version.parts) > 1:
-            changes = self._scan(version, version.parts[1:])
-            unchanged = lookup(rows, changes.select(*self.key), self.key, "left_anti")
-            rows = unchanged.unionByName(self._newest(changes, len(version.parts) - 1))
-        return _live(rows)
+        return self._overlaid(version, version.parts)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which has some key columns."""
+        """The current rows that agree with a row of ``wanted``.
+
+        That has some key columns, with all those that decide the partition, and is read twice.
+        """
         version = self._existing()
-        rows = lookup(self._scan(version, version.parts), wanted, wanted.columns, "left_semi")
-        return _live(self._newest(rows, len(version.parts)))
+        parts = version.parts
+        if len(set(map(_partition_of, parts))) > 1:
+            # One row per partition.
+            numbers = wanted.selectExpr(f"string({self.partition_by})").distinct().collect()
+            touched = {number for (number,) in numbers}
+            parts = [part for part in parts if _partition_of(part) in touched]
+        rows = lookup(self._scan(version, parts), wanted, wanted.columns, "left_semi")
+        return _live(self._newest(rows, parts))
+
+    def _fold_crowded_partitions(self) -> Version:
+        current = self.version()
+        writes = Counter(map(_partition_of, current.parts))
+        kept = [part for part in current.parts if writes[_partition_of(part)] <= self.max_upserts]
+        if kept == current.parts:
+            return current
+        rows = self._overlaid(current, sorted({*current.parts} - {*kept}))
+        self._write(_stamped(rows, 0, deleted=False), current, kept, current.notes)
+        return self.version()
+
+    def _overlaid(self, version: Version, parts: list[str]) -> DataFrame:
+        firsts = {_partition_of(part): part for part in reversed(parts)}
+        later = [part for part in parts if part != firsts[_partition_of(part)]]
+        rows = self._scan(version, list(firsts.values()))
+        if later:
+            changes = self._scan(version, later)
+            unchanged = lookup(rows, changes.select(*self.key), self.key, "left_anti")
+            rows = unchanged.unionByName(self._newest(changes, later))
+        return _live(rows)
 
-    def _newest(self, rows: DataFrame, writes: int) -> DataFrame:
-        if writes <= 1:
+    def _newest(self, rows: DataFrame, parts: list[str]) -> DataFrame:
+        if len(set(map(_partition_of, parts))) == len(parts):
             return rows
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
         ranked = rows.withColumn("_age", F.row_number().over(newest_first))
         return ranked.where("_age = 1").drop("_age")
 
 
+def _partition_of(part: str) -> str:
+    return part.partition("/partition=")[2]
+
+
 def _stamped(rows: DataFrame, number: int, deleted: bool) -> DataFrame:
     return rows.selectExpr("*", f"{number}L AS _version", f"{deleted} AS _deleted")
 
 
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where("NOT _deleted").drop("_version", "_deleted")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,8 +9,10 @@ from tillstar.model.lifecycle import ANCHOR_YEAR, lifecycle_label, revenue_total
 from tillstar.model.orders import PURCHASE_COLUMNS, number_purchases, order_sequence
 from tillstar.operators.joins import lookup
 from tillstar.operators.lineage import materialized
-from tillstar.sources.tables import KeyedTable
-from tillstar.streaming.job import StreamingJob, not_loaded, once_each
+from tillstar.sources.tables import KeyedTable, by_hash
+from tillstar.streaming.job import StreamingJob, not_loaded
+
+_BY_CUSTOMER = by_hash("codigo_cliente")
 
 
 class LiveLifecycle(StreamingJob):
@@ -19,6 +21,8 @@ class LiveLifecycle(StreamingJob):
     The label depends only on sums, so a batch is added to the stored sums of its customers.
     """
 
+    NAME = "lifecycle"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -31,7 +35,9 @@ class LiveLifecycle(StreamingJob):
         super().__init__(spark, source, folder, **options)
         self.history = history
         self.anchor_year = anchor_year
-        self.table = KeyedTable(spark, f"{folder}/customer_lifecycle_live", ["codigo_cliente"])
+        self.table = KeyedTable(
+            spark, f"{folder}/customer_lifecycle_live", ["codigo_cliente"], _BY_CUSTOMER
+        )
 
     def read(self) -> DataFrame:
         """Each customer's label, with their revenue in the anchor year and over their lifetime."""
@@ -42,10 +48,10 @@ class LiveLifecycle(StreamingJob):
             "coalesce(vlr_venda_total, 0) AS revenue_total",
         )
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
+    def _writer(self) -> DataStreamWriter:
         if not self.table.exists():
             self.table.replace(self._labelled(self._sums(self.history)))
-        return {"lifecycle": self._each_batch(once_each(self._feed()), self.table, self._add)}
+        return self._each_line_once(self._feed(), self.table, self._add)
 
     def _add(self, lines: DataFrame, batch_no: int) -> None:
         added = self._sums(not_loaded(lines, self.history))
@@ -72,26 +78,28 @@ class LiveOrderSequence(StreamingJob):
     code with a huge history costs no more than its last days.
     """
 
+    NAME = "order_sequence"
+
     def __init__(
         self, spark: SparkSession, source: str, folder: str, history: DataFrame, **options
     ):
         super().__init__(spark, source, folder, **options)
         self.history = history
         self.table = KeyedTable(
-            spark, f"{folder}/order_sequence_live", ["codigo_cliente", "pos_pedido"]
+            spark, f"{folder}/order_sequence_live", ["codigo_cliente", "pos_pedido"], _BY_CUSTOMER
         )
 
     def read(self) -> DataFrame:
         """The order sequence of the history and the feed together."""
         return self.table.read()
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
+    def _writer(self) -> DataStreamWriter:
         if not self.table.exists():
             self.table.replace(order_sequence(fact_sales(self.history)))
-        # Purchases are a set, so repeated lines do no harm and the stream needs no state.
+        # Purchases are a set, so repeated lines do no harm and no ids need be kept.
         sales = only(fact_sales(self._feed()), IS_SALE, HAS_CUSTOMER)
         sales = sales.select("id_item", *PURCHASE_COLUMNS)
-        return {"order_sequence": self._each_batch(sales, self.table, self._insert)}
+        return self._each_batch(sales, self.table, self._insert)
 
     def _insert(self, sales: DataFrame, batch_no: int) -> None:
         with materialized(self._to_renumber(sales)) as bought:
@@ -115,13 +123,15 @@ class LiveOrderSequence(StreamingJob):
         """
         # In a struct, a missing day compares as the lowest, just as it sorts.
         touched = sales.groupBy("codigo_cliente").agg(F.expr("min(struct(data_emissao)) AS since"))
-        stored = lookup(self.table.read(), touched, "codigo_cliente", "inner")
-        anchors = (
-            stored.where("struct(data_emissao) < since")
-            .groupBy("codigo_cliente")
-            .agg(F.expr("max(struct(pos_pedido AS anchor_at, pedido, data_emissao)) AS anchor"))
-            .select("codigo_cliente", "anchor.*")
+        stored = self.table.read_matching(touched.select("codigo_cliente"))
+        new = not_loaded(sales, self.history).select(*PURCHASE_COLUMNS)
+        both = stored.select(*PURCHASE_COLUMNS, "pos_pedido").unionByName(new, True)
+        # All the purchases that stay fall into one group, and each of the others into its own.
+        moving = "if(struct(data_emissao) < since, NULL, struct(pedido, data_emissao)) AS moving"
+        anchor_at = "if(struct(data_emissao) < since, pos_pedido, NULL) AS anchor_at"
+        return (
+            lookup(both, touched, "codigo_cliente", "inner")
+            .groupBy("codigo_cliente", F.expr(moving))
+            .agg(F.expr(f"max(struct({anchor_at}, pedido, data_emissao)) AS last"))
+            .select("codigo_cliente", "last.*")
         )
-        moving = stored.where("struct(data_emissao) >= since").select(*PURCHASE_COLUMNS)
-        new = not_loaded(sales.distinct(), self.history).select(*PURCHASE_COLUMNS)
-        return moving.union(new).distinct().unionByName(anchors, allowMissingColumns=True)

@@ -2,19 +2,17 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tillstar.operators.joins import lookup, with_ids
 from tillstar.operators.lineage import materialized
 from tillstar.schema import FEED_SCHEMA
-from tillstar.settings import STATE_ON_DISK, one_listing_task_per_core, preferring
+from tillstar.settings import one_listing_task_per_core, preferring
 from tillstar.sources.folders import is_file
-from tillstar.sources.tables import StoredTable
+from tillstar.sources.tables import KeyedTable, StoredTable, by_range
 
 # A backlog is worked off in batches of this size.
 BYTES_PER_BATCH = 64 * 2**30
@@ -25,9 +23,12 @@ Handler = Callable[[DataFrame, int], object]
 class StreamingJob(ABC):
     """A job that follows the files at ``source`` and keeps tables in ``folder`` up to date.
 
-    The checkpoints lie in ``folder`` too: they and the tables only make sense together.
+    The checkpoint lies in ``folder`` too, under the job's ``NAME``: it and the tables only make
+    sense together. It holds no state but the files that have been read.
     """
 
+    NAME: str
+
     def __init__(
         self, spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None
     ):
@@ -41,31 +42,23 @@ class StreamingJob(ABC):
         """The job's result so far."""
 
     @abstractmethod
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        """Create any missing tables and return the job's streams by name, ready to start."""
+    def _writer(self) -> DataStreamWriter:
+        """Create any missing tables and return the job's stream, ready to start."""
 
-    def start(self, interval: str | None = "1 minute") -> list[StreamingQuery]:
+    def start(self, interval: str | None = "1 minute") -> StreamingQuery:
         """Look for new files at every ``interval``; with ``None``, stop after those present."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writers = self._writers()
-        with preferring(self.spark, STATE_ON_DISK):
-            return [
-                writer.trigger(**trigger).start(
-                    checkpointLocation=f"{self.folder}/_checkpoints/{name}"
-                )
-                for name, writer in writers.items()
-            ]
+        checkpoint = f"{self.folder}/_checkpoints/{self.NAME}"
+        return self._writer().trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived since the last run, then return the result."""
         with preferring(self.spark, one_listing_task_per_core(self.spark)):
-            streams = self.start(interval=None)
+            stream = self.start(interval=None)
             try:
-                for stream in streams:
-                    stream.awaitTermination()
+                stream.awaitTermination()
             finally:
-                for stream in streams:
-                    stream.stop()
+                stream.stop()
         return self.read()
 
     def _reader(self) -> DataStreamReader:
@@ -84,41 +77,40 @@ class StreamingJob(ABC):
             location = re.sub(r"(.)$", r"[\1]", location)
         return self._reader().schema(FEED_SCHEMA).parquet(location)
 
-    def _into(self, stream: DataFrame, table: StoredTable) -> DataStreamWriter:
-        """Add each batch to the table as it is."""
-        return _unless_done(stream, table, lambda rows, number: table.append(rows, batch=number))
-
     def _each_batch(
         self, stream: DataFrame, table: StoredTable, handle: Handler
     ) -> DataStreamWriter:
-        """Pass each batch to ``handle``, whose last step must be to write ``table``.
+        """Pass each batch's distinct rows to ``handle``, whose last step must write ``table``.
 
-        The batch is stored first. That runs the stream's stateful steps only once, and lets Spark
-        plan the handler's joins from the batch's true size.
+        A batch that Spark offers again after a stop is skipped if ``table`` has noted its number.
+        The rows are stored first, so that Spark plans the handler's joins from their true size.
         """
 
         def store_and_handle(batch: DataFrame, batch_no: int) -> None:
-            with materialized(batch, self.spark) as rows:
-                handle(rows, batch_no)
-
-        return _unless_done(stream, table, store_and_handle)
-
+            if not _holds(table, batch_no):
+                with materialized(batch.distinct(), self.spark) as rows:
+                    handle(rows, batch_no)
 
-def once_each(feed: DataFrame) -> DataFrame:
-    """Drop the repeated deliveries of a line. Select the needed columns first.
+        return stream.writeStream.foreachBatch(store_and_handle)
 
-    There is no watermark, because no line is too late to count. The state is one id per line.
+    def _each_line_once(
+        self, stream: DataFrame, table: StoredTable, handle: Handler
+    ) -> DataStreamWriter:
+        """``_each_batch``, without the lines that an earlier batch brought.
 
-    A stream does not combine rows before it shuffles them, so a till that is stuck resending one
-    line would flood one task. Copies are therefore thinned out where they are read.
-    """
+        No line is too late to count, so no watermark could ever clear streaming state. The ids are
+        kept in a table instead, of which a batch reads only the ranges that its own ids lie in.
+        """
+        seen = KeyedTable(self.spark, f"{table.path}_ids", ["id_item"], by_range("id_item"))
+        seen.create_if_absent("id_item bigint, batch bigint")
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["id_item"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+        def handle_new(lines: DataFrame, batch_no: int) -> None:
+            earlier = seen.read_matching(lines.select("id_item")).where(f"batch < {batch_no}")
+            with materialized(lookup(lines, earlier, "id_item", "left_anti")) as new:
+                append_once(seen, new.selectExpr("id_item", f"{batch_no}L AS batch"), batch_no)
+                handle(new, batch_no)
 
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["id_item"])
+        return self._each_batch(stream, table, handle_new)
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch_no: int, **notes) -> None:
@@ -130,27 +122,11 @@ def append_once(table: StoredTable, rows: DataFrame, batch_no: int, **notes) ->
 def not_loaded(lines: DataFrame, history: DataFrame) -> DataFrame:
     """The lines of a batch whose id the history does not hold.
 
-    The range of the batch's ids reaches the scan, which skips older history unread. The rest is
-    narrowed to those ids first, so that it need not be shuffled.
+    The history is narrowed to the batch's ids first, so that it need not be shuffled.
     """
-    ids = lines.select("id_item")
-    lowest, highest = ids.agg(F.min("id_item"), F.max("id_item")).first()
-    nearby = history.select("id_item").where(F.col("id_item").between(lowest, highest))
-    return lines.join(nearby.join(ids, "id_item", "left_semi"), "id_item", "left_anti")
+    loaded = with_ids(history.select("id_item"), lines.select("id_item"))
+    return lines.join(loaded, "id_item", "left_anti")
 
 
 def _holds(table: StoredTable, batch_no: int) -> bool:
     return table.version().notes.get("batch", -1) >= batch_no
-
-
-def _unless_done(stream: DataFrame, table: StoredTable, handle: Handler) -> DataStreamWriter:
-    """Skip a batch that Spark offers again after a stop if ``table`` has noted its number."""
-
-    def guarded(batch: DataFrame, batch_no: int) -> None:
-        if _holds(table, batch_no):
-            # The stream's state advances only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            handle(batch, batch_no)
-
-    return stream.writeStream.foreachBatch(guarded)

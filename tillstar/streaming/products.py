@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.model.dimensions import known_categories
 from tillstar.schema import NO_CATEGORY
-from tillstar.sources.tables import KeyedTable
+from tillstar.sources.tables import KeyedTable, by_hash
 from tillstar.streaming.job import StreamingJob
 
 _CATEGORY = f"coalesce(known_category, '{NO_CATEGORY}')"
@@ -18,12 +18,14 @@ class LiveProducts(StreamingJob):
     one. Repeated lines change nothing, so the stream needs no state.
     """
 
+    NAME = "products"
+
     def __init__(
         self, spark: SparkSession, source: str, folder: str, history: DataFrame, **options
     ):
         super().__init__(spark, source, folder, **options)
         self.history = history
-        self.table = KeyedTable(spark, f"{folder}/dim_product_live", ["sku"])
+        self.table = KeyedTable(spark, f"{folder}/dim_product_live", ["sku"], by_hash("sku"))
 
     def read(self) -> DataFrame:
         """Each product's category, and whether it is new, changed or the same as in the history."""
@@ -33,12 +35,12 @@ class LiveProducts(StreamingJob):
         products = self.table.read()
         return products.selectExpr("sku", f"{_CATEGORY} AS categoria", f"{status} AS status")
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
+    def _writer(self) -> DataStreamWriter:
         if not self.table.exists():
             loaded = known_categories(self.history)
             self.table.replace(loaded.selectExpr("*", f"{_CATEGORY} AS loaded_as"))
         lines = self._feed().select("cd_sku", "ds_category")
-        return {"products": self._each_batch(lines, self.table, self._upsert)}
+        return self._each_batch(lines, self.table, self._upsert)
 
     def _upsert(self, lines: DataFrame, batch_no: int) -> None:
         stored = self.table.read_matching(lines.selectExpr("cd_sku AS sku").distinct())

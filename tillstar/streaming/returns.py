@@ -15,8 +15,9 @@ from tillstar.model.fact import (
     fact_sales,
     only,
 )
+from tillstar.operators.joins import tiled_join
 from tillstar.sources.tables import StoredTable
-from tillstar.streaming.job import StreamingJob, append_once, once_each
+from tillstar.streaming.job import StreamingJob, append_once
 
 RETURN_WINDOW_DAYS = 30
 
@@ -33,6 +34,7 @@ def pair_returns(returns: DataFrame, sales: DataFrame, window_seconds: int) -> D
 
     Time is cut into periods as long as the window and made part of the join key. A return meets
     only the sales of its own period and the one before, however long an order code is reused.
+    The pairs of a crowded key are made by many tasks.
     """
     period = f"second - pmod(second, {window_seconds})"
     returned = only(returns, IS_RETURN).selectExpr(
@@ -45,7 +47,7 @@ def pair_returns(returns: DataFrame, sales: DataFrame, window_seconds: int) -> D
         "pedido", "sku", f"{period} AS period", "struct(id_item, loja, second) AS sale"
     )
     return (
-        returned.join(sold, ["pedido", "sku", "period"])
+        tiled_join(returned, sold, ["pedido", "sku", "period"])
         .selectExpr(
             "back.id_item AS return_id_item",
             "sale.id_item AS sale_id_item",
@@ -66,6 +68,8 @@ class LiveReturnPairs(StreamingJob):
     the span of time that it can pair with.
     """
 
+    NAME = "return_pairs"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -83,11 +87,12 @@ class LiveReturnPairs(StreamingJob):
         """All pairs so far, with their distance and whether the stores differ."""
         return self.table.read()
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        lines = once_each(pairable_lines(fact_sales(self._feed())))
+    def _writer(self) -> DataStreamWriter:
+        lines = pairable_lines(fact_sales(self._feed()))
         self.lines.create_if_absent(lines.schema)
-        self.table.create_if_absent(pair_returns(lines, lines, self.window_seconds).schema)
-        return {"return_pairs": self._each_batch(lines, self.lines, self._pair)}
+        stored = self.lines.read()
+        self.table.create_if_absent(pair_returns(stored, stored, self.window_seconds).schema)
+        return self._each_line_once(lines, self.lines, self._pair)
 
     def _pair(self, arrived: DataFrame, batch_no: int) -> None:
         first, last = arrived.agg(F.min("second"), F.max("second")).fillna(0).first()

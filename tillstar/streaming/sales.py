@@ -1,7 +1,6 @@
 """The sales fact and live revenue figures, from the till feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.numeric import total
@@ -18,13 +17,15 @@ from tillstar.model.fact import (
 from tillstar.model.lifecycle import ANCHOR_YEAR
 from tillstar.operators.joins import lookup
 from tillstar.schema import FEED_SCHEMA, MONEY
-from tillstar.sources.tables import KeyedTable, StoredTable
-from tillstar.streaming.job import StreamingJob, not_loaded, once_each
+from tillstar.sources.tables import KeyedTable, StoredTable, by_hash, by_month
+from tillstar.streaming.job import StreamingJob, append_once, not_loaded
 
 
 class FactAppend(StreamingJob):
     """Appends a fact row for each till line that the staging table ``history`` does not hold."""
 
+    NAME = "fact_append"
+
     def __init__(
         self, spark: SparkSession, source: str, folder: str, history: DataFrame, **options
     ):
@@ -36,9 +37,9 @@ class FactAppend(StreamingJob):
         """The appended rows, with all the columns of the sales fact."""
         return self.table.read()
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
+    def _writer(self) -> DataStreamWriter:
         self.table.create_if_absent(fact_sales(self.history).schema)
-        return {"fact_append": self._each_batch(once_each(self._feed()), self.table, self._append)}
+        return self._each_line_once(self._feed(), self.table, self._append)
 
     def _append(self, lines: DataFrame, batch_no: int) -> None:
         self.table.append(fact_sales(not_loaded(lines, self.history)), batch=batch_no)
@@ -52,47 +53,49 @@ class HourlyStoreSales(StreamingJob):
     verdict does not depend on what else happened to arrive first.
     """
 
+    NAME = "hourly_sales"
+
     def __init__(
         self, spark: SparkSession, source: str, folder: str, max_delay_hours: int = 72, **options
     ):
         super().__init__(spark, source, folder, **options)
         self.max_delay_hours = max_delay_hours
-        self.table = KeyedTable(spark, f"{folder}/store_hourly_sales", ["ident_loja", "hour_start"])
+        key = "ident_loja", "hour_start"
+        self.table = KeyedTable(spark, f"{folder}/store_hourly_sales", key, by_month("hour_start"))
         self.set_aside = StoredTable(spark, f"{folder}/late_lines")
 
     def read(self) -> DataFrame:
         """The figures of every hour so far, the open ones included."""
         return self.table.read()
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
+    def _writer(self) -> DataStreamWriter:
         deadline = f"data_hora_emissao + INTERVAL {self.max_delay_hours} HOURS"
-        reason = F.expr(f"if({IS_TIMED}, if(ts_received > {deadline}, 'late', NULL), 'untimed')")
-        lines = only(with_fact_columns(self._feed()), IS_COUNTED).withColumn("reason", reason)
+        reason = f"if({IS_TIMED}, if(ts_received > {deadline}, 'late', NULL), 'untimed') AS reason"
+        counted = only(with_fact_columns(self._feed()), IS_COUNTED)
+        lines = counted.selectExpr(*FEED_SCHEMA.names, reason)
+        self.set_aside.create_if_absent(lines.schema)
+        self.table.create_if_absent(self._figures(lines).schema)
+        return self._each_line_once(lines, self.table, self._add)
+
+    def _add(self, lines: DataFrame, batch_no: int) -> None:
+        append_once(self.set_aside, lines.where("reason IS NOT NULL"), batch_no)
+        added = self._figures(lines.where("reason IS NULL"))
+        stored = self.table.read_matching(added.select(*self.table.key).distinct())
+        sums = (total(name).alias(name) for name in ("lines", "units", "revenue"))
+        self.table.upsert(stored.union(added).groupBy(*self.table.key).agg(*sums), batch=batch_no)
+
+    @staticmethod
+    def _figures(lines: DataFrame) -> DataFrame:
         hour = "to_timestamp_ntz(data_emissao) + make_dt_interval(0, hour(data_hora_emissao))"
-        counted = lines.where("reason IS NULL").selectExpr(
-            "id_item", "ident_loja", f"{hour} AS hour_start", "qtd_venda", "vlr_venda"
-        )
-        hours = (
-            once_each(counted)
-            .groupBy("ident_loja", "hour_start")
-            .agg(
-                F.count("*").alias("lines"),
-                total("qtd_venda").alias("units"),
-                total("vlr_venda").alias("revenue"),
-            )
-        )
-        uncounted = lines.where("reason IS NOT NULL").select(*FEED_SCHEMA.names, "reason")
-        self.table.create_if_absent(hours.schema)
-        self.set_aside.create_if_absent(uncounted.schema)
-        return {
-            "hourly_sales": self._into(hours, self.table).outputMode("update"),
-            "late_lines": self._into(once_each(uncounted), self.set_aside),
-        }
+        figures = "1L AS lines", "qtd_venda AS units", "vlr_venda AS revenue"
+        return fact_sales(lines).selectExpr("ident_loja", f"{hour} AS hour_start", *figures)
 
 
 class SegmentSales(StreamingJob):
     """Keeps daily lines and revenue by the label that the buyer has in the staging ``history``."""
 
+    NAME = "segment_sales"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -105,24 +108,28 @@ class SegmentSales(StreamingJob):
         super().__init__(spark, source, folder, **options)
         self.history = history
         self.anchor_year = anchor_year
-        self.labels = KeyedTable(spark, f"{folder}/segment_labels", ["codigo_cliente"])
-        self.table = KeyedTable(spark, f"{folder}/segment_sales", ["sales_day", "qualificacao"])
+        self.labels = KeyedTable(
+            spark, f"{folder}/segment_labels", ["codigo_cliente"], by_hash("codigo_cliente")
+        )
+        self.table = KeyedTable(
+            spark, f"{folder}/segment_sales", ["sales_day", "qualificacao"], by_month("sales_day")
+        )
 
     def read(self) -> DataFrame:
         """The daily figures; anonymous and new buyers have a null label."""
         return self.table.read()
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
+    def _writer(self) -> DataStreamWriter:
         if not self.labels.exists():
             known = only(fact_sales(self.history), HAS_CUSTOMER)
             self.labels.replace(dim_customer(known, self.anchor_year))
         self.table.create_if_absent(
             f"sales_day date, qualificacao string, lines bigint, revenue {MONEY}"
         )
-        lines = once_each(only(fact_sales(self._feed()), IS_COUNTED, IS_DATED)).selectExpr(
-            "codigo_cliente", "data_emissao AS sales_day", "1L AS lines", "vlr_venda AS revenue"
-        )
-        return {"segment_sales": self._each_batch(lines, self.table, self._add)}
+        counted = only(fact_sales(self._feed()), IS_COUNTED, IS_DATED)
+        figures = "data_emissao AS sales_day", "1L AS lines", "vlr_venda AS revenue"
+        lines = counted.selectExpr("id_item", "codigo_cliente", *figures)
+        return self._each_line_once(lines, self.table, self._add)
 
     def _add(self, lines: DataFrame, batch_no: int) -> None:
         labels = self.labels.read_matching(lines.select("codigo_cliente").distinct())

@@ -11,8 +11,8 @@ from tillstar.functions.numeric import total
 from tillstar.model.fact import HAS_CUSTOMER, IS_TIMED, fact_sales, only
 from tillstar.operators.joins import lookup
 from tillstar.operators.lineage import materialized
-from tillstar.sources.tables import KeyedTable, StoredTable
-from tillstar.streaming.job import StreamingJob, append_once, once_each
+from tillstar.sources.tables import KeyedTable, StoredTable, by_month
+from tillstar.streaming.job import StreamingJob, append_once
 
 VISIT_GAP_MINUTES = 30
 _SHOPPER = ["codigo_cliente", "loja"]
@@ -63,6 +63,8 @@ class LiveVisits(StreamingJob):
     Lines and visits are stored with their day, so that scans skip the days before those stretches.
     """
 
+    NAME = "visits"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -74,17 +76,19 @@ class LiveVisits(StreamingJob):
         super().__init__(spark, source, folder, **options)
         self.gap_minutes = gap_minutes
         self.lines = StoredTable(spark, f"{folder}/visit_lines")
-        self.table = KeyedTable(spark, f"{folder}/customer_visits", [*_SHOPPER, "visit_start"])
+        self.table = KeyedTable(
+            spark, f"{folder}/customer_visits", [*_SHOPPER, "visit_start"], by_month("visit_start")
+        )
 
     def read(self) -> DataFrame:
         """Every visit so far, the open ones included."""
         return self.table.read().drop("last_day")
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        lines = once_each(visit_lines(fact_sales(self._feed())))
+    def _writer(self) -> DataStreamWriter:
+        lines = visit_lines(fact_sales(self._feed()))
         self.lines.create_if_absent(lines.schema)
         self.table.create_if_absent(self._visits(self.lines.read()).schema)
-        return {"visits": self._each_batch(lines, self.table, self._regroup)}
+        return self._each_line_once(lines, self.table, self._regroup)
 
     def _regroup(self, arrived: DataFrame, batch_no: int) -> None:
         append_once(self.lines, arrived, batch_no)
