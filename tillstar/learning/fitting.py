@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
@@ -58,17 +58,17 @@ def predicted_probability(model: PipelineModel) -> Column:
 def classifier_quality(scored: DataFrame, probability: str, outcome: str) -> Quality:
     """The area under the ROC curve, and the mean probability beside the true share.
 
-    Probabilities are ranked to three decimals, so the window sees at most 1,001 rows.
+    Only distinct probabilities are sorted, and a tie counts as half a win.
     """
-    levels = scored.groupBy(F.round(probability, 3).alias("level")).agg(
+    levels = scored.groupBy(probability).agg(
         F.count("*").alias("cases"),
         F.count_if(outcome).alias("positives"),
         F.expr(f"count_if(NOT {outcome}) AS negatives"),
         F.sum(probability).alias("expected"),
     )
-    beaten = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
+    ranked = running(levels, [probability], sums={"at_most": "negatives"}, sample_from=scored)
     return measure(
-        levels.withColumn("beaten", beaten),
+        ranked.withColumn("beaten", F.expr("at_most - negatives / 2")),
         rows="coalesce(sum(cases), 0)",
         mean_probability="sum(expected) / sum(cases)",
         true_share="sum(positives) / sum(cases)",

@@ -21,9 +21,12 @@ from tillstar.operators.joins import lookup
 ROWS_PER_SLICE = 4_000_000
 # Slices of groups are hashed to tasks, which evens out only if each task gets several.
 GROUP_SLICES_PER_TASK = 4
-MAX_SLICES = 2**14
+# Sampled keys for each slice. Beyond a sample of ``AMPLE_SAMPLES``, many slices make do with fewer.
 SAMPLES_PER_SLICE = 200
-MAX_SAMPLES = 1_000_000
+LEAST_SAMPLES_PER_SLICE = 8
+AMPLE_SAMPLES = 1_000_000
+# The summary is broadcast for up to so many slices, which hold trillions of rows, and else joined.
+BROADCAST_SLICES = 2**20
 
 
 def running(
@@ -60,9 +63,9 @@ def running(
         | {name: F.last(F.expr(value), True).over(before_here) for name, value in previous.items()}
     )
     if cuts:
-        # At most 2 * MAX_SLICES rows, however large the input.
         inherited = _inherited(sliced.where("_divided"), group, order_by, sums, previous)
-        result = lookup(result, F.broadcast(inherited), ["_slice", *group]).withColumns(
+        inherited = F.broadcast(inherited) if len(cuts) < BROADCAST_SLICES else inherited
+        result = lookup(result, inherited, ["_slice", *group]).withColumns(
             {name: F.expr(f"{name} + coalesce(_inherited_{name}, 0)") for name in sums}
             | {name: F.coalesce(name, f"_inherited_{name}") for name in previous}
         )
@@ -101,8 +104,9 @@ def _sample_cuts(keys: DataFrame, group: list[str]) -> list[Row]:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(partitions, 2 * spark.sparkContext.defaultParallelism)
     wanted = max(4, tasks * (GROUP_SLICES_PER_TASK if group else 1), count / ROWS_PER_SLICE)
-    slices = min(2 ** math.ceil(math.log2(wanted)), MAX_SLICES)
-    fraction = min(1.0, min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES) / max(count, 1))
+    slices = 2 ** math.ceil(math.log2(wanted))
+    samples = max(slices * LEAST_SAMPLES_PER_SLICE, min(slices * SAMPLES_PER_SLICE, AMPLE_SAMPLES))
+    fraction = min(1.0, samples / max(count, 1))
     evenly_spaced = f"""
         transform(sequence(1L, {slices - 1}L), cut ->
             coalesce(to_json(get(sample, int(cut * size(sample) div {slices}))), '{{}}'))"""

@@ -3,9 +3,10 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.numeric import money
 from tillstar.model.fact import (
     HAS_ORDER,
     HAS_PRICE,
@@ -15,41 +16,47 @@ from tillstar.model.fact import (
     IS_SALE,
     only,
 )
-from tillstar.operators.lineage import materialize_measuring
-from tillstar.operators.quantiles import exact_quantiles
+from tillstar.operators.joins import lookup
+from tillstar.operators.lineage import materialize
+from tillstar.schema import MONEY
 
 TICKET_SHARES = {f"p{percent}": Fraction(percent, 100) for percent in (50, 90, 99)}
 # A quantile's rank is off by at most the number of tickets over this.
 QUANTILE_ACCURACY = 2000
-# The summary holds doubles, whose 15 sure digits cover four decimals only below this amount.
-LARGEST_SKETCHED_TICKET = 10**11
 
 
 def ticket_quantiles(fact: DataFrame) -> DataFrame:
     """Percentiles of the value sold per order and store; the null store is the whole chain.
 
-    Each is the value of an actual ticket. If one is too large for the summary to have kept all its
-    digits, the percentiles are found exactly instead.
+    The summary holds doubles, which lose the last digits of a large amount. So a second pass snaps
+    each estimate to the tickets that it stands for, and picks among them by their exact offsets.
     """
-    tickets = (
+    tickets = materialize(
         only(fact, IS_SALE, HAS_ORDER, HAS_STORE, HAS_PRICE)
         .groupBy("ident_loja", "pedido")
         .agg(F.sum("vlr_venda").alias("ticket"))
-        .selectExpr("explode(array(ident_loja, NULL)) AS ident_loja", "ticket")
-    )
+        .drop("pedido")
+    ).selectExpr("explode(array(ident_loja, NULL)) AS ident_loja", "ticket")
     shares = [float(share) for share in TICKET_SHARES.values()]
-    estimates, overall = materialize_measuring(
-        tickets.groupBy("ident_loja").agg(
-            F.count("*").alias("tickets"),
-            F.percentile_approx("ticket", shares, QUANTILE_ACCURACY).alias("found"),
-        ),
-        blurred=f"bool_or(exists(found, value -> abs(value) >= {LARGEST_SKETCHED_TICKET}))",
+    estimates = tickets.groupBy("ident_loja").agg(
+        F.percentile_approx(F.expr("double(ticket)"), shares, QUANTILE_ACCURACY).alias("found")
+    )
+    estimates = estimates.withColumn("near", F.expr(f"CAST(found AS array<{MONEY}>)"))
+
+    def snapped(index: int) -> Column:
+        alike = f"if(double(ticket) = found[{index}], ticket, NULL)"
+        offset = f"double(ticket - near[{index}]), {shares[index]}, {QUANTILE_ACCURACY}"
+        picked = f"max(near[{index}]) + CAST(percentile_approx({offset}) AS {MONEY})"
+        return money(f"least(max({alike}), greatest(min({alike}), {picked}))")
+
+    names = list(TICKET_SHARES)
+    return (
+        lookup(tickets, estimates, "ident_loja", "inner")
+        .groupBy("ident_loja")
+        .agg(F.count("*").alias("tickets"), F.array(*map(snapped, range(len(names)))).alias("at"))
+        .select("ident_loja", "tickets", *(F.sort_array("at")[no] for no in range(len(names))))
+        .toDF("ident_loja", "tickets", *names)
     )
-    if overall["blurred"]:
-        exact = exact_quantiles(tickets, "ticket", "ident_loja", TICKET_SHARES)
-        return exact.withColumnRenamed("count", "tickets")
-    named = [f"found[{index}] AS {name}" for index, name in enumerate(TICKET_SHARES)]
-    return estimates.selectExpr("ident_loja", "tickets", *named)
 
 
 def best_sellers(fact: DataFrame, min_share: Fraction = Fraction(2, 1000)) -> DataFrame:
