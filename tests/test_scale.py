@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import math
 import re
 
 import pytest
@@ -9,19 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import rows
+from tillstar.affinity.customers import _with_third_steps, category_purchase_paths
 from tillstar.ingest.cleaning import clean_delivery
 from tillstar.model import queries as model
 from tillstar.model.orders import number_purchases
-from tillstar.operators import pairs
+from tillstar.operators.graph import co_membership_rank
 from tillstar.operators.joins import lookup
-from tillstar.operators.lineage import materialize
 from tillstar.operators.numbering import number_across_runs
-from tillstar.operators.running import MAX_SLICES, running
+from tillstar.operators.pairs import Overlaps
+from tillstar.operators.running import running
 from tillstar.plans.queries import restatement_diff
 from tillstar.reports import queries as reports
+from tillstar.schema import RETURN, SALE
 from tillstar.sources.datasets import read_sheet_rows
 from tillstar.sources.deliveries import from_sheet_rows
-from tillstar.streaming.job import once_each
+from tillstar.streaming.returns import pair_returns
 
 # The JVM leaves longer methods to its interpreter.
 JIT_METHOD_LIMIT = 8000
@@ -87,21 +90,55 @@ def test_small_groups_need_only_a_window(crowded):
 def test_a_giant_basket_is_never_paired(spark):
     giant = spark.range(200_000).selectExpr("'giant' AS grp", "string(id) AS item")
     small = spark.createDataFrame([(grp, item) for grp in "ab" for item in "12"], giant.schema)
-    found = pairs.overlapping_pairs(pairs.with_hubs(materialize(giant.union(small))), min_shared=3)
-    assert rows(found) == [("1", "2", 3, 3, 3)]
+    assert rows(Overlaps(giant.union(small), min_shared=3).pairs()) == [("1", "2", 3, 3, 3)]
+    ranked = co_membership_rank(giant.union(small), iterations=1, damping=0.85)
+    assert rows(ranked.groupBy("neighbours").count()) == [(199_999, 200_000)]
+
+
+def test_any_number_of_large_groups_makes_no_pairs(spark):
+    large = spark.range(300 * 1000).selectExpr("id div 1000 AS grp", "id AS item")
+    alone = large.selectExpr("explode(array(-2 * item - 1, -2 * item - 2))", "item")
+    together = spark.createDataFrame([(grp, item) for grp in (900, 901) for item in (1, 2)])
+    overlaps = Overlaps(large.union(alone).union(together), min_shared=3)
+    assert overlaps.meetings().count() == 2
+    assert rows(overlaps.pairs()) == [(1, 2, 5, 5, 3)]
+
+
+def test_the_returns_of_a_crowded_order_and_product_are_paired_by_many_tasks(spark):
+    lines = spark.range(3000, numPartitions=1).selectExpr(
+        "id AS id_item",
+        f"if(id < 1500, '{SALE}', '{RETURN}') AS tipo_movimento",
+        *(f"string(id div 9999) AS {name}" for name in ("pedido", "sku", "loja")),
+        "id AS second",
+    )
+    pairs = pair_returns(lines, lines, window_seconds=3000)
+    assert pairs.count() == 1500**2 and largest_share_of_a_task(pairs) < 0.3
+
+
+def test_the_paths_of_a_customer_with_many_categories_are_found_by_many_tasks(spark):
+    def paths(categories: int, second_customers_day: str) -> DataFrame:
+        fact = spark.range(2 * categories).selectExpr(
+            f"'{SALE}' AS tipo_movimento",
+            "string(id % 2) AS codigo_cliente",
+            "int(id div 2) AS sku",
+            f"DATE '2024-01-01' + if(id % 2 = 0, sku, {second_customers_day}) AS data_emissao",
+        )
+        return category_purchase_paths(fact, fact.selectExpr("sku", "sku AS categoria").distinct())
+
+    assert paths(240, "-sku").isEmpty()
+    assert paths(60, "sku").count() == math.comb(60, 2) + math.comb(60, 3)
+    steps = spark.range(60 * 60, numPartitions=1).selectExpr(
+        "string(id div 9999) AS codigo_cliente",
+        "id div 60 AS first_category",
+        *(f"id % 60 AS {name}" for name in ("second_category", "next_day", "last_day")),
+    )
+    assert largest_share_of_a_task(_with_third_steps(steps)) < 0.3
 
 
-def test_copies_of_one_line_are_thinned_out_before_a_stream_shuffles_them(spark, tmp_path):
-    resent = spark.range(0, 30_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS id_item")
-    resent.write.parquet(f"{tmp_path}/feed")
-    lines = once_each(spark.readStream.schema(resent.schema).parquet(f"{tmp_path}/feed"))
-    stream = lines.writeStream.trigger(availableNow=True).start(
-        f"{tmp_path}/lines", checkpointLocation=f"{tmp_path}/checkpoint"
-    )
-    stream.awaitTermination()
-    (state,) = stream.recentProgress[0].stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] < 10
-    assert spark.read.parquet(f"{tmp_path}/lines").count() == 20_001
+@pytest.mark.parametrize("query", [model.customer_profile, reports.sales_cube])
+def test_the_staging_table_is_scanned_twice_at_most(spark, data_dirs, query):
+    plan = explained(query(spark, data_dirs["odd"]), "simple")
+    assert plan.count("FileScan") <= 2 and "ObjectHashAggregate" not in plan
 
 
 def test_the_fact_is_one_stage_without_python(spark, data_dirs):
@@ -133,7 +170,7 @@ def test_top_products_are_cut_before_the_last_shuffle(spark, data_dirs):
 
 @pytest.mark.parametrize("job", ["fact", "profile", "sequence", "cleaning"])
 def test_generated_code_is_short_enough_to_be_compiled(spark, data_dirs, monkeypatch, job):
-    monkeypatch.setattr("tillstar.operators.running.ROWS_PER_SLICE", 1 / MAX_SLICES)
+    monkeypatch.setattr("tillstar.operators.running.ROWS_PER_SLICE", 0.2)
     session, data = spark.newSession(), data_dirs["sf0.001"]
     session.conf.set("spark.sql.adaptive.enabled", False)
     jobs = {

@@ -9,12 +9,12 @@ LOOSE_COLLATION = "UNICODE_CI_AI"
 
 def customer_code(raw_code: str) -> Column:
     """The code before its first dot, which undoes ``123`` having been exported as ``123.0``."""
-    return F.substring_index(raw_code, ".", 1)
+    return F.expr(f"substring_index({raw_code}, '.', 1)")
 
 
 def store_key(store: str, province: str) -> Column:
     """``store - province``; null if either part is, since one name can exist in two provinces."""
-    return F.concat(store, F.lit(" - "), province)
+    return F.expr(f"concat({store}, ' - ', {province})")
 
 
 def yes_no(condition: str) -> Column:
@@ -29,5 +29,4 @@ def one_zero(condition: str) -> Column:
 
 def last_alphabetically(text: str) -> Column:
     """Aggregate: the last non-null text as a reader would sort it; code points break ties."""
-    ranked = F.struct(F.collate(text, LOOSE_COLLATION).alias("loose"), F.expr(text).alias("exact"))
-    return F.max(ranked)["exact"]
+    return F.expr(f"max(struct({text} COLLATE {LOOSE_COLLATION} AS loose, {text} AS exact)).exact")

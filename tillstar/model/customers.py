@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.numeric import rounded_ratio, total
+from tillstar.functions.numeric import rounded_ratio
+from tillstar.functions.sql import run_on, select_list, sql_text
 from tillstar.functions.text import one_zero, yes_no
 from tillstar.model.fact import HAS_CUSTOMER, IS_SALE, only
-from tillstar.model.lifecycle import ANCHOR_YEAR, lifecycle_columns, revenue_totals
-from tillstar.model.orders import daily_gaps, order_discount
+from tillstar.model.lifecycle import ANCHOR_YEAR, lifecycle_columns, revenue_terms, revenue_totals
+from tillstar.model.orders import LINE_IN_TIME, customer_days_sql, customer_orders_sql, daily_gaps
 
 # Days after the first contact within which a further sale counts as retention.
 RETENTION_HORIZONS = (30, 60, 90, 120, 150, 180, 365)
@@ -25,26 +26,24 @@ _CONTACT_COLUMNS = {
     "data_primeira_compra": "first_line.data_emissao",
     "data_ultima_compra": "last_line.data_emissao",
 }
+_GAP_SUMS = "nvl(sum(opening_gap), 0) AS gap_days", "count(opening_gap) + sum(zero_gaps) AS gaps"
 
 
 def customer_totals(fact: DataFrame, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
-    """Lifetime and yearly revenue, returned value and the number of orders of any kind."""
-    totals = fact.groupBy("codigo_cliente").agg(*_totals(anchor_year))
-    return totals.join(_order_counts(fact), "codigo_cliente", "left")
+    """Lifetime and yearly revenue, returned value and the number of orders of any kind.
+
+    Orders are counted apart from the amounts, which would otherwise be shuffled once per order.
+    """
+    customers = fact.groupBy("codigo_cliente")
+    totals = customers.agg(F.lit(1).alias("nro_clientes"), *revenue_totals(anchor_year))
+    orders = customers.agg(F.count_distinct("pedido").alias("nro_pedidos_cliente"))
+    return totals.join(orders, "codigo_cliente", "left")
 
 
 def customer_purchase_gap(fact: DataFrame) -> DataFrame:
     """The mean days between purchases of each customer who has one; null without a gap."""
-    mean = rounded_ratio("days", "gaps", places=2).cast("decimal(18,2)")
-    return (
-        daily_gaps(fact)
-        .groupBy("codigo_cliente")
-        .agg(
-            total("opening_gap").alias("days"),
-            F.expr("count(opening_gap) + sum(zero_gaps) AS gaps"),
-        )
-        .select("codigo_cliente", mean.alias("dias_entre_compras"))
-    )
+    sums = daily_gaps(fact).groupBy("codigo_cliente").agg(*map(F.expr, _GAP_SUMS))
+    return sums.selectExpr("codigo_cliente", _mean_gap())
 
 
 def customer_contacts(fact: DataFrame, *aggregates: Column) -> DataFrame:
@@ -52,8 +51,24 @@ def customer_contacts(fact: DataFrame, *aggregates: Column) -> DataFrame:
 
     Any line is a contact, a return too. Undated lines come first, so one of them leaves the first
     day unknown. ``days_to_repeat`` runs from the ``first_day`` to the next day with a sale.
+
+    Everything is combined before the one shuffle; the calendar bounds the set of sale days.
     """
-    return _contacts(only(fact, HAS_CUSTOMER), *aggregates)
+    next_sale = "array_min(filter(sale_days, day -> day > first_day))"
+    history = _CONTACT_COLUMNS | {"days_to_repeat": f"datediff({next_sale}, first_day)"}
+    return (
+        only(fact, HAS_CUSTOMER)
+        .groupBy("codigo_cliente")
+        .agg(
+            F.expr(f"min({LINE_IN_TIME}) AS first_line"),
+            F.expr(f"max({LINE_IN_TIME}) AS last_line"),
+            F.expr("if(bool_or(data_emissao IS NULL), NULL, min(data_emissao)) AS first_day"),
+            F.expr(f"collect_set(if({IS_SALE}, data_emissao, NULL)) AS sale_days"),
+            *aggregates,
+        )
+        .withColumns({name: F.expr(value) for name, value in history.items()})
+        .drop("first_line", "last_line", "sale_days")
+    )
 
 
 def customer_first_last(fact: DataFrame) -> DataFrame:
@@ -68,34 +83,12 @@ def customer_retention(fact: DataFrame, horizons: Sequence[int] = RETENTION_HORI
 
 
 def customer_discount(fact: DataFrame, threshold: float = DISCOUNT_THRESHOLD) -> DataFrame:
-    """The share of each customer's orders that had a discount, and whether it is a habit."""
-    return with_discount_use(_order_counts(fact), fact, threshold).drop("nro_pedidos_cliente")
-
+    """The share of each customer's orders that had a discount, and whether it is a habit.
 
-def with_discount_use(
-    customers: DataFrame, fact: DataFrame, threshold: float = DISCOUNT_THRESHOLD
-) -> DataFrame:
-    """Add the discount figures to customer rows that have ``nro_pedidos_cliente``.
-
-    They stay null for a customer all of whose orders are credited to others. The share is
+    The figures stay null for a customer all of whose orders are credited to others. The share is
     rounded to a whole percent before it is compared, so one order in three falls short of 33.33.
     """
-    credited = (
-        order_discount(fact)
-        .groupBy("codigo_cliente")
-        .agg(
-            F.expr("count(if(possui_desconto = 'S', pedido, NULL)) AS nro_pedidos_com_desconto"),
-            F.expr("count(if(possui_desconto = 'N', pedido, NULL)) AS nro_pedidos_sem_desconto"),
-        )
-    )
-    share = rounded_ratio("100 * nro_pedidos_com_desconto", "nro_pedidos_cliente", places=0)
-    driven = f"part_desconto >= {threshold}"
-    return (
-        customers.join(credited, "codigo_cliente", "left")
-        .withColumn("part_desconto", share.cast("int"))
-        .withColumn("cliente_desconto", F.when(F.isnotnull("part_desconto"), yes_no(driven)))
-        .withColumn("nro_clientes_desconto", F.expr(f"int({driven})"))
-    )
+    return run_on(fact, customer_orders_sql).selectExpr("codigo_cliente", *_discount_use(threshold))
 
 
 def customer_profile(
@@ -104,60 +97,51 @@ def customer_profile(
     horizons: Sequence[int] = RETENTION_HORIZONS,
     discount_threshold: float = DISCOUNT_THRESHOLD,
 ) -> DataFrame:
-    """The whole customer analysis in one row per customer.
+    """The whole customer analysis in one row per customer."""
+    return run_on(fact, customer_profile_sql, anchor_year, horizons, discount_threshold)
 
-    Each part is reduced to one row per customer before it is joined, and arrives partitioned by
-    the customer, so the joins neither shuffle nor meet a hot key.
-    """
-    lifecycle, retention = lifecycle_columns(anchor_year), _retention_columns(horizons)
-    described = (
-        _contacts(fact, F.struct(*_totals(anchor_year)).alias("totals"))
-        .selectExpr("totals.*", "*")
-        .join(_order_counts(fact), "codigo_cliente", "left")
-        .join(customer_purchase_gap(fact), "codigo_cliente", "left")
-        .withColumns(lifecycle | retention)
-        .selectExpr(
-            "codigo_cliente",
-            "totals.*",
-            "nro_pedidos_cliente",
-            *lifecycle,
-            "dias_entre_compras",
-            *_CONTACT_COLUMNS,
-            *retention,
-        )
-    )
-    return with_discount_use(described, fact, discount_threshold)
 
+def customer_profile_sql(
+    fact: str, anchor_year: int, horizons: Sequence[int], discount_threshold: float
+) -> str:
+    """``customer_profile`` over a named fact, which is read twice: by day and by order.
 
-def _totals(anchor_year: int) -> list[Column]:
-    return [F.lit(1).alias("nro_clientes"), *revenue_totals(anchor_year)]
-
-
-def _order_counts(fact: DataFrame) -> DataFrame:
-    """Counted apart from the amounts, which would otherwise be shuffled once for every order."""
-    orders = F.count_distinct("pedido").alias("nro_pedidos_cliente")
-    return fact.groupBy("codigo_cliente").agg(orders)
-
-
-def _contacts(fact: DataFrame, *aggregates: Column) -> DataFrame:
-    """Everything is combined before the shuffle; the calendar bounds the set of sale days."""
-    line = "struct(data_emissao, data_hora_emissao, id_item, ident_loja)"
-    next_sale = "array_min(filter(sale_days, day -> day > first_day))"
-    history = _CONTACT_COLUMNS | {"days_to_repeat": f"datediff({next_sale}, first_day)"}
-    return (
-        fact.groupBy("codigo_cliente")
-        .agg(
-            F.expr(f"min({line}) AS first_line"),
-            F.expr(f"max({line}) AS last_line"),
-            F.expr("if(bool_or(data_emissao IS NULL), NULL, min(data_emissao)) AS first_day"),
-            F.expr(f"collect_set(if({IS_SALE}, data_emissao, NULL)) AS sale_days"),
-            *aggregates,
-        )
-        .withColumns(
-            {name: F.expr(f"if({HAS_CUSTOMER}, {value}, NULL)") for name, value in history.items()}
-        )
-        .drop("first_line", "last_line", "sale_days")
-    )
+    Both parts are reduced to one row per customer and arrive partitioned by the customer, so their
+    join neither shuffles nor meets a hot key.
+    """
+    contacts = [
+        f"if({HAS_CUSTOMER}, {value}, NULL) AS {name}" for name, value in _CONTACT_COLUMNS.items()
+    ]
+    next_sale = "min(if(has_purchase AND data_emissao > first_day, data_emissao, NULL))"
+    return f"""
+        SELECT codigo_cliente, 1 AS nro_clientes, {", ".join(revenue_terms(anchor_year))},
+            nro_pedidos_cliente, {select_list(lifecycle_columns(anchor_year))}, {_mean_gap()},
+            {", ".join(contacts)}, {select_list(_retention_columns(horizons))},
+            {", ".join(_discount_use(discount_threshold))}
+        FROM (
+            SELECT codigo_cliente, {", ".join(map(sql_text, revenue_totals(anchor_year)))},
+                min(first_line) AS first_line, max(last_line) AS last_line, {", ".join(_GAP_SUMS)},
+                datediff({next_sale}, min(first_day)) AS days_to_repeat
+            FROM ({customer_days_sql(fact)})
+            GROUP BY codigo_cliente
+        ) LEFT JOIN ({customer_orders_sql(fact)}) USING (codigo_cliente)"""
+
+
+def _mean_gap() -> str:
+    mean = sql_text(rounded_ratio("gap_days", "gaps", places=2))
+    return f"CAST({mean} AS decimal(18,2)) AS dias_entre_compras"
+
+
+def _discount_use(threshold: float) -> list[str]:
+    share = rounded_ratio("100 * nro_pedidos_com_desconto", "nro_pedidos_cliente", places=0)
+    driven = f"part_desconto >= {threshold}"
+    return [
+        "nro_pedidos_com_desconto",
+        "nro_pedidos_sem_desconto",
+        f"int({sql_text(share)}) AS part_desconto",
+        f"if(part_desconto IS NULL, NULL, {sql_text(yes_no(driven))}) AS cliente_desconto",
+        f"int({driven}) AS nro_clientes_desconto",
+    ]
 
 
 def _retention_columns(horizons: Sequence[int]) -> dict[str, Column]:

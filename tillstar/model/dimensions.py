@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.sql import run_on, sql_text
 from tillstar.functions.text import last_alphabetically, store_key
 from tillstar.model.lifecycle import ANCHOR_YEAR, lifecycle_label, revenue_totals
 from tillstar.operators.joins import lookup
@@ -11,36 +12,44 @@ from tillstar.schema import NO_CATEGORY
 
 def dim_store(staging: DataFrame) -> DataFrame:
     """Every pair of a store and a province, which may be unknown, that occurs on a line."""
-    return (
-        staging.where("ds_store IS NOT NULL")
-        .selectExpr("ds_store AS loja", "ds_province AS provincia")
-        .distinct()
-        .select(
-            F.lit(1).alias("nro_lojas"), "*", store_key("loja", "provincia").alias("ident_loja")
-        )
-    )
+    return run_on(staging, dim_store_sql)
+
+
+def dim_store_sql(staging: str) -> str:
+    """``dim_store`` over a named staging table."""
+    return f"""
+        SELECT 1 AS nro_lojas, *, {sql_text(store_key("loja", "provincia"))} AS ident_loja
+        FROM (SELECT DISTINCT ds_store AS loja, ds_province AS provincia FROM {staging})
+        WHERE loja IS NOT NULL"""
 
 
 def known_categories(lines: DataFrame) -> DataFrame:
-    """Per product, the alphabetically last category that its lines give, or null.
+    """Per product, the alphabetically last category that its lines give, or null."""
+    return run_on(lines, _known_categories_sql)
+
+
+def _known_categories_sql(lines: str) -> str:
+    """Lines are reduced to distinct pairs first, so that the costly collation sees few rows.
 
-    Lines are reduced to distinct pairs first, so that the costly collation sees few rows. The
-    pairs are counted because the optimizer would remove a plain ``distinct`` as redundant.
+    The pairs are counted because the optimizer would remove a plain ``DISTINCT`` as redundant.
     """
-    return (
-        lines.groupBy(F.expr("cd_sku AS sku"), "ds_category")
-        .count()
-        .where("sku IS NOT NULL AND count > 0")
-        .groupBy("sku")
-        .agg(last_alphabetically("ds_category").alias("known_category"))
-    )
+    return f"""
+        SELECT cd_sku AS sku, {sql_text(last_alphabetically("ds_category"))} AS known_category
+        FROM (SELECT cd_sku, ds_category, count(*) AS lines FROM {lines} GROUP BY ALL)
+        WHERE cd_sku IS NOT NULL AND lines > 0
+        GROUP BY cd_sku"""
 
 
 def dim_product(staging: DataFrame) -> DataFrame:
     """One category per product, although its lines may disagree or give none."""
-    return known_categories(staging).selectExpr(
-        "sku", f"coalesce(known_category, '{NO_CATEGORY}') AS categoria", "1 AS nro_produtos"
-    )
+    return run_on(staging, dim_product_sql)
+
+
+def dim_product_sql(staging: str) -> str:
+    """``dim_product`` over a named staging table."""
+    return f"""
+        SELECT sku, coalesce(known_category, '{NO_CATEGORY}') AS categoria, 1 AS nro_produtos
+        FROM ({_known_categories_sql(staging)})"""
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,13 +63,17 @@ def dim_customer(fact: DataFrame, anchor_year: int = ANCHOR_YEAR) -> DataFrame:
 
     Anonymous lines have no row here, so reports must join the fact to it with a left join.
     """
-    return (
-        fact.groupBy("codigo_cliente")
-        .agg(F.expr("bool_or(informado_cliente = 'S') AS given"), *revenue_totals(anchor_year))
-        .where("given")
-        .select(
-            "codigo_cliente",
-            lifecycle_label(anchor_year).alias("qualificacao"),
-            F.lit(1).alias("nro_clientes"),
+    return run_on(fact, dim_customer_sql, anchor_year)
+
+
+def dim_customer_sql(fact: str, anchor_year: int) -> str:
+    """``dim_customer`` over a named fact."""
+    return f"""
+        SELECT codigo_cliente, {sql_text(lifecycle_label(anchor_year))} AS qualificacao,
+            1 AS nro_clientes
+        FROM (
+            SELECT codigo_cliente, bool_or(informado_cliente = 'S') AS given,
+                {", ".join(map(sql_text, revenue_totals(anchor_year)))}
+            FROM {fact} GROUP BY codigo_cliente
         )
-    )
+        WHERE given"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parse_day, parse_time
 from tillstar.functions.numeric import money, rounded_ratio
+from tillstar.functions.sql import select_list, sql_text
 from tillstar.functions.text import customer_code, store_key, yes_no
 from tillstar.schema import ANONYMOUS, RETURN, REVIEW, SALE
 
@@ -61,13 +62,16 @@ def fact_sales(staging: DataFrame) -> DataFrame:
 
 def with_fact_columns(lines: DataFrame) -> DataFrame:
     """The fact's columns beside the input's own, for jobs that need both."""
-    return (
-        lines.withColumns(_descriptions())
-        .withColumns(_unit_figures())
-        .withColumns(_amounts())
-        .withColumns(_discount_split())
-        .drop("_sign", "_markdown", "_unit_profit")
-    )
+    for columns in _steps():
+        lines = lines.withColumns(columns)
+    return lines.drop("_sign", "_markdown", "_unit_profit")
+
+
+def fact_sales_sql(staging: str) -> str:
+    """``fact_sales`` over a named staging table."""
+    for columns in _steps():
+        staging = f"(SELECT *, {select_list(columns)} FROM {staging})"
+    return f"SELECT {', '.join(FACT_COLUMNS)} FROM {staging}"
 
 
 def only(fact: DataFrame, *conditions: str) -> DataFrame:
@@ -75,21 +79,27 @@ def only(fact: DataFrame, *conditions: str) -> DataFrame:
     return fact.where(" AND ".join(f"({condition})" for condition in conditions))
 
 
-def _by_movement(sale: object, returned: object, other: object) -> Column:
+def _steps() -> list[dict[str, Column]]:
+    """The derived columns; each step may use those of the steps before it."""
+    return [_descriptions(), _unit_figures(), _amounts(), _discount_split()]
+
+
+def _by_movement(sale: str, returned: str, other: str) -> Column:
     """A value chosen by the unit counts. Returned units are recorded as negative numbers."""
-    sells = F.expr("qt_ordered_units > 0 AND qt_returned_units = 0")
-    takes_back = F.expr("qt_ordered_units = 0 AND qt_returned_units < 0")
-    return F.when(sells, sale).when(takes_back, returned).otherwise(other)
+    return F.expr(
+        f"CASE WHEN qt_ordered_units > 0 AND qt_returned_units = 0 THEN {sale}"
+        f" WHEN qt_ordered_units = 0 AND qt_returned_units < 0 THEN {returned} ELSE {other} END"
+    )
 
 
 def _descriptions() -> dict[str, Column]:
     return {
         "pedido": F.expr("cd_order"),
-        "tipo_movimento": _by_movement(SALE, RETURN, REVIEW),
-        "_sign": _by_movement(1, -1, None),
+        "tipo_movimento": _by_movement(f"'{SALE}'", f"'{RETURN}'", f"'{REVIEW}'"),
+        "_sign": _by_movement("1", "-1", "NULL"),
         "data_emissao": parse_day("ts_order"),
         "data_hora_emissao": parse_time("ts_order"),
-        "codigo_cliente": F.coalesce(customer_code("cd_customer"), F.lit(ANONYMOUS)),
+        "codigo_cliente": F.expr(f"nvl({sql_text(customer_code('cd_customer'))}, '{ANONYMOUS}')"),
         "loja": F.expr("ds_store"),
         "ident_loja": store_key("ds_store", "ds_province"),
         "sku": F.expr("cd_sku"),
@@ -117,7 +127,7 @@ def _amounts() -> dict[str, Column]:
         **{name: money(f"{per_unit} * qtd_venda") for name, per_unit in _PER_UNIT.items()},
         "valor": money("preco_unit * quantidade"),
         "vlr_devolucao": money("if(_sign > 0, 0, preco_unit * qtd_devolucao)"),
-        "margem_bruta": F.when(F.isnotnull("_sign"), margin),
+        "margem_bruta": F.expr(f"if(_sign IS NULL, NULL, {sql_text(margin)})"),
     }
 
 

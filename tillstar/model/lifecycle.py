@@ -12,6 +12,7 @@ from tillstar.model.fact import HAS_CUSTOMER, IS_DATED, only
 from tillstar.schema import RETURN, REVIEW
 
 ANCHOR_YEAR = 2024
+LIFETIME_AMOUNTS = ("vlr_venda", "vlr_venda_bruta", "vlr_devolucao")
 
 
 class Segment(NamedTuple):
@@ -51,15 +52,15 @@ def revenue_totals(anchor_year: int) -> list[Column]:
 
     A sum is null only if all its terms are; lines of other years add 0 to a year's revenue.
     """
-    lifetime = [
-        F.expr(f"sum({amount}) AS {amount}_total")
-        for amount in ("vlr_venda", "vlr_venda_bruta", "vlr_devolucao")
-    ]
-    yearly = [
-        F.expr(f"sum(if(year(data_emissao) = {year}, vlr_venda, 0)) AS vlr_venda_{year}")
+    return [F.expr(f"sum({term}) AS {name}") for name, term in revenue_terms(anchor_year).items()]
+
+
+def revenue_terms(anchor_year: int) -> dict[str, str]:
+    """What each of the ``revenue_totals`` adds up, by its name."""
+    return {f"{amount}_total": amount for amount in LIFETIME_AMOUNTS} | {
+        f"vlr_venda_{year}": f"if(year(data_emissao) = {year}, vlr_venda, 0)"
         for year in lifecycle_years(anchor_year)
-    ]
-    return lifetime + yearly
+    }
 
 
 def lifecycle_label(

@@ -1,13 +1,21 @@
 """Orders and purchases. A purchase is one known customer's sales under one code on one day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.numeric import total
+from tillstar.functions.sql import run_on
+from tillstar.functions.text import yes_no
 from tillstar.model.fact import HAS_CUSTOMER, HAS_ORDER, IS_DATED, IS_RETURN, IS_SALE, only
+from tillstar.model.lifecycle import LIFETIME_AMOUNTS
 from tillstar.operators.running import running
 
 PURCHASE_COLUMNS = ("codigo_cliente", "pedido", "data_emissao")
+# Orders lines in time, with undated ones first.
+LINE_IN_TIME = "struct(data_emissao, data_hora_emissao, id_item, ident_loja)"
+
+_IS_PURCHASE = f"{IS_SALE} AND {HAS_CUSTOMER}"
+_BY_DAY = "(PARTITION BY codigo_cliente ORDER BY data_emissao)"
 
 
 def purchases(fact: DataFrame) -> DataFrame:
@@ -34,47 +42,81 @@ def number_purchases(bought: DataFrame, sample_from: DataFrame | None = None) ->
         previous={"earlier": "struct(pedido, data_emissao)"},
         sample_from=sample_from,
     )
+    return numbered.selectExpr(*_sequence_columns())
+
+
+def order_sequence_sql(fact: str) -> str:
+    """``order_sequence`` over a named fact, in a plan that holds whichever customers become hot.
+
+    Purchases are numbered within their day, which takes up where the customer's days before end.
+    """
+    return f"""
+        WITH bought AS (
+            SELECT DISTINCT {", ".join(PURCHASE_COLUMNS)} FROM {fact} WHERE {_IS_PURCHASE}
+        ), days AS (
+            SELECT codigo_cliente AS customer, data_emissao AS day,
+                sum(count(*)) OVER {_BY_DAY} - count(*) AS before,
+                lag(struct(max(pedido) AS pedido, data_emissao)) OVER {_BY_DAY} AS day_before
+            FROM bought GROUP BY codigo_cliente, data_emissao
+        ), in_day AS (
+            SELECT *, row_number() OVER by_code AS place,
+                lag(struct(pedido, data_emissao)) OVER by_code AS same_day
+            FROM bought
+            WINDOW by_code AS (PARTITION BY codigo_cliente, data_emissao ORDER BY pedido)
+        )
+        SELECT {", ".join(_sequence_columns())} FROM (
+            SELECT in_day.*, before + place AS pos_pedido, nvl(same_day, day_before) AS earlier
+            FROM in_day JOIN days ON codigo_cliente = customer AND data_emissao <=> day
+        )"""
+
+
+def _sequence_columns() -> list[str]:
     from_previous = {
         "pedido_anterior": "earlier.pedido",
         "data_pedido_anterior": "earlier.data_emissao",
         "pos_pedido_anterior": "pos_pedido - 1",
         "dias_entre_compras": "datediff(data_emissao, earlier.data_emissao)",
     }
-    return numbered.selectExpr(
-        *PURCHASE_COLUMNS,
-        "pos_pedido",
-        *(
-            f"if(earlier.pedido <> pedido, {value}, NULL) AS {name}"
-            for name, value in from_previous.items()
-        ),
-    )
+    masked = "if(earlier.pedido <> pedido, {}, NULL) AS {}".format
+    return [*PURCHASE_COLUMNS, "pos_pedido", *map(masked, from_previous.values(), from_previous)]
 
 
 def daily_gaps(fact: DataFrame) -> DataFrame:
-    """The gaps of the order sequence per customer and day, found without numbering purchases.
+    """The gaps of the order sequence per customer and day, found without numbering purchases."""
+    days = run_on(only(fact, _IS_PURCHASE), customer_days_sql)
+    return days.select("codigo_cliente", "data_emissao", "zero_gaps", "opening_gap")
+
+
+def customer_days_sql(fact: str) -> str:
+    """A row per customer and day: amounts, first and last line, gaps and the ``first_day``.
 
     Within a day, every order code after the first follows a gap of 0 days (``zero_gaps``). Only
     the day's first purchase can follow a longer one (``opening_gap``). The window therefore sees
     one row per calendar day, however many orders a customer has.
     """
-    days = (
-        purchases(fact)
-        .groupBy("codigo_cliente", "data_emissao")
-        .agg(
-            F.expr(f"if({IS_DATED}, greatest(count(pedido) - 1, 0), 0) AS zero_gaps"),
-            F.expr("if(count(pedido) = count(*), min(pedido), NULL) AS first_code"),
-            F.expr("max(pedido) AS last_code"),
+    amounts = ", ".join(f"sum({amount}) AS {amount}" for amount in LIFETIME_AMOUNTS)
+    return f"""
+        WITH by_purchase AS (
+            SELECT codigo_cliente, data_emissao, {_IS_PURCHASE} AS buys,
+                if({_IS_PURCHASE}, pedido, NULL) AS code, {amounts},
+                min({LINE_IN_TIME}) AS first_line, max({LINE_IN_TIME}) AS last_line
+            FROM {fact} GROUP BY ALL
+        ), days AS (
+            SELECT codigo_cliente, data_emissao, bool_or(buys) AS has_purchase, {amounts},
+                min(first_line) AS first_line, max(last_line) AS last_line,
+                if({IS_DATED}, greatest(count(code) - 1, 0), 0) AS zero_gaps,
+                if(count(code) = count_if(buys), min(code), NULL) AS first_code,
+                max(code) AS last_code
+            FROM by_purchase GROUP BY codigo_cliente, data_emissao
+        ), in_order AS (
+            SELECT *, first(data_emissao) OVER {_BY_DAY} AS first_day,
+                lag(if(has_purchase, struct(data_emissao, last_code), NULL)) IGNORE NULLS
+                    OVER {_BY_DAY} AS earlier
+            FROM days
         )
-    )
-    by_day = Window.partitionBy("codigo_cliente").orderBy("data_emissao")
-    earlier = F.lag(F.struct("data_emissao", "last_code")).over(by_day)
-    return days.withColumn("earlier", earlier).selectExpr(
-        "codigo_cliente",
-        "data_emissao",
-        "zero_gaps",
-        "if(earlier.last_code <> first_code, datediff(data_emissao, earlier.data_emissao), NULL)"
-        " AS opening_gap",
-    )
+        SELECT *, if(earlier.last_code <> first_code,
+            datediff(data_emissao, earlier.data_emissao), NULL) AS opening_gap
+        FROM in_order"""
 
 
 def order_discount(fact: DataFrame) -> DataFrame:
@@ -83,12 +125,40 @@ def order_discount(fact: DataFrame) -> DataFrame:
     Customers can share a code. It goes to the one on the order's first discounted line or, if
     there is none, on its first line. All lines without a code form one order.
     """
-    precedence = "possui_desconto = 'N', id_item, codigo_cliente, possui_desconto"
-    return (
-        fact.groupBy("pedido")
-        .agg(F.expr(f"min(struct({precedence})) AS line"))
-        .select("pedido", "line.id_item", "line.codigo_cliente", "line.possui_desconto")
-    )
+    winners = run_on(fact, _claims_sql).groupBy("pedido").agg(F.min("claim").alias("claim"))
+    flag = yes_no("NOT claim.undiscounted").alias("possui_desconto")
+    return winners.select("pedido", "claim.id_item", "claim.codigo_cliente", flag)
+
+
+def customer_orders_sql(fact: str) -> str:
+    """Per customer: the orders that they have lines in, and those credited to them by discount.
+
+    Each claim is counted for its customer and weighed within its order in one and the same shuffle.
+    """
+    credited = "sum(bigint(pedido IS NOT NULL AND {})) FILTER (WHERE winner IS NOT NULL)".format
+    return f"""
+        SELECT nvl(claimant, winner.codigo_cliente) AS codigo_cliente,
+            sum(orders) AS nro_pedidos_cliente,
+            {credited("NOT winner.undiscounted")} AS nro_pedidos_com_desconto,
+            {credited("winner.undiscounted")} AS nro_pedidos_sem_desconto
+        FROM (
+            SELECT if(by_order, pedido, NULL) AS pedido,
+                if(by_order, NULL, claim.codigo_cliente) AS claimant,
+                min(if(by_order, claim, NULL)) AS winner,
+                count(if(by_order, NULL, pedido)) AS orders
+            FROM (SELECT *, explode(array(true, false)) AS by_order FROM ({_claims_sql(fact)}))
+            GROUP BY 1, 2
+        )
+        GROUP BY 1"""
+
+
+def _claims_sql(fact: str) -> str:
+    """Each customer's ``claim`` to each of their orders; the least claim to an order wins."""
+    discounted = "min(if(possui_desconto = 'S', id_item, NULL))"
+    return f"""
+        SELECT pedido, struct({discounted} IS NULL AS undiscounted,
+            nvl({discounted}, min(id_item)) AS id_item, codigo_cliente) AS claim
+        FROM {fact} GROUP BY pedido, codigo_cliente"""
 
 
 def order_summary(fact: DataFrame) -> DataFrame:

@@ -56,6 +56,11 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_profile(fact_sales(spark, data_dir))
 
 
+def customer_profile_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer analysis of hand-typed lines, with keys compared without case and accents."""
+    return spellings.customer_profile_folded(read_staging(spark, data_dir, "sales_handkeyed"))
+
+
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime and yearly revenue, returns and orders of each customer."""
     return customers.customer_totals(fact_sales(spark, data_dir))

@@ -9,8 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import LOOSE_COLLATION, store_key
+from tillstar.functions.text import LOOSE_COLLATION, customer_code, store_key
+from tillstar.model.customers import customer_profile
+from tillstar.model.fact import fact_sales
+from tillstar.model.tables import ModelRules
 from tillstar.operators.joins import lookup
+from tillstar.operators.lineage import materialize
+from tillstar.schema import ANONYMOUS
 
 TEXT_KEYS = ("cd_order", "cd_customer", "ds_store", "ds_province", "cd_sku")
 
@@ -38,22 +43,48 @@ def dim_store_folded(staging: DataFrame, collation: str = LOOSE_COLLATION) -> Da
     )
 
 
+def customer_profile_folded(
+    staging: DataFrame, rules: ModelRules = ModelRules(), collation: str = LOOSE_COLLATION
+) -> DataFrame:
+    """The customer profile with spellings merged, after each customer's ``first_id_item``.
+
+    Customers and stores keep the spelling that was loaded first. Order codes are not shown, so they
+    are only compared and sorted in the collation.
+    """
+    fact = fact_sales(fold_keys(staging, ["cd_customer"], collation))
+    first_ids = fact.groupBy("codigo_cliente").agg(F.min("id_item").alias("first_id_item"))
+    fact = _respelled(fact, fact_sales(staging), "ident_loja", collation)
+    fact = fact.withColumn("pedido", F.collate("pedido", collation))
+    profile = customer_profile(fact, **vars(rules))
+    return first_ids.join(profile, "codigo_cliente").select("first_id_item", *profile.columns)
+
+
 def fold_keys(
     staging: DataFrame, columns: Sequence[str] = TEXT_KEYS, collation: str = LOOSE_COLLATION
 ) -> DataFrame:
     """The staging table with each key respelled as it was first loaded.
 
-    Only the spellings that change are joined back, and there are usually very few of them.
+    A customer code is cut at its dot first, and any spelling of the unknown customer becomes the
+    one that the model knows.
     """
+    if "cd_customer" in columns:
+        code = customer_code("cd_customer")
+        is_unknown = F.collate(code, collation) == ANONYMOUS
+        staging = staging.withColumn("cd_customer", F.when(is_unknown, ANONYMOUS).otherwise(code))
     folded = staging
     for column in columns:
-        variants = Window.partitionBy(F.collate(column, collation)).orderBy("id_item")
-        respellings = (
-            staging.groupBy(column)
-            .agg(F.min("id_item").alias("id_item"))
-            .select(column, F.first(column).over(variants).alias("_spelling"))
-            .where(f"{column} <> _spelling")
-        )
-        folded = lookup(folded, respellings, column)
-        folded = folded.withColumn(column, F.coalesce("_spelling", column)).drop("_spelling")
+        folded = _respelled(folded, staging, column, collation)
     return folded
+
+
+def _respelled(rows: DataFrame, lines: DataFrame, column: str, collation: str) -> DataFrame:
+    """Only the spellings that change among the ``lines`` are joined to the ``rows``."""
+    variants = Window.partitionBy(F.collate(column, collation)).orderBy("id_item")
+    respellings = materialize(
+        lines.groupBy(column)
+        .agg(F.min("id_item").alias("id_item"))
+        .select(column, F.first(column).over(variants).alias("_spelling"))
+        .where(f"{column} <> _spelling")
+    )
+    respelled = lookup(rows, respellings, column)
+    return respelled.withColumn(column, F.coalesce("_spelling", column)).drop("_spelling")

@@ -14,7 +14,6 @@ from tillstar.model.fact import (
     only,
     with_fact_columns,
 )
-from tillstar.operators.joins import lookup
 from tillstar.operators.running import running
 from tillstar.sources.tables import StoredTable
 
@@ -85,26 +84,33 @@ def revenue_waterfall(fact: DataFrame) -> DataFrame:
 def sales_cube(staging: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, orders, revenue and profit by year, province and category, with all subtotals.
 
-    Subtotals of sums are added up from the finest cells. Order counts do not add up, since an
-    order can reach into several cells. Its cells are brought together once, and its eight
-    roll-ups are then deduplicated in place rather than through a shuffle of eight copies.
+    Order counts do not add up, since an order can reach into several cells. So the lines are summed
+    by order and finest cell, an order's cells are brought together, and its eight roll-ups are
+    deduplicated in place. The sums ride along with the finest cells and are rolled up last.
     """
     counted = only(with_fact_columns(staging), IS_COUNTED).withColumns(
         {"sales_year": F.year("data_emissao"), "provincia": F.expr("ds_province")}
     )
-    lines, cell = with_category(counted, products), ["rolled_up", *_CUBE_BITS]
-    finest = lines.groupBy(*_CUBE_BITS).agg(
-        *(total(term).alias(name) for name, term in _CUBE_SUMS.items())
+    cell = ["rolled_up", *_CUBE_BITS]
+    sums = [total(name).alias(name) for name in _CUBE_SUMS]
+    finest = (
+        with_category(counted, products)
+        .groupBy("pedido", *_CUBE_BITS)
+        .agg(*(total(term).alias(name) for name, term in _CUBE_SUMS.items()))
     )
-    sums = _rolled_up(finest).groupBy(*cell).agg(*(total(name).alias(name) for name in _CUBE_SUMS))
-    orders = (
-        _rolled_up(lines.select("pedido", *_CUBE_BITS).distinct().repartition("pedido"))
-        .distinct()
+    cells = (
+        _rolled_up(finest.repartition("pedido"))
+        .groupBy("pedido", *cell)
+        .agg(*(F.expr(f"max(if(rolled_up = 0, {name}, NULL)) AS {name}") for name in _CUBE_SUMS))
         .groupBy(*cell)
-        .agg(F.count("pedido").alias("orders"))
+        .agg(F.count("pedido").alias("orders"), *sums)
     )
-    return lookup(sums, orders, cell).select(
-        *cell, "lines", "orders", "units", "revenue", "gross_profit"
+    return (
+        _rolled_up(cells.withColumnRenamed("rolled_up", "origin"))
+        .where("origin IN (0, rolled_up)")
+        .groupBy(*cell)
+        .agg(total("orders", "origin = rolled_up").alias("orders"), *sums)
+        .select(*cell, "lines", "orders", "units", "revenue", "gross_profit")
     )
 
 

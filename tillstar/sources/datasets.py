@@ -21,9 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stored.read() if stored.exists() else spark.read.parquet(table_path(data_dir, table))
 
 
-def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sales_raw``: the loaded order lines, each with a unique ``id_item``."""
-    return conform(read_table(spark, data_dir, "sales_raw"), STAGING_SCHEMA)
+def read_staging(spark: SparkSession, data_dir: str, table: str = "sales_raw") -> DataFrame:
+    """The loaded order lines, each with a unique ``id_item``."""
+    return conform(read_table(spark, data_dir, table), STAGING_SCHEMA)
 
 
 def read_restated(spark: SparkSession, data_dir: str) -> DataFrame:
