@@ -9,6 +9,7 @@ from pathlib import Path
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,10 +63,18 @@ def csv_text(*rows: list, line_end: str = "\n") -> str:
     return text.getvalue()
 
 
+def parquet_file(*lines: dict) -> bytes:
+    """The lines as a Parquet file, with whatever types their values suggest."""
+    content = io.BytesIO()
+    pq.write_table(pa.Table.from_pylist(lines), content)
+    return content.getvalue()
+
+
 def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
     """Add the files to the folder, creating it if absent."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)
 

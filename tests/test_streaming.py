@@ -1,5 +1,6 @@
 """The streaming jobs reach the batch result, however their input is split and they are stopped."""
 
+import re
 import shutil
 from datetime import datetime
 from functools import partial
@@ -18,7 +19,7 @@ from tillstar.registry import package_queries
 from tillstar.streaming.customers import LiveOrderSequence
 from tillstar.streaming.drop_folder import DropFolderImport
 from tillstar.streaming.products import LiveProducts
-from tillstar.streaming.sales import HourlyStoreSales
+from tillstar.streaming.sales import FactAppend, HourlyStoreSales
 from tillstar.streaming.visits import LiveVisits
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -93,11 +94,23 @@ def test_a_late_purchase_rewrites_only_the_positions_from_its_day_on(spark, tmp_
     assert_same(written.select("pos_pedido"), [(3,), (4,)])
 
 
+def test_repeats_are_dropped_without_streaming_state_or_python(spark, tmp_path):
+    feed = tmp_path / "feed"
+    for fresh in (2, 3):
+        send(feed, *[line(id_item=1)] * 100, line(id_item=fresh))
+    job = FactAppend(spark, feed, tmp_path, staging(spark, []), files_per_batch=1)
+    stream = job.start(interval=None)
+    stream.awaitTermination()
+    assert_same(job.read().select("id_item"), [(1,), (2,), (3,)])
+    assert [progress.stateOperators for progress in stream.recentProgress] == [[], []]
+    assert not re.search("Python|Arrow", stream._jsq.explainInternal(False))
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
     job = LiveProducts(spark, feed, tmp_path, staging(spark, [line(ds_category=None)]))
-    (stream,) = job.start("100 milliseconds")
+    stream = job.start("100 milliseconds")
     try:
         assert_same(job.read(), [("K1", "Não Informada", "same")])
         send(feed, line(ds_category="Bolsas"), line(cd_sku="K2", ds_category=None))
@@ -122,3 +135,13 @@ def test_dropped_files_are_loaded_exactly_once(spark, tmp_path):
         assert_same(log, brute_force.load_log(sheets))
     assert_same(job.staging.read(), brute_force.staging_table(sheets))
     assert_same(job.quarantine.read().select("file_name"), [("b.csv",), ("f.csv",)])
+
+
+def test_every_dropped_file_is_logged_whatever_its_name(spark, tmp_path):
+    readable, hidden = ["a.csv", "x [1].csv", "2025/a.csv"], ["_jan.csv", ".b.csv", "10:30.csv"]
+    files = dict.fromkeys(readable + hidden, csv_text(HEADER, cells()))
+    job = DropFolderImport(spark, write_files(tmp_path / "in", files), tmp_path)
+    expected = [(name, True, 1, 50) for name in readable] + [(name, False, 0, 0) for name in hidden]
+    for _ in range(2):
+        assert_same(job.catch_up(), expected)
+    assert_same(job.quarantine.read().select("file_name"), zip(hidden))

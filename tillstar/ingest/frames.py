@@ -18,8 +18,14 @@ from tillstar.ingest.staging import (
 from tillstar.operators.lineage import materialized
 from tillstar.operators.running import running
 from tillstar.schema import LINE_COLUMNS, STAGING_SCHEMA
+from tillstar.settings import SCANS_BY_BYTES, preferring
+from tillstar.sources.deliveries import ExtractFolder
+from tillstar.sources.folders import as_pattern
+from tillstar.sources.parquet_files import read_parquet_extracts
 from tillstar.sources.tables import StoredTable
 
+_PLACE = ("file_name", "row_no")
+
 
 def load_frame(
     extract: DataFrame,
@@ -35,22 +41,50 @@ def load_frame(
     The extract's other columns must be the 12 line columns. Rows stand or fall alone; a rejected
     one is quarantined with its values as text.
     """
-    cleaned = _clean_frame(bind_by_position(extract, order_by), time_formats)
-    with materialized(cleaned.select(order_by, "reason", "cells", *LINE_COLUMNS)) as rows:
-        rejects = rows.where("reason IS NOT NULL").select(order_by, "reason", "cells")
-        rejected = set_aside(rejects, quarantine, strict)
-        sound = rows.where("reason IS NULL").select(order_by, *LINE_COLUMNS)
-        lines = running(sound, [order_by], sums={"id_item": "1"})
-        return replace_staging(lines.select(*STAGING_SCHEMA.names), staging, rejected)
+    rows = bind_by_position(extract, order_by).selectExpr("*", "string(NULL) AS fault")
+    return _load_rows(rows, [order_by], staging, quarantine, strict, time_formats)
 
 
 def load_parquet_files(
-    folder: str, staging: Target, quarantine: StoredTable, **options
+    folder: str | ExtractFolder, staging: Target, quarantine: StoredTable, **options
+) -> LoadReport:
+    """``load_frame`` for Parquet files of one layout and any size, numbered by file and row."""
+    spark, folder = staging.spark, ExtractFolder.of(folder)
+    files = folder.scan(spark, spark.read.format("binaryFile"), "path")
+    first = files.agg(F.min("path")).first()[0]
+    layout = spark.read.parquet(as_pattern(first)).schema if first else LINE_SCHEMA
+    reader = spark.read.format("parquet").schema(layout)
+    read = folder.scan(spark, reader, "_metadata.row_index + 1 AS row_no", "*")
+    unread = folder.unread_files(files, if_empty="unreadable: the file is empty")
+    rows = bind_by_position(read, *_PLACE).unionByName(unread, allowMissingColumns=True)
+    return _load_rows(rows, _PLACE, staging, quarantine, **options)
+
+
+def load_mixed_parquet_files(
+    folder: str | ExtractFolder, staging: Target, quarantine: StoredTable, **options
+) -> LoadReport:
+    """``load_parquet_files`` for many layouts. A damaged or misshapen file is set aside whole."""
+    with preferring(staging.spark, SCANS_BY_BYTES):
+        rows = read_parquet_extracts(staging.spark, ExtractFolder.of(folder))
+        return _load_rows(rows, _PLACE, staging, quarantine, **options)
+
+
+def _load_rows(
+    extract: DataFrame,
+    place: Sequence[str],
+    staging: Target,
+    quarantine: StoredTable,
+    strict: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> LoadReport:
-    """``load_frame`` for Parquet files with just the line columns, numbered by file and row."""
-    place = "struct(_metadata.file_path, _metadata.row_index) AS row_id"
-    extract = staging.spark.read.parquet(str(folder)).selectExpr(place, "*")
-    return load_frame(extract, staging, quarantine, **options)
+    """Load the line columns in the order of ``place``. A row may come with a known ``fault``."""
+    cleaned = _clean_frame(extract, time_formats)
+    with materialized(cleaned.select(*place, "reason", "cells", *LINE_COLUMNS)) as rows:
+        rejects = rows.where("reason IS NOT NULL").select(*place, "reason", "cells")
+        rejected = set_aside(rejects, quarantine, strict)
+        sound = rows.where("reason IS NULL").select(*place, *LINE_COLUMNS)
+        lines = running(sound, place, sums={"id_item": "1"})
+        return replace_staging(lines.select(*STAGING_SCHEMA.names), staging, rejected)
 
 
 def _clean_frame(extract: DataFrame, time_formats: Sequence[str]) -> DataFrame:
@@ -68,6 +102,6 @@ def _clean_frame(extract: DataFrame, time_formats: Sequence[str]) -> DataFrame:
     texts = extract.withColumns(as_text | {"_infinite": reasons(infinite)})
     return (
         clean_lines(texts.withColumn("cells", F.array(*LINE_COLUMNS)), time_formats)
-        .withColumn("reason", F.coalesce("reason", "_infinite"))
+        .withColumn("reason", F.coalesce("fault", "reason", "_infinite"))
         .withColumn("cells", F.expr("if(reason IS NULL, NULL, cells)"))
     )

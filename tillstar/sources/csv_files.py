@@ -6,13 +6,17 @@ record exactly if an even number of quotes precedes it, and that number is the c
 line's block plus the totals of the blocks before it.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tillstar.sources.deliveries import file_rows, listed_files, source_file_name
+from tillstar.operators.joins import lookup
+from tillstar.sources.deliveries import ExtractFolder, file_rows
+
+# A record is put together in one task. Only stray quotes make a longer one; it rejects its file.
+MAX_RECORD_BYTES = 2**26
 
-_BYTE_ORDER_MARK = "x'EFBBBF'"
 _BLANK = r"line IN ('', '\r')"
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _CELLS = rf"""
@@ -25,26 +29,16 @@ _CELLS = rf"""
        split(record, ','))"""
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_files(spark: SparkSession, folder: ExtractFolder) -> DataFrame:
     """The CSV files of a folder as a delivery."""
-    return csv_delivery(csv_lines(spark.read, folder))
+    unread = folder.unread_files(folder.scan(spark, spark.read.format("binaryFile")))
+    return csv_delivery(csv_lines(spark, folder)).union(file_rows(unread, "fault"))
 
 
-def csv_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of a folder's files, as a batch or a stream, each with its file and block."""
-    return (
-        reader.schema("line string")
-        .text(str(folder), lineSep="\n")
-        .select(source_file_name(), F.expr("_metadata.file_block_start AS block"), "line")
-    )
-
-
-def files_without_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The names of the files that are empty, but for a byte-order mark at most."""
-    files = spark.read.format("binaryFile").load(str(folder))
-    longer = files.where("length <> 3").select(source_file_name())
-    other = files.where(f"length = 3 AND content <> {_BYTE_ORDER_MARK}").select(source_file_name())
-    return listed_files(files).join(longer.union(other), "file_name", "left_anti")
+def csv_lines(spark: SparkSession, folder: ExtractFolder, paths: Sequence[str] = ()) -> DataFrame:
+    """The lines of a folder's files, or of those at ``paths``, each with its file and block."""
+    reader = spark.read.format("text").schema("line string").option("lineSep", "\n")
+    return folder.scan(spark, reader, "_metadata.file_block_start AS block", "line", paths=paths)
 
 
 def csv_delivery(lines: DataFrame) -> DataFrame:
@@ -64,8 +58,13 @@ def csv_delivery(lines: DataFrame) -> DataFrame:
         .where(f"continues OR NOT {_BLANK}")
     )
     single = placed.where("NOT (continues OR is_continued)").select("file_name", "position", "line")
+    broken = placed.where("continues OR is_continued")
+    overlong = broken.groupBy("file_name", "position").agg(
+        F.expr(f"sum(octet_length(line) + 1) > {MAX_RECORD_BYTES} AS is_overlong")
+    )
+    overlong = overlong.where("is_overlong")
     joined = (
-        placed.where("continues OR is_continued")
+        lookup(broken, overlong, ["file_name", "position"], "left_anti")
         .groupBy("file_name", "position")
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(block, seq, line))).line, '\n')"))
     )
@@ -80,8 +79,8 @@ def csv_delivery(lines: DataFrame) -> DataFrame:
             "if(is_valid_utf8(record), NULL, 'not UTF-8 text') AS file_fault",
         )
     )
-    openings = blocks.where("records_before = 0")
-    return records.union(file_rows(openings, "if(unclosed, 'a quote stays open', NULL)"))
+    unclosed = file_rows(blocks.where("records_before = 0 AND unclosed"), "'a quote stays open'")
+    return records.union(unclosed).union(file_rows(overlong, "'quotes span too many lines'"))
 
 
 def _count_within_blocks(lines: DataFrame) -> DataFrame:

@@ -13,25 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schema import LINE_COLUMNS
 from tillstar.sources import xlsx
-from tillstar.sources.deliveries import (
-    DELIVERY_SCHEMA,
-    file_rows,
-    listed_files,
-    source_file_name,
-)
+from tillstar.sources.deliveries import DELIVERY_SCHEMA, ExtractFolder, file_rows
 
 ROWS_PER_BATCH = 10_000
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def read_workbooks(spark: SparkSession, folder: ExtractFolder) -> DataFrame:
     """The first sheet of every workbook in a folder, as a delivery.
 
     Row 1 is the header and empty rows are skipped. Sheets omit blank cells, so the width is
     judged for the sheet as a whole, by its last filled column.
     """
     width, time_column = len(LINE_COLUMNS), LINE_COLUMNS.index("ts_order")
+    names = ["file_name", "row_no", "position", "cells", "file_fault"]
     types = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.string()]
 
     def rows_of(name: str, content: bytes) -> Iterator[tuple]:
@@ -58,11 +54,6 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
             arrays = map(pa.array, zip(*chunk), types)
             yield pa.record_batch(dict(zip(names, arrays)))
 
-    files = spark.read.format("binaryFile").load(str(folder))
-    empty = listed_files(files).join(files.select(source_file_name()), "file_name", "left_anti")
-    unopened = file_rows(empty, "'unreadable: the file is empty'")
-    names = unopened.columns
-    # A scan packs the largest files into one task. Moving a file costs far less than decoding it.
-    contents = files.select(source_file_name(), "content")
-    spread = contents.repartition(max(files.rdd.getNumPartitions(), 1), "file_name")
-    return spread.mapInArrow(decode, DELIVERY_SCHEMA).union(unopened)
+    files = folder.scan(spark, spark.read.format("binaryFile"), "content")
+    unread = folder.unread_files(files, if_empty="unreadable: the file is empty")
+    return files.mapInArrow(decode, DELIVERY_SCHEMA).union(file_rows(unread, "fault"))

@@ -8,23 +8,36 @@ from tillstar.functions.numeric import money, total
 from tillstar.ingest.files import CheckedDelivery, checked
 from tillstar.operators.parallel import together
 from tillstar.schema import MONEY, STAGING_SCHEMA
-from tillstar.sources.csv_files import csv_delivery, csv_lines, files_without_lines
-from tillstar.sources.deliveries import file_rows
+from tillstar.sources.csv_files import csv_delivery, csv_lines
+from tillstar.sources.deliveries import ExtractFolder, file_rows
 from tillstar.sources.tables import StoredTable
 from tillstar.streaming.job import StreamingJob, append_once
 
+FILES_PER_BATCH = 10_000
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LOG_SCHEMA = f"file_name string, accepted boolean, rows_loaded bigint, price_sum {MONEY}"
+_REJECT_SCHEMA = "file_name string, row_no bigint, reason string, faults bigint"
 
 
 class DropFolderImport(StreamingJob):
     """Appends each sound file to ``staging`` once, and lists the others in ``quarantine``.
 
     Line ids continue from batch to batch without gaps. Files must appear complete, for instance
-    by being written under a name that starts with a dot and then renamed.
+    by being written elsewhere and then moved in.
     """
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, **options):
-        super().__init__(spark, source, folder, **options)
+    NAME = "drop_folder"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str | ExtractFolder,
+        folder: str,
+        files_per_batch: int = FILES_PER_BATCH,
+    ):
+        self.extracts = ExtractFolder.of(source)
+        super().__init__(spark, self.extracts.path, folder, files_per_batch)
         self.staging = StoredTable(spark, f"{folder}/sales_raw")
         self.quarantine = StoredTable(spark, f"{folder}/rejected_files")
         self.log = StoredTable(spark, f"{folder}/load_log")
@@ -33,22 +46,43 @@ class DropFolderImport(StreamingJob):
         """The load log: each file's verdict, its rows and their prices as a control total."""
         return self.log.read()
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
+    def catch_up(self) -> DataFrame:
+        """Process the files that have arrived, log those that no stream sees, return the log."""
+        super().catch_up()
+        self.log_unread_files()
+        return self.read()
+
+    def log_unread_files(self) -> None:
+        """Log the empty files, and set aside those whose names Spark hides. Stop the job first."""
+        unread = self.extracts.unread_files(self.log.read())
+        if unread.isEmpty():
+            return
+        with checked(file_rows(unread, "fault")) as delivery:
+            rejected = delivery.rejected_files().join(self.quarantine.read(), "file_name", "anti")
+            self.quarantine.append(rejected, **self.quarantine.version().notes)
+            self.log.append(_verdicts(delivery), **self.log.version().notes)
+
+    def _writer(self) -> DataStreamWriter:
         self.staging.create_if_absent(STAGING_SCHEMA)
+        self.quarantine.create_if_absent(_REJECT_SCHEMA)
         self.log.create_if_absent(_LOG_SCHEMA)
-        lines = csv_lines(self._reader(), self.source)
-        return {"drop_folder": lines.writeStream.foreachBatch(self._load)}
+        # The stream gives only the names. If one has brackets, Spark offers the others repeatedly.
+        reader = self._reader().format("binaryFile").schema(_FILE_SCHEMA)
+        files = self.extracts.scan(self.spark, reader, "path")
+        return self._each_batch(files, self.log, self._load)
 
-    def _load(self, lines: DataFrame, batch_no: int) -> None:
-        empty = files_without_lines(self.spark, self.source)
-        unlogged = file_rows(empty.join(self.log.read(), "file_name", "left_anti"))
-        with checked(unlogged.union(csv_delivery(lines))) as delivery:
+    def _load(self, files: DataFrame, batch_no: int) -> None:
+        # At most ``files_per_batch`` rows.
+        if not (paths := [file.path for file in files.collect()]):
+            return
+        lines = csv_lines(self.spark, self.extracts, paths)
+        with checked(file_rows(files).union(csv_delivery(lines))) as delivery:
             together(
                 self.spark,
                 lambda: self._append_lines(delivery, batch_no),
                 lambda: append_once(self.quarantine, delivery.rejected_files(), batch_no),
-                lambda: append_once(self.log, _verdicts(delivery), batch_no),
             )
+            self.log.append(_verdicts(delivery), batch=batch_no)
 
     def _append_lines(self, delivery: CheckedDelivery, batch_no: int) -> None:
         last_id = self.staging.version().notes.get("last_id", 0)
@@ -58,9 +92,9 @@ class DropFolderImport(StreamingJob):
 
 
 def _verdicts(delivery: CheckedDelivery) -> DataFrame:
-    accepted = "count(reason) = 0"
-    return delivery.rows.groupBy("file_name").agg(
-        F.expr(f"{accepted} AS accepted"),
-        F.expr(f"if({accepted}, count_if(position > 0), 0) AS rows_loaded"),
-        money(f"if({accepted}, coalesce(sum(vl_price), 0), 0)").alias("price_sum"),
+    return delivery.files.select(
+        "file_name",
+        F.expr("faults = 0 AS accepted"),
+        F.expr("if(faults = 0, size, 0) AS rows_loaded"),
+        money("if(faults = 0, price_sum, 0)").alias("price_sum"),
     )
