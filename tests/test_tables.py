@@ -5,13 +5,14 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.builders import line, staging
 from tests.compare import assert_same
 from tillstar.sources import folders
-from tillstar.sources.jdbc import DatabaseTable
-from tillstar.sources.tables import KeyedTable, PartitionedTable, StoredTable
+from tillstar.sources.jdbc import DatabaseTable, swap_statements
+from tillstar.sources.tables import KeyedTable, PartitionedTable, StoredTable, by_range
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -110,13 +111,56 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
     assert len(table.version().parts) == 2
 
 
+def test_untouched_partitions_are_neither_read_nor_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], by_range("id", 10), max_upserts=1)
+    table.replace(spark.range(-10, 30).selectExpr("id", "0 AS value"))
+    others = {file for file in table.read().inputFiles() if "partition=2" not in file}
+    for value in (1, 2, 3):
+        table.upsert(spark.range(25, 26).selectExpr("id", f"{value} AS value"))
+    matching = table.read_matching(spark.range(24, 26))
+    assert_same(matching, [(24, 0), (25, 3)])
+    assert others and others.isdisjoint(matching.inputFiles())
+    assert others < set(table.read().inputFiles()) and len(table.version().parts) == 5
+
+
+def test_an_exposed_table_follows_replacements_and_refuses_appends(spark, tmp_path):
+    table = StoredTable(spark, tmp_path / "it's a table")
+    for _ in range(2):
+        table.append(spark.range(1))
+    table.expose("exposed_numbers")
+    assert spark.table("exposed_numbers").count() == 2
+    StoredTable(spark.newSession(), table.path).replace(spark.range(5))
+    with pytest.raises(PySparkException, match="stopped"):
+        table.replace(failing_at_the_end(spark))
+    with pytest.raises(TypeError):
+        table.append(spark.range(1))
+    assert spark.table("exposed_numbers").count() == 5
+
+
+def test_mysql_swaps_both_names_in_one_statement():
+    assert swap_statements("jdbc:mysql://host/shop", "shop.draft", "shop.lines", True) == [
+        "RENAME TABLE shop.lines TO shop.draft_old, shop.draft TO shop.lines",
+        "DROP TABLE shop.draft_old",
+    ]
+    assert swap_statements("jdbc:postgresql://host/shop", "shop.draft", "shop.lines", False) == [
+        "ALTER TABLE shop.draft RENAME TO lines"
+    ]
+
+
+def test_only_an_unknown_table_counts_as_absent(database):
+    assert not database._exists("unheard_of")
+    with pytest.raises(Py4JJavaError):
+        database._exists("not a name")
+
+
 def test_database_round_trip_replaces_the_table(spark, database):
     awkward = [
         line(ds_store="São João ", cd_sku=None, vl_price="-99999999999999.9999"),
         line(cd_order="'; --", vl_cost=None, qt_returned_units=None),
+        line(cd_order="", ds_store="🙂" * 200),
     ]
     assert database.replace(staging(spark, [line()] * 5)) == 5
-    assert database.replace(staging(spark, awkward)) == 2
+    assert database.replace(staging(spark, awkward)) == len(awkward)
     assert_same(database.read(), staging(spark, awkward))
 
 

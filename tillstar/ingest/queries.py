@@ -1,7 +1,5 @@
 """Loads and checks of the extracts that a data folder holds as tables."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.ingest.files import load_sheet_rows
@@ -9,7 +7,7 @@ from tillstar.ingest.frames import load_frame, load_parquet_files
 from tillstar.ingest.inspection import profile_columns, validate_sheets
 from tillstar.sources.datasets import read_sheet_rows, read_table, table_path
 from tillstar.sources.folders import output_folder
-from tillstar.sources.jdbc import DatabaseTable
+from tillstar.sources.jdbc import DatabaseTable, in_process_url
 from tillstar.sources.tables import StoredTable
 
 
@@ -42,9 +40,7 @@ def extract_to_database(
     Without ``staging``, an in-memory Derby database stands in. Only its own process sees that
     one, so on a cluster the caller must name a database that the executors can reach.
     """
-    if staging is None:
-        database = uuid.uuid5(uuid.NAMESPACE_URL, str(data_dir)).hex
-        staging = DatabaseTable(spark, f"jdbc:derby:memory:{database};create=true", "sales_raw")
+    staging = staging or DatabaseTable(spark, in_process_url(data_dir), "sales_raw")
     quarantine = StoredTable(spark, f"{output_folder(spark, output_dir)}/rejected_files")
     load_sheet_rows(read_sheet_rows(spark, data_dir), staging, quarantine)
     return staging.read()
