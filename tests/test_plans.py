@@ -3,24 +3,41 @@
 import random
 import shutil
 from dataclasses import replace
+from decimal import localcontext
+from functools import partial
+from operator import itemgetter
 
+import pyarrow as pa
 import pytest
-
-from tests.builders import HEADER, cells, line, staging, staging_rows, workbook, write_files
-from tests.compare import assert_same, records, run_sql
+from pyspark.sql import DataFrame
+
+from tests.builders import (
+    HEADER,
+    cells,
+    csv_text,
+    line,
+    staging,
+    staging_rows,
+    workbook,
+    write_files,
+)
+from tests.compare import assert_same, records, rows, run_sql
 from tests.odd_data import write_tables
 from tests.stops import Stopped, rerun_until_done, stop_after_commits
 from tillstar.definitions import definition
+from tillstar.ingest.files import load_csv_files
+from tillstar.model.fact import fact_sales
 from tillstar.model.tables import MODEL_TABLES, ModelRules
 from tillstar.plans import queries, star_schema
 from tillstar.plans.changes import CustomerTotals, MergedStaging, MergeReport
 from tillstar.plans.label_history import LabelHistory
+from tillstar.plans.live_model import LiveModel
 from tillstar.plans.restatement import MonthlySales
 from tillstar.plans.star_schema import ReconciliationError, StarSchema, build_from_workbooks
-from tillstar.plans.views import describe_views, publish_views
+from tillstar.plans.views import describe_views, publish_data_folder
 from tillstar.schema import CHANGE_SCHEMA, SchemaError
 from tillstar.sources.datasets import read_changes, read_staging
-from tillstar.sources.tables import CatalogTable, StoredTable
+from tillstar.sources.tables import StoredTable
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -44,6 +61,10 @@ def distinct_lines(count: int) -> list[dict]:
     return [line(cd_customer=f"{n}", ds_store=f"{n}", cd_sku=f"{n}") for n in range(count)]
 
 
+def last_written(table: StoredTable) -> DataFrame:
+    return table.spark.read.parquet(f"{table.path}/{table.version().parts[-1].partition('/')[0]}")
+
+
 def changes(spark, *entries: tuple):
     logged = [
         line(change_id=change_id, change_type=kind, id_item=id_item, cd_customer=customer)
@@ -118,26 +139,95 @@ def test_workbooks_become_tables_that_sql_can_join(spark, tmp_path):
     assert_same(spark.newSession().table("retail.dim_customer"), [("1", "Recorrente", 1)])
 
 
-def test_views_follow_each_load_into_a_catalog_table(spark, tmp_path):
-    table = CatalogTable(spark, tmp_path / "staging table", "followed_lines")
-    table.replace(staging(spark, distinct_lines(1)))
-    publish_views(spark, table.name)
-    for count in (2, 3):
-        table.replace(staging(spark, distinct_lines(count)))
-        assert_same(describe_views(spark).select("row_count"), [(count,)] * 6)
+def test_views_follow_each_load_without_being_published_again(spark, tmp_path):
+    def load(count: int) -> None:
+        sheet = csv_text(HEADER, *(one.values() for one in distinct_lines(count)))
+        targets = (StoredTable(spark, tmp_path / name) for name in ("sales_raw", "rejected"))
+        load_csv_files(write_files(tmp_path / f"in {count}", {"a.csv": sheet}), *targets)
 
+    load(1)
+    assert_same(queries.publish_sql_views(spark, tmp_path).select("row_count"), [(1,)] * 6)
+    load(3)
+    assert_same(describe_views(spark).select("row_count"), [(3,)] * 6)
 
-def test_views_follow_replaced_files_after_a_refresh(spark, tmp_path):
+
+def test_views_follow_files_that_another_program_replaces(spark, tmp_path):
     data = write_tables(tmp_path / "data", sales_raw=staging_rows(distinct_lines(1)))
     for _ in range(2):
         queries.publish_sql_views(spark, data)
     for count in (2, 3):
         newer = write_tables(tmp_path / "newer", sales_raw=staging_rows(distinct_lines(count)))
         shutil.copy(f"{newer}/sales_raw.parquet", data)
-        spark.sql("REFRESH TABLE sales_raw")
         assert_same(describe_views(spark).select("row_count"), [(count,)] * 6)
 
 
+def test_lasting_views_show_a_later_load_to_another_session(spark, data_dirs, tmp_path):
+    table, lines = StoredTable(spark, tmp_path / "sales_raw"), read_staging(spark, data_dirs["odd"])
+    table.replace(staging(spark, distinct_lines(1)))
+    publish_data_folder(spark, tmp_path, schema="lasting")
+    table.replace(lines)
+    for model in MODEL_TABLES:
+        view = spark.newSession().table(f"lasting.{model.name}")
+        assert_same(view, run_sql(definition(f"model.{model.name}"), data_dirs["odd"]))
+        built = model.build(fact_sales(lines) if model.source else lines, ModelRules())
+        assert view.dtypes == built.dtypes
+
+
+@pytest.mark.parametrize("data, output", [("odd", "stopping"), ("empty", "plain")])
+def test_applied_changes_equal_a_rebuild(spark, data_dirs, tmp_path, data, output):
+    before = data_dirs[data]
+    merged = records(run_sql(definition("plans.staging_merge_changes"), before))
+    after = write_tables(tmp_path / "merged", sales_raw=merged)
+    job = partial(queries.star_schema_apply_changes, spark, before, tmp_path / output)
+    summary = {row[0]: row[1:5] for row in rows(rerun_until_done(job)[0])}
+    for name, table in LiveModel(spark, f"{tmp_path}/{output}/live").tables.items():
+        first, last = (run_sql(definition(f"model.{name}"), folder) for folder in (before, after))
+        assert_same(table.read(), last)
+        key = itemgetter(*table.key)
+        old, new = ({key(row): row for row in records(state)} for state in (first, last))
+        updated = sum(old.get(key, row) != row for key, row in new.items())
+        assert summary[name] == (len(new), len(new.keys() - old), updated, len(old.keys() - new))
+
+
+def test_an_orders_credit_moves_to_a_customer_whose_lines_did_not_change(spark, tmp_path):
+    lines = staging(spark, [*distinct_lines(2), line(cd_order="B", cd_customer="apart")])
+    merged, model = MergedStaging(spark, tmp_path / "lines"), LiveModel(spark, tmp_path)
+    for table in (merged, model):
+        table.start_from(lines)
+    merged.merge(changes(spark, (1, "D", 1, None)), before_commit=model.follow)
+    profile = model.tables["customer_profile"]
+    credited = profile.read().select("codigo_cliente", "nro_pedidos_sem_desconto")
+    assert_same(credited, [("1", 1), ("apart", 1)])
+    assert_same(last_written(profile).select("codigo_cliente"), [("0",), ("1",)])
+    totals = model.checked_summary().where("control_total IS NOT NULL")
+    assert_same(
+        totals,
+        [
+            ("fact_sales", 2, 0, 0, 1, 100),
+            ("order_sequence", 2, 0, 0, 1, 0),
+            ("customer_profile", 2, 0, 1, 1, 0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("data", ["odd", "empty"])
+def test_the_reporting_database_holds_every_value_of_the_model(spark, data_dirs, tmp_path, data):
+    lines = run_sql(definition("ingest.extract_to_database"), data_dirs[data])
+    loaded = write_tables(tmp_path, sales_raw=records(lines))
+    tables = {t.name: run_sql(definition(f"model.{t.name}"), loaded) for t in MODEL_TABLES}
+    types = ["BIGINT", *["VARCHAR(200)"] * 7, *["DECIMAL(18,4)"] * 3, *["INTEGER"] * 2]
+    expected = []
+    for name, table in (tables | {"staging": lines}).items():
+        for no, field in enumerate(table.schema):
+            filled = table[no].drop_null().to_pylist()
+            declared = (types[no], no == 0) if name == "staging" else (None, None)
+            is_number = pa.types.is_integer(field.type) or pa.types.is_decimal(field.type)
+            with localcontext(prec=38):
+                figures = len(filled), len(set(filled)), sum(filled) if is_number else None
+            expected.append((name, field.name, no + 1, *declared, len(table), *figures))
+    assert_same(queries.database_model_publish(spark, data_dirs[data]), expected)
+
+
 def test_a_restatement_touches_only_its_months(spark, tmp_path):
     sales = MonthlySales(spark, tmp_path)
     sales.load(staging(spark, [line(ts_order=day) for day in ("2024-01-31", "2024-02-01", None)]))
@@ -177,8 +267,7 @@ def test_only_the_touched_customers_are_written(spark, tmp_path):
         table.start_from(staging(spark, distinct_lines(3)))
     merged.merge(changes(spark, (1, "U", 1, "1")), before_commit=totals.follow)
     assert_same(totals.read().select("codigo_cliente", "lines"), [("1", 2), ("2", 1)])
-    written = spark.read.parquet(f"{totals.table.path}/{totals.table.version().parts[-1]}")
-    assert_same(written.select("codigo_cliente"), [("0",), ("1",)])
+    assert_same(last_written(totals.table).select("codigo_cliente"), [("0",), ("1",)])
 
 
 def test_history_takes_each_year_once_and_in_order(spark, tmp_path):

@@ -12,17 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import registry
 from tillstar.ingest.files import load_csv_files, load_workbooks
-from tillstar.ingest.frames import load_parquet_files
+from tillstar.ingest.frames import load_mixed_parquet_files, load_parquet_files
 from tillstar.ingest.staging import LoadRefused, Target
 from tillstar.model.spellings import fold_keys
 from tillstar.model.tables import ModelRules
+from tillstar.operators.lineage import materialize
 from tillstar.plans.star_schema import ReconciliationError, StarSchema
+from tillstar.plans.views import publish_data_folder
 from tillstar.schema import SchemaError
 from tillstar.sources.datasets import read_staging
 from tillstar.sources.jdbc import DatabaseTable
 from tillstar.sources.tables import StoredTable
 
-LOADERS = {"xlsx": load_workbooks, "csv": load_csv_files, "parquet": load_parquet_files}
+LOADERS = {
+    "xlsx": load_workbooks,
+    "csv": load_csv_files,
+    "parquet": load_parquet_files,
+    "mixed-parquet": load_mixed_parquet_files,
+}
 # Failures that the user can put right, and that are therefore reported without a traceback.
 REFUSALS = (AnalysisException, FileNotFoundError, LoadRefused, ReconciliationError, SchemaError)
 
@@ -55,15 +62,19 @@ def build(options: argparse.Namespace) -> None:
     """Write, reconcile and release the six model tables."""
     spark = _session()
     if options.database:
-        staging = _staging_table(spark, options).read()
+        staging = materialize(_staging_table(spark, options).read())
     else:
         staging = read_staging(spark, options.folder)
-    rules = ModelRules(options.anchor_year, tuple(options.horizons), options.discount_threshold)
-    star = StarSchema(spark, options.folder)
+    star, rules = StarSchema(spark, options.folder), _rules(options)
     star.build(fold_keys(staging) if options.fold_keys else staging, rules).show(truncate=False)
     star.publish(options.schema)
 
 
+def views(options: argparse.Namespace) -> None:
+    """Publish the model as lasting views that show each later load without a build."""
+    publish_data_folder(_session(), options.folder, _rules(options), options.schema)
+
+
 def sql(options: argparse.Namespace) -> None:
     """Query the released model tables in Spark SQL."""
     spark = _session()
@@ -93,6 +104,10 @@ def _session() -> SparkSession:
     return SparkSession.builder.appName("tillstar").getOrCreate()
 
 
+def _rules(options: argparse.Namespace) -> ModelRules:
+    return ModelRules(options.anchor_year, tuple(options.horizons), options.discount_threshold)
+
+
 def _staging_table(spark: SparkSession, options: argparse.Namespace) -> Target:
     if not options.database:
         return StoredTable(spark, f"{options.folder}/sales_raw")
@@ -117,12 +132,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     loading, building = command("load", load), command("build", build)
-    querying, running = command("sql", sql), command("run", run)
+    viewing, querying, running = command("views", views), command("sql", sql), command("run", run)
     command("list", list_queries)
-    for each in (loading, building, querying, running):
+    for each in (loading, building, viewing, querying, running):
         each.add_argument("folder", help="the data folder")
     for each in (loading, building):
         each.add_argument("--database", type=Path, help="JSON file of JDBC options for staging")
+    for each in (building, viewing):
+        each.add_argument("--anchor-year", type=int, default=ModelRules.anchor_year)
+        each.add_argument("--horizons", type=int, nargs="+", default=ModelRules.horizons)
+        each.add_argument("--discount-threshold", type=float, default=ModelRules.discount_threshold)
     for each in (querying, running):
         each.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
         each.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
@@ -131,11 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--format", choices=LOADERS, default="xlsx")
     loading.add_argument("--strict", action="store_true", help="load nothing if anything is faulty")
     loading.add_argument("--time-format", action="append", default=[], help="such as dd/MM/yyyy")
-    building.add_argument("--anchor-year", type=int, default=ModelRules.anchor_year)
-    building.add_argument("--horizons", type=int, nargs="+", default=ModelRules.horizons)
-    building.add_argument("--discount-threshold", type=float, default=ModelRules.discount_threshold)
     building.add_argument("--fold-keys", action="store_true", help="ignore case and accents")
     building.add_argument("--schema", help="the catalog schema to publish the tables in")
+    viewing.add_argument("schema", help="the catalog schema to publish the views in")
     querying.add_argument("statement")
     running.add_argument("query")
     running.add_argument("--output-dir", help="where a job keeps its tables, and resumes")

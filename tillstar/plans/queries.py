@@ -6,15 +6,20 @@ starts afresh under the cluster's shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.ingest.queries import extract_to_database
 from tillstar.model import queries as model
+from tillstar.operators.lineage import materialize
 from tillstar.operators.parallel import together
 from tillstar.plans import restatement
 from tillstar.plans.changes import CustomerTotals, MergedStaging
+from tillstar.plans.database import describe_columns, publish_model
 from tillstar.plans.label_history import LabelHistory
+from tillstar.plans.live_model import LiveModel
 from tillstar.plans.star_schema import StarSchema
-from tillstar.plans.views import describe_views, publish_views
+from tillstar.plans.views import describe_views, publish_data_folder
 from tillstar.sources.datasets import read_changes, read_restated, read_staging
 from tillstar.sources.folders import output_folder
+from tillstar.sources.jdbc import DatabaseTable, in_process_url
 
 HISTORY_YEARS = range(2022, 2026)
 
@@ -22,10 +27,9 @@ HISTORY_YEARS = range(2022, 2026)
 def publish_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the model views over the staging table, copying nothing, and measure them in SQL.
 
-    When its files have been replaced, ``REFRESH TABLE sales_raw`` brings all six views up to date.
+    The views show each later load of the staging table without being published again.
     """
-    read_staging(spark, data_dir).createOrReplaceTempView("sales_raw")
-    publish_views(spark, "sales_raw")
+    publish_data_folder(spark, data_dir)
     return describe_views(spark)
 
 
@@ -36,6 +40,33 @@ def star_schema_build(
     return StarSchema(spark, output_folder(spark, output_dir)).build(read_staging(spark, data_dir))
 
 
+def star_schema_apply_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the model, bring it up to date from the change log, and report what changed."""
+    output, lines = f"{output_folder(spark, output_dir)}/live", read_staging(spark, data_dir)
+    staging, tables = MergedStaging(spark, f"{output}/sales_merged"), LiveModel(spark, output)
+    together(spark, lambda: staging.start_from(lines), lambda: tables.start_from(lines))
+    staging.merge(read_changes(spark, data_dir), before_commit=tables.follow)
+    return tables.checked_summary()
+
+
+def database_model_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    staging: DatabaseTable | None = None,
+) -> DataFrame:
+    """Set up a reporting database from ``extract_rows``, and check each column as read back.
+
+    The model tables are put beside ``staging``. Without one, an in-memory Derby database stands in.
+    Only its own process sees that one, so on a cluster the caller must name a database.
+    """
+    staging = staging or DatabaseTable(spark, in_process_url(f"reports of {data_dir}"), "staging")
+    extract_to_database(spark, data_dir, output_dir, staging)
+    return materialize(describe_columns([staging, *publish_model(staging)], declared=staging))
+
+
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the restated extract would add to or remove from the months it covers."""
     return restatement.restatement_diff(
@@ -69,9 +100,9 @@ def customer_totals_incremental(
 ) -> DataFrame:
     """Store the customers' totals, then correct those that the change log touches."""
     output, lines = output_folder(spark, output_dir), read_staging(spark, data_dir)
-    staging = MergedStaging(spark, f"{output}/customer_lines")
+    staging = MergedStaging(spark, f"{output}/changed_lines", base=lines)
     totals = CustomerTotals(spark, f"{output}/customer_totals")
-    together(spark, lambda: staging.start_from(lines), lambda: totals.start_from(lines))
+    totals.start_from(lines)
     staging.merge(read_changes(spark, data_dir), before_commit=totals.follow)
     return totals.read()
 

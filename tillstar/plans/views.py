@@ -1,24 +1,54 @@
 """The model as SQL views, for analysts and reporting tools."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.model.tables import MODEL_TABLES, ModelRules
 from tillstar.schema import STAGING_SCHEMA, conform
+from tillstar.sources.catalog import files_as_table
+from tillstar.sources.datasets import table_path
+from tillstar.sources.folders import qualified
+from tillstar.sources.tables import StoredTable
 
 
 def publish_views(
-    spark: SparkSession, staging_table: str, rules: ModelRules = ModelRules()
+    spark: SparkSession,
+    staging_table: str,
+    rules: ModelRules = ModelRules(),
+    schema: str | None = None,
 ) -> None:
-    """Define the six model views over a staging table in the catalog, replacing earlier ones.
+    """Define the six model views over a staging table that SQL can name, replacing earlier ones.
 
-    The views store no rows. They show a load into a ``CatalogTable`` at once, and files that
-    another program has replaced as soon as the staging table gets a ``REFRESH TABLE``. The order
-    sequence spreads out the customers who are hot now; publish again if others become so.
+    In a catalog ``schema`` they outlast the session; without one they are temporary. A view stores
+    only its query, in which nothing depends on the rows that staging holds now.
     """
-    staging = conform(spark.table(staging_table), STAGING_SCHEMA)
+    conform(spark.table(staging_table), STAGING_SCHEMA)
+    kind, prefix = ("VIEW", f"{schema}.") if schema else ("TEMPORARY VIEW", "")
+    if schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     for table in MODEL_TABLES:
-        source = spark.table(table.source) if table.source else staging
-        table.build(source, rules).createOrReplaceTempView(table.name)
+        query = table.query(prefix + table.source if table.source else staging_table, rules)
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{table.name} AS {query}")
+
+
+def publish_data_folder(
+    spark: SparkSession, data_dir: str, rules: ModelRules = ModelRules(), schema: str | None = None
+) -> None:
+    """``publish_views`` over the ``sales_raw`` of a data folder.
+
+    Each later load into it shows in the views as soon as it is complete, in every session.
+    """
+    stored = StoredTable(spark, f"{data_dir}/sales_raw")
+    name = files_as_table(spark, table_path(data_dir, "sales_raw"))
+    if stored.exists():
+        # The name tells the staging tables of several data folders apart.
+        folder_id = uuid.uuid5(uuid.NAMESPACE_URL, qualified(spark, stored.path)).hex[:12]
+        home = schema or spark.catalog.currentDatabase()
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {home}")
+        name = f"{home}.sales_raw_{folder_id}"
+        stored.expose(name)
+    publish_views(spark, name, rules, schema)
 
 
 def describe_views(spark: SparkSession) -> DataFrame:
