@@ -40,11 +40,15 @@ def in_order(tuples: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable) -> None:
-    """Both have the same rows, as often, and the same column names if ``expected`` has any."""
+    """Both have the same rows, as often, and the same columns if ``expected`` has any.
+
+    Columns agree in name and kind of type. SQL widens numbers freely, so widths may differ.
+    """
     actual = _table(actual)
     if isinstance(expected, (DataFrame, pa.Table)):
         expected = _table(expected)
         assert actual.column_names == expected.column_names
+        assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
         actual, expected = _without(actual, expected), rows(_without(expected, actual))
     found, wanted = rows(actual), in_order(expected)
     for one, other in zip_longest(found, wanted, fillvalue=()):
@@ -55,6 +59,12 @@ def _table(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
 
+def _kind(data_type: pa.DataType) -> str:
+    if pa.types.is_integer(data_type) or pa.types.is_decimal(data_type):
+        return f"exact to {getattr(data_type, 'scale', 0)} places"
+    return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
+
+
 def _without(one: pa.Table, other: pa.Table) -> pa.Table:
     """The rows that have no exact twin, and so need a closer look."""
     with duckdb.connect() as database:

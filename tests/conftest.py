@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the samples of each size, ``odd`` rows, and ``empty`` tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     samples, built = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("data")
     return {size: str(samples / size) for size in ("sf0.001", "sf0.01", "sf0.1")} | {
         "odd": write_tables(built / "odd", **odd_tables()),
