@@ -17,7 +17,7 @@ from tillstar.ingest.staging import (
 )
 from tillstar.operators.lineage import materialized
 from tillstar.operators.running import running
-from tillstar.schema import LINE_COLUMNS, STAGING_SCHEMA
+from tillstar.schema import LINE_COLUMNS, LINE_SCHEMA, STAGING_SCHEMA
 from tillstar.settings import SCANS_BY_BYTES, preferring
 from tillstar.sources.deliveries import ExtractFolder
 from tillstar.sources.folders import as_pattern
