@@ -4,11 +4,12 @@ The ids and decoded texts equal those of the ``tokenizers`` library without adde
 truncation or padding. Rows are encoded where they are read; nothing is shuffled.
 """
 
+import codecs
 import json
 import re
 from array import array
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +19,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillstar.llm.expressions import quoted, text_or_empty
-from tillstar.llm.tasks import lists_of, over_slices, per_worker, read_tokenizer
-
-# Each worker remembers the ids of so many recent words, of up to so many characters.
-CACHED_WORDS = 2**18
-CACHED_LENGTH = 64
+from tillstar.llm.tasks import WordCache, lists_of, over_slices, per_worker, read_tokenizer
 
 # A vocabulary spells visible bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_SPELLING = {byte: 0x100 + no for no, byte in enumerate(sorted({*range(0x100)} - _VISIBLE))}
+_INVISIBLE = sorted({*range(0x100)} - _VISIBLE)
+_ALPHABET = "".join(chr(b if b in _VISIBLE else 0x100 + _INVISIBLE.index(b)) for b in range(0x100))
 # Latin letters and then punctuation: most words, and the same in every version of Unicode.
 _PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
 _WORD_START = re.compile(r"(?= \S)")
+# Taken word by word, this must give the same ids as when the library splits it.
+_PROBE = "An  Éclair?! isn't\n 1,5"
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -85,19 +85,20 @@ def merge(symbols: list[int], ranks: list[dict[int, int]], merged: list[int]) ->
     """Apply the merges, lowest rank first and then leftmost first, in n log n steps.
 
     ``ranks[left][right]`` is a pair's rank and ``merged[rank]`` its id. The symbols form a doubly
-    linked list. A queue entry is not removed when a neighbouring merge spoils it, but skipped
-    once it turns out to be stale. The symbol -1, which has no merges, marks gaps and both ends.
+    linked list, in which -1, a symbol without merges, marks gaps and both ends. A queue entry is a
+    rank and a place in one number. It is not removed when a neighbouring merge spoils it, but
+    skipped once it turns out to be stale.
     """
-    symbols = [*symbols, -1]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+    size = len(symbols) + 1
     queue = [
-        (rank, at)
-        for at in range(len(symbols) - 2)
-        if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
+        ranks[left][right] * size + at
+        for at, (left, right) in enumerate(pairwise(symbols))
+        if right in ranks[left]
     ]
     heapify(queue)
+    symbols, before, after = [*symbols, -1], [*range(-1, size)], [*range(1, size + 1)]
     while queue:
-        rank, at = heappop(queue)
+        rank, at = divmod(heappop(queue), size)
         gone = after[at]
         if ranks[symbols[at]].get(symbols[gone]) != rank:
             continue
@@ -106,9 +107,9 @@ def merge(symbols: list[int], ranks: list[dict[int, int]], merged: list[int]) ->
         left, right = before[at], after[gone]
         after[at], before[right] = right, at
         if (rank := ranks[symbols[left]].get(symbol)) is not None:
-            heappush(queue, (rank, left))
+            heappush(queue, rank * size + left)
         if (rank := ranks[symbol].get(symbols[right])) is not None:
-            heappush(queue, (rank, at))
+            heappush(queue, rank * size + at)
     return [symbol for symbol in symbols if symbol >= 0]
 
 
@@ -116,7 +117,7 @@ class Codec:
     """One worker's tables and caches. Ids travel packed as 32-bit integers, which join fast."""
 
     def __init__(self, definition: str):
-        spec, library = json.loads(definition), Tokenizer.from_str(definition)
+        spec = json.loads(definition)
         self._ids = ids = spec["model"]["vocab"]
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.size = max([*ids.values(), *self._specials.values()]) + 1
@@ -131,19 +132,19 @@ class Codec:
             self._merged.append(ids[left + right])
 
         # The library normalizes and splits unusual words, so its own Unicode tables decide.
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        library = Tokenizer.from_str(json.dumps(spec | no_model))
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._split = library.pre_tokenizer.pre_tokenize_str
         self._fold = str.lower if self._normalize("A") == "a" else str
         self._drops_spaces = not self._pieces(" ")
-        probe = "Éclair?!" if self._drops_spaces else " Éclair?!"
-        if self._pieces(f"a {probe.strip()}") != ["a", *self._plain_pieces(probe)]:
+        self._cache = WordCache(self._word_ids)
+        if self.encode_ordinary(_PROBE) != b"".join(map(self._piece_ids, self._pieces(_PROBE))):
             raise ValueError("only tokenizers that split at spaces and punctuation are supported")
-        self._cached_word = lru_cache(CACHED_WORDS)(self._word_ids)
-        self._cached_piece = lru_cache(CACHED_WORDS)(self._piece_ids)
 
         # Without a decoder, the library shows the vocabulary's strings with spaces between them.
         self._separator = b"" if spec["decoder"] else b" "
-        unspell = {spelled: byte for byte, spelled in _SPELLING.items()}
+        unspell = {ord(spelled): byte for byte, spelled in enumerate(_ALPHABET)}
         strings = {no: token.encode() for token, no in (ids | self._specials).items()}
         if spec["decoder"]:
             spelled = ids.keys() - self._specials.keys()
@@ -164,8 +165,7 @@ class Codec:
     def encode_ordinary(self, text: str) -> bytes:
         """A text's packed ids, with the strings of special tokens taken as ordinary text."""
         words = text.split(" ") if self._drops_spaces else _WORD_START.split(text)
-        cached, fresh = self._cached_word, self._word_ids
-        return b"".join([cached(w) if len(w) <= CACHED_LENGTH else fresh(w) for w in words])
+        return self._cache.joined(words)
 
     def decode_all(self, ids: pa.ListArray) -> pa.Array:
         """Each list's vocabulary strings, concatenated."""
@@ -177,18 +177,15 @@ class Codec:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
     def _word_ids(self, word: str) -> bytes:
-        piece_ids = self._cached_piece if len(word) <= CACHED_LENGTH else self._piece_ids
-        return b"".join(map(piece_ids, self._plain_pieces(word) or self._pieces(word)))
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return b"".join(map(self._piece_ids, self._pieces(word)))
+        if (letters := self._fold(plain[1])) != word:
+            return self._cache[letters] + self._cache[plain[2]]
+        return self._piece_ids(codecs.charmap_decode(word.encode(), "strict", _ALPHABET)[0])
 
     def _pieces(self, word: str) -> list[str]:
         return [piece for piece, _ in self._split(self._normalize(word))]
 
-    def _plain_pieces(self, word: str) -> list[str]:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return []
-        letters = self._fold(plain[1]).encode().decode("latin-1").translate(_SPELLING)
-        return [letters, plain[2]] if plain[2] else [letters]
-
     def _piece_ids(self, piece: str) -> bytes:
         symbols = list(map(self._ids.__getitem__, [*piece[:-1], piece[-1] + self._word_end]))
         return array("i", merge(symbols, self._ranks, self._merged)).tobytes()

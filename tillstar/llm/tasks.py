@@ -1,7 +1,7 @@
 """Helpers for the Python that runs inside Spark's tasks."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import TypeVar
 
@@ -15,6 +15,9 @@ Built = TypeVar("Built")
 
 # What a task works on at a time, in bytes or list elements, beside at most one longer value.
 SLICE_SIZE = 2**19
+# A worker remembers its results for so many words, in about 150 MB, if they are this short.
+CACHED_WORDS = 1_000_000
+CACHED_LENGTH = 64
 
 
 def read_tokenizer(path: str) -> bytes:
@@ -73,6 +76,29 @@ def lists_of(values, sizes) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+class WordCache(dict):
+    """Results by word, computed on first use. When it is full, it forgets its newer half.
+
+    Common words are met early, so they stay without the cost of tracking each use.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self._compute = compute
+
+    def __missing__(self, word: str) -> bytes:
+        result = self._compute(word)
+        if len(self) >= CACHED_WORDS:
+            for _ in range(CACHED_WORDS // 2):
+                self.popitem()
+        if len(word) <= CACHED_LENGTH:
+            self[word] = result
+        return result
+
+    def joined(self, words: Iterable[str]) -> bytes:
+        """The words' results, one after another."""
+        return b"".join(map(self.__getitem__, words))
+
+
 class Forest:
     """Union-find over the rows of one task, so that it emits a link per row instead of per pair."""
 
