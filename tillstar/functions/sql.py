@@ -16,5 +16,8 @@ def select_list(columns: Mapping[str, Column]) -> str:
 
 
 def run_on(rows: DataFrame, statement: Callable[..., str], *arguments) -> DataFrame:
-    """Apply a function that gives a query over a table's name to a DataFrame instead."""
+    """Apply a function that gives a query over a table's name to a DataFrame instead.
+
+    Spark uncaches what its passing view was made of, so that is a copy of the caller's plan.
+    """
     return rows.sparkSession.sql(statement("{rows}", *arguments), rows=rows.where("true"))

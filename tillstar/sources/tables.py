@@ -7,6 +7,7 @@ readers of the previous version are never disturbed. A table has one writer at a
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections import Counter
@@ -160,6 +161,10 @@ class PartitionedTable(StoredTable):
         super().__init__(spark, path)
         self.partition_by = partition_by
 
+    def expose(self, name: str) -> None:
+        """Refused, because a catalog entry can point at one folder only."""
+        raise TypeError(f"{self.path} is partitioned, and cannot be entered as {name}")
+
     def replace_partitions(self, rows: DataFrame, **notes) -> int:
         """Replace, all at once, the partitions that ``rows`` has values for; keep the others."""
         current = self.version()
@@ -243,6 +248,12 @@ class KeyedTable(PartitionedTable):
         version = self._existing(number)
         return self._overlaid(version, version.parts)
 
+    def read_partitions(self, first: int, last: float = math.inf) -> DataFrame:
+        """The current rows of the partitions with these numbers and those between."""
+        version = self._existing()
+        parts = [part for part in version.parts if first <= int(_partition_of(part)) <= last]
+        return self._overlaid(version, parts)
+
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted``.
 
@@ -287,7 +298,7 @@ class KeyedTable(PartitionedTable):
 
 
 def _partition_of(part: str) -> str:
-    return part.partition("/partition=")[2]
+    return part.split("/partition=")[1]
 
 
 def _stamped(rows: DataFrame, number: int, deleted: bool) -> DataFrame:

@@ -15,7 +15,7 @@ class LiveProducts(StreamingJob):
     """Adds new products and updates the categories that a till line overtakes.
 
     A missing category is stored as null, so that the default label never competes with a real
-    one. Repeated lines change nothing, so the stream needs no state.
+    one. Repeated lines change nothing, so no ids need be kept.
     """
 
     NAME = "products"

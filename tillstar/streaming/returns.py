@@ -16,7 +16,7 @@ from tillstar.model.fact import (
     only,
 )
 from tillstar.operators.joins import tiled_join
-from tillstar.sources.tables import StoredTable
+from tillstar.sources.tables import KeyedTable, StoredTable, by_range
 from tillstar.streaming.job import StreamingJob, append_once
 
 RETURN_WINDOW_DAYS = 30
@@ -80,7 +80,8 @@ class LiveReturnPairs(StreamingJob):
     ):
         super().__init__(spark, source, folder, **options)
         self.window_seconds = window_days * 86400
-        self.lines = StoredTable(spark, f"{folder}/pairable_lines")
+        periods = by_range("second", self.window_seconds)
+        self.lines = KeyedTable(spark, f"{folder}/pairable_lines", ["id_item", "second"], periods)
         self.table = StoredTable(spark, f"{folder}/return_pairs")
 
     def read(self) -> DataFrame:
@@ -97,7 +98,8 @@ class LiveReturnPairs(StreamingJob):
     def _pair(self, arrived: DataFrame, batch_no: int) -> None:
         first, last = arrived.agg(F.min("second"), F.max("second")).fillna(0).first()
         window = self.window_seconds
-        earlier = self.lines.read().where(f"second BETWEEN {first - window} AND {last + window}")
+        nearby = self.lines.read_partitions(first // window - 1, last // window + 1)
+        earlier = nearby.where(f"second BETWEEN {first - window} AND {last + window}")
         new_returns = pair_returns(arrived, earlier.union(arrived), window)
         append_once(self.table, new_returns.union(pair_returns(earlier, arrived, window)), batch_no)
         self.lines.append(arrived, batch=batch_no)

@@ -11,7 +11,7 @@ from tillstar.functions.numeric import total
 from tillstar.model.fact import HAS_CUSTOMER, IS_TIMED, fact_sales, only
 from tillstar.operators.joins import lookup
 from tillstar.operators.lineage import materialized
-from tillstar.sources.tables import KeyedTable, StoredTable, by_month
+from tillstar.sources.tables import KeyedTable, by_month
 from tillstar.streaming.job import StreamingJob, append_once
 
 VISIT_GAP_MINUTES = 30
@@ -75,7 +75,9 @@ class LiveVisits(StreamingJob):
     ):
         super().__init__(spark, source, folder, **options)
         self.gap_minutes = gap_minutes
-        self.lines = StoredTable(spark, f"{folder}/visit_lines")
+        self.lines = KeyedTable(
+            spark, f"{folder}/visit_lines", ["id_item", "moment"], by_month("moment")
+        )
         self.table = KeyedTable(
             spark, f"{folder}/customer_visits", [*_SHOPPER, "visit_start"], by_month("visit_start")
         )
@@ -102,7 +104,9 @@ class LiveVisits(StreamingJob):
             .select(*spans.columns)
         )
         spans = spans.union(outdated)
-        lines = self.lines.read().where(F.col("data_emissao") >= _first_day(spans, "visit_start"))
+        since = _first_day(spans, "visit_start")
+        months = self.lines.read_partitions(since.year * 100 + since.month)
+        lines = months.where(F.col("data_emissao") >= since)
         lines = lookup(lines, _stretches(spans), _SHOPPER, "inner")
         with materialized(self._visits(lines.where("moment BETWEEN since AND until"))) as visits:
             absorbed = outdated.join(visits, self.table.key, "left_anti")
@@ -118,5 +122,5 @@ def _stretches(spans: DataFrame) -> DataFrame:
     )
 
 
-def _first_day(rows: DataFrame, time: str) -> date | None:
-    return rows.selectExpr(f"date(min({time}))").first()[0]
+def _first_day(rows: DataFrame, time: str) -> date:
+    return rows.selectExpr(f"date(min({time}))").first()[0] or date.max
