@@ -8,6 +8,7 @@ import pytest
 from tests.builders import HEADER, cells, csv_text, workbook, write_files
 from tests.compare import assert_same
 from tillstar.cli import main
+from tillstar.plans.star_schema import StarSchema
 from tillstar.registry import all_queries
 
 
@@ -27,7 +28,24 @@ def test_load_build_and_query(spark, tmp_path, capsys):
     assert_same(spark.read.parquet(saved), [("Novo", "S", "Centro - SP")])
 
 
-def test_staging_can_live_in_a_database(spark, tmp_path, capsys):
+def test_views_show_a_later_load(spark, tmp_path):
+    folder = str(tmp_path / "data")
+    for count in (1, 2):
+        files = {"a.csv": csv_text(HEADER, *[cells()] * count)}
+        main(["load", folder, write_files(tmp_path / f"in {count}", files), "--format", "csv"])
+        if count == 1:
+            main(["views", folder, "shop"])
+        assert spark.table("shop.fact_sales").count() == count
+
+
+def test_staging_can_live_in_a_database_and_is_read_once(spark, tmp_path, capsys, monkeypatch):
+    build = StarSchema.build
+
+    def build_from_a_copy(star, staging, rules):
+        assert staging.inputFiles()
+        return build(star, staging, rules)
+
+    monkeypatch.setattr(StarSchema, "build", build_from_a_copy)
     extracts = write_files(tmp_path / "in", {"a.xlsx": workbook([HEADER, cells(vl_price=12.5)])})
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}))

@@ -25,6 +25,16 @@ from tillstar.settings import COMPILABLE_CODE, preferring
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
+with_few_and_many_large_groups = pytest.mark.parametrize("large", [3, 70])
+
+
+@pytest.fixture(scope="module", autouse=True)
+def small_tiles():
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (pairs, joins):
+            patch.setattr(module, "TILE_SIZE", 8)
+        yield
+
 
 @pytest.mark.parametrize("group", [[], ["codigo_cliente"], ["sku", "data_emissao"]], ids=str)
 @pytest.mark.parametrize("partitions", [2, 32])
@@ -112,18 +122,16 @@ def random_groups(large: int) -> list[set[str]]:
     return [{*items[5:], "only in the giant"}, *(set(rng.sample(items, size)) for size in sizes)]
 
 
-@pytest.fixture(params=[3, 70], ids=["few large groups", "many large groups"])
-def groups_and_memberships(request, spark, monkeypatch):
-    for module in (pairs, joins):
-        monkeypatch.setattr(module, "TILE_SIZE", 8)
-    groups = random_groups(request.param)
+def groups_and_memberships(spark, large: int):
+    groups = random_groups(large)
     listed = [(str(number), item) for number, group in enumerate(groups) for item in group]
     return groups, materialize(spark.createDataFrame(listed, ["grp", "item"]))
 
 
 @pytest.mark.parametrize("min_jaccard", [Fraction(0), Fraction(1, 5)], ids=str)
-def test_overlapping_pairs_are_exact(groups_and_memberships, min_jaccard):
-    groups, memberships = groups_and_memberships
+@with_few_and_many_large_groups
+def test_overlapping_pairs_are_exact(spark, large, min_jaccard):
+    groups, memberships = groups_and_memberships(spark, large)
     held = Counter(item for group in groups for item in group)
     shared = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
     expected = [
@@ -135,9 +143,10 @@ def test_overlapping_pairs_are_exact(groups_and_memberships, min_jaccard):
     assert_same(pairs.Overlaps(memberships, 3, min_jaccard).pairs(), expected)
 
 
-def test_frequent_sets_are_exact(groups_and_memberships):
-    groups, memberships = groups_and_memberships
-    needed = 3 if len(groups) < 200 else 7
+@with_few_and_many_large_groups
+def test_frequent_sets_are_exact(spark, large):
+    groups, memberships = groups_and_memberships(spark, large)
+    needed = min(large, 7)
     expected, level = [], [()]
     while level:
         grown = Counter(
@@ -155,8 +164,9 @@ def test_frequent_sets_are_exact(groups_and_memberships):
     assert_same(frequent_baskets(sales, needed).select("skus", "baskets"), expected)
 
 
-def test_rank_equals_pagerank_over_all_edges(groups_and_memberships):
-    groups, memberships = groups_and_memberships
+@with_few_and_many_large_groups
+def test_rank_equals_pagerank_over_all_edges(spark, large):
+    groups, memberships = groups_and_memberships(spark, large)
     weights = defaultdict(Counter)
     for a, b in (pair for group in groups for pair in permutations(group, 2)):
         weights[a][b] += 1

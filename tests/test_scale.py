@@ -1,7 +1,5 @@
 """Properties of the query plans on which large runs depend."""
 
-import contextlib
-import io
 import math
 import re
 
@@ -26,14 +24,15 @@ from tillstar.sources.datasets import read_sheet_rows
 from tillstar.sources.deliveries import from_sheet_rows
 from tillstar.streaming.returns import pair_returns
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 # The JVM leaves longer methods to its interpreter.
 JIT_METHOD_LIMIT = 8000
 
 
 def explained(result: DataFrame, mode: str = "formatted") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain(mode)
-    return text.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), mode)
 
 
 def largest_share_of_a_task(result: DataFrame) -> float:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.numeric import ratio
 from tillstar.model.fact import HAS_CUSTOMER, HAS_ORDER, HAS_PRODUCT, IS_SALE, only
 from tillstar.operators.graph import co_membership_rank
-from tillstar.operators.lineage import materialize_measuring
+from tillstar.operators.lineage import LatestResult, materialize_measuring
 from tillstar.operators.pairs import Overlaps
 
 
@@ -61,9 +61,10 @@ def frequent_baskets(
     contents = _basket_contents(fact)
     baskets = _count_baskets(contents)
     needed = max(min_baskets, math.ceil(baskets * min_support))
-    holders, levels = contents.selectExpr("struct(grp AS basket) AS grp", "array(item) AS item"), []
+    holders = contents.selectExpr("struct(grp AS basket) AS grp", "array(item) AS item")
+    levels, latest = [], LatestResult()
     while True:
-        overlaps = Overlaps(holders, needed)
+        overlaps = Overlaps(holders, needed, store=latest.store)
         frequent, found = materialize_measuring(overlaps.pairs(), sets="count(*)")
         levels.append(frequent)
         # A frequent set of k + 1 products has k + 1 frequent subsets of k.

@@ -4,6 +4,7 @@ Input is a table of distinct memberships with the columns ``grp`` and ``item``.
 size are treated alike, nothing is dropped or capped, and every count is exact.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -57,11 +58,17 @@ class Overlaps:
     a giant order nor any number of walk-in codes pairs products that have too little in common.
     """
 
-    def __init__(self, memberships: DataFrame, min_shared: int, min_jaccard: Fraction = Fraction()):
+    def __init__(
+        self,
+        memberships: DataFrame,
+        min_shared: int,
+        min_jaccard: Fraction = Fraction(0),
+        store: Callable[[DataFrame], DataFrame] = materialize,
+    ):
         self._min_shared = min_shared
         self._jaccard = min_jaccard
         with materialized(with_sizes(memberships)) as sized:
-            self._rows = materialize(lookup(sized, self._cutoffs(sized), "item", "inner"))
+            self._rows = store(lookup(sized, self._cutoffs(sized), "item", "inner"))
 
     def meetings(self) -> DataFrame:
         """Every pair that is generated at all: ``a`` and ``b`` in a ``grp`` that neither skips."""
