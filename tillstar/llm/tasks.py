@@ -1,5 +1,6 @@
 """Helpers for the Python that runs inside Spark's tasks."""
 
+import gc
 import os
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -32,6 +33,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Calla
 
     def built() -> Built:
         if "built" not in shared.value:
+            # A reused worker may still hold the caches of a finished job in reference cycles.
+            gc.collect()
             shared.value["built"] = build(*shared.value["data"])
         return shared.value["built"]
 

@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillstar.llm.expressions import let, quoted, text_or_empty
-from tillstar.llm.tasks import lists_of, over_slices, per_worker, read_tokenizer
+from tillstar.llm.tasks import WordCache, lists_of, over_slices, per_worker, read_tokenizer
 
-# Each worker remembers so many recent words, of up to so many characters, and pairs of tokens.
-CACHED_WORDS = 2**19
-CACHED_LENGTH = 64
+# Each worker remembers its verdicts on so many pairs of tokens.
 CACHED_PAIRS = 2**18
 
 # The model's sign for a space. It is the same as a space where a text holds it.
@@ -85,7 +83,7 @@ class PrefixCounter:
         for token in self._scores:
             self._tokens.add_word(token, token)
         self._tokens.make_automaton()
-        self._cached_steps = lru_cache(CACHED_WORDS)(self._steps)
+        self._cache = WordCache(self._steps)
         self._may_follow = lru_cache(CACHED_PAIRS)(self._stay_apart)
 
         probe = _PROBE + "".join(token for token, score in self._scores.items() if score == 0)
@@ -96,8 +94,7 @@ class PrefixCounter:
     def prefix_counts(self, text: str) -> np.ndarray:
         """No token spans two words, so each word's steps are worked out alone and summed up."""
         words = _WORD.findall(" " + text.replace(_SPACE, " "))
-        cached, fresh = self._cached_steps, self._steps
-        steps = b"".join([cached(w) if len(w) <= CACHED_LENGTH else fresh(w) for w in words])
+        steps = self._cache.joined(words)
         counts = np.cumsum(np.frombuffer(steps, np.int16), dtype=np.int32)
         # The model puts a space before every text but the empty one.
         counts[0] = 0
