@@ -100,10 +100,11 @@ def test_redaction_follows_format_and_context(spark):
         "Call 212-555-0187 now": "Call [PHONE] now",
         "host 2001:db8::8a2e:37 is down": "host [IP] is down",
         "4111111111111111 5555555555554444": "[CARD] [CARD]",
+        "+1 (212) 555-0187 4111111111111111 10.0.0.1": "[PHONE] [CARD] [IP]",
         "x@10.0.0.1 and +1 (212) 555-0187": "[EMAIL] and [PHONE]",
     }
     harmless = ["Invoice 212-555-0187 paid", "at 12:30:45 on 2024-01-15, version 2.0", "1 234 567"]
-    expected |= {text: text for text in harmless}
+    expected |= {text: text for text in [*harmless, "look at this dot there"]}
     docs = with_clashing_columns(documents(spark, expected), "_spans", "spans", "chunks")
     redacted = pii.redact(docs, queries.personal_data_detector(spark))
     assert redacted.columns == docs.columns

@@ -108,6 +108,7 @@ FEATURES = {
     "has_at": "contains(c.value, '@')",
     "is_abridged": "contains(c.value, '::')",
     "is_disguised": r"c.value RLIKE r'(?i)[\[(](?:at|dot)| dot '",
+    "ends_in_domain": r"c.value RLIKE r'(?i)\b(?:com|edu|gov|info|net|org|br|de|es|fr|uk)\z'",
     "follows_letter": r"c.before RLIKE r'\p{L}\z'",
     "precedes_letter": r"c.after RLIKE r'^\p{L}'",
     "follows_number": r"c.before RLIKE r'\d[ .,-]\z'",

@@ -98,12 +98,9 @@ def redact(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame
     Every row stays, with its other columns as they were. A null text stays null.
     """
     spans = spare_name(docs, "spans")
-    between = let(
-        f"""substring(
-            array_join(slice(chunks, skipped + 1, until div {CHUNK_CHARACTERS} - skipped + 1), ''),
-            covered % {CHUNK_CHARACTERS} + 1, until - covered)""",
-        skipped=f"covered div {CHUNK_CHARACTERS}",
-    )
+    chunk_nos = f"sequence(covered div {CHUNK_CHARACTERS}, until div {CHUNK_CHARACTERS})"
+    around = f"array_join(transform({chunk_nos}, no -> get(chunks, int(no))), '')"
+    between = f"substring({around}, covered % {CHUNK_CHARACTERS} + 1, until - covered)"
     label = f"coalesce('[' || upper({_KIND_NAMES}[get(spans, at).kind]) || ']', '')"
     piece = let(
         f"if(until < covered, '', {between} || {label})",

@@ -29,7 +29,8 @@ AMBIGUOUS = {
 LOOK_ALIKES = (
     "N#; N.#; N#####; 20##-0N-1#; 1#:N#:N#; N#.N##.###,##; N ### ###; N#.N##.###; 19##-20##; "
     "19## 19## 20##; 978-#-###-#####-#; 17###########; N.N#.N###.N#; HH:HH:HH:HH:HH:HH; "
-    "HHHHHHHHHHHHHHHHHHHHHHHH; c##############eHH; W::W; ::; add::face; W at W.com, the dot"
+    "HHHHHHHHHHHHHHHHHHHHHHHH; c##############eHH; W::W; ::; add::face; W at W.com, the dot; "
+    "W at W dot W"
 )
 DISOWNED = "N##-N##-####; N##.N##.####; 0N# #### ####"
 
