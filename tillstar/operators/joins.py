@@ -47,8 +47,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     a task of their own. Both sides are read twice.
     """
     sides = left.selectExpr(*on, "1 AS _left", "0 AS _right").union(right.selectExpr(*on, "0", "1"))
-    counts = (f"int(ceil(sum({side}) / {TILE_SIZE})) AS {side}" for side in ("_left", "_right"))
-    large = sides.groupBy(*on).agg(*map(F.expr, counts)).where("_left * bigint(_right) > 1")
+    counts = (f"int(sum({side}) div {TILE_SIZE} + 1) AS {side}" for side in ("_left", "_right"))
+    large = sides.groupBy(*on).agg(*map(F.expr, counts)).where("_left > 1 OR _right > 1")
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         tile = F.pmod(F.hash(*rows.columns), F.expr(f"coalesce({own}, 1)"))
