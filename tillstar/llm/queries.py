@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import mixing, pii, quality_rules, sharding, simhash, token_counts, toxicity
 from tillstar.llm.bpe import BytePairTokenizer
+from tillstar.llm.chat import ChatFormatter
+from tillstar.llm.chat_digests import digests
 from tillstar.llm.embedding_dedup import near_duplicate_vectors
 from tillstar.llm.pii.candidates import KINDS
 from tillstar.operators.lineage import materialize
@@ -24,6 +26,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 ENCODING_TOKENIZER = "word_bpe_49k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 MIN_COSINE = 0.98
@@ -75,6 +78,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_plan(read_table(spark, data_dir, "documents")).report().drop("budget")
 
 
+def formatted_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, digests of the turns and of the trained text, read back from its tokens."""
+    formatter = ChatFormatter(turns.sparkSession, CHAT_TOKENIZER)
+    return digests(formatter.read_back(formatter.format(turns)))
+
+
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the group of near duplicates that it belongs to."""
     docs = _documents(spark, data_dir)
