@@ -1,4 +1,9 @@
-"""From raw documents to training tokens: filter, deduplicate, redact, mix and encode."""
+"""From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
+
+Usage: spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+"""
+
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,3 +24,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Each stage is written as Parquet below ``output_dir``, or else in the cluster's shared folder.
     """
     return stages.run_stages(spark, sf_dir, STAGES, output_dir)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        raise SystemExit(__doc__)
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), *sys.argv[1:])
