@@ -23,6 +23,8 @@ from tillstar.operators.lineage import materialize, materialize_measuring
 # A cue's odds of being in a toxic document exceed the usual ones so many times, by so many sigmas.
 CUE_ODDS = 5
 CUE_SIGMAS = 3
+# Documents are near copies if the least hash of so many tokens in a row is the same in both.
+FAMILY_SHINGLE = 4
 # Training passages: their tokens, the longest token, and how much likelier one with a cue is drawn.
 PASSAGE_TOKENS = 16
 TOKEN_CHARACTERS = 64
@@ -32,7 +34,8 @@ SPAN_PROBABILITY = 0.5
 
 # ``mass`` sums the squared marginals, so faint doubts about the words of a long text don't add up.
 _TAGGED = "tokens long, mass double, spans array<struct<start: int, end: int, probability: double>>"
-_EVIDENCE = ("log1p({}.mass)", "log1p({}.tokens / 1000)")
+# Length is scaled down, so that it excuses toxic words only where the labels insist on it.
+_EVIDENCE = ("log1p({}.mass)", "log1p({}.tokens / 1000) / 3")
 # Before any label is seen: no evidence scores 0.05, and two sure tokens score 0.8.
 _PRIOR = (-3.0, 4.0, 0.0)
 
@@ -97,26 +100,32 @@ def _tag(spark: SparkSession, tagger: crf.SpanTagger, text: str) -> Column:
     return over_slices(tag, F.expr(text), _TAGGED)
 
 
-def fit_from_tokens(passages: DataFrame, max_passages: int = 20_000) -> ToxicityModel:
+def fit_from_tokens(labelled: DataFrame, max_passages: int = 20_000) -> ToxicityModel:
     """Fit on ``tokens`` (an array of text) and their ``tags`` (an array of booleans).
 
     The rows are cut into passages of ``PASSAGE_TOKENS``. At most ``max_passages`` different ones
     are learned from, drawn by hash with a preference for those that hold a toxic token. An
     optional array ``suspect`` marks the tokens to prefer instead. A null tag is false.
     """
-    suspect = "suspect" if "suspect" in passages.columns else "tags"
-    starts = f"explode(sequence(1, size(tokens), {PASSAGE_TOKENS})) AS start"
-    part = f"slice({{}}, start, {PASSAGE_TOKENS})".format
+    suspect = "suspect" if "suspect" in labelled.columns else "tags"
+    places = f"sequence(start, least(start + {PASSAGE_TOKENS}, size(tokens)) - 1)"
+    is_suspect = f"exists({places}, at -> get({suspect}, at))"
+    passage = f"""struct(
+        transform({places}, at -> left(nvl(tokens[at], ''), {TOKEN_CHARACTERS})) AS tokens,
+        transform({places}, at -> get(tags, at) IS TRUE) AS tags,
+        if({is_suspect}, {CUE_PASSAGE_WEIGHT}, 1) AS weight)"""
+    starts = f"sequence(0, size(tokens) - 1, {PASSAGE_TOKENS})"
+    passages, total = materialize_measuring(
+        labelled.where("size(tokens) > 0").selectExpr(
+            f"inline(transform({starts}, start -> {passage}))"
+        ),
+        weight="nvl(sum(weight), 1)",
+    )
     drawn = (
-        passages.where("size(tokens) > 0 AND size(tokens) = size(tags)")
-        .selectExpr("tokens", "tags", f"{suspect} AS suspect", starts)
-        .selectExpr(
-            f"transform({part('tokens')}, t -> left(nvl(t, ''), {TOKEN_CHARACTERS})) AS tokens",
-            f"transform({part('tags')}, tag -> tag IS TRUE) AS tags",
-            f"if(array_contains({part('suspect')}, true), {CUE_PASSAGE_WEIGHT}, 1) AS weight",
-        )
+        passages.withColumn("draw", F.expr(f"{uniform('tokens', 'tags')} / weight"))
+        .where(F.col("draw") < 2 * max_passages / total["weight"])
         .distinct()
-        .orderBy(F.expr(f"{uniform('tokens', 'tags')} / weight"))
+        .orderBy("draw")
         .limit(max_passages)
         .selectExpr("xxhash64(tags, tokens) AS shuffled", "tokens", "tags")
     )
@@ -163,7 +172,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFra
         .limit(max_documents)
     )
     token = f"{crf.TOKEN_CHARACTER}{{1,{TOKEN_CHARACTERS}}}"
-    least_hash = let("array_min(transform(t, (_, i) -> xxhash64(slice(t, i + 1, 4))))", t="tokens")
+    shingle = ", ".join(f"get(words, at + {no})" for no in range(FAMILY_SHINGLE))
+    least_hash = let(f"array_min(transform(words, (_, at) -> xxhash64({shingle})))", words="tokens")
     families = Window.partitionBy("family", "toxic").orderBy("doc_id", F.xxhash64("tokens"))
     return (
         docs.select("doc_id", "text")
