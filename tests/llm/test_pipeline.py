@@ -30,8 +30,8 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, data_dirs, tmp_p
     assert all(stage.columns == list(sample(folder)[0]) for stage in written)
     civil, different, redacted = map(by_id, written[:3])
 
-    fates = Counter((row["toxic"], row["doc_id"] in civil) for row in sample(folder, "labels"))
-    assert fates[0, False] <= 0.01 * fates[0, True] and fates[1, True] <= 0.2 * fates[1, False]
+    scores = by_id(queries.toxicity_scores(spark, folder))
+    assert civil.keys() == {no for no, row in scores.items() if not row["predicted"]} < set(scores)
 
     assert different.keys() < civil.keys()
     assert len({doc["text"] for doc in different.values()}) == len(different) > 0.85 * len(civil)
@@ -48,6 +48,14 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, data_dirs, tmp_p
     assert_same(tokens.select("doc_id"), [(doc.doc_id,) for doc in mixed])
 
 
+def test_toxic_documents_go_and_clean_ones_stay(spark, data_dirs):
+    folder = data_dirs["sf0.1"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    civil = by_id(stages.drop_toxic(spark, docs, folder).select("doc_id"))
+    fates = Counter((row["toxic"], row["doc_id"] in civil) for row in sample(folder, "labels"))
+    assert fates[0, False] <= 0.01 * fates[0, True] and fates[1, True] <= 0.1 * fates[1, False]
+
+
 def test_odd_rows_and_clashing_columns(spark, data_dirs, tmp_path):
     texts = [*ODD_TEXTS, "many words " * 100_000, "repeated row", "repeated row", "no id"]
     ids = [*range(len(texts) - 3), 99, 99, None]
