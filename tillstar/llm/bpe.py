@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillstar.llm.expressions import quoted, text_or_empty
-from tillstar.llm.tasks import WordCache, lists_of, over_slices, per_worker, read_tokenizer
+from tillstar.llm.tasks import (
+    CACHED_WORDS,
+    WordCache,
+    lists_of,
+    over_slices,
+    per_worker,
+    read_tokenizer,
+)
 
 # A vocabulary spells visible bytes as themselves, and the others as the characters from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -37,9 +44,9 @@ _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 class BytePairTokenizer:
     """Column functions for one tokenizer file. Each takes a column's name; null is empty."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, cached_words: int = CACHED_WORDS):
         definition = read_tokenizer(path).decode()
-        self._codec = per_worker(spark, Codec, checked(definition))
+        self._codec = per_worker(spark, Codec, checked(definition), cached_words)
 
     def encode(self, text: str) -> Column:
         """A text's token ids. The string of a special token gives that token."""
@@ -116,7 +123,7 @@ def merge(symbols: list[int], ranks: list[dict[int, int]], merged: list[int]) ->
 class Codec:
     """One worker's tables and caches. Ids travel packed as 32-bit integers, which join fast."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         spec = json.loads(definition)
         self._ids = ids = spec["model"]["vocab"]
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
@@ -138,7 +145,7 @@ class Codec:
         self._split = library.pre_tokenizer.pre_tokenize_str
         self._fold = str.lower if self._normalize("A") == "a" else str
         self._drops_spaces = not self._pieces(" ")
-        self._cache = WordCache(self._word_ids)
+        self._cache = WordCache(self._word_ids, cached_words)
         if self.encode_ordinary(_PROBE) != b"".join(map(self._piece_ids, self._pieces(_PROBE))):
             raise ValueError("only tokenizers that split at spaces and punctuation are supported")
 

@@ -14,6 +14,7 @@ from tillstar.llm.chat import ChatFormatter
 from tillstar.llm.chat_digests import digests
 from tillstar.llm.embedding_dedup import near_duplicate_vectors
 from tillstar.llm.pii.candidates import KINDS
+from tillstar.llm.tasks import CACHED_WORDS
 from tillstar.operators.lineage import materialize
 from tillstar.sources.datasets import read_table
 
@@ -51,9 +52,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encoded(docs: DataFrame) -> DataFrame:
+def encoded(docs: DataFrame, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Each row's ``token_ids``, with digests of them and of the text that they decode to."""
-    tokenizer = BytePairTokenizer(docs.sparkSession, ENCODING_TOKENIZER)
+    tokenizer = BytePairTokenizer(docs.sparkSession, ENCODING_TOKENIZER, cached_words)
     return docs.select("doc_id", tokenizer.round_trip("text").alias("trip")).selectExpr(
         "doc_id",
         "bigint(size(trip.token_ids)) AS n_tokens",

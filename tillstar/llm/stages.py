@@ -18,6 +18,9 @@ from tillstar.sources.tables import StoredTable
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# By the last stage the executors' heaps have grown to their limit, and leave Python less room.
+ENCODER_CACHED_WORDS = 200_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. A null text is scored as an empty one."""
@@ -49,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each row's token ids, their number and digests. A null text has no tokens."""
-    return queries.encoded(docs)
+    return queries.encoded(docs, ENCODER_CACHED_WORDS)
 
 
 def run_stages(

@@ -16,7 +16,7 @@ Built = TypeVar("Built")
 
 # What a task works on at a time, in bytes or list elements, beside at most one longer value.
 SLICE_SIZE = 2**19
-# A worker remembers its results for so many words, in about 150 MB, if they are this short.
+# A worker remembers its results for so many words, at 150 bytes each, if they are this short.
 CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 
@@ -35,6 +35,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Calla
         if "built" not in shared.value:
             # A reused worker may still hold the caches of a finished job in reference cycles.
             gc.collect()
+            pa.default_memory_pool().release_unused()
             shared.value["built"] = build(*shared.value["data"])
         return shared.value["built"]
 
@@ -85,13 +86,14 @@ class WordCache(dict):
     Common words are met early, so they stay without the cost of tracking each use.
     """
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], capacity: int = CACHED_WORDS):
         self._compute = compute
+        self._capacity = capacity
 
     def __missing__(self, word: str) -> bytes:
         result = self._compute(word)
-        if len(self) >= CACHED_WORDS:
-            for _ in range(CACHED_WORDS // 2):
+        if len(self) >= self._capacity:
+            for _ in range((len(self) + 1) // 2):
                 self.popitem()
         if len(word) <= CACHED_LENGTH:
             self[word] = result
