@@ -66,13 +66,14 @@ RULES = (
 
 def _repeated_words() -> str:
     """Words in windows that occur twice. Most texts have none, which their hashes show unsorted."""
-    windows = f"transform(sequence(1, size(words) - {REPEAT_WINDOW - 1}), start -> {{}})".format
-    window = f"slice(words, start, {REPEAT_WINDOW})"
+    windows = f"transform(sequence(0, size(words) - {REPEAT_WINDOW}), start -> {{}})".format
+    # Within a lambda, ``slice`` would copy all the words for each window.
+    window = ", ".join(f"words[start + {no}]" for no in range(REPEAT_WINDOW))
     covered = let(
         f"""aggregate(
             transform(starts, (start, at) -> least(get(starts, at + 1) - start, {REPEAT_WINDOW})),
             0, (total, more) -> total + more)""",
-        ordered=f"sort_array({windows(f'struct(array_join({window}, chr(32)) AS gram, start)')})",
+        ordered=f"sort_array({windows(f'struct(concat_ws(chr(32), {window}) AS gram, start)')})",
         starts="""sort_array(transform(
             filter(ordered, (one, at) ->
                 one.gram = get(ordered, at - 1).gram OR one.gram = get(ordered, at + 1).gram),
