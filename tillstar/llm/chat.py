@@ -10,6 +10,7 @@ import json
 import re
 from array import array
 from dataclasses import astuple, dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -52,15 +53,18 @@ class ChatTemplate:
 
     def escape(self, content: str) -> str:
         """The content without any control string in it."""
-        markers = self.role_start, self.role_end, self.turn_end, "\\"
-        starts = (f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in markers)
-        return re.sub("|".join(starts), r"\g<0>\\", content)
+        return self._first_characters.sub(r"\g<0>\\", content)
 
     @staticmethod
     def unescape(content: str) -> str:
         """What ``escape`` was given."""
         return _ESCAPED.sub(r"\1", content)
 
+    @cached_property
+    def _first_characters(self) -> re.Pattern:
+        markers = *astuple(self), "\\"
+        return re.compile("|".join(f"{re.escape(m[0])}(?={re.escape(m[1:])})" for m in markers))
+
 
 class ChatFormatter:
     """Formats conversations with a lossless byte-level BPE tokenizer, and reads them back."""
@@ -104,7 +108,7 @@ class ChatFormatter:
             return np.diff(ends[offsets_of(lengths(parts))])
 
         returns = "input_ids array<int>, loss_mask array<boolean>"
-        tokens = over_slices(assemble, F.col("turns"), returns, text_bytes)
+        tokens = over_slices(assemble, F.col("turns"), returns, text_bytes, filters_first=True)
         parts = _parts(turns, max_turns).withColumn("tokens", tokens)
         return parts.select("conv_id", "part", "whole", "tokens.*")
 
@@ -124,8 +128,13 @@ class ChatFormatter:
 
         returns = """turns array<struct<role: string, text: string>>, loss_text string,
             formatted_text string"""
-        tokens = F.struct("input_ids", "loss_mask")
-        texts = over_slices(read, tokens, returns, lambda rows: lengths(rows.field(0)))
+        texts = over_slices(
+            read,
+            F.struct("input_ids", "loss_mask"),
+            returns,
+            lambda rows: lengths(rows.field("input_ids")),
+            filters_first=True,
+        )
         return formatted.withColumn("texts", texts).select("conv_id", "part", "whole", "texts.*")
 
 

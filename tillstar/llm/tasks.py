@@ -53,10 +53,14 @@ def over_slices(
     column: Column,
     returns: str,
     sizes: Callable[[pa.Array], np.ndarray] = lengths,
+    filters_first: bool = False,
 ) -> Column:
     """Apply ``function`` to a column without nulls, a slice of bounded size at a time.
 
     Memory then follows the longest value instead of Spark's batch size.
+
+    Catalyst would move a filter on the result ahead of it, and so compute the result twice. That is
+    prevented, unless ``filters_first`` says that filters on other columns matter more.
     """
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -66,8 +70,8 @@ def over_slices(
             for start, end in zip(starts, [*starts[1:], len(batch)]):
                 yield function(batch[start:end])
 
-    # The result is deterministic. The flag keeps Catalyst from computing it again for a filter.
-    return F.arrow_udf(in_slices, returns).asNondeterministic()(column)
+    applied = F.arrow_udf(in_slices, returns)
+    return (applied if filters_first else applied.asNondeterministic())(column)
 
 
 def offsets_of(sizes) -> np.ndarray:
