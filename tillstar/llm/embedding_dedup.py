@@ -30,8 +30,9 @@ GRID_AXES = 16
 AXIS_COMPONENTS = 1024
 # Spark divides an interval into 2 ** PART_BITS parts; a task halves it down to LEAF_SIZE vectors.
 PART_BITS = 4
-BLOCK_SIZE = 4096
 LEAF_SIZE = 256
+# The numbers in a block. Larger blocks are copied to fewer tasks, which then need more memory.
+BLOCK_COMPONENTS = 2**21
 # Added to epsilon, so that rounding in the projection cannot skip a link.
 SLACK = 1e-5
 
@@ -47,7 +48,7 @@ def near_duplicate_vectors(
     vector_id: str = "vec_id",
     vector: str = "embedding",
     label: str | None = "label",
-    block_size: int = BLOCK_SIZE,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Link the vectors of equal ``label`` and length whose cosine is at least ``min_cosine``.
 
@@ -76,6 +77,7 @@ def near_duplicate_vectors(
         width="coalesce(max(width), 1)",
     )
     axes = _principal_axes(different, min(found["width"], AXIS_COMPONENTS))
+    block_size = block_size or math.ceil(BLOCK_COMPONENTS / found["width"])
     sequence = _grid_order(different, axes, epsilon, block_size)
     tiles = _close_blocks(sequence, axes.shape[1], epsilon)
     linked = materialize(_join_tiles(different, sequence, tiles, epsilon, min_cosine))
