@@ -72,6 +72,10 @@ def test_a_huge_conversation_comes_in_bounded_parts(spark, turn):
     assert [int(turn.text) for part in parts for turn in part.turns] == list(range(200))
 
 
+def test_no_turns_give_no_rows(spark):
+    assert ChatFormatter(spark, TOKENIZER).format(spark.createDataFrame([], TURNS)).isEmpty()
+
+
 def test_a_lossy_tokenizer_is_refused(spark):
     with pytest.raises(ValueError):
         ChatFormatter(spark, "word_bpe_49k.json")

@@ -42,7 +42,11 @@ _UNSUPPORTED_IN_TOKENS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 class BytePairTokenizer:
-    """Column functions for one tokenizer file. Each takes a column's name; null is empty."""
+    """Column functions for one tokenizer file, each of which takes a column's name.
+
+    They read no other column and keep every row, repeated ones too. A null text is an empty one and
+    has no ids. A text is encoded whole, however long it or any of its words is.
+    """
 
     def __init__(self, spark: SparkSession, path: str, cached_words: int = CACHED_WORDS):
         definition = read_tokenizer(path).decode()

@@ -94,6 +94,7 @@ class ChatFormatter:
 
         Turns go by number, null last, and then by role and text. A null role or text is an empty
         one, repeated rows are repeated turns, and the rows without an id are one conversation.
+        No text is cut, other columns are ignored, and no rows give no rows.
         """
         codec, template, trained = self._codec, self._template, self._trained
 

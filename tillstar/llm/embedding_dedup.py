@@ -57,7 +57,7 @@ def near_duplicate_vectors(
 
     A row links with nothing if its id or label is null, or if its vector is null, zero, or holds a
     null or non-finite component. A repeated row counts as a copy. Without a ``label`` column, all
-    vectors are compared.
+    vectors are compared. Other columns are ignored, and no rows give no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")

@@ -90,7 +90,9 @@ def plan_mixes(
     weight, but none gives more than ``max_epochs`` times its size; the excess is shared again.
     What a source gives misses its target by at most half a document.
 
-    Null is a source like any other. Rows with the same id, null included, are taken alike.
+    Null is a source like any other. Rows with the same id, null included, are taken alike; the
+    hash decides between others of equal size. A document is taken whole or not at all, however
+    long. Other columns are ignored, and no rows give a plan without rows.
     """
     size = F.expr(f"size({words_of(text_or_empty('text'))})") if size is None else size
     size = F.greatest(size.cast("long"), F.lit(0)).alias("size")

@@ -85,7 +85,8 @@ def with_personal_data(docs: DataFrame, detector: Detector, text: str = "text")
     """Add or replace ``personal_data``: the spans of a text, by start, kind and end.
 
     A span has ``kind``, ``start`` and ``end`` (code points, end exclusive), and is ``certain`` if
-    it passed its kind's strict check. Spans may overlap. A null text has none.
+    it passed its kind's strict check. Spans may overlap. A null or empty text has none. Each row,
+    repeated or not, is searched alone and whole, however long its text.
     """
     named = f"struct({_KIND_NAMES}[span.kind] AS kind, span.start, span.end, span.certain)"
     spans = f"transform({_spans(text_or_empty(text), detector)}, span -> {named})"

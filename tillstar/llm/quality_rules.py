@@ -125,8 +125,8 @@ def assessment(rules: Sequence[Rule] = RULES, text: str = "text") -> Column:
 def with_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """Add the ``MEASURES``, ``failed_rules`` and ``kept``, replacing columns of these names.
 
-    Each row is judged by its whole text alone. A null text is an empty one: all its measures are
-    0, and it breaks only the rules that set a least count.
+    Each row, repeated or not, is judged by its whole text alone, however long. A null text is an
+    empty one: all its measures are 0, and it breaks only the rules that set a least count.
     """
     found = spare_name(docs, "assessment")
     fields = {name: F.col(f"{found}.{name}") for name in (*MEASURES, "failed_rules")}

@@ -44,7 +44,8 @@ def assign_shards(
     ``ranges`` bounds the work outside the cluster; by default there are ``RANGES_PER_SHARD`` for
     each shard, and ``RANGES_PER_TASK`` for each shuffle partition at least. A size that is null or
     below 1 counts as 1. Null is a group and an id like any other. Rows that repeat both stay
-    together and get a slot each. With fewer groups than shards, some shards may stay empty.
+    together and get a slot each. With fewer groups than shards, some shards may stay empty;
+    a record larger than a shard's share gets a shard to itself. Other columns stay as they were.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -54,7 +54,10 @@ def fingerprint(text: str = "text", shingle_words: int = 4) -> Column:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """``fingerprint_groups`` of the ``doc_id`` and ``text`` of each row."""
+    """``fingerprint_groups`` of the ``doc_id`` and whole ``text`` of each row.
+
+    Other columns are ignored. A repeated row is repeated in the result, and no rows give no rows.
+    """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return fingerprint_groups(materialize(prints), max_distance)
 

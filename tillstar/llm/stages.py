@@ -2,7 +2,7 @@
 
 Each is a function of a session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given, whatever these are, and all return no
-rows for no rows.
+rows for no rows. Nulls, long texts and repeated rows fare as each operator says.
 """
 
 from collections.abc import Callable, Sequence

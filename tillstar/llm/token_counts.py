@@ -36,7 +36,8 @@ def with_prefix_counts(docs: DataFrame, model_path: str, text: str = "text") ->
     """Add or replace ``prefix_tokens``: at index i, the tokens of the first i code points.
 
     No begin or end token is counted, and the strings of special tokens are ordinary text. A null
-    text is an empty one, whose only prefix has no tokens. Every row stands alone.
+    text is an empty one, whose only prefix has no tokens. Texts of any length are counted whole.
+    Every row stays, repeated ones too, with its other columns as they were.
     """
     counter = per_worker(docs.sparkSession, PrefixCounter, read_tokenizer(model_path))
 

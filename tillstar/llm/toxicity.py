@@ -52,7 +52,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """Add ``score``, from 0 to 1, and ``toxic_spans``, replacing columns of these names.
 
     A span has ``start`` and ``end`` (code points, end exclusive) and its tokens' highest
-    ``probability``. Each row is scored by its whole text alone; a null text is an empty one.
+    ``probability``. Each row is scored by its whole text alone, however long, so equal texts tie
+    and no rows give no rows. A null text is an empty one, which has no spans and scores low.
     """
     tagged = spare_name(docs, "tagged")
     score = logistic(model.calibration, [term.format(tagged) for term in _EVIDENCE])
