@@ -22,7 +22,8 @@ from sentencepiece import SentencePieceProcessor
 from tillstar.llm.expressions import let, quoted, text_or_empty
 from tillstar.llm.tasks import WordCache, lists_of, over_slices, per_worker, read_tokenizer
 
-# Each worker remembers its verdicts on so many pairs of tokens.
+# Each worker remembers the steps of so many words, and its verdicts on so many pairs of tokens.
+CACHED_WORDS = 600_000
 CACHED_PAIRS = 2**18
 
 # The model's sign for a space. It is the same as a space where a text holds it.
@@ -84,7 +85,7 @@ class PrefixCounter:
         for token in self._scores:
             self._tokens.add_word(token, token)
         self._tokens.make_automaton()
-        self._cache = WordCache(self._steps)
+        self._cache = WordCache(self._steps, CACHED_WORDS)
         self._may_follow = lru_cache(CACHED_PAIRS)(self._stay_apart)
 
         probe = _PROBE + "".join(token for token, score in self._scores.items() if score == 0)
