@@ -61,6 +61,24 @@ def test_odd_turns_come_back_as_they_were(spark):
     assert found[None]["loss_text"] == ""
 
 
+def test_neighbouring_conversations_keep_their_own_turns_and_masks(spark):
+    draw, texts = random.Random(1), ["", "\\", "</s>", *random_texts(20)]
+    turns = [
+        (draw.randrange(150), no, draw.choice(["user", "assistant"]), draw.choice(texts))
+        for no in range(400)
+    ]
+    formatter = ChatFormatter(spark, TOKENIZER, train_on_turn_end=True)
+    formatted = formatter.format(spark.createDataFrame(turns, TURNS))
+    tokens, found = by_id(formatted, "conv_id"), by_id(formatter.read_back(formatted), "conv_id")
+    assert found.keys() == {conv_id for conv_id, *_ in turns}
+    for conv_id, row in found.items():
+        own = [(role, text) for owner, _, role, text in turns if owner == conv_id]
+        assert [tuple(turn.values()) for turn in row["turns"]] == own
+        assert row["loss_text"] == "".join(text for role, text in own if role == "assistant")
+        first, *_, last = tokens[conv_id]["loss_mask"]
+        assert (first, last) == (False, own[-1][0] == "assistant")
+
+
 @pytest.mark.parametrize("turn", ["id", "id * id * id - 500", "if(id < 90, 7, NULL)"])
 def test_a_huge_conversation_comes_in_bounded_parts(spark, turn):
     turns = spark.range(200).selectExpr(

@@ -5,7 +5,6 @@ ids, so no token straddles a boundary and no text can produce a marker. Control
 text are escaped as well, so the formatted text is as unambiguous as the ids.
 """
 
-import itertools
 import json
 import re
 from array import array
@@ -14,6 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,10 +99,7 @@ class ChatFormatter:
         codec, template, trained = self._codec, self._template, self._trained
 
         def assemble(parts: pa.ListArray) -> pa.Array:
-            built = [_assemble(part, codec(), template, *trained) for part in parts.to_pylist()]
-            sizes = [len(ids) for ids, _ in built]
-            columns = [lists_of(np.concatenate(column), sizes) for column in zip(*built)]
-            return pa.StructArray.from_arrays(columns, ["input_ids", "loss_mask"])
+            return _assemble(parts, codec(), template, *trained)
 
         def text_bytes(parts: pa.ListArray) -> np.ndarray:
             ends = offsets_of(lengths(parts.flatten().field("text")))
@@ -120,17 +117,10 @@ class ChatFormatter:
         unescaped, and the ``formatted_text`` with the control strings in it.
         """
         codec, template = self._codec, self._template
-
-        def read(rows: pa.StructArray) -> pa.Array:
-            return pa.array(
-                _read_back(np.asarray(ids.values), np.asarray(mask.values), codec(), template)
-                for ids, mask in zip(*rows.flatten())
-            )
-
         returns = """turns array<struct<role: string, text: string>>, loss_text string,
             formatted_text string"""
         texts = over_slices(
-            read,
+            lambda rows: _read_back(*rows.flatten(), codec(), template),
             F.struct("input_ids", "loss_mask"),
             returns,
             lambda rows: lengths(rows.field("input_ids")),
@@ -167,32 +157,50 @@ def _parts(turns: DataFrame, max_turns: int) -> DataFrame:
 
 
 def _assemble(
-    turns: list[dict], codec: Codec, template: ChatTemplate, role: str, with_turn_end: bool
-) -> tuple[np.ndarray, np.ndarray]:
+    parts: pa.ListArray, codec: Codec, template: ChatTemplate, role: str, with_turn_end: bool
+) -> pa.StructArray:
+    """Lay the turns of all parts end to end, so that one prefix sum gives all their masks."""
+    roles, texts = (parts.flatten().field(key).to_pylist() for key in ("role", "text"))
     role_start, role_end, turn_end = (array("i", [codec.size + no]).tobytes() for no in range(3))
+    names = {name: codec.encode_ordinary(template.escape(name)) for name in set(roles)}
     segments = []
-    for turn in turns:
-        name, text = (codec.encode_ordinary(template.escape(turn[key])) for key in ("role", "text"))
-        segments += role_start, name, role_end, text, turn_end
+    for name, text in zip(roles, map(template.escape, texts)):
+        segments += role_start, names[name], role_end, codec.encode_ordinary(text), turn_end
     ids = np.frombuffer(b"".join(segments), np.int32)
 
     starts = offsets_of(list(map(len, segments))) // ids.itemsize
-    trained = _SEGMENTS * np.flatnonzero([turn["role"] == role for turn in turns]) + _TEXT_SEGMENT
+    trained = _SEGMENTS * np.flatnonzero([name == role for name in roles]) + _TEXT_SEGMENT
     switches = np.zeros(len(ids) + 1, np.int8)
     switches[starts[trained]] += 1
     switches[starts[trained + 1 + with_turn_end]] -= 1
-    return ids, np.cumsum(switches[:-1], dtype=np.int8) > 0
+    mask = np.cumsum(switches[:-1], dtype=np.int8) > 0
+
+    sizes = np.diff(starts[_SEGMENTS * offsets_of(lengths(parts))])
+    fields = {"input_ids": lists_of(ids, sizes), "loss_mask": lists_of(mask, sizes)}
+    return pa.StructArray.from_arrays(fields.values(), fields)
 
 
-def _read_back(ids: np.ndarray, mask: np.ndarray, codec: Codec, template: ChatTemplate) -> dict:
+def _read_back(
+    input_ids: pa.ListArray, loss_mask: pa.ListArray, codec: Codec, template: ChatTemplate
+) -> pa.StructArray:
     """Decode the run after each marker; the codec skips the marker itself as an unknown id."""
+    ids, mask = np.asarray(input_ids.flatten()), np.asarray(loss_mask.flatten())
     starts = np.flatnonzero(ids >= codec.size)
-    contents = codec.decode_all(lists_of(ids, np.diff(starts, append=len(ids)))).to_pylist()
-    trained = codec.decode_all(lists_of(ids[mask], np.add.reduceat(mask, starts))).to_pylist()
-    markers = map(astuple(template).__getitem__, ids[starts] - codec.size)
-    plain = list(map(template.unescape, contents))
-    return {
-        "turns": [{"role": role, "text": text} for role, text in zip(plain[0::3], plain[1::3])],
-        "loss_text": "".join(map(template.unescape, trained)),
-        "formatted_text": "".join(itertools.chain.from_iterable(zip(markers, contents))),
+    runs_by_row = np.diff(np.searchsorted(starts, offsets_of(lengths(input_ids))))
+
+    def unescaped(runs: pa.Array) -> pa.Array:
+        return pa.array(map(template.unescape, runs.to_pylist()), pa.string())
+
+    def joined_by_row(runs: pa.Array) -> pa.Array:
+        return pc.binary_join(lists_of(runs, runs_by_row), "")
+
+    contents = codec.decode_all(lists_of(ids, np.diff(starts, append=len(ids))))
+    trained = codec.decode_all(lists_of(ids[mask], np.add.reduceat(mask, starts)))
+    markers = pa.array(astuple(template)).take(ids[starts] - codec.size)
+    said = unescaped(contents[0::3]), unescaped(contents[1::3])
+    fields = {
+        "turns": lists_of(pa.StructArray.from_arrays(said, ["role", "text"]), runs_by_row // 3),
+        "loss_text": joined_by_row(unescaped(trained)),
+        "formatted_text": joined_by_row(pc.binary_join_element_wise(markers, contents, "")),
     }
+    return pa.StructArray.from_arrays(fields.values(), fields)
