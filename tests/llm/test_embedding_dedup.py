@@ -54,6 +54,17 @@ def test_distant_blocks_are_skipped(spark):
     assert_same(tiles, [(a, b) for a in range(300) for b in (a, a + 1) if b < 300])
 
 
+@pytest.mark.parametrize("epsilon", [1e-4, 0.2])
+def test_only_rows_with_close_points_are_compared_in_full(epsilon):
+    centres, steps = np.random.default_rng(1).normal(size=(2, 1000, embedding_dedup.GRID_AXES))
+    centres /= np.linalg.norm(centres, axis=1)[:, None]
+    at_the_limit = (centres + epsilon * steps / np.linalg.norm(steps, axis=1)[:, None])[::10]
+    points = np.vstack([centres, at_the_limit]).astype(np.float32)
+    found = list(embedding_dedup._close_rows(points, range(1000), range(1000, 1100), epsilon))
+    assert sorted(np.concatenate([left for left, _ in found])) == list(range(0, 1000, 10))
+    assert all(np.array_equal(1000 + left // 10, right) for left, right in found)
+
+
 def test_odd_vectors(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [(no, vector, 1) for no, vector in enumerate([*alone, [1.0, 0.0, 0.0]])]

@@ -4,12 +4,15 @@ Unit vectors reach a cosine exactly if they lie within a distance, epsilon. They
 their leading principal axes, which can only bring them closer, and sorted by their cell in a grid
 of that width. Two intervals of this sequence are joined by joining their parts, unless the boxes
 around them are more than epsilon apart. Spark does so down to blocks of bounded size; each pair
-of blocks that is left goes to a task, which carries on down to a small matrix product.
+of blocks that is left goes to a task, which carries on down to short intervals. There, only the
+vectors whose projections lie within epsilon are compared in full.
 
 The result is exact. The work depends on how much of the variance the leading axes hold: vectors
 without any such structure leave nothing to skip, and cost the square of their label's size.
 """
 
+import functools
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -33,7 +36,7 @@ PART_BITS = 4
 LEAF_SIZE = 256
 # The numbers in a block. Larger blocks are copied to fewer tasks, which then need more memory.
 BLOCK_COMPONENTS = 2**21
-# Added to epsilon, so that rounding in the projection cannot skip a link.
+# Added to each bound, so that rounding in single precision cannot skip a link.
 SLACK = 1e-5
 
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x <> 0)
@@ -185,8 +188,9 @@ def _join_tiles(
         points = tile["point"].flatten().to_numpy().reshape(len(nodes), -1)
         directions = _directions(tile["vector"], tile["width"][0].as_py())
         partners, forest = np.zeros(len(nodes), np.int64), Forest(nodes)
-        sides = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks == blocks[-1])
-        for left, right in _close_leaves(points, *sides, epsilon):
+        a = range(np.searchsorted(blocks, blocks[0], "right"))
+        b = range(np.searchsorted(blocks, blocks[-1]), len(blocks))
+        for left, right in _close_rows(points, a, b, epsilon):
             links = (directions[left] @ directions[right].T >= min_cosine) & (left[:, None] < right)
             if links.any():
                 partners[left] += links @ copies[right]
@@ -206,19 +210,46 @@ def _join_tiles(
     )
 
 
-def _close_leaves(
-    points: np.ndarray, left: np.ndarray, right: np.ndarray, epsilon: float
+def _close_rows(
+    points: np.ndarray, left: range, right: range, epsilon: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of each two close leaves, the rows whose point lies within epsilon of one in the other.
+
+    Each point gets two more components, so that a product of two is half of what the square of
+    their distance falls short of epsilon's.
+    """
+    halves, ones = np.square(points, dtype=float).sum(axis=1) / 2, np.ones(len(points))
+    as_left = np.column_stack([points, epsilon**2 / 2 - halves, ones]).astype(np.float32)
+    as_right = np.column_stack([points, ones, -halves]).astype(np.float32)
+    for one, other in _close_leaves(points, left, right, epsilon):
+        close = as_left[one.start : one.stop] @ as_right[other.start : other.stop].T >= -SLACK
+        if close.any():
+            rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+            yield one.start + rows, other.start + columns
+
+
+def _close_leaves(
+    points: np.ndarray, left: range, right: range, epsilon: float
+) -> Iterator[tuple[range, range]]:
     """The short intervals within two of the sequence that may hold a link from left to right."""
-    one, other = points[left], points[right]
-    gaps = np.maximum(one.min(axis=0) - other.max(axis=0), other.min(axis=0) - one.max(axis=0))
-    if left[0] >= right[-1] or np.linalg.norm(np.maximum(gaps, 0)) > epsilon:
-        return
-    if max(len(left), len(right)) <= LEAF_SIZE:
-        yield left, right
-    elif len(left) >= len(right):
-        for half in np.array_split(left, 2):
-            yield from _close_leaves(points, half, right, epsilon)
-    else:
-        for half in np.array_split(right, 2):
-            yield from _close_leaves(points, left, half, epsilon)
+
+    @functools.cache
+    def box(interval: range) -> tuple[np.ndarray, np.ndarray]:
+        inside = points[interval.start : interval.stop]
+        return inside.min(axis=0), inside.max(axis=0)
+
+    def parts(interval: range) -> list[range]:
+        middle = len(interval) // 2
+        return [interval[:middle], interval[middle:]] if len(interval) > LEAF_SIZE else [interval]
+
+    pending = [(left, right)]
+    while pending:
+        left, right = pending.pop()
+        (left_low, left_high), (right_low, right_high) = box(left), box(right)
+        gaps = np.maximum(np.maximum(left_low - right_high, right_low - left_high), 0)
+        if left[0] >= right[-1] or np.linalg.norm(gaps) > epsilon:
+            continue
+        if max(len(left), len(right)) <= LEAF_SIZE:
+            yield left, right
+        else:
+            pending += itertools.product(parts(left), parts(right))
