@@ -42,7 +42,7 @@ def test_fingerprints_of_odd_and_long_texts(spark):
 
 @pytest.mark.parametrize(
     "distance, cell_variants",
-    [(0, simhash.CELL_VARIANTS), (3, simhash.CELL_VARIANTS), (4, simhash.CELL_VARIANTS), (4, 9000)],
+    [*((distance, simhash.CELL_VARIANTS) for distance in (0, 3, 4)), (4, 9000), (4, 1500), (2, 8)],
 )
 def test_groups_equal_those_of_comparing_all_pairs(spark, distance, cell_variants):
     draw = random.Random(distance)
@@ -58,6 +58,14 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, distance, cell_variant
     assert {no: row["component_id"] for no, row in found.items()} == expected
 
 
+@pytest.mark.parametrize("count", [500_000, 15_000_000, 40_000_000_000])
+def test_cells_fit_a_task_and_are_no_more_than_needed(count):
+    first, *later = simhash._divisions(count, 2, simhash.CELL_VARIANTS)
+    fill = count * 2081 / 2**first / simhash.CELL_VARIANTS
+    assert simhash.CELL_FILL / 2 < fill <= simhash.CELL_FILL
+    assert first + sum(later) == 64
+
+
 def test_groups_of_the_sample(spark, data_dirs):
     prints = {doc["doc_id"]: fingerprint_of(doc["text"]) for doc in sample(data_dirs["sf0.001"])}
     expected = [(no, f"{prints[no]:016x}", root) for no, root in groups_of(prints, 4).items()]

@@ -4,9 +4,10 @@ Two fingerprints lie within a distance exactly if their balls of half that radiu
 So each different fingerprint emits its variants, and those that emit the same one are linked.
 
 A radius of 2 gives 2,081 variants. They are shuffled packed: one row stands for all variants of a
-fingerprint that begin with the same bytes, and the task that gets this *cell* unpacks it. A cell
-with too many variants is divided by the next byte, down to a single variant if need be, so no
-crowd of near copies is too large for a task and no variant is left out.
+fingerprint that begin with the same bits, and the task that gets this *cell* unpacks it. The cells
+grow in number with the fingerprints. One with too many variants is divided by the next bits, down
+to a single variant if need be, so no crowd of near copies is too large for a task and no variant
+is left out.
 """
 
 import functools
@@ -28,6 +29,10 @@ from tillstar.operators.lineage import materialize, materialize_measuring
 HASH_SEED = 42
 # The variants that a task unpacks at a time; each takes about 30 bytes.
 CELL_VARIANTS = 4_000_000
+# The average cell is filled so far at most, so that chance alone crowds none.
+CELL_FILL = 0.8
+# A crowded cell is divided by so many more bits.
+DIVIDING_BITS = 8
 
 
 def fingerprint(text: str = "text", shingle_words: int = 4) -> Column:
@@ -97,27 +102,29 @@ def fingerprint_groups(
     ``prints`` is read twice, so it should be stored.
     """
     usable = "doc_id IS NOT NULL AND fingerprint IS NOT NULL"
-    different = materialize(
-        prints.where(usable).groupBy("fingerprint").agg(F.expr("bigint(min(doc_id)) AS node"))
+    different, found = materialize_measuring(
+        prints.where(usable).groupBy("fingerprint").agg(F.expr("bigint(min(doc_id)) AS node")),
+        count="count(*)",
     )
-    roots = component_roots(_links(different, max_distance, cell_variants))
+    roots = component_roots(_links(different, found["count"], max_distance, cell_variants))
     return lookup(prints, different.join(roots, "node", "left"), "fingerprint").selectExpr(
         "doc_id", "fingerprint", f"if({usable}, coalesce(root, node), NULL) AS component_id"
     )
 
 
-def _links(different: DataFrame, max_distance: int, cell_variants: int) -> DataFrame:
-    """Pairs of nodes that connect whatever the links between fingerprints connect.
+def _links(different: DataFrame, count: int, max_distance: int, cell_variants: int) -> DataFrame:
+    """Pairs of nodes that connect whatever the links between the ``count`` fingerprints connect.
 
-    A packed row has its variants' leading bytes as ``cell``, and the flips that it has ``spare``
+    A packed row has its variants' leading bits as ``cell``, and the flips that it has ``spare``
     for the remaining, ``free`` bits.
     """
     radius = (max_distance + 1) // 2
     packed = different.selectExpr("node", "fingerprint", "0L AS cell", f"{radius} AS spare")
-    links = []
-    for free in range(56, -1, -8):
-        packed = _with_next_byte(packed, free, radius)
-        ball_sizes = list(itertools.accumulate(math.comb(free, k) for k in range(radius + 1)))
+    links, free = [], 64
+    for bits in _divisions(count, radius, cell_variants):
+        free -= bits
+        packed = _with_next_bits(packed, bits, free, radius)
+        ball_sizes = _ball_sizes(free, radius)
         crowded, found = materialize_measuring(
             packed.groupBy("cell")
             .agg(F.expr(f"sum({constant(ball_sizes, 'array<long>')}[spare]) AS variants"))
@@ -133,18 +140,31 @@ def _links(different: DataFrame, max_distance: int, cell_variants: int) -> DataF
     return functools.reduce(DataFrame.union, links)
 
 
+def _divisions(count: int, radius: int, cell_variants: int) -> list[int]:
+    """The bits of each division. More bits mean more rows, so the first takes just enough."""
+    cells = math.ceil(count * _ball_sizes(64, radius)[-1] / (CELL_FILL * cell_variants))
+    first = min(max((cells - 1).bit_length(), DIVIDING_BITS), 64 - DIVIDING_BITS)
+    return [first, *(min(free, DIVIDING_BITS) for free in range(64 - first, 0, -DIVIDING_BITS))]
+
+
+def _ball_sizes(bits: int, radius: int) -> list[int]:
+    """How many ``_flips`` there are of at most 0, 1, ... ``radius`` of so many ``bits``."""
+    return list(itertools.accumulate(math.comb(bits, k) for k in range(radius + 1)))
+
+
 def _flips(bits: int, at_most: int) -> list[int]:
     """All numbers of so many ``bits`` that have ``at_most`` so many of them set."""
     places = [1 << place for place in range(bits)]
     return [sum(some) for k in range(at_most + 1) for some in itertools.combinations(places, k)]
 
 
-def _with_next_byte(packed: DataFrame, free: int, radius: int) -> DataFrame:
-    flips = constant([_flips(8, spare) for spare in range(radius + 1)], "array<array<long>>")
+def _with_next_bits(packed: DataFrame, bits: int, free: int, radius: int) -> DataFrame:
+    flips = constant([_flips(bits, spare) for spare in range(radius + 1)], "array<array<long>>")
+    own_bits = f"shiftright(fingerprint, {free}) & {2**bits - 1}L"
     return packed.withColumn("flips", F.expr(f"explode({flips}[spare])")).selectExpr(
         "node",
         "fingerprint",
-        f"shiftleft(cell, 8) | ((shiftright(fingerprint, {free}) & 255) ^ flips) AS cell",
+        f"shiftleft(cell, {bits}) | (({own_bits}) ^ flips) AS cell",
         "spare - bit_count(flips) AS spare",
     )
 
