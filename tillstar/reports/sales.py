@@ -1,6 +1,9 @@
 """Chain-wide sales figures and the audit journal."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
@@ -15,6 +18,7 @@ from tillstar.model.fact import (
     with_fact_columns,
 )
 from tillstar.operators.running import running
+from tillstar.operators.sizing import KEY_PARTS, in_bounded_tasks
 from tillstar.sources.tables import StoredTable
 
 # The cube's dimensions, each with the bit that ``rolled_up`` has when it is summed over.
@@ -85,35 +89,55 @@ def sales_cube(staging: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, orders, revenue and profit by year, province and category, with all subtotals.
 
     Order counts do not add up, since an order can reach into several cells. So the lines are summed
-    by order and finest cell, an order's cells are brought together, and its eight roll-ups are
-    deduplicated in place. The sums ride along with the finest cells and are rolled up last.
+    by order and finest cell, an order's cells are brought together, and one of them is marked to
+    count the order in each roll-up. The marks do add up, so only the cells' sums are rolled up.
     """
     counted = only(with_fact_columns(staging), IS_COUNTED).withColumns(
-        {"sales_year": F.year("data_emissao"), "provincia": F.expr("ds_province")}
+        {
+            "sales_year": F.year("data_emissao"),
+            "provincia": F.expr("ds_province"),
+            "part": F.expr(f"pmod(hash(id_item), {KEY_PARTS})"),
+        }
     )
-    cell = ["rolled_up", *_CUBE_BITS]
+    lines = staging.count()
     sums = [total(name).alias(name) for name in _CUBE_SUMS]
     finest = (
-        with_category(counted, products)
-        .groupBy("pedido", *_CUBE_BITS)
+        in_bounded_tasks(with_category(counted, products), lines, "pedido", "part", *_CUBE_BITS)
+        .groupBy("pedido", "part", *_CUBE_BITS)
         .agg(*(total(term).alias(name) for name, term in _CUBE_SUMS.items()))
     )
+    marks = _order_marks()
     cells = (
-        _rolled_up(finest.repartition("pedido"))
-        .groupBy("pedido", *cell)
-        .agg(*(F.expr(f"max(if(rolled_up = 0, {name}, NULL)) AS {name}") for name in _CUBE_SUMS))
-        .groupBy(*cell)
-        .agg(F.count("pedido").alias("orders"), *sums)
+        in_bounded_tasks(finest.drop("part"), lines, "pedido")
+        .withColumns(marks)
+        .groupBy(*_CUBE_BITS)
+        .agg(F.array(*map(F.count_if, marks)).alias("orders"), *sums)
     )
     return (
-        _rolled_up(cells.withColumnRenamed("rolled_up", "origin"))
-        .where("origin IN (0, rolled_up)")
-        .groupBy(*cell)
-        .agg(total("orders", "origin = rolled_up").alias("orders"), *sums)
-        .select(*cell, "lines", "orders", "units", "revenue", "gross_profit")
+        _rolled_up(cells)
+        .groupBy("rolled_up", *_CUBE_BITS)
+        .agg(total("orders[rolled_up]").alias("orders"), *sums)
+        .select("rolled_up", *_CUBE_BITS, "lines", "orders", "units", "revenue", "gross_profit")
     )
 
 
+def _order_marks() -> dict[str, Column]:
+    """For each value of ``rolled_up`` in turn, whether a row is its order's first in its cell.
+
+    Every subset of the three dimensions begins one of their rotations, so three sorts serve all.
+    """
+    names, marks = list(_CUBE_BITS), {}
+    for start in range(len(names)):
+        rotation = names[start:] + names[:start]
+        in_order = Window.partitionBy("pedido").orderBy(*rotation)
+        for kept in range(len(names) + 1):
+            cell = "pedido", *rotation[:kept]
+            same = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in cell)
+            is_first = F.col("pedido").isNotNull() & ~reduce(and_, same)
+            marks.setdefault(sum(_CUBE_BITS[name] for name in rotation[kept:]), is_first)
+    return {f"first_{rolled_up}": marks[rolled_up] for rolled_up in sorted(marks)}
+
+
 def _rolled_up(cells: DataFrame) -> DataFrame:
     """Each row once for every subset of the dimensions, with the others blanked."""
     subsets = F.expr(f"explode(sequence(0, {sum(_CUBE_BITS.values())}))")
