@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup, tiled_join
-from tillstar.operators.lineage import LatestResult, materialize, materialize_measuring
+from tillstar.operators.lineage import (
+    LatestResult,
+    materialize,
+    materialize_measuring,
+    materialized,
+)
 from tillstar.operators.pairs import with_sizes
 
 # PageRank iterations that are planned as one query before the lineage is cut.
 ITERATIONS_PER_CUT = 3
+# Up to this size, a group costs an iteration less as weighted edges than as a sum of its own.
+SMALL_GROUP = 16
+# About the most edges of one item that share a row.
+EDGES_PER_ROW = 4096
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -58,43 +67,84 @@ def co_membership_rank(memberships: DataFrame, iterations: int, damping: float)
     Takes distinct rows of ``grp`` and ``item``. Returns ``item``, ``neighbours`` and ``score`` for
     the items that have a neighbour.
 
-    No group is expanded into edges. What it sends a member is the sum over all its members less
-    the member's own part, so an iteration is linear in the memberships.
+    Small groups are merged into weighted edges once. These are packed by item, and items go by
+    number, so that an iteration shuffles little more than sums. A large group is never expanded:
+    what it sends a member is the sum over all its members less the member's own part. An iteration
+    is therefore linear in the memberships.
     """
-    members = materialize(with_sizes(memberships).where("members > 1"))
-    nodes, found = materialize_measuring(
-        members.groupBy("item").agg(
-            F.count("*").alias("groups"),
-            F.expr("sum(members - 1) AS strength"),
-            F.expr("max(struct(members, grp)) AS largest"),
-        ),
-        count="greatest(count(*), 1)",
+    with materialized(with_sizes(memberships).where("members > 1")) as sized:
+        nodes, found = materialize_measuring(
+            sized.groupBy("item")
+            .agg(
+                F.expr("sum(members - 1) AS strength"),
+                F.expr(f"count_if(members > {SMALL_GROUP}) AS large_groups"),
+                F.expr(f"max(if(members > {SMALL_GROUP}, struct(members, grp), NULL)) AS largest"),
+            )
+            .withColumn("node", F.monotonically_increasing_id()),
+            count="greatest(count(*), 1)",
+        )
+        numbers = nodes.selectExpr("item", "node", "strength", "largest.grp AS home")
+        members = materialize(lookup(sized, numbers, "item", "inner").drop("item"))
+    large = materialize(members.where(f"members > {SMALL_GROUP}"))
+    edges = materialize(_packed_edges(members.where(f"members <= {SMALL_GROUP}"), nodes))
+    # An item takes its own parts of the large groups back through an edge to itself.
+    own = nodes.where("large_groups > 0").selectExpr(
+        "node", "strength", "array(node) AS others", "array(-large_groups) AS weights"
     )
-    # An item takes its own parts back through a group that it has to itself.
-    shared = lookup(members, nodes, "item", "inner").selectExpr("item", "strength", "grp")
-    own = nodes.selectExpr("item", "strength", "item AS owner", "-groups AS weight")
-    links = materialize(shared.withColumn("weight", F.lit(1)).unionByName(own, True))
+    links = edges.drop("home").unionByName(own)
 
-    scores = nodes.withColumn("score", F.lit(1 / found["count"]))
-    score = f"{(1 - damping) / found['count']!r}D + {damping!r}D * sum(weight * sent) AS score"
+    scores = nodes.select("node", F.lit(1 / found["count"]).alias("score"))
+    score = f"{(1 - damping) / found['count']!r}D + {damping!r}D * sum(sent) AS score"
     latest = LatestResult()
     for iteration in range(iterations):
-        shares = scores.selectExpr("item", "score / strength AS share")
         if iteration and iteration % ITERATIONS_PER_CUT == 0:
-            shares = latest.store(shares)
-        sent = lookup(links, shares, "item", "inner").groupBy("grp", "owner")
-        received = lookup(links, sent.agg(F.sum("share").alias("sent")), ["grp", "owner"], "inner")
-        scores = received.groupBy("item", "strength").agg(F.expr(score))
-    return _neighbour_counts(members, nodes).join(scores.select("item", "score"), "item")
-
-
-def _neighbour_counts(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The others in an item's largest group need only be counted; the rest are paired with it."""
-    placed = lookup(members, nodes.selectExpr("item", "largest.grp AS home"), "item", "inner")
-    others = members.selectExpr("grp", "item AS other")
-    met = tiled_join(placed.where("grp <> home").select("grp", "item", "home"), others, ["grp"])
+            scores = latest.store(scores)
+        scores = _received(scores, links, large).groupBy("node").agg(F.expr(score))
+    return _neighbour_counts(edges, large, nodes).join(scores, "node").drop("node")
+
+
+def _packed_edges(small: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows of a ``node`` with ``others`` that it meets in small groups, and their ``weights``."""
+    member = f"struct(node, strength div {EDGES_PER_ROW} + 1 AS parts)"
+    packed = (
+        small.groupBy("grp")
+        .agg(F.expr(f"collect_list({member}) AS met"))
+        .selectExpr("inline(met)", "met.node AS others")
+        .selectExpr("node", "parts", "explode(others) AS other")
+        .where("node <> other")
+        .selectExpr("node", "other", "pmod(xxhash64(other), parts) AS part")
+        .groupBy("node", "part", "other")
+        .agg(F.count("*").alias("weight"))
+        .repartition("node", "part")
+        .groupBy("node", "part")
+        .agg(F.expr("sort_array(collect_list(struct(weight, other))) AS met"))
+    )
+    return lookup(packed, nodes, "node", "inner").selectExpr(
+        "node", "strength", "largest.grp AS home", "met.other AS others", "met.weight AS weights"
+    )
+
+
+def _received(scores: DataFrame, links: DataFrame, large: DataFrame) -> DataFrame:
+    """What each ``node`` is ``sent`` along the packed ``links`` and by its ``large`` groups."""
+    direct = (
+        lookup(links, scores, "node", "inner")
+        .selectExpr("score / strength AS share", "weights", "posexplode(others) AS (index, other)")
+        .selectExpr("other AS node", "weights[index] * share AS sent")
+    )
+    groups = lookup(large, scores, "node", "inner").groupBy("grp")
+    relayed = lookup(large, groups.agg(F.expr("sum(score / strength) AS sent")), "grp", "inner")
+    return direct.union(relayed.select("node", "sent"))
+
+
+def _neighbour_counts(edges: DataFrame, large: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those in an item's ``home``, its largest large group, are counted; the rest are paired."""
+    others = large.selectExpr("grp", "node AS other")
+    met = tiled_join(large.where("grp <> home").select("grp", "node", "home"), others, ["grp"])
+    near = edges.where("home IS NOT NULL").selectExpr("node", "home", "explode(others) AS other")
+    paired = met.drop("grp").unionByName(near).distinct()
     at_home = others.withColumnRenamed("grp", "home")
-    elsewhere = lookup(met.drop("grp").distinct(), at_home, ["home", "other"], "left_anti")
-    return nodes.join(elsewhere.groupBy("item").count(), "item", "left").selectExpr(
-        "item", "largest.members - 1 + coalesce(count, 0) AS neighbours"
+    elsewhere = lookup(paired, at_home, ["home", "other"], "left_anti").selectExpr("node", "1 AS n")
+    counts = elsewhere.union(edges.where("home IS NULL").selectExpr("node", "size(others)"))
+    return nodes.join(counts.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").selectExpr(
+        "node", "item", "coalesce(largest.members - 1, 0) + coalesce(n, 0) AS neighbours"
     )
