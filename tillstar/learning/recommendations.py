@@ -15,10 +15,16 @@ from tillstar.model.lifecycle import ANCHOR_YEAR
 from tillstar.operators.joins import lookup
 from tillstar.operators.lineage import materialize, materialize_measuring
 from tillstar.operators.running import running
+from tillstar.operators.screening import candidates
+from tillstar.operators.sizing import in_bounded_tasks
 
 # A product counts as having this many more buyers, spread over the groups by their size, so that
 # a few chance purchases do not make it typical of a group.
 PRIOR_BUYERS = 10
+# Iterations that are planned as one query, and so share their two shuffles of the purchases.
+ITERATIONS_PER_CUT = 3
+# So many ranks of each group are broadcast. Customers who may need more are joined with them all.
+TOP_RANKS = 1000
 
 
 class Recommender:
@@ -28,7 +34,10 @@ class Recommender:
         sales = only(fact, IS_SALE, HAS_CUSTOMER, HAS_PRODUCT)
         before = sales.where(f"year(data_emissao) < {year}")
         self.places = places
-        self.history = materialize(before.select("codigo_cliente", "sku").distinct())
+        self.history, self._size = materialize_measuring(
+            before.select("codigo_cliente", "sku").distinct(),
+            customers="approx_count_distinct(codigo_cliente)",
+        )
         self.later = sales.where(f"year(data_emissao) >= {year}").select("codigo_cliente", "sku")
 
     def recommend(self, groups: int = 24, iterations: int = 3) -> DataFrame:
@@ -37,10 +46,13 @@ class Recommender:
         The ``score`` is the product's estimated share of the purchases of the customer's group.
         """
         tastes = self._seed_tastes(groups)
-        for _ in range(iterations):
+        for iteration in range(iterations):
+            if iteration and iteration % ITERATIONS_PER_CUT == 0:
+                tastes = materialize(tastes)
             tastes = self._likeliest_tastes(self._lifts(tastes, groups), groups)
         tastes = materialize(tastes)
-        lifts = self._lifts(tastes, groups).selectExpr("*", "posexplode(lifts) AS (taste, lift)")
+        lifts = materialize(self._lifts(tastes, groups))
+        lifts = lifts.selectExpr("*", "posexplode(lifts) AS (taste, lift)")
         scores = lifts.selectExpr("taste", "sku", "share * lift AS score")
         return self._best_unbought(tastes, scores)
 
@@ -50,15 +62,16 @@ class Recommender:
         owners = self.history.groupBy("codigo_cliente").agg(one_group, count.alias("owned"))
         buyers = self.history.groupBy("sku").agg(one_group, count.alias("score"))
         chosen = owners.join(customers, "codigo_cliente", "left_semi")
-        return self._best_unbought(chosen, materialize(buyers))
+        return self._best_unbought(materialize(chosen), materialize(buyers))
 
     def quality(self, recommended: DataFrame) -> Quality:
         """How many customers who later bought something new to them had it recommended."""
         pair = ["codigo_cliente", "sku"]
-        unbought = self.later.distinct().join(self.history, pair, "left_anti")
+        unbought = self.later.distinct().join(candidates(self.history, self.later), pair, "anti")
         known = self.history.select("codigo_cliente").distinct()
         novelties = materialize(lookup(unbought, known, "codigo_cliente", "left_semi"))
         baseline = self.best_sellers(novelties.select("codigo_cliente").distinct())
+        recommended, baseline = (candidates(rows, novelties) for rows in (recommended, baseline))
         outcomes = (
             novelties.join(recommended.selectExpr(*pair, "true AS hit"), pair, "left")
             .join(baseline.selectExpr(*pair, "true AS baseline_hit"), pair, "left")
@@ -82,18 +95,22 @@ class Recommender:
     def _lifts(self, tastes: DataFrame, groups: int) -> DataFrame:
         """Per product: its ``share`` of all purchases, and the ``lifts`` of that in each group."""
         by_taste = ", ".join(f"count_if(taste = {taste})" for taste in range(groups))
-        counts, sizes = materialize_measuring(
+        counts = (
             lookup(self.history, tastes, "codigo_cliente")
             .groupBy("sku")
-            .agg(F.count("taste").alias("buyers"), F.expr(f"array({by_taste}) AS by_taste")),
-            **{str(taste): f"coalesce(sum(by_taste[{taste}]), 0) + 1" for taste in range(groups)},
+            .agg(F.expr(f"array({by_taste}) AS by_taste"))
+        )
+        summed = "aggregate({}, 0L, (sum, count) -> sum + count)".format
+        sizes = ", ".join(f"coalesce(sum(by_taste[{taste}]), 0) + 1" for taste in range(groups))
+        scales = counts.selectExpr(f"array({sizes}) AS sizes").selectExpr(
+            f"{summed('sizes')} AS purchases",
+            f"transform(sizes, size -> {summed('sizes')} / size) AS scales",
         )
-        purchases = sum(sizes.values())
-        scales = F.lit([purchases / sizes[str(taste)] for taste in range(groups)])
         lift = f"(count * scale + {PRIOR_BUYERS}) / (buyers + {PRIOR_BUYERS})"
-        return counts.withColumn("scales", scales).selectExpr(
+        scaled = counts.crossJoin(F.broadcast(scales))
+        return scaled.withColumn("buyers", F.expr(summed("by_taste"))).selectExpr(
             "sku",
-            f"buyers / {purchases} AS share",
+            "buyers / purchases AS share",
             f"zip_with(by_taste, scales, (count, scale) -> {lift}) AS lifts",
         )
 
@@ -102,8 +119,11 @@ class Recommender:
         # Whole millionths add up the same in any order, so a rerun task picks the same group.
         terms = lifts.selectExpr("sku", "transform(lifts, lift -> int(1E6 * ln(lift))) AS terms")
         fits = ", ".join(f"sum(terms[{taste}])" for taste in range(groups))
+        # A task sees a customer about once, so sums ahead of the shuffle would spare no rows, and
+        # would all differ. Left as they are, a product's terms repeat and compress to little.
+        purchases = lookup(self.history, terms, "sku")
         return (
-            lookup(self.history, terms, "sku")
+            in_bounded_tasks(purchases, self._size["customers"], "codigo_cliente")
             .groupBy("codigo_cliente")
             .agg(F.expr(f"array({fits}) AS fits"), F.count("*").alias("owned"))
             .selectExpr(
@@ -112,11 +132,7 @@ class Recommender:
         )
 
     def _best_unbought(self, tastes: DataFrame, scores: DataFrame) -> DataFrame:
-        """The first ranks in each customer's group that the customer does not own.
-
-        Each of them lies at most ``places`` after the top or after an owned rank. Trying just
-        those finds them exactly, even for someone who has bought nearly the whole range.
-        """
+        """The first ranks in each customer's group that the customer does not own."""
         ranking, found = materialize_measuring(
             running(
                 scores.withColumn("descending", F.negative("score")),
@@ -126,6 +142,17 @@ class Recommender:
             ),
             products="coalesce(max(rank), 0)",
         )
+        top = F.broadcast(ranking.where(f"rank <= {TOP_RANKS}"))
+        needs_more = F.expr(f"owned + {self.places} > {TOP_RANKS}")
+        usual = self._free_ranks(tastes.where(~needs_more), top, found["products"])
+        return usual.union(self._free_ranks(tastes.where(needs_more), ranking, found["products"]))
+
+    def _free_ranks(self, tastes: DataFrame, ranking: DataFrame, products: int) -> DataFrame:
+        """Fill each customer's places from the gaps after the top and after each owned rank.
+
+        They lie no deeper than the customer's purchases plus ``places``. That finds them exactly,
+        and makes no other rows, even for someone who has bought nearly the whole range.
+        """
         bought = lookup(lookup(self.history, tastes, "codigo_cliente"), ranking, ["taste", "sku"])
         taken = (
             bought.where(f"rank <= owned + {self.places}")
@@ -134,12 +161,13 @@ class Recommender:
         )
         best_first = Window.partitionBy("codigo_cliente").orderBy("rank")
         chosen = (
-            taken.withColumn("step", F.expr(f"explode(sequence(0, {self.places}))"))
-            .groupBy("codigo_cliente", "taste", F.expr("rank + step AS rank"))
-            .agg(F.min("step").alias("step"))
-            .where(f"step > 0 AND rank <= {found['products']}")
-            .withColumn("place", F.row_number().over(best_first))
-            .where(f"place <= {self.places}")
+            taken.withColumn("skipped", F.row_number().over(best_first) - 1)
+            .withColumn("next", F.lead("rank", 1, products + 1).over(best_first))
+            .withColumn("low", F.expr("int(rank + 1 - skipped)"))
+            .withColumn("high", F.expr(f"int(least(next - 1 - skipped, {self.places}))"))
+            .where("low <= high")
+            .withColumn("place", F.expr("explode(sequence(low, high))"))
+            .selectExpr("codigo_cliente", "taste", "place", "bigint(place) + skipped AS rank")
         )
         named = lookup(chosen, ranking, ["taste", "rank"])
         return named.select("codigo_cliente", "place", "sku", "score")
