@@ -7,6 +7,7 @@ from tillstar.functions.dates import month_start
 from tillstar.functions.numeric import money
 from tillstar.functions.text import customer_code
 from tillstar.model.fact import IS_COUNTED, only, with_fact_columns
+from tillstar.operators.sizing import KEY_PARTS, in_bounded_tasks
 from tillstar.schema import LINE_COLUMNS
 
 _GAPS = {
@@ -70,20 +71,35 @@ def duplicate_lines(staging: DataFrame) -> DataFrame:
 
 
 def key_conflicts(staging: DataFrame) -> DataFrame:
-    """Keys that occur with several values, each with its most frequent value, in one scan."""
-    pairs = ", ".join(f"'{rule}', {key}, {value}" for rule, (key, value) in _KEY_RULES.items())
-    return (
+    """Keys that occur with several values, each with its most frequent value, in one scan.
+
+    Choosing among texts takes a sort, which runs apart from the counting, in tasks of bounded size.
+    A key's values are reduced in parts first, since one key can have any number of them.
+    """
+    pairs = (f"{rule}, {key}, {value}" for rule, (key, value) in enumerate(_KEY_RULES.values()))
+    values = (
         staging.withColumn("customer", customer_code("cd_customer"))
-        .selectExpr(f"stack({len(_KEY_RULES)}, {pairs}) AS (rule_name, key_value, value)")
+        .selectExpr(f"stack({len(_KEY_RULES)}, {', '.join(pairs)}) AS (rule, key_value, value)")
         .dropna()
-        .groupBy("rule_name", "key_value", "value")
-        .agg(F.count("*").alias("occurrences"))
-        .groupBy("rule_name", "key_value")
-        .agg(
-            F.count("*").alias("distinct_values"),
-            F.sum("occurrences").alias("lines"),
-            F.expr("min(struct(-occurrences, value)).value AS top_value"),
-            F.max("occurrences").alias("top_lines"),
+        .groupBy("rule", "key_value", "value")
+        .agg(F.count("*").alias("lines"))
+        .selectExpr("*", "1L AS distinct_values", "lines AS top_lines")
+        .withColumn("part", F.expr(f"pmod(hash(value), {KEY_PARTS})"))
+    )
+    count = staging.count()
+    for group in (["rule", "key_value", "part"], ["rule", "key_value"]):
+        grouped = in_bounded_tasks(values, count, *group).groupBy(*group)
+        values = grouped.agg(
+            F.sum("distinct_values").alias("distinct_values"),
+            F.sum("lines").alias("lines"),
+            F.expr("min(struct(-top_lines, value)).value AS value"),
+            F.max("top_lines").alias("top_lines"),
         )
-        .where("distinct_values > 1")
+    return values.where("distinct_values > 1").select(
+        F.lit(list(_KEY_RULES))[F.col("rule")].alias("rule_name"),
+        "key_value",
+        "distinct_values",
+        "lines",
+        F.col("value").alias("top_value"),
+        "top_lines",
     )
