@@ -1,4 +1,4 @@
-"""How much a job shuffles. The count is the process's, so such tests cannot run side by side."""
+"""What a job reads and shuffles. Counts are the process's, so such tests run one at a time."""
 
 from collections.abc import Callable
 
@@ -16,11 +16,12 @@ def without_broadcasts(spark: SparkSession) -> SparkSession:
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run the job, and return the bytes that it wrote to shuffles."""
-    metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
-    written = metrics.head().metricRegistry().counter("shuffleBytesWritten")
-    before = written.getCount()
-    job()
-    return written.getCount() - before
+    return _counted(spark, "shuffleBytesWritten", job)
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run the job, and return the rows that it read from files."""
+    return _counted(spark, "recordsRead", job)
 
 
 def many_lines(spark: SparkSession, count: int, **values: str) -> DataFrame:
@@ -28,3 +29,11 @@ def many_lines(spark: SparkSession, count: int, **values: str) -> DataFrame:
     plain, values = staging(spark, [line()]), {"id_item": "id"} | values
     columns = (f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in plain.dtypes)
     return spark.range(count, numPartitions=4).join(plain.hint("broadcast")).selectExpr(*columns)
+
+
+def _counted(spark: SparkSession, name: str, job: Callable[[], object]) -> int:
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    counter = metrics.head().metricRegistry().counter(name)
+    before = counter.getCount()
+    job()
+    return counter.getCount() - before

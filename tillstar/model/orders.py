Go over the lines less often in lasting_views_reload

Symptom: lasting_views_reload read 45.1 million rows for 2.76 million input lines and wrote every accepted load to disk twice.
Evidence: A load made a scratch copy of its lines only to number them, so it read them three times. The order_sequence view scanned staging twice and joined the two results, which took 213 of the 329 MB shuffled by one reading of the six views.
Fix: Drop the repeated passes. Lines from whole Parquet files are numbered by their place in the file, and only other inputs are stored first. The view carries each day's count along in windows, with one scan and no join.
Effect: at 1 GB of input CPU 1498 -> 1307 s, shuffle 7.19 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.23 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6306 -> 5189 s, shuffle 44.40 -> 30.56 GB, spill 0.00 -> 0.00 GB, read 30.07 -> 19.65 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1346 -> 1182 s, shuffle 7.02 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.18 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -19,6 +19,7 @@ LINE_IN_TIME = "struct(data_emissao, data_hora_emissao, id_item, ident_loja)"
 
 _IS_PURCHASE = f"{IS_SALE} AND {HAS_CUSTOMER}"
 _BY_DAY = "(PARTITION BY codigo_cliente ORDER BY data_emissao)"
+_BY_CODE = "(PARTITION BY codigo_cliente, data_emissao ORDER BY pedido)"
 
 
 def purchases(fact: DataFrame) -> DataFrame:
@@ -65,24 +66,27 @@ def order_sequence_sql(fact: str) -> str:
     """``order_sequence`` over a named fact, in a plan that holds whichever customers become hot.
 
     Purchases are numbered within their day, which takes up where the customer's days before end.
+    The first purchase of a day stands for it among those days, and hands their count on to the
+    others. So the fact is read once, and a window holds either one day or one purchase a day.
     """
     return f"""
         WITH bought AS (
             SELECT DISTINCT {", ".join(PURCHASE_COLUMNS)} FROM {fact} WHERE {_IS_PURCHASE}
-        ), days AS (
-            SELECT codigo_cliente AS customer, data_emissao AS day,
-                sum(count(*)) OVER {_BY_DAY} - count(*) AS before,
-                lag(struct(max(pedido) AS pedido, data_emissao)) OVER {_BY_DAY} AS day_before
-            FROM bought GROUP BY codigo_cliente, data_emissao
         ), in_day AS (
-            SELECT *, row_number() OVER by_code AS place,
-                lag(struct(pedido, data_emissao)) OVER by_code AS same_day
+            SELECT *, row_number() OVER {_BY_CODE} AS place,
+                lag(pedido) OVER {_BY_CODE} AS code_before,
+                count(*) OVER whole_day AS purchases, max(pedido) OVER whole_day AS last_code
             FROM bought
-            WINDOW by_code AS (PARTITION BY codigo_cliente, data_emissao ORDER BY pedido)
+            WINDOW whole_day AS (PARTITION BY codigo_cliente, data_emissao)
+        ), across_days AS (
+            SELECT *, (sum(purchases) OVER same_place) - purchases AS before,
+                if(place = 1, lag(struct(last_code AS pedido, data_emissao)) OVER same_place,
+                    struct(code_before AS pedido, data_emissao)) AS earlier
+            FROM in_day
+            WINDOW same_place AS (PARTITION BY codigo_cliente, place ORDER BY data_emissao)
         )
         SELECT {", ".join(_sequence_columns())} FROM (
-            SELECT in_day.*, before + place AS pos_pedido, nvl(same_day, day_before) AS earlier
-            FROM in_day JOIN days ON codigo_cliente = customer AND data_emissao <=> day
+            SELECT *, first(before) OVER {_BY_CODE} + place AS pos_pedido FROM across_days
         )"""
 
 
